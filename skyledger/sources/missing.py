@@ -1,0 +1,20 @@
+"""Reading a path that may not exist."""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
+
+
+def load_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """Load ``path``, or return None if it does not exist. Any other failure is raised."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then removes work on it."""
+    return spark.createDataFrame([], schema).limit(0)
