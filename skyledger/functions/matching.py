@@ -1,18 +1,8 @@
 """Comparisons in which null is a value like any other."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def is_one_of(column: str, values: Collection[object]) -> Column:
-    """True where a text, integer or date column holds one of ``values``, which may include None.
-
-    The result is never null, so it can be negated.
-    """
-    listed = F.col(column).cast("string").isin([str(v) for v in values if v is not None])
-    return F.when(F.isnull(column), None in values).otherwise(listed)
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> list[Column]:

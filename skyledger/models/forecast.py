@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import date_literal
 from skyledger.models.evaluation import Backtest
 from skyledger.operators.curation import dated
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 
 
 def forecast_departures(
@@ -22,14 +22,13 @@ def forecast_departures(
     """
     if not 0 < weekly_decay < 1 or last_day < first_day:
         raise ValueError("weekly_decay must lie between 0 and 1, and the period must not be empty")
-    daily = materialize(
+    daily, history_start = materialize_and_measure(
         dated(curated)
         .groupBy("origin_airport", F.datediff("event_date", date_literal(first_day)).alias("day"))
         .agg(F.count("*").alias("n")),
         "daily-departures",
+        F.expr("least(min(day), -1)"),
     )
-    history = daily.where("day < 0")
-    history_start = history.agg(F.min("day")).first()[0] or -1
 
     def per_weekday(value: str) -> str:
         sums = (f"sum(IF(pmod(day, 7) = {weekday}, {value}, 0))" for weekday in range(7))
@@ -39,7 +38,8 @@ def forecast_departures(
     weeks = f"greatest((day % 7 - ({history_start})) DIV 7, 1)"
     total_weight = f"(1 - pow({weekly_decay}, {weeks})) / (1 - {weekly_decay})"
     forecasts = (
-        history.groupBy("origin_airport")
+        daily.where("day < 0")
+        .groupBy("origin_airport")
         .agg(
             F.expr(per_weekday(f"n * pow({weekly_decay}, (-1 - day) DIV 7)")).alias("weighted"),
             F.expr(per_weekday("IF(day >= -7, n, 0)")).alias("last_week"),

@@ -24,14 +24,17 @@ from skyledger.functions.times import MINUTES_PER_HOUR, clock_minutes, date_lite
 from skyledger.models.evaluation import Backtest, ranking_metrics
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_and_measure
 
 FACTS = ("airline", *ROUTE, "departure_hour", "weekday")
 
 # The ridge penalty. It pulls the effects of rarely seen airports and airlines towards zero.
 PENALTY = 20.0
 
-_FEATURE_SLOTS = 2**15
+_FEATURE_SLOTS = 2**13
+
+# Changes of delay after take-off are learned up to this many minutes, so a typo cannot sway the fit.
+_MAX_CHANGE = 240
 
 
 def fit_chance_model(flights: DataFrame, happened: Column) -> PipelineModel:
@@ -52,13 +55,12 @@ def predict_chance(model: PipelineModel, flights: DataFrame, name: str) -> DataF
 
 def fit_delay_model(flights: DataFrame) -> PipelineModel:
     """Learn the minutes that flights lose or, far more often, make up after take-off."""
+    change = F.col("arrival_delay") - _delay_at_take_off()
+    credible = F.greatest(F.least(change, F.lit(_MAX_CHANGE)), F.lit(-_MAX_CHANGE))
     examples = (
-        _with_facts(flights)
+        _with_facts(flights.where(change.isNotNull()))
         .groupBy(*FACTS)
-        .agg(
-            F.avg(F.col("arrival_delay") - _delay_at_take_off()).alias("label"),
-            F.count("*").alias("weight"),
-        )
+        .agg(F.avg(credible).alias("label"), F.count("*").alias("weight"))
     )
     return _fit(LinearRegression, examples, prior_labels=[0.0])
 
@@ -98,13 +100,13 @@ def backtest_arrival_delay(flights: DataFrame, cutoff: date, model_path: str) ->
     known = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     past, future = _split(flights, cutoff, columns, known)
     model = _save_and_reload(fit_delay_model(past), model_path)
-    scored = predict_delay(model, future).select(*FLIGHT_KEY, "arrival_delay", "predicted_delay", "departure_delay")
-    scored = materialize(scored, "scored")
-    errors = scored.selectExpr(
-        "avg(abs(arrival_delay - predicted_delay)) AS model_mean_absolute_error",
-        "avg(abs(arrival_delay - DOUBLE(departure_delay))) AS baseline_mean_absolute_error",
+    scored = predict_delay(model, future).select(*FLIGHT_KEY, *columns, "predicted_delay")
+    errors = F.struct(
+        F.expr("avg(abs(arrival_delay - predicted_delay)) AS model_mean_absolute_error"),
+        F.expr("avg(abs(arrival_delay - DOUBLE(departure_delay))) AS baseline_mean_absolute_error"),
     )
-    return Backtest(scored.drop("departure_delay"), errors.first().asDict())
+    scored, metrics = materialize_and_measure(scored, "scored", errors)
+    return Backtest(scored.drop("departure_delay", "taxi_out"), metrics.asDict())
 
 
 def _with_facts(flights: DataFrame) -> DataFrame:
@@ -136,8 +138,8 @@ def _fit(
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
     )
-    examples = materialize(examples.unionByName(prior, allowMissingColumns=True), "examples")
-    total_weight = examples.agg(F.sum("weight")).first()[0]
+    examples = examples.unionByName(prior, allowMissingColumns=True)
+    examples, total_weight = materialize_and_measure(examples, "examples", F.sum("weight"))
     hasher = FeatureHasher(
         inputCols=list(FACTS),
         categoricalCols=list(FACTS),
@@ -145,7 +147,7 @@ def _fit(
         outputCol="features",
     )
     estimator = learner(
-        weightCol="weight", regParam=PENALTY / total_weight, standardization=False, tol=1e-4
+        weightCol="weight", regParam=PENALTY / total_weight, standardization=False, maxIter=25
     )
     return Pipeline(stages=[hasher, estimator]).fit(examples)
 

@@ -19,6 +19,26 @@ ITINERARY = Timeline(key=["tail_number"], position="departure", ties=FLIGHT_KEY)
 _LEG = ("tail_number", "destination_airport", "scheduled_departure", "arrival_delay", "cancelled")
 
 
+def fleet_utilization(flights: DataFrame) -> DataFrame:
+    """Per airline and day, the aircraft that flew and how hard they were worked.
+
+    Block minutes are the actual minutes from gate to gate; flights without them add none.
+    """
+    return (
+        current_flights(flights, ["tail_number", "elapsed_time", "cancelled"])
+        .where(was_flown() & F.isnotnull("tail_number"))
+        .groupBy("airline", "event_date", "tail_number")
+        .agg(F.count("*").alias("legs"), F.expr("sum(greatest(elapsed_time, 0)) AS minutes"))
+        .groupBy("airline", "event_date")
+        .agg(
+            F.count("*").alias("aircraft_count"),
+            F.sum("legs").alias("flight_count"),
+            F.avg("minutes").alias("mean_block_minutes"),
+            F.max("minutes").alias("max_block_minutes"),
+        )
+    )
+
+
 def turnarounds(flights: DataFrame) -> DataFrame:
     """Each flight's minutes on the ground since the aircraft's previous flight arrived.
 

@@ -1,28 +1,39 @@
 """Counting the connections that a timetable offers and that delays break, without listing them.
 
 At a hub the number of connections grows with the square of the traffic, so arrivals are not joined
-to departures. Each arrival instead asks a few questions of the form "how many departures in this
-block of time were planned no later than minute x, and how many of those were gone too soon?". Its
-connections are the answer at the end of its transfer window minus the answer just before the start.
-
-Questions and departures are sorted together by the moment at which they really happened. A running
-count then covers exactly the departures that were gone. To restrict it to those planned by minute x,
-a block's minutes are arranged in a square grid: one running count per row covers the rows before
-x's, and one per column covers the rest of x's own row. The cost is one shuffle and a few sorts.
+to departures. Planned time is cut into blocks as long as the transfer window, so each window is the
+tail of one block plus the head of the next. An arrival puts a question to each of the two blocks:
+how many departures lie in that part, and how many of them were gone before its passengers were
+ready?
+
+A block's questions and departures are sorted together by the moment at which they really happened,
+so a running count covers exactly the departures that were gone. To restrict it to a part of the
+block, the block's minutes are arranged in a square grid. One running count per row covers the rows
+before the question's cut, and one per column covers the rest. The cost is one shuffle of three rows
+per flight and four sorts.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import planned_departure
 from skyledger.operators.versions import current_flights
 
-_GRID = 16
-_BLOCK = _GRID * _GRID
-
 # Further from 1970 than any real minute. It places flights without a real time in the order.
 _FAR = 2**40
 
+# The kinds of rows in a block, in the order that they take at equal moments: passengers who are
+# ready just as a flight leaves still catch it.
+_TAIL, _HEAD, _DEPARTURE = range(3)
+
+# What is counted, and how far along a block's order each count looks.
+_FRAMES = {
+    "connection_count": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+    "missed_count": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+}
+
 
 def missed_connections(
     flights: DataFrame, min_transfer: int = 30, max_transfer: int = 180
@@ -30,35 +41,38 @@ def missed_connections(
     """Connections offered and missed, per airline, transfer airport and date of the first flight.
 
     A connection is a pair of one airline's flights where the second is planned to leave between
-    ``min_transfer`` and ``max_transfer`` minutes after the first arrives, and is not bound for where
-    the first came from. It is missed if either is cancelled, the first is diverted, or the actual
-    times leave less than ``min_transfer`` minutes.
+    ``min_transfer`` and ``max_transfer`` minutes after the first arrives, and is not bound for
+    where the first came from. It is missed if either is cancelled, the first is diverted, or the
+    actual times leave less than ``min_transfer`` minutes.
     """
-    events = _departures_and_questions(_legs(flights, min_transfer), min_transfer, max_transfer)
-    station = "block, airport, airline"
-    for name, scope in {"any": station, "back": f"{station}, far_end"}.items():
-        events = events.withColumn(f"planned_{name}", _planned_by_then(scope))
-        events = events.withColumn(f"gone_{name}", _gone(scope, "grid_row", "<"))
-        events = events.withColumn(
-            f"gone_{name}", F.col(f"gone_{name}") + _gone(f"{scope}, grid_row", "grid_column", "<=")
-        )
+    if max_transfer < min_transfer:
+        raise ValueError("max_transfer must not be below min_transfer")
+    block_length = max_transfer - min_transfer + 1
+    grid = math.ceil(math.sqrt(block_length))
+    events = _block_events(_legs(flights, min_transfer), min_transfer, block_length, grid)
+
+    # Departures back to the first flight's origin are counted once more, negatively.
+    for sign, scope in ((1, "block, airport, airline"), (-1, "block, airport, airline, far_end")):
+        for count_part in (_in_whole_rows, _in_own_row):
+            events = events.withColumns(
+                {
+                    name: F.col(name) + sign * count_part(scope, frame, grid)
+                    for name, frame in _FRAMES.items()
+                }
+            )
     return (
-        events.where("sign <> 0")
+        events.where(f"kind <> {_DEPARTURE} AND connection_count > 0")
         .groupBy("airline", "airport", "event_date")
-        .agg(
-            F.expr("sum(sign * (planned_any - planned_back)) AS connection_count"),
-            F.expr("sum(sign * (gone_any - gone_back)) AS missed_count"),
-        )
-        .where("connection_count > 0")
+        .agg(*(F.sum(name).alias(name) for name in _FRAMES))
     )
 
 
 def _legs(flights: DataFrame, min_transfer: int) -> DataFrame:
     """Flights with their planned times, and the moments ``leaves`` and ``ready``.
 
-    A connection is missed exactly if the second flight ``leaves`` before the passengers of the first
-    are ``ready``. Cancellations and diversions take the outermost values, so they always break it.
-    Unknown times take the next ones, so they never do by themselves.
+    A connection is missed exactly if the second flight ``leaves`` before the passengers of the
+    first are ``ready``. Cancellations and diversions take the outermost values, so they always
+    break it. Unknown times take the next ones, so they never do by themselves.
     """
     columns = ["destination_airport", "scheduled_departure", "scheduled_time"]
     columns += ["departure_delay", "arrival_delay", "diverted", "cancelled"]
@@ -77,44 +91,48 @@ def _legs(flights: DataFrame, min_transfer: int) -> DataFrame:
     )
 
 
-def _departures_and_questions(legs: DataFrame, min_transfer: int, max_transfer: int) -> DataFrame:
-    """A row with sign 0 for each departure, and rows with sign 1 or -1 for each arrival's questions.
+def _block_events(legs: DataFrame, min_transfer: int, block_length: int, grid: int) -> DataFrame:
+    """Each flight's departure and two questions, at their places in their blocks' grids.
 
-    A transfer window that runs past the end of a block also asks about that block's last minute.
+    A question's place is its cut: a tail starts with that minute and a head ends just before it.
     """
-    before, last = f"arrival + {min_transfer - 1}", f"arrival + {max_transfer}"
-    block_end = f"{before} - pmod({before}, {_BLOCK}) + {_BLOCK - 1}"
-    points = ["0, departure", f"-1, {before}", f"1, {last}"]
-    for offset in range(0, max_transfer - min_transfer + 1, _BLOCK):
-        points.append(f"1, IF({block_end} + {offset} < {last}, {block_end} + {offset}, NULL)")
-    return (
-        legs.selectExpr("*", f"stack({len(points)}, {', '.join(points)}) AS (sign, minute)")
-        .where("minute IS NOT NULL")
-        .selectExpr(
-            "airline",
-            "event_date",
-            "sign",
-            "IF(sign = 0, origin_airport, destination_airport) AS airport",
-            "IF(sign = 0, destination_airport, origin_airport) AS far_end",
-            "IF(sign = 0, leaves, ready) AS moment",
-            f"floor(minute / {_BLOCK}) AS block",
-            f"INT(pmod(minute, {_BLOCK}) DIV {_GRID}) AS grid_row",
-            f"INT(pmod(minute, {_GRID})) AS grid_column",
-        )
+    departs = f"kind = {_DEPARTURE}"
+    return legs.selectExpr(
+        "*",
+        f"""stack(3, {_DEPARTURE}, departure,
+                     {_TAIL}, arrival + {min_transfer},
+                     {_HEAD}, arrival + {min_transfer + block_length}) AS (kind, minute)""",
+    ).selectExpr(
+        "airline",
+        "event_date",
+        "kind",
+        f"IF({departs}, origin_airport, destination_airport) AS airport",
+        f"IF({departs}, destination_airport, origin_airport) AS far_end",
+        f"IF({departs}, leaves, ready) AS moment",
+        f"floor(minute / {block_length}) AS block",
+        f"INT(pmod(minute, {block_length}) DIV {grid}) AS grid_row",
+        f"INT(pmod(minute, {block_length}) % {grid}) AS grid_column",
+        *(f"0L AS {name}" for name in _FRAMES),
     )
 
 
-def _planned_by_then(scope: str) -> Column:
-    """The scope's departures planned no later than this row's minute."""
-    return F.expr(f"count_if(sign = 0) OVER (PARTITION BY {scope} ORDER BY grid_row, grid_column)")
+def _in_whole_rows(scope: str, frame: str, grid: int) -> Column:
+    """For a head, the departures in the grid rows before the cut's; for a tail, all the others."""
+    window = f"PARTITION BY {scope} ORDER BY moment, kind {frame}"
+    everything = F.expr(f"IF(kind = {_TAIL}, count_if(kind = {_DEPARTURE}) OVER ({window}), 0)")
+    return everything + _before_cut("grid_row", window, grid)
+
+
+def _in_own_row(scope: str, frame: str, grid: int) -> Column:
+    """The correction for the departures before the cut within the cut's own grid row."""
+    window = f"PARTITION BY {scope}, grid_row ORDER BY moment, kind {frame}"
+    return _before_cut("grid_column", window, grid)
 
 
-def _gone(scope: str, axis: str, comparison: str) -> Column:
-    """The scope's departures before this row's moment whose ``axis`` compares so with this row's."""
-    # At equal moments questions sort first: passengers who are ready as a flight leaves catch it.
-    earlier = f"PARTITION BY {scope} ORDER BY moment, abs(sign) DESC ROWS UNBOUNDED PRECEDING"
-    counts = (
-        f"count_if(sign = 0 AND {axis} {comparison} {place}) OVER ({earlier})"
-        for place in range(_GRID)
+def _before_cut(axis: str, window: str, grid: int) -> Column:
+    """The window's departures with a lower ``axis`` than the cut: a head gains, a tail loses them."""
+    counts = " ".join(
+        f"WHEN {place} THEN count_if(kind = {_DEPARTURE} AND {axis} < {place}) OVER ({window})"
+        for place in range(grid)
     )
-    return F.expr(f"array({', '.join(counts)})[{axis}]")
+    return F.expr(f"IF(kind = {_TAIL}, -1, 1) * CASE {axis} {counts} END")

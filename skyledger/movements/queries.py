@@ -6,6 +6,11 @@ from skyledger.movements import aircraft, congestion, connections, rebooking
 from skyledger.sources.dataset import read_flights
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each airline's active aircraft per day, with their mean and greatest block minutes."""
+    return aircraft.fleet_utilization(read_flights(spark, data_dir))
+
+
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each aircraft's ground time between flights, and flag breaks in its itinerary."""
     return aircraft.turnarounds(read_flights(spark, data_dir))

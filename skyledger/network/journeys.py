@@ -1,12 +1,14 @@
 """Journeys through one day's timetable, where each transfer must leave time to change planes."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import was_flown
 from skyledger.functions.times import planned_arrival, planned_departure, to_timestamp
 from skyledger.operators.versions import current_flights
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_and_measure
 
 
 def timetable(flights: DataFrame) -> DataFrame:
@@ -37,40 +39,38 @@ def earliest_arrivals(
 ) -> DataFrame:
     """Per date, how early each airport can be reached from the hub, and in how few legs.
 
-    The hub defaults to the busiest origin. All dates advance together, one leg per pass. Only the
-    best arrival per date and airport is kept, and only those that the last pass improved are
-    continued, so a flight is joined to at most one row per pass.
+    The hub defaults to the busiest origin. All dates advance together, one leg per pass. A pass
+    keeps only its best arrival per date and airport, and only if that beats all earlier passes, so
+    a flight is joined to at most one row per pass.
     """
     legs = materialize(timetable(flights), "timetable")
     hub_code = F.lit(busiest_origin(legs) if hub is None else hub).cast("string")
     # Coming back to the hub never helps: the next flight could have been the first.
     legs = legs.where(F.col("airport") != hub_code)
-    best = materialize(
-        legs.where(F.col("origin_airport") == hub_code)
-        .groupBy("event_date", "airport")
-        .agg(F.min("arrival").alias("reached"), F.lit(1).alias("leg_count")),
-        "arrivals",
-    )
-    leg_count = 1
-    while not (improved := best.where(f"leg_count = {leg_count}")).isEmpty():
-        leg_count += 1
-        onward = (
+    offers = legs.where(F.col("origin_airport") == hub_code)
+    stop = ["event_date", "airport"]
+    found = legs.selectExpr(*stop, "arrival AS reached", "0 AS leg_count").limit(0)
+    for leg_count in count(1):
+        earlier = (
+            found.unionByName(offers.select(*stop, "arrival"), allowMissingColumns=True)
+            .groupBy(*stop)
+            .agg(F.min("reached").alias("known"), F.min("arrival").alias("reached"))
+            .where("known IS NULL OR reached < known")
+            .selectExpr(*stop, "reached", f"{leg_count} AS leg_count")
+        )
+        improved, improved_count = materialize_and_measure(earlier, "arrivals", F.count("*"))
+        if not improved_count:
+            break
+        found = found.unionByName(improved)
+        offers = (
             improved.selectExpr("event_date", "airport AS origin_airport", "reached")
             .join(legs, ["event_date", "origin_airport"])
             .where(f"departure >= reached + {min_transfer}")
-            .selectExpr("event_date", "airport", "arrival AS reached", f"{leg_count} AS leg_count")
-        )
-        best = materialize(
-            best.unionByName(onward)
-            .groupBy("event_date", "airport")
-            .agg(F.expr("min(struct(reached, leg_count)) AS best"))
-            .select("event_date", "airport", "best.*"),
-            "arrivals",
         )
+    # Each further row for a stop is strictly earlier, so the best one has the most legs.
+    best = found.groupBy(*stop).agg(
+        F.min("reached").alias("reached"), F.max("leg_count").alias("leg_count")
+    )
     return best.select(
-        "event_date",
-        "airport",
-        hub_code.alias("hub"),
-        to_timestamp("reached").alias("earliest_arrival"),
-        "leg_count",
+        *stop, hub_code.alias("hub"), to_timestamp("reached").alias("earliest_arrival"), "leg_count"
     )

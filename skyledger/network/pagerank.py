@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ROUTE
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 
 _STEPS_PER_CHECK = 10
 
+# Spreading fewer links than this over several tasks costs more in shuffles than it saves.
+_LINKS_PER_TASK = 250_000
+
 
 def pagerank(curated: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Weighted PageRank, in which every flight adds 1 to the link from its origin to its destination.
@@ -20,15 +23,19 @@ def pagerank(curated: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialize(_links(curated), "links")
-    ranks = links.where("airport = target").select("airport", F.lit(1 / (1 - damping)).alias("rank"))
+    links, link_count = materialize_and_measure(_links(curated), "links", F.count("*"))
+    tasks = 1 + link_count // _LINKS_PER_TASK
+    ranks = links.where("airport = target").selectExpr("airport", f"1D / (1 - {damping}) AS rank")
+    movement = F.expr("coalesce(max(abs(rank - previous)), 0) AS movement")
+    progress = F.struct(movement, F.sum("rank").alias("total"))
     while True:
+        ranks = ranks.coalesce(tasks)
         for _ in range(_STEPS_PER_CHECK):
             ranks = _step(ranks, links, damping)
-        ranks = materialize(ranks, "ranks")
-        movement, total = ranks.selectExpr("max(abs(rank - previous))", "sum(rank)").first()
-        if movement is None or movement <= tolerance / 2:
-            return ranks.select("airport", "departures", (F.col("rank") / total).alias("score"))
+        ranks, state = materialize_and_measure(ranks, "ranks", progress)
+        if state.movement <= tolerance / 2:
+            score = F.col("rank") / state.total
+            return ranks.select("airport", "departures", score.alias("score"))
 
 
 def _links(curated: DataFrame) -> DataFrame:

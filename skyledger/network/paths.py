@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import was_flown
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 
 ENDS = ("from_airport", "to_airport")
 
@@ -50,39 +50,36 @@ def cheapest_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
     """The least total ``cost`` between all connected pairs of different airports in each network.
 
     ``links`` has one row per network and pair of ends, with a positive integer ``cost``, which the
-    result repeats as ``direct_cost``. Each pass extends only the paths that the previous one found
-    or improved, until there are none. While those are few they are extended by whole known paths
-    instead of single links, so a long thin network needs far fewer passes than it has legs.
+    result repeats as ``direct_cost``. A pass stores only the paths that it found or improved, and
+    the next extends only those, until there are none. While they are few they are extended by whole
+    known paths instead of single links, so a long thin network needs far fewer passes than legs.
     """
     key = [*network, *ENDS]
-    links = links.where("from_airport <> to_airport")
-    paths = links = materialize(
-        links.selectExpr(*key, "cost", "cost AS direct_cost", "true AS improved"), "links"
-    )
-    improved = link_count = links.count()
-    while improved:
-        heads = paths.where("improved").selectExpr(
-            *network, "from_airport", "to_airport AS via", "cost AS head_cost"
-        )
-        tails = (paths if improved <= link_count else links).selectExpr(
-            *network, "from_airport AS via", "to_airport", "cost AS tail_cost"
-        )
-        extended = (
+    links = links.where("from_airport <> to_airport").select(*key, "cost")
+    links, link_count = materialize_and_measure(links, "links", F.count("*"))
+    found, improved, improved_count = links, links, link_count
+    while improved_count:
+        onward = links
+        if improved_count <= link_count and found is not links:
+            onward = found.groupBy(*key).agg(F.min("cost").alias("cost"))
+        heads = improved.toDF(*network, "from_airport", "via", "head_cost")
+        tails = onward.toDF(*network, "via", "to_airport", "tail_cost")
+        offers = (
             heads.join(tails, [*network, "via"])
             .where("from_airport <> to_airport")
             .selectExpr(*key, "head_cost + tail_cost AS offer")
         )
-        paths = materialize(
-            paths.unionByName(extended, allowMissingColumns=True)
+        better = (
+            found.unionByName(offers, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(*(F.min(cost).alias(cost) for cost in ("cost", "offer", "direct_cost")))
-            .selectExpr(
-                *key,
-                "least(cost, offer) AS cost",
-                "direct_cost",
-                "cost IS NULL OR (offer < cost) IS TRUE AS improved",
-            ),
-            "paths",
+            .agg(F.min("cost").alias("known"), F.min("offer").alias("cost"))
+            .where("known IS NULL OR cost < known")
+            .drop("known")
         )
-        improved = paths.where("improved").count()
-    return paths.drop("improved")
+        improved, improved_count = materialize_and_measure(better, "paths", F.count("*"))
+        found = found.unionByName(improved)
+    return (
+        found.unionByName(links.withColumnRenamed("cost", "direct_cost"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.min("cost").alias("cost"), F.min("direct_cost").alias("direct_cost"))
+    )

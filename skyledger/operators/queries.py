@@ -1,7 +1,11 @@
-"""Curation and its steps, run on a data folder."""
+"""Curation and its single steps, run on a data folder."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.outcomes import has_reason, reason_label, total_delay
 from skyledger.operators import airport_history, curation
 from skyledger.sources.dataset import read_flights, read_sources, read_table
 
@@ -16,6 +20,59 @@ def project_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.delays(curate_flights(spark, data_dir))
 
 
+def preview_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the delays of any 20 curated flights."""
+    return curation.preview_delays(curate_flights(spark, data_dir))
+
+
+def filter_after_watermark(
+    spark: SparkSession, data_dir: str, watermark: date | None = date(2015, 9, 30)
+) -> DataFrame:
+    """List the curated flights that a delta load after a watermark would add."""
+    return curation.after_watermark(curate_flights(spark, data_dir), watermark)
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the watermark that a full load would leave."""
+    return curation.high_water_mark(curate_flights(spark, data_dir))
+
+
+def join_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add only the airline's name, which keeps flights whose airports are not listed."""
+    airlines = read_table(spark, data_dir, "airlines")
+    return curation.join_airline(read_flights(spark, data_dir), airlines)
+
+
+def join_origin_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add only the origin's details, which keeps all departures from listed airports."""
+    airports = read_table(spark, data_dir, "airports")
+    return curation.join_airport(read_flights(spark, data_dir), airports, "origin")
+
+
+def join_destination_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add only the destination's details, which keeps all arrivals at listed airports."""
+    airports = read_table(spark, data_dir, "airports")
+    return curation.join_airport(read_flights(spark, data_dir), airports, "destination")
+
+
+def derive_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count flights per reported year, month and day, with the date that these form, if any."""
+    days = read_flights(spark, data_dir).groupBy("year", "month", "day")
+    return curation.with_event_date(days.agg(F.count("*").alias("flight_count")))
+
+
+def derive_total_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count flights per minute of total delay."""
+    totals = read_flights(spark, data_dir).groupBy(total_delay().alias("total_delay"))
+    return totals.agg(F.count("*").alias("flight_count"))
+
+
+def decode_cancellation_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count flights per reported cancellation reason, with its label, if it has one."""
+    reasons = read_flights(spark, data_dir).where(has_reason()).groupBy("cancellation_reason")
+    return reasons.agg(F.count("*").alias("flight_count")).withColumn("label", reason_label())
+
+
 def airport_names_as_of_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each flight with the names that its airports had on its date."""
     return airport_history.names_as_of_flight(

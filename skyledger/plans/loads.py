@@ -5,33 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.curation import after_watermark, curate, high_water_mark
+from skyledger.operators.curation import after_watermark, curate
 from skyledger.reports.views import publish_views, read_views
 from skyledger.schemas import CURATED
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 from skyledger.sources.dataset import Sources
 from skyledger.sources.delimited import SourceFiles
 from skyledger.sources.merges import append_missing
 from skyledger.sources.table import BY_DATE, Table
 
 
-def curated_table(path: str) -> Table:
-    """The recommended target: Parquet with a folder per date, so that dates can be replaced."""
-    return Table(CURATED, path, partition_by=BY_DATE)
+def curated_table(path: str, partition_by: tuple[str, ...] = BY_DATE) -> Table:
+    """A Parquet target. With the default of a folder per date, single dates can be replaced."""
+    return Table(CURATED, path, partition_by=partition_by)
 
 
 def full_load(sources: Sources, target: Table) -> date | None:
     """Replace the target by all curated rows, and return their greatest date.
 
     The sources are read to the end before the target is cleared, so an unreadable file leaves it
-    unchanged. A date-partitioned write does that in its shuffle; other targets get a staged copy.
+    unchanged. A partitioned write does that in its shuffle; other targets get a staged copy.
     """
-    rows = curate(*sources)
-    if target.partition_by == BY_DATE:
-        return target.overwrite(rows, observe=F.max("event_date"))
-    staged = materialize(rows, "full-load")
+    rows, newest = curate(*sources), F.max("event_date")
+    if target.partition_by and _runs_shuffles_first(rows.sparkSession):
+        return target.overwrite(rows, observe=newest)
+    staged, loaded_to = materialize_and_measure(rows, "full-load", newest)
     target.overwrite(staged)
-    return high_water_mark(staged).first().watermark
+    return loaded_to
 
 
 def delta_load(sources: Sources, target: Table, watermark: date | None) -> date | None:
@@ -45,13 +45,23 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
     """
     if watermark is None:
         return full_load(sources, target)
-    rows = after_watermark(curate(*sources), watermark)
+    rows, newest = after_watermark(curate(*sources), watermark), F.max("event_date")
     if target.partition_by == BY_DATE:
-        return target.replace_partitions(rows, observe=F.max("event_date")) or watermark
-    staged = materialize(rows, "delta-load")
-    target.create(rows.sparkSession)
-    append_missing(target, staged, after_watermark(target.read(rows.sparkSession), watermark))
-    return high_water_mark(staged).first().watermark or watermark
+        return target.replace_partitions(rows, observe=newest) or watermark
+    if target.path is None:
+        target.create(rows.sparkSession)
+    loaded_before = after_watermark(target.read(rows.sparkSession), watermark)
+    if target.path and loaded_before.isEmpty():
+        return target.append(rows, observe=newest) or watermark
+    staged, loaded_to = materialize_and_measure(rows, "delta-load", newest)
+    append_missing(target, staged, loaded_before)
+    return loaded_to or watermark
+
+
+def _runs_shuffles_first(spark: SparkSession) -> bool:
+    """Whether a write's shuffles finish before it touches its target, as in adaptive execution."""
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.plannedWrite.enabled")
+    return all(spark.conf.get(setting).lower() == "true" for setting in settings)
 
 
 def load_and_report(spark: SparkSession, files: SourceFiles, target: Table) -> dict[str, DataFrame]:

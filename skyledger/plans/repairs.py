@@ -1,15 +1,13 @@
-"""Repairs of a date-partitioned target that rewrite only the dates concerned."""
-
-from datetime import date
+"""Repairs of a partitioned target that rewrite only the partitions concerned."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.matching import is_one_of, same_values
+from skyledger.functions.matching import same_values
 from skyledger.operators.airport_history import apply_updates
 from skyledger.operators.curation import curate
 from skyledger.schemas import ROUTE
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_and_measure
 from skyledger.sources.dataset import Sources
 from skyledger.sources.table import BY_DATE, Table
 
@@ -20,6 +18,8 @@ def backfill(sources: Sources, target: Table) -> DataFrame:
     Every date on which the target has fewer rows than the sources, null included, is replaced by its
     complete rows. Returns those dates with the target's ``rows_before`` and ``rows_after``.
     """
+    if target.partition_by != BY_DATE:
+        raise ValueError(f"{target} is not partitioned by date; repair it with a full load")
     spark = sources.flights.sparkSession
     curated = curate(*sources)
     incomplete = materialize(
@@ -31,10 +31,11 @@ def backfill(sources: Sources, target: Table) -> DataFrame:
         .where("rows_before < due"),
         "incomplete-dates",
     )
-    dates = _replace_dates(target, curated, incomplete)
+    on_those_dates = target.partitions_of(incomplete)
+    target.replace_partitions(curated.where(on_those_dates))
     repaired = (
         target.read(spark)
-        .where(is_one_of("event_date", dates))
+        .where(on_those_dates)
         .groupBy("event_date")
         .agg(F.count("*").alias("rows_after"))
     )
@@ -48,30 +49,21 @@ def merge_airport_updates(
 ) -> None:
     """Merge updates into the stored airports lookup, and restate the flights that they affect.
 
-    The dates with a flight from or to a changed airport are curated again from ``flights``, since a
-    newly listed airport brings in flights that the target never held. The lookup is written last, so
-    after a stop the same changes are found again; once it is written there is nothing left to do.
+    The partitions with a flight from or to a changed airport are curated again from ``flights``,
+    since a newly listed airport brings in flights that the target never held. The lookup is written
+    last, so after a stop the same changes are found again; afterwards there is nothing left to do.
     """
     before = airports.read(flights.sparkSession)
     merged = materialize(apply_updates(before, updates), "airports")
-    changed = merged.exceptAll(before).union(before.exceptAll(merged)).select("iata_code")
-    if changed.isEmpty():
+    changes = merged.exceptAll(before).union(before.exceptAll(merged)).select("iata_code")
+    changed, change_count = materialize_and_measure(changes, "changed-airports", F.count("*"))
+    if not change_count:
         return
     restated = curate(flights, airlines, merged)
     affected = (
-        restated.select("event_date", F.explode(F.array(*ROUTE)).alias("iata_code"))
+        restated.select(*target.partition_by, F.explode(F.array(*ROUTE)).alias("iata_code"))
         .distinct()
         .join(changed, "iata_code", "left_semi")
     )
-    _replace_dates(target, restated, affected)
+    target.replace_partitions(restated.where(target.partitions_of(affected)))
     airports.overwrite(merged)
-
-
-def _replace_dates(target: Table, curated: DataFrame, wanted: DataFrame) -> set[date | None]:
-    """Replace the dates that occur in ``wanted``, and return them: one value per partition."""
-    if target.partition_by != BY_DATE:
-        raise ValueError(f"{target} must be partitioned by event_date; repair it with a full load")
-    dates = {row.event_date for row in wanted.select("event_date").distinct().collect()}
-    if dates:
-        target.replace_partitions(curated.where(is_one_of("event_date", dates)))
-    return dates

@@ -169,11 +169,12 @@ def airport_positions(airports: DataFrame) -> DataFrame:
 
 
 def great_circle_miles(start: str, end: str) -> Column:
-    """The haversine distance between two position columns."""
-    haversine = f"""pow(sin(radians({end}.latitude - {start}.latitude) / 2), 2)
-                    + cos(radians({start}.latitude)) * cos(radians({end}.latitude))
-                      * pow(sin(radians({end}.longitude - {start}.longitude) / 2), 2)"""
-    return F.expr(f"asin(sqrt(least({haversine}, 1))) * 2 * {EARTH_RADIUS_MILES}")
+    """The distance between two position columns, in a form that is accurate at any distance."""
+    a, b = f"radians({start}.latitude)", f"radians({end}.latitude)"
+    turn = f"radians({end}.longitude - {start}.longitude)"
+    sine = f"hypot(cos({b}) * sin({turn}), cos({a}) * sin({b}) - sin({a}) * cos({b}) * cos({turn}))"
+    cosine = f"sin({a}) * sin({b}) + cos({a}) * cos({b}) * cos({turn})"
+    return F.expr(f"atan2({sine}, {cosine}) * {EARTH_RADIUS_MILES}")
 
 
 def check_distances(flights: DataFrame, airports: DataFrame, tolerance: float = 0.05) -> DataFrame:

@@ -55,6 +55,11 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_rows_missed(*read_sources(spark, data_dir))
 
 
+def delivery_lag_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days pass before each airline's flights are first reported."""
+    return deliveries.delivery_lag(read_flights(spark, data_dir))
+
+
 def missing_flight_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of days for which an airline delivered no flights."""
     airlines = read_table(spark, data_dir, "airlines")

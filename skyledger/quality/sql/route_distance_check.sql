@@ -8,7 +8,8 @@ WITH positions AS (
     QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY lat, lon) = 1),
 measured AS (
     SELECT origin_airport, destination_airport, distance,
-           2 * 3958.8 * asin(least(list_distance(o.point, d.point) / 2, 1)) AS great_circle_miles
+           2 * 3958.8 * atan2(list_distance(o.point, d.point),
+                              list_distance(o.point, [-x FOR x IN d.point])) AS great_circle_miles
     FROM flights
     JOIN positions o ON o.iata_code = origin_airport
     JOIN positions d ON d.iata_code = destination_airport)

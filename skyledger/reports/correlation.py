@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.curation import dated
 from skyledger.schemas import DOUBLE, LONG, TEXT, schema
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 
 CORRELATIONS = schema(airport_a=TEXT, airport_b=TEXT, day_count=LONG, correlation=DOUBLE)
 
@@ -31,8 +31,9 @@ def delay_correlation(curated: DataFrame, min_days: int = 30, block_size: int =
     Pairs with fewer than ``min_days`` common days are left out. The correlation is null if either
     airport's value is constant over those days.
     """
-    series = materialize(_daily_series(curated).where(F.size("days") >= min_days), "delay-series")
-    blocks = max(1, math.ceil(series.count() / block_size))
+    series = _daily_series(curated).where(F.size("days") >= min_days)
+    series, airport_count = materialize_and_measure(series, "delay-series", F.count("*"))
+    blocks = max(1, math.ceil(airport_count / block_size))
     placed = series.select(
         "*",
         F.pmod(F.xxhash64("airport"), F.lit(blocks)).alias("block"),

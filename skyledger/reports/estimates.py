@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 from skyledger.functions.outcomes import is_on_time
 from skyledger.operators.curation import dated, with_event_date
 from skyledger.schemas import CURATED, INT, LONG, ROUTE, TEXT, schema
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_and_measure
 
 AIRCRAFT_SKETCHES = schema(
     origin_airport=TEXT, year=INT, month=INT, flight_count=LONG, sketch=BinaryType()
@@ -18,7 +18,7 @@ AIRCRAFT_SKETCHES = schema(
 # Sampled flights carry the number of flights of their airline from which they were drawn.
 AIRLINE_SAMPLE = schema(*CURATED, airline_flight_count=LONG)
 
-_SKETCH_MERGE_TASKS = 256
+_SKETCH_MERGE_GROUPS = 256
 
 
 def aircraft_sketches(flights: DataFrame, precision: int = 14) -> DataFrame:
@@ -65,30 +65,32 @@ def busiest_routes(
 ) -> DataFrame:
     """The airline routes with at least ``min_share`` of all flights, from one pass over them.
 
-    A frequent-items sketch counts with an error of at most ``error_share`` of all flights. No such
+    Frequent-items sketches count with an error of at most ``error_share`` of all flights. No such
     route is missed; one that falls short by less than twice that error may appear too. The tasks'
-    sketches are merged in two levels, so that no task receives all of them.
+    sketches are merged in a fixed number of groups, whose counts are then added up, so that no task
+    receives all of them.
     """
     service = ["airline", *ROUTE]
-    threshold = min_share - error_share
-    counters = math.ceil(3.5 / error_share)
-    sketch = F.expr(f"approx_top_k_accumulate(to_json(array({', '.join(service)})), {counters})")
-    merged = (
+    # With k counters a sketch errs by 3.5 / k, and by twice that on an item that it leaves out.
+    counters = math.ceil(7 / error_share)
+    frequent = F.expr(f"approx_top_k(to_json(array({', '.join(service)})), {counters}, {counters})")
+    summaries, total = materialize_and_measure(
         flights.where(" AND ".join(f"{column} IS NOT NULL" for column in service))
-        .withColumn("merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
-        .groupBy("merge_task")
-        .agg(sketch.alias("sketch"), F.count("*").alias("flights"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(flights) AS total")
+        .withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(frequent.alias("frequent"), F.count("*").alias("flights")),
+        "frequent-routes",
+        F.expr("coalesce(sum(flights), 0)"),
     )
     return (
-        merged.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total")
-        .where(F.col("count") >= threshold * F.col("total"))
-        .withColumn("codes", F.from_json("item", "array<string>"))
+        summaries.select(F.inline("frequent"))
+        .groupBy(F.from_json("item", "array<string>").alias("codes"))
+        .agg(F.sum("count").alias("flight_estimate"))
+        .where(F.col("flight_estimate") >= (min_share - error_share) * total)
         .selectExpr(
             *(f"codes[{position}] AS {column}" for position, column in enumerate(service)),
-            "count AS flight_estimate",
-            "total AS total_flights",
+            "flight_estimate",
+            f"{total}L AS total_flights",
         )
     )
 
@@ -104,19 +106,20 @@ def sample_per_airline(
     """
     named = curated.where("airline_name IS NOT NULL")
     totals = named.groupBy("airline_name").agg(F.count("*").alias("airline_flight_count"))
-    totals = materialize(totals, "airline-totals")
-    wanted = totals.agg(F.sum(F.least("airline_flight_count", F.lit(size)))).first()[0] or 0
+    due = F.expr(f"coalesce(sum(least(airline_flight_count, {size})), 0)")
+    totals, wanted = materialize_and_measure(totals, "airline-totals", due)
     drawn = named.withColumn("draw", F.rand(seed)).join(totals, "airline_name")
     place = F.row_number().over(Window.partitionBy("airline_name").orderBy("draw"))
     while True:
-        sample = materialize(
+        sample, obtained = materialize_and_measure(
             drawn.where(F.col("draw") * F.col("airline_flight_count") < oversampling * size)
             .withColumn("place", place)
             .where(F.col("place") <= size)
             .select(*curated.columns, "airline_flight_count"),
             "airline-sample",
+            F.count("*"),
         )
-        if sample.count() >= wanted:
+        if obtained >= wanted:
             return sample
         oversampling *= 4
 

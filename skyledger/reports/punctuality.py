@@ -146,6 +146,25 @@ def route_delay_percentiles(
     )
 
 
+def schedule_padding(curated: DataFrame) -> DataFrame:
+    """Per airline and route, the slack between planned and actual gate-to-gate minutes.
+
+    Padding buys punctuality: ``rescued_count`` is the flights that left late and still arrived on
+    time. A route with a high ``overrun_share`` is planned too tightly.
+    """
+    return (
+        curated.where("airline_name IS NOT NULL AND scheduled_time > 0 AND elapsed_time > 0")
+        .groupBy("airline_name", *ROUTE)
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.avg("scheduled_time").alias("mean_scheduled_minutes"),
+            F.expr("avg(scheduled_time - elapsed_time) AS mean_padding_minutes"),
+            F.expr("count_if(elapsed_time > scheduled_time) / count(*) AS overrun_share"),
+            F.count_if(left_late() & is_on_time()).alias("rescued_count"),
+        )
+    )
+
+
 def rolling_on_time_ratio(curated: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each airline's on-time share at each origin over trailing spans of calendar days."""
     station = ["airline_name", "origin_airport"]

@@ -129,6 +129,16 @@ def route_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.market_shares(curate_flights(spark, data_dir))
 
 
+def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each airline opened, paused and closed each of its routes."""
+    return traffic.service_periods(curate_flights(spark, data_dir))
+
+
+def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each route's planned gate-to-gate time with the time that its flights need."""
+    return punctuality.schedule_padding(curate_flights(spark, data_dir))
+
+
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly aircraft sketches per airport, and estimate distinct aircraft from them."""
     sketches = Table(estimates.AIRCRAFT_SKETCHES, new_folder(spark, "aircraft-sketches"))

@@ -6,7 +6,7 @@ As in the punctuality reports, windows run only over aggregates, never over sing
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.outcomes import is_cancelled, is_delayed, is_on_time
+from skyledger.functions.outcomes import is_cancelled, is_delayed, is_on_time, was_flown
 from skyledger.operators.curation import dated
 from skyledger.reports.standard import MONTHLY_KEY, route_tallies
 from skyledger.schemas import ROUTE
@@ -120,3 +120,29 @@ def market_shares(curated: DataFrame) -> DataFrame:
             F.expr("sum(pow(flights, 2)) / pow(sum(flights), 2) AS concentration"),
         )
     )
+
+
+def service_periods(curated: DataFrame, max_pause_days: int = 28) -> DataFrame:
+    """The periods in which an airline flew a route, which show openings, closures and seasons.
+
+    A period ends when more than ``max_pause_days`` days in a row pass without a flown flight.
+    """
+    service = ["airline_name", *ROUTE]
+    by_day = Window.partitionBy(*service).orderBy("event_date")
+    pause = F.datediff("event_date", F.lag("event_date").over(by_day)) - 1
+    return (
+        dated(curated)
+        .where(was_flown() & F.isnotnull("airline_name"))
+        .groupBy(*service, "event_date")
+        .agg(F.count("*").alias("flights"))
+        .withColumn("resumes", pause > max_pause_days)
+        .withColumn("period", F.count_if("resumes").over(by_day))
+        .groupBy(*service, "period")
+        .agg(
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+            F.count("*").alias("days_flown"),
+            F.sum("flights").alias("flight_count"),
+        )
+        .drop("period")
+    )

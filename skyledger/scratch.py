@@ -6,8 +6,9 @@ lazily, so the library removes nothing there: give the folder a retention rule.
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +38,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, also returning an aggregate that is computed during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")), purpose)
+    return stored, observation.get["value"]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.functions.times import event_date
 from skyledger.sources.dataset import Sources
-from skyledger.sources.missing import empty_frame, load_if_present
+from skyledger.sources.locations import empty_frame, exists
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,10 @@ def scan_delimited(
 
     A missing path is an error, unless ``missing_ok`` turns it into a logged, empty table.
     """
-    reader = spark.read.format("csv").schema(schema).options(**dialect.reader_options())
-    rows = load_if_present(reader, path) if missing_ok else reader.load(path)
-    if rows is None:
+    if missing_ok and not exists(spark, path):
         log.warning("Source %s could not be opened and is read as empty", path)
         return empty_frame(spark, schema)
-    return rows
+    return spark.read.schema(schema).options(**dialect.reader_options()).csv(path)
 
 
 def scan_airlines(

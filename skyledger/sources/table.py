@@ -5,18 +5,22 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.matching import is_one_of
-from skyledger.sources.missing import empty_frame, load_if_present
+from skyledger.sources.locations import absolute, empty_frame, exists
 
+# Layouts for tables of flights. Months suit volumes at which a day would make only a small file.
 BY_DATE = ("event_date",)
+BY_MONTH = ("year", "month")
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in any format that Spark can read and write. It assumes one writer at a time.
 
+    A write to a file table can ``observe`` an aggregate of the written rows, and then returns it.
+
     Attributes:
         schema: The declared columns. Written rows are matched to them by name, never by position.
         path: The table's folder. None for connectors such as JDBC, which ``options`` address.
@@ -42,37 +46,37 @@ class Table:
         reader = spark.read.format(self.format).options(**self.options)
         if self.path is None:
             return reader.load().to(self.schema)
-        stored = load_if_present(reader.schema(self.schema), self.path)
-        if stored is None:
+        if not exists(spark, self.path):
             return empty_frame(spark, self.schema)
-        return stored.to(self.schema)
+        return reader.schema(self.schema).load(self.path).to(self.schema)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of at least every partition into which one of ``rows`` would go.
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A condition that selects the partitions into which ``rows`` would go.
 
-        Only the partition values are fetched, so the cost follows the partitions touched and not
-        the size of the table.
+        Only the partition values are fetched, so their number is that of the table's folders.
         """
-        stored = self.read(rows.sparkSession)
-        if self.partition_by:
-            touched = rows.select(*self.partition_by).distinct().collect()
-            for column in self.partition_by:
-                stored = stored.where(is_one_of(column, {row[column] for row in touched}))
-        return stored
+        if not self.partition_by:
+            return F.lit(True)
+        # Like a folder name, this label treats null as a value.
+        parts = (F.expr(f"coalesce(STRING({column}), '')") for column in self.partition_by)
+        label = F.concat_ws("/", *parts).alias("label")
+        touched = rows.select(*self.partition_by).distinct().select(label).collect()
+        return label.isin([row.label for row in touched])
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` would go into. Others are not read."""
+        return self.read(rows.sparkSession).where(self.partitions_of(rows))
 
     def create(self, spark: SparkSession) -> None:
         """Create the table, empty and in the declared column order, unless it exists."""
         self._write(empty_frame(spark, self.schema), "ignore")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, observe: Column | None = None) -> Any:
         """Add rows. Stored rows stay untouched and repeats are not removed."""
-        self._write(rows, "append")
+        return self._write(rows, "append", observe)
 
     def overwrite(self, rows: DataFrame, observe: Column | None = None) -> Any:
-        """Replace the whole content, including partitions that ``rows`` lack.
-
-        For a file table, an aggregate to ``observe`` is computed during the write and returned.
-        """
+        """Replace the whole content, including partitions that ``rows`` lack."""
         return self._write(rows, "overwrite", observe)
 
     def replace_partitions(self, rows: DataFrame, observe: Column | None = None) -> Any:
@@ -117,7 +121,8 @@ class Table:
     def _update_catalog(self, spark: SparkSession) -> None:
         name = {"name": self.name}
         if not spark.catalog.tableExists(self.name):
-            options = {**self.options, "path": self.path}
+            # The catalog would look for a relative path below its own warehouse folder.
+            options = {**self.options, "path": absolute(spark, self.path)}
             pairs = ", ".join(f"{_quoted(key)} {_quoted(value)}" for key, value in options.items())
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             spark.sql(

@@ -1,6 +1,7 @@
 """A local session, and comparing Spark results with DuckDB or with plain Python rows."""
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -93,6 +94,11 @@ def _close(got: tuple, want: tuple) -> bool:
     )
 
 
+def derby_url() -> str:
+    """A new in-memory database inside the session's own process."""
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+
+
 def at(text: str) -> datetime:
     """A naive UTC timestamp from ISO text."""
     return datetime.fromisoformat(text)
