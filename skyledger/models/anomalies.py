@@ -1,8 +1,9 @@
 """Flights whose times, taxiing and distance do not look like those of their route and season.
 
-Each measure gets a robust score: its distance from the usual value, on a logarithmic scale, in units
-of the usual spread. Both are learned from quartiles, which the outliers themselves hardly move. The
-flight's score is the length of the vector of these, so one wild value or several odd ones raise it.
+Each measure gets a robust score: its distance from the usual value, on a logarithmic scale, in
+units of the usual spread. Both are learned from quartiles, which the outliers themselves hardly
+move. The flight's score is the length of the vector of these, so one wild value or several odd ones
+raise it.
 """
 
 from pyspark.sql import DataFrame
@@ -30,32 +31,32 @@ _NORMAL_IQR = 1.349
 _SEASON = "array('winter', 'spring', 'summer', 'autumn')[month(event_date) % 12 DIV 3]"
 
 
-def _log(value: str) -> str:
-    """The logarithm, with impossible values of zero or less placed far below all real ones."""
-    return f"ln(greatest({value}, 0.01D))"
+def _log_ratio(value: str, base: str) -> str:
+    """The logarithm of a ratio, with impossible values of zero or less far below all real ones."""
+    return f"ln(greatest({value}, 0.01D) / greatest({base}, 0.01D))"
 
 
 def route_norms(legs: DataFrame, min_flights: int) -> DataFrame:
-    """Per route and season, the quartiles of each measure in ``norm``, and their ``basis``.
+    """Per route and season, the usual value and the spread of each measure, and their ``basis``.
 
     A season with fewer than ``min_flights`` borrows the norm of the whole route. A route with fewer
     has no norm.
     """
-    quartiles = [
-        F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000).alias(measure) for measure in MIN_SPREAD
-    ]
-    norm = F.when(F.count("*") >= min_flights, F.struct(*quartiles))
-    all_year = legs.groupBy(*ROUTE).agg(norm.alias("all_year")).where("all_year IS NOT NULL")
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MIN_SPREAD]
+    enough = F.when(F.count("*") >= min_flights, F.struct(*quartiles))
+    all_year = legs.groupBy(*ROUTE).agg(enough.alias("all_year")).where("all_year IS NOT NULL")
+    norms = []
+    for measure, floor in MIN_SPREAD.items():
+        low, usual, high = (f"quartiles.{measure}[{position}]" for position in range(3))
+        spread = f"greatest({_log_ratio(high, low)} / {_NORMAL_IQR}, {floor})"
+        norms += [f"{usual} AS usual_{measure}", f"{spread} AS spread_{measure}"]
     return (
         legs.groupBy(*ROUTE, "season")
-        .agg(norm.alias("seasonal"))
+        .agg(enough.alias("seasonal"))
         .join(all_year, list(ROUTE))
-        .selectExpr(
-            *ROUTE,
-            "season",
-            "IF(seasonal IS NULL, 'route', 'route and season') AS basis",
-            "coalesce(seasonal, all_year) AS norm",
-        )
+        .withColumn("quartiles", F.coalesce("seasonal", "all_year"))
+        .withColumn("basis", F.expr("IF(seasonal IS NULL, 'route', 'route and season')"))
+        .selectExpr(*ROUTE, "season", "basis", *norms)
     )
 
 
@@ -72,23 +73,23 @@ def unusual_flights(flights: DataFrame, threshold: float = 7.0, min_flights: int
         "completed-flights",
     )
     norms = materialize(route_norms(legs, min_flights), "route-norms")
-
-    def deviation(measure: str) -> str:
-        low, usual, high = (_log(f"norm.{measure}[{quartile}]") for quartile in range(3))
-        spread = f"greatest(({high} - {low}) / {_NORMAL_IQR}, {MIN_SPREAD[measure]})"
-        return f"IF({measure} IS NULL, 0, abs({_log(measure)} - {usual}) / {spread})"
-
-    score = f"sqrt({' + '.join(f'pow({deviation(measure)}, 2)' for measure in MIN_SPREAD)})"
-    findings = ", ".join(
-        f"""struct({deviation(measure)} AS deviation, '{measure}' AS main_measure,
-                   {measure} AS observed_value, norm.{measure}[1] AS usual_value)"""
-        for measure in MIN_SPREAD
-    )
+    deviations = [
+        f"IF({m} IS NULL, 0, pow({_log_ratio(m, f'usual_{m}')} / spread_{m}, 2))"
+        for m in MIN_SPREAD
+    ]
+    main = F.expr("INT(array_position(squares, array_max(squares)))")
     return (
         legs.join(norms, [*ROUTE, "season"])
-        .withColumn("anomaly_score", F.expr(score))
-        .where(F.col("anomaly_score") > threshold)
-        .withColumn("main", F.expr(f"greatest({findings})"))
-        .select(*FLIGHT_KEY, "destination_airport", "season", "basis", "anomaly_score", "main.*")
-        .drop("deviation")
+        .where(f"{' + '.join(deviations)} > {threshold**2}")
+        .withColumn("squares", F.array(*map(F.expr, deviations)))
+        .select(
+            *FLIGHT_KEY,
+            "destination_airport",
+            "season",
+            "basis",
+            F.expr("sqrt(aggregate(squares, 0D, (total, x) -> total + x)) AS anomaly_score"),
+            F.element_at(F.lit(list(MIN_SPREAD)), main).alias("main_measure"),
+            F.element_at(F.array(*MIN_SPREAD), main).alias("observed_value"),
+            F.element_at(F.array(*(f"usual_{m}" for m in MIN_SPREAD)), main).alias("usual_value"),
+        )
     )

@@ -1,9 +1,9 @@
 """Predicting how single flights turn out.
 
 The models are penalized linear models over five facts from the timetable. Flights that share all
-five are one weighted example, so training reads the flights once and then iterates over a table that
-stops growing with the traffic. The facts are hashed to features, which needs no vocabulary and lets
-null and unseen values through without effect.
+five are one weighted example, so training reads the flights once and then iterates over a table
+that stops growing with the traffic. The facts are hashed to features, which needs no vocabulary and
+lets null and unseen values through without effect.
 
 Each backtest trains on the flights before a cutoff date, saves the model, and scores the flights
 from that date on with the reloaded copy.
@@ -33,7 +33,7 @@ PENALTY = 20.0
 
 _FEATURE_SLOTS = 2**13
 
-# Changes of delay after take-off are learned up to this many minutes, so a typo cannot sway the fit.
+# Changes of delay after take-off count up to this many minutes, so a typo cannot sway the fit.
 _MAX_CHANGE = 240
 
 
@@ -90,7 +90,8 @@ def backtest_cancellations(flights: DataFrame, cutoff: date, model_path: str) ->
     past, future = _split(flights, cutoff, ["cancelled"], "cancelled IN (0, 1)")
     model = _save_and_reload(fit_chance_model(past, F.col("cancelled")), model_path)
     scored = predict_chance(model, future, "cancel_probability")
-    predictions = materialize(scored.select(*FLIGHT_KEY, "cancelled", "cancel_probability"), "scored")
+    columns = [*FLIGHT_KEY, "cancelled", "cancel_probability"]
+    predictions = materialize(scored.select(*columns), "scored")
     return Backtest(predictions, ranking_metrics(predictions, "cancelled", "cancel_probability"))
 
 

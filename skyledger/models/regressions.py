@@ -46,9 +46,9 @@ def air_time_lines(curated: DataFrame) -> DataFrame:
 def delay_effects(curated: DataFrame, penalty: float = 10.0) -> DataFrame:
     """The minutes of arrival delay that go with each airline, origin and destination.
 
-    A flight's delay is modelled as the overall mean plus one effect per factor, so an airline is not
-    blamed for the airports it serves. The effects minimize the squared errors plus ``penalty`` times
-    their own squares.
+    A flight's delay is modelled as the overall mean plus one effect per factor, so an airline is
+    not blamed for the airports it serves. The effects minimize the squared errors plus ``penalty``
+    times their own squares.
 
     Flights with the same three members are one weighted example. The penalty enters as one more
     example per member, which has only that member and asks for an effect of 0.

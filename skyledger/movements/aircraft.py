@@ -145,5 +145,7 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
         .withColumn("root", F.last("root", ignorenulls=True).over(in_order))
         .where("followers > 0")
         .groupBy(*lane, "root")
-        .agg(F.sum("followers").alias("follower_count"), F.sum("minutes").alias("inherited_minutes"))
+        .agg(
+            F.sum("followers").alias("follower_count"), F.sum("minutes").alias("inherited_minutes")
+        )
     )

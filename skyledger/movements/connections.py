@@ -130,7 +130,7 @@ def _in_own_row(scope: str, frame: str, grid: int) -> Column:
 
 
 def _before_cut(axis: str, window: str, grid: int) -> Column:
-    """The window's departures with a lower ``axis`` than the cut: a head gains, a tail loses them."""
+    """The departures with a lower ``axis`` than the cut: a head gains them, a tail loses them."""
     counts = " ".join(
         f"WHEN {place} THEN count_if(kind = {_DEPARTURE} AND {axis} < {place}) OVER ({window})"
         for place in range(grid)

@@ -9,7 +9,7 @@ from skyledger.operators.timelines import Timeline
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
 
-# Within a minute flown flights sort first, so one that follows a cancelled flight is strictly later.
+# Within a minute flown flights sort first, so one after a cancelled flight is strictly later.
 ROUTE_TIMETABLE = Timeline(ROUTE, "departure", ties=["cancelled", "airline", "flight_number"])
 
 

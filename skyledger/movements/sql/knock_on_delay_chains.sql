@@ -11,7 +11,8 @@ WITH marked AS (
         PARTITION BY tail_number
         ORDER BY planned_departure, event_date, airline, flight_number, origin_airport)),
 rooted AS (
-    SELECT *, max(leg) FILTER (NOT inherits) OVER (PARTITION BY tail_number ORDER BY leg) AS root_leg
+    SELECT *,
+           max(leg) FILTER (NOT inherits) OVER (PARTITION BY tail_number ORDER BY leg) AS root_leg
     FROM marked)
 SELECT r.event_date, r.airline, r.flight_number, r.origin_airport, r.tail_number,
        r.arrival_delay AS root_delay,

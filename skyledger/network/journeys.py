@@ -12,7 +12,7 @@ from skyledger.scratch import materialize, materialize_and_measure
 
 
 def timetable(flights: DataFrame) -> DataFrame:
-    """The flown flights with a usable plan: date, origin, ``airport`` reached, and planned times."""
+    """Flown flights with a usable plan: date, origin, ``airport`` reached and planned times."""
     columns = ["destination_airport", "scheduled_departure", "scheduled_time", "cancelled"]
     return (
         current_flights(flights, columns)

@@ -13,7 +13,7 @@ _LINKS_PER_TASK = 250_000
 
 
 def pagerank(curated: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Weighted PageRank, in which every flight adds 1 to the link from its origin to its destination.
+    """Weighted PageRank; every flight adds 1 to the link from its origin to its destination.
 
     Flights are read once, to count them per route. The iteration solves
     ``rank = 1 + damping * inflow`` and scales the result to sum to 1. That equals PageRank with
@@ -31,7 +31,7 @@ def pagerank(curated: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     while True:
         ranks = ranks.coalesce(tasks)
         for _ in range(_STEPS_PER_CHECK):
-            ranks = _step(ranks, links, damping)
+            ranks = _step(ranks, links.coalesce(tasks), damping)
         ranks, state = materialize_and_measure(ranks, "ranks", progress)
         if state.movement <= tolerance / 2:
             score = F.col("rank") / state.total

@@ -34,7 +34,7 @@ def shortest_miles(curated: DataFrame) -> DataFrame:
     """The least flown distance between any two connected airports, over all airlines' routes."""
     links = (
         curated.where(was_flown() & (F.col("distance") > 0))
-        .selectExpr("origin_airport AS from_airport", "destination_airport AS to_airport", "distance")
+        .withColumnsRenamed({"origin_airport": "from_airport", "destination_airport": "to_airport"})
         .groupBy(*ENDS)
         .agg(F.expr(f"BIGINT(min(distance)) * {_MILE} + 1 AS cost"))
     )

@@ -11,12 +11,12 @@ lookup gets a shuffled join, whose hot codes adaptive execution splits.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import total_delay
 from skyledger.functions.times import date_literal, event_date, planned_departure
-from skyledger.schemas import AIRPORT_DETAILS, AIRPORT_ROLES, CURATED
+from skyledger.schemas import AIRPORT_DETAILS, AIRPORT_ROLES, CURATED, ROUTE
 
 
 def with_event_date(flights: DataFrame) -> DataFrame:
@@ -67,15 +67,30 @@ def join_airport(flights: DataFrame, airports: DataFrame, role: str) -> DataFram
     return flights.join(attributes, code)
 
 
+def _join_lookups(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    rows = join_airline(flights, airlines)
+    for role in AIRPORT_ROLES:
+        rows = join_airport(rows, airports, role)
+    return rows
+
+
 def curate(
     flights: DataFrame, airlines: DataFrame, airports: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The 45 curated columns, then the flight columns named in ``keep``. Works on streams too."""
     rows = flights.withColumns({"event_date": event_date(), "total_delay": total_delay()})
-    rows = join_airline(rows, airlines)
-    for role in AIRPORT_ROLES:
-        rows = join_airport(rows, airports, role)
-    return rows.selectExpr(*CURATED.names, *keep)
+    return _join_lookups(rows, airlines, airports).selectExpr(*CURATED.names, *keep)
+
+
+def curate_tallies(
+    flights: DataFrame, airlines: DataFrame, airports: DataFrame, by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Curation for reports that only count: ``flights`` per airline, route and value of ``by``.
+
+    Counting first means that the lookups are joined to a few tallies instead of every flight.
+    """
+    tallies = flights.groupBy("airline", *ROUTE, *by).agg(F.count("*").alias("flights"))
+    return _join_lookups(tallies, airlines, airports)
 
 
 def delays(curated: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from skyledger.operators.versions import (
     keyed_flights,
 )
 from skyledger.schemas import CURRENT_FLIGHTS, DELIVERED_FLIGHTS, FLIGHT_KEY
-from skyledger.sources.merges import append_missing, merge
+from skyledger.sources.merges import append_missing
 from skyledger.sources.table import BY_DATE, Table
 
 
@@ -30,11 +30,9 @@ def merge_deliveries(delivered: DataFrame, current: Table, keyless: Table) -> No
     The newest version of a flight wins whether it is stored or delivered, so deliveries can be
     merged in any order and more than once. Only the partitions that they touch are rewritten.
     """
-    merge(current, keyed_flights(delivered), _newest_versions)
+    keyed = keyed_flights(delivered)
+    versions = current.read_partitions_of(keyed).unionByName(keyed)
+    key = [*FLIGHT_KEY, "year", "month", "day"]
+    current.replace_partitions(greatest_per_key(versions, key, ["landed_at", *VERSIONED_COLUMNS]))
     set_aside = with_event_date(delivered).where(~has_flight_key()).drop("event_date")
     append_missing(keyless, set_aside, keyless.read_partitions_of(set_aside))
-
-
-def _newest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    key = [*FLIGHT_KEY, "year", "month", "day"]
-    return greatest_per_key(stored.unionByName(delivered), key, ["landed_at", *VERSIONED_COLUMNS])

@@ -1,7 +1,9 @@
 """Keeping the five standard reports stored and current without rereading earlier flights."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,16 @@ class ReportStore:
         summary = summarize(curate(*batch)).withColumn("batch", F.lit(batch_name))
         summaries.replace_partitions(summary)
         so_far = summaries.read(summary.sparkSession)
-        for name, report in REPORTS.items():
-            rows = report.build(so_far, weight="flights")
+
+        @inheritable_thread_target(summary.sparkSession)
+        def store(name: str) -> None:
+            rows = REPORTS[name].build(so_far, weight="flights")
             Table(rows.schema, self._report_path(name)).overwrite(rows)
 
+        # The reports are small and independent, so their writes overlap.
+        with ThreadPoolExecutor(len(REPORTS)) as writers:
+            list(writers.map(store, REPORTS))
+
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The stored reports, by name."""
         return {name: spark.read.parquet(self._report_path(name)) for name in REPORTS}

@@ -15,8 +15,8 @@ from skyledger.sources.table import BY_DATE, Table
 def backfill(sources: Sources, target: Table) -> DataFrame:
     """Load the late and undated rows that delta loads passed over.
 
-    Every date on which the target has fewer rows than the sources, null included, is replaced by its
-    complete rows. Returns those dates with the target's ``rows_before`` and ``rows_after``.
+    Every date on which the target has fewer rows than the sources, null included, is replaced by
+    its complete rows. Returns those dates with the target's ``rows_before`` and ``rows_after``.
     """
     if target.partition_by != BY_DATE:
         raise ValueError(f"{target} is not partitioned by date; repair it with a full load")
@@ -45,25 +45,27 @@ def backfill(sources: Sources, target: Table) -> DataFrame:
 
 
 def merge_airport_updates(
-    flights: DataFrame, airlines: DataFrame, airports: Table, updates: DataFrame, target: Table
+    sources: Sources, updates: DataFrame, merged_airports: Table, target: Table
 ) -> None:
-    """Merge updates into the stored airports lookup, and restate the flights that they affect.
+    """Store the airports lookup with all its updates so far, and restate the affected flights.
 
-    The partitions with a flight from or to a changed airport are curated again from ``flights``,
-    since a newly listed airport brings in flights that the target never held. The lookup is written
-    last, so after a stop the same changes are found again; afterwards there is nothing left to do.
+    The partitions with a flight from or to an airport that changed since the last merge are curated
+    again, since a newly listed airport brings in flights that the target never held. The merged
+    lookup is written last, so after a stop the same changes are found again.
     """
-    before = airports.read(flights.sparkSession)
-    merged = materialize(apply_updates(before, updates), "airports")
+    merged = materialize(apply_updates(sources.airports, updates), "airports")
+    last_merged = merged_airports.read(updates.sparkSession)
+    is_first_merge = last_merged.isEmpty()
+    before = sources.airports if is_first_merge else last_merged
     changes = merged.exceptAll(before).union(before.exceptAll(merged)).select("iata_code")
     changed, change_count = materialize_and_measure(changes, "changed-airports", F.count("*"))
-    if not change_count:
-        return
-    restated = curate(flights, airlines, merged)
-    affected = (
-        restated.select(*target.partition_by, F.explode(F.array(*ROUTE)).alias("iata_code"))
-        .distinct()
-        .join(changed, "iata_code", "left_semi")
-    )
-    target.replace_partitions(restated.where(target.partitions_of(affected)))
-    airports.overwrite(merged)
+    if change_count:
+        restated = curate(sources.flights, sources.airlines, merged)
+        affected = (
+            restated.select(*target.partition_by, F.explode(F.array(*ROUTE)).alias("iata_code"))
+            .distinct()
+            .join(changed, "iata_code", "left_semi")
+        )
+        target.replace_partitions(restated.where(target.partitions_of(affected)))
+    if change_count or is_first_merge:
+        merged_airports.overwrite(merged)

@@ -52,7 +52,7 @@ def run_load(
         run_id = instruction.run_id
         if instruction.action is Action.FAIL:
             raise InvalidInstruction(
-                f"A delta needs the column {WATERMARK_COLUMN} and a yyyy-MM-dd date, but ledger row "
+                f"A delta needs the column {WATERMARK_COLUMN} and a yyyy-MM-dd date, but row "
                 f"{run_id} has {instruction.filter_name!r} and {instruction.filter_value!r}"
             )
         if instruction.action is Action.FULL:

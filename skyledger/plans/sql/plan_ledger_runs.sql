@@ -15,5 +15,6 @@ SELECT etl_name, run_id, action,
        coalesce(max(event_date), CASE action WHEN 'delta' THEN stored_date END) AS next_watermark
 FROM steering
 LEFT JOIN curated c
-       ON action = 'full' OR (action = 'delta' AND (stored_date IS NULL OR event_date > stored_date))
+       ON action = 'full'
+       OR (action = 'delta' AND (stored_date IS NULL OR event_date > stored_date))
 GROUP BY etl_name, run_id, action, stored_date

@@ -92,14 +92,15 @@ def late_rows_missed(flights: DataFrame, airlines: DataFrame, airports: DataFram
 def delivery_lag(flights: DataFrame, deadlines: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """Per airline and month, the share of flights first reported within each number of days.
 
-    A flight counts once, by its earliest delivery. The shares tell how long to wait before a month's
-    reports can be trusted, and ``max_lag_days`` how far back a backfill has to reach.
+    A flight counts once, by its earliest delivery. The shares tell how long to wait before a
+    month's reports can be trusted, and ``max_lag_days`` how far back a backfill has to reach.
     """
     return (
         keyed_flights(flights)
         .groupBy(*FLIGHT_KEY)
         .agg(F.min(F.datediff(utc_date("landed_at"), "event_date")).alias("lag_days"))
-        .groupBy("airline", F.year("event_date").alias("year"), F.month("event_date").alias("month"))
+        .withColumns({"year": F.year("event_date"), "month": F.month("event_date")})
+        .groupBy("airline", "year", "month")
         .agg(
             F.count("*").alias("flight_count"),
             *(

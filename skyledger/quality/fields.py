@@ -1,6 +1,6 @@
 """The content of flight records: a profile of each column, and rules that fields must satisfy."""
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,8 @@ def profile_columns(flights: DataFrame) -> DataFrame:
     every_column = flights.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(FLIGHTS.names)).alias("column_name"), F.lit(0).alias("n")
     )
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), histograms, every_column)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    cells = reduce(union, histograms, every_column)
     return cells.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.expr("sum(IF(number IS NULL AND text IS NULL, n, 0)) AS null_count"),

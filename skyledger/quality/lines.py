@@ -35,15 +35,11 @@ def validate(lines: DataFrame) -> DataFrame:
     The reasons, in order: ``field_count``, ``bad_integer``, ``bad_date`` and ``missing_code``.
     ``bad_column`` names the leftmost offender for the second and the last of them.
     """
-    values, unreadable = [], {}
-    for position, field in enumerate(FLIGHTS):
-        text = f"get(fields, {position})"
-        if field.dataType == INT:
-            digits = rf"IF({text} RLIKE r'\A[+-]?[0-9]+\z', {text}, NULL)"
-            values.append(f"try_cast({digits} AS INT) AS {field.name}")
-            unreadable[field.name] = f"{field.name} IS NULL AND {text} <> ''"
-        else:
-            values.append(f"IF({text} <> '', {text}, NULL) AS {field.name}")
+    texts = [f"IF(get(fields, {n}) <> '', get(fields, {n}), NULL)" for n in range(len(FLIGHTS))]
+    values = [
+        f"try_cast({text} AS {field.dataType.simpleString()}) AS {field.name}"
+        for text, field in zip(texts, FLIGHTS, strict=True)
+    ]
     missing = {code: f"{code} IS NULL" for code in ("airline", *ROUTE)}
     reasons = {
         "field_count": f"size(fields) <> {len(FLIGHTS)}",
@@ -53,14 +49,8 @@ def validate(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumn("fields", F.split("line_text", ","))
-        .selectExpr("*", *values)
-        .withColumns(
-            {
-                "event_date": event_date(),
-                "bad_integer": _first_that_holds(unreadable),
-                "missing_code": _first_that_holds(missing),
-            }
-        )
+        .select("*", *map(F.expr, values), _first_bad_integer().alias("bad_integer"))
+        .withColumns({"event_date": event_date(), "missing_code": _first_that_holds(missing)})
         .withColumn("reason", _first_that_holds(reasons))
         .selectExpr(
             "* EXCEPT (fields, bad_integer, missing_code)",
@@ -70,6 +60,23 @@ def validate(lines: DataFrame) -> DataFrame:
     )
 
 
+def _first_bad_integer() -> Column:
+    """The first integer column whose field is neither empty nor a sign and digits within 32 bits.
+
+    One pattern clears nearly all lines at once; only the others are examined field by field.
+    """
+    patterns = {INT: "(?:[+-]?[0-9]{1,9})?", TEXT: "[^,]*"}
+    plainly_sound = ",".join(patterns[field.dataType] for field in FLIGHTS)
+    integer_names = F.lit([field.name if field.dataType == INT else None for field in FLIGHTS])
+
+    def name_if_bad(text: Column, name: Column) -> Column:
+        readable = text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("int").isNotNull()
+        return F.when(name.isNotNull() & (text != "") & ~readable, name)
+
+    offenders = F.array_compact(F.zip_with("fields", integer_names, name_if_bad))
+    return F.when(~F.col("line_text").rlike(rf"\A{plainly_sound}\z"), F.get(offenders, 0))
+
+
 def _first_that_holds(conditions: dict[str, str]) -> Column:
     branches = (f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -86,7 +86,10 @@ def reconcile_counts(flights: DataFrame, airlines: DataFrame, airports: DataFram
         .groupBy("year", "month")
         .agg(
             F.sum("n").alias("source_rows"),
-            *(F.expr(f"sum(IF(dropped_by = '{role}', n, 0)) AS no_{role}") for role in CODE_COLUMNS),
+            *(
+                F.expr(f"sum(IF(dropped_by = '{role}', n, 0)) AS no_{role}")
+                for role in CODE_COLUMNS
+            ),
             F.expr("sum(n * greatest(copies - 1, 0)) AS extra_rows"),
             F.expr("sum(n * copies) AS curated_rows"),
         )
@@ -113,7 +116,8 @@ def lookup_conflicts(flights: DataFrame, airlines: DataFrame, airports: DataFram
         flights.selectExpr(
             """stack(3, 'airlines', airline,
                         'airports', origin_airport,
-                        'airports', nullif(destination_airport, origin_airport)) AS (lookup, code)"""
+                        'airports', nullif(destination_airport, origin_airport))
+               AS (lookup, code)"""
         )
         .groupBy("lookup", "code")
         .agg(F.count("*").alias("flight_count"))
@@ -178,7 +182,7 @@ def great_circle_miles(start: str, end: str) -> Column:
 
 
 def check_distances(flights: DataFrame, airports: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Per route, the flights whose distance is missing or too far from the great-circle distance."""
+    """Per route, the flights whose distance is missing or too far from the great-circle one."""
     positions = airport_positions(airports)
     tallies = flights.groupBy(*ROUTE, "distance").agg(F.count("*").alias("n"))
     for role in AIRPORT_ROLES:

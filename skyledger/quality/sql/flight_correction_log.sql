@@ -15,7 +15,8 @@ WITH versions AS (
             late_aircraft_delay DESC, weather_delay DESC) = 1),
 as_text AS (
     SELECT event_date, airline, flight_number, origin_airport, landed_at,
-           COLUMNS(* EXCLUDE (event_date, airline, flight_number, origin_airport, landed_at))::VARCHAR
+           CAST(COLUMNS(* EXCLUDE (event_date, airline, flight_number, origin_airport, landed_at))
+                AS VARCHAR)
     FROM versions
     QUALIFY count(*) OVER (PARTITION BY event_date, airline, flight_number, origin_airport) > 1),
 cells AS (

@@ -43,7 +43,9 @@ def delay_correlation(curated: DataFrame, min_days: int = 30, block_size: int =
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tile(tile, min_days)
 
-    return placed.groupBy("low", "high").applyInPandas(correlate, CORRELATIONS)
+    # Tiles are small in bytes but not in work, so their number of tasks is set explicitly.
+    tiles = placed.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high")
+    return tiles.applyInPandas(correlate, CORRELATIONS)
 
 
 def _daily_series(curated: DataFrame) -> DataFrame:
@@ -71,10 +73,10 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     results = []
     for row, airport in enumerate(airports):
         others = row + 1 + np.flatnonzero(blocks[row + 1 :] == partners[row])
-        day_count, correlation = _pearson(delays[row], delays[others])
-        pairs = (airport, airports[others], day_count, correlation)
-        results.append(pd.DataFrame(dict(zip(CORRELATIONS.names, pairs, strict=True))))
-    found = pd.concat(results)
+        measures = _pearson(delays[row], delays[others])
+        results.append((np.full(len(others), airport, object), airports[others], *measures))
+    columns = map(np.concatenate, zip(*results, strict=True))
+    found = pd.DataFrame(dict(zip(CORRELATIONS.names, columns, strict=True)))
     return found[found["day_count"] >= min_days]
 
 

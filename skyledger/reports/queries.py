@@ -2,14 +2,17 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.outcomes import total_delay
+from skyledger.operators.curation import curate_tallies
 from skyledger.operators.queries import curate_flights
 from skyledger.reports import correlation, estimates, punctuality, standard, traffic
 from skyledger.schemas import CURATED
 from skyledger.scratch import new_folder
 from skyledger.sources.database import read_query
-from skyledger.sources.dataset import read_flights
+from skyledger.sources.dataset import read_flights, read_sources
 from skyledger.sources.table import Table
 
 TRAFFIC_BETWEEN_STATES = """
@@ -22,29 +25,38 @@ TRAFFIC_BETWEEN_STATES = """
     GROUP BY origin_airport_state, destination_airport_state"""
 
 
+def _tallies(spark: SparkSession, data_dir: str, *by: Column | str) -> DataFrame:
+    return curate_tallies(*read_sources(spark, data_dir), by)
+
+
 def report_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count flights per month, airline and origin airport."""
-    return standard.monthly_flights(curate_flights(spark, data_dir))
+    tallies = _tallies(spark, data_dir, "year", "month")
+    return standard.monthly_flights(tallies, weight="flights")
 
 
 def report_on_time_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each airline's share of flights that arrived on time."""
-    return standard.on_time_ratio(curate_flights(spark, data_dir))
+    tallies = _tallies(spark, data_dir, F.sign("arrival_delay").alias("arrival_delay"))
+    return standard.on_time_ratio(tallies, weight="flights")
 
 
 def report_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank airlines by their number of delayed flights."""
-    return standard.delayed_flights(curate_flights(spark, data_dir))
+    tallies = _tallies(spark, data_dir, F.sign(total_delay()).alias("total_delay"))
+    return standard.delayed_flights(tallies, weight="flights")
 
 
 def report_cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cancellation reasons per origin airport."""
-    return standard.cancellation_reasons(curate_flights(spark, data_dir))
+    tallies = _tallies(spark, data_dir, "cancellation_reason")
+    return standard.cancellation_reasons(tallies, weight="flights")
 
 
 def report_single_flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per airline, the routes that were flown exactly once."""
-    return standard.single_flight_routes(curate_flights(spark, data_dir))
+    tallies = _tallies(spark, data_dir)
+    return standard.single_flight_routes(tallies, weight="flights")
 
 
 def list_single_flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:

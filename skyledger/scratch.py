@@ -6,6 +6,8 @@ lazily, so the library removes nothing there: give the folder a retention rule.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,8 +42,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, measure: Column
+) -> tuple[DataFrame, Any]:
     """Like ``materialize``, also returning an aggregate that is computed during the write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), purpose)
     return stored, observation.get["value"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows now and keep them for a block of code. What an executor loses is recomputed."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -4,7 +4,7 @@ Each looks only at the partitions that its rows fall in. The rows are read more
 stored or cached rows when they are costly to compute.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +14,20 @@ from skyledger.scratch import materialize
 from skyledger.sources.table import Table
 
 
-def merge(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the part of the table that ``rows`` touch by ``combine(stored part, rows)``."""
-    merged = combine(table.read_partitions_of(rows), rows)
-    if table.partition_by:
-        table.replace_partitions(merged)
-    else:
-        # An overwrite clears the table first, so the merged rows must no longer depend on it.
-        table.overwrite(materialize(merged, "merged"))
-
-
 def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
-    """Insert new keys and replace the rows of known ones. A key must not change partition."""
-    values = F.struct(*(column for column in changes.columns if column not in key))
+    """Insert new keys into a partitioned table and replace the rows of known ones.
 
-    def prefer_changes(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return (
-            stored.withColumn("is_change", F.lit(False))
-            .unionByName(rows.withColumn("is_change", F.lit(True)))
-            .groupBy(*key)
-            .agg(F.max_by(values, "is_change").alias("kept"))
-            .select(*key, "kept.*")
-        )
-
-    merge(table, changes, prefer_changes)
+    A key must always fall in the same partition.
+    """
+    values = F.struct(*(column for column in changes.columns if column not in key))
+    table.replace_partitions(
+        table.read_partitions_of(changes)
+        .withColumn("is_change", F.lit(False))
+        .unionByName(changes.withColumn("is_change", F.lit(True)))
+        .groupBy(*key)
+        .agg(F.max_by(values, "is_change").alias("kept"))
+        .select(*key, "kept.*")
+    )
 
 
 def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:

@@ -8,6 +8,7 @@ from skyledger.functions.outcomes import was_flown
 from skyledger.functions.times import MINUTES_PER_DAY, period_of, to_timestamp
 from skyledger.operators.curation import with_planned_departure
 from skyledger.schemas import INT, LONG, TEXT, TIMESTAMP, schema
+from skyledger.scratch import cached
 from skyledger.sources.merges import upsert
 from skyledger.sources.table import Table
 from skyledger.streaming.journal import record_and_recall
@@ -31,12 +32,21 @@ MAX_TURNAROUND = 180
 # The minutes that an aircraft needs on the ground.
 MIN_TURNAROUND = 30
 
+# Positions are stored in this many partitions, which a batch replaces only if it changes them.
+_POSITION_BUCKETS = 8
+
+
+def positions_table(path: str) -> Table:
+    """The table for ``track_positions``."""
+    return Table(schema(*POSITIONS, bucket=INT), path, partition_by=("bucket",))
+
 
 def track_positions(flights: DataFrame, positions: Table, progress: Progress) -> StreamingQuery:
     """Keep each aircraft's last known airport: the destination of its latest completed flight.
 
     Latest goes by planned departure and then by delivery, so a late report of an older flight never
-    moves an aircraft back. The state holds one row per aircraft; each batch upserts those it changed.
+    moves an aircraft back. The state holds one row per aircraft; each batch upserts those it
+    changed.
     """
     report = F.struct("departure", "landed_at", "destination_airport", "arrival_delay")
     latest = (
@@ -51,15 +61,19 @@ def track_positions(flights: DataFrame, positions: Table, progress: Progress) ->
             F.col("latest.destination_airport").alias("airport"),
             "latest.arrival_delay",
             "report_count",
+            F.expr(f"pmod(hash(tail_number), {_POSITION_BUCKETS}) AS bucket"),
         )
     )
-    return progress.start_batches(
-        latest, "update", lambda changed, _: upsert(positions, changed, ["tail_number"])
-    )
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch.repartition("bucket")) as changed:
+            upsert(positions, changed, ["bucket", "tail_number"])
+
+    return progress.start_batches(latest, "update", store)
 
 
 def alerts_table(path: str) -> Table:
-    """The table for ``alert_late_inbounds``. Each alert is stored under the batch that raised it."""
+    """The table for ``alert_late_inbounds``. An alert is stored under the batch that raised it."""
     return Table(schema(*ALERTS, batch_id=LONG), path, partition_by=("batch_id",))
 
 

@@ -52,9 +52,9 @@ def track_delay_windows(
 ) -> StreamingQuery:
     """Keep departure counts per airport in three-hour windows of planned time, one every hour.
 
-    A record that landed more than ``max_lateness_hours`` after its own planned departure goes to the
-    side table. Lateness does not depend on other records, so the split into batches never matters.
-    Each batch journals its own counts and rewrites the periods that they fall in.
+    A record that landed more than ``max_lateness_hours`` after its own planned departure goes to
+    the side table. Lateness does not depend on other records, so the split into batches never
+    matters. Each batch journals its own counts and rewrites the periods that they fall in.
     """
     deadline = to_timestamp(f"(departure + {max_lateness_hours * MINUTES_PER_HOUR})")
     overdue = F.coalesce(F.col("landed_at") > deadline, F.lit(False))
@@ -68,7 +68,9 @@ def track_delay_windows(
         windows.replace_partitions(
             record_and_recall(f"{progress.checkpoint}/journal", partial, batch_id)
             .groupBy("period", "origin_airport", "window_start")
-            .agg(*(F.sum(name).alias(name) for name in counts), F.max("max_delay").alias("max_delay"))
+            .agg(
+                *(F.sum(name).alias(name) for name in counts), F.max("max_delay").alias("max_delay")
+            )
         )
 
     departures = with_planned_departure(flights).where("origin_airport IS NOT NULL")
@@ -77,7 +79,8 @@ def track_delay_windows(
 
 def _window_counts(departures: DataFrame) -> DataFrame:
     return (
-        departures.groupBy("origin_airport", F.window(to_timestamp("departure"), "3 hours", "1 hour"))
+        departures.withColumn("planned_at", to_timestamp("departure"))
+        .groupBy("origin_airport", F.window("planned_at", "3 hours", "1 hour"))
         .agg(
             F.count("*").alias("flight_count"),
             F.count_if(is_cancelled()).alias("cancelled_count"),
@@ -112,4 +115,4 @@ def track_cancellation_bursts(
         )
         .select(*BURSTS.names)
     )
-    return progress.start_batches(sessions, "complete", lambda rows, _: bursts.overwrite(rows))
+    return progress.start_snapshots(sessions, bursts)

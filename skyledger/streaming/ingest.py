@@ -15,8 +15,8 @@ def ingest_flights(
 ) -> StreamingQuery:
     """Curate a stream of flights into a file table. Late and undated flights are loaded too.
 
-    Spark's file sink logs the files of each finished batch and readers see only those, so a replayed
-    batch adds no rows. For the same reason no other job may write to this target.
+    Spark's file sink logs the files of each finished batch and readers see only those, so a
+    replayed batch adds no rows. For the same reason no other job may write to this target.
     """
     if target.path is None:
         raise ValueError("Streaming ingestion needs a target with a path")

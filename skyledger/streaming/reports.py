@@ -4,6 +4,8 @@ The state holds one counter row per group, so its size follows the months and th
 the traffic. There is no watermark: a flight counts however late it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +35,12 @@ def track_monthly_counts(curated: DataFrame, result: Table, progress: Progress)
         F.count_if(is_delayed()).alias("delayed_count"),
         F.count_if(has_reason()).alias("reason_count"),
     )
-    return progress.start_batches(counts, "complete", lambda rows, _: result.overwrite(rows))
+    return progress.start_snapshots(counts, result)
 
 
 def track_single_flight_routes(
     curated: DataFrame, result: Table, progress: Progress
 ) -> StreamingQuery:
     """Keep each airline's count of once-flown routes. A second flight withdraws its route."""
-
-    def store(tallies: DataFrame, _: int) -> None:
-        result.overwrite(single_flight_routes(tallies, weight="flights"))
-
-    return progress.start_batches(route_tallies(curated), "complete", store)
+    report = partial(single_flight_routes, weight="flights")
+    return progress.start_snapshots(route_tallies(curated), result, report)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.schemas import DELIVERED_FLIGHTS, FLIGHTS
+from skyledger.scratch import cached
 from skyledger.sources.delimited import UNQUOTED, Dialect
+from skyledger.sources.table import Table
 
 
 def watch_flight_files(
@@ -54,3 +56,20 @@ class Progress:
         safe to repeat.
         """
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(store))
+
+    def start_snapshots(
+        self,
+        aggregate: DataFrame,
+        result: Table,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """After each batch, replace a table by ``finish`` of a streaming aggregate's whole state.
+
+        The new content is computed first, so the old one stays readable until it is written.
+        """
+
+        def store(state: DataFrame, _: int) -> None:
+            with cached(finish(state)) as rows:
+                result.overwrite(rows)
+
+        return self.start_batches(aggregate, "complete", store)

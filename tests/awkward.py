@@ -20,7 +20,7 @@ AIRLINE_ROWS = [
     ("XB", "Beta Connect"),
     ("XC", "Alpha"),
     ("XD", None),
-    ("XE", "Ａir "),
+    ("XE", "Ａir\u00a0"),
     ("XF", "\U0001f6ebir"),
     ("XG", "Grounded"),
     (None, "Codeless"),
@@ -47,7 +47,8 @@ DAYS += [date(2016, 1, 31), date(2016, 2, 1), date(2016, 2, 29)]
 ODD_DATES = [(1, 1, 1), (1582, 10, 10), (1969, 12, 31), (1900, 2, 29), (2015, 2, 29), (10000, 1, 1)]
 ODD_NUMBERS = [None, None, 0, -1, 2400, 2460, 2**31 - 1, -(2**31)]
 ODD_TEXTS = [None, None, "", " ", "hub", " AAA", "xa ", "70001", "it's", "remark " * 300]
-ODD_FIELDS = ["12.0", "NA", "+7", " 5", "5 ", "-0", "0007", "2147483648", "1e3", '"9"', '"a,b"', '""']
+ODD_FIELDS = ["12.0", "NA", "+7", " 5", "5 ", "-0", "0007", "2147483648", "1e3"]
+ODD_FIELDS += ['"9"', '"a,b"', '""']
 
 
 def flight_rows(count: int, seed: int) -> list[dict]:
@@ -61,7 +62,8 @@ def flight_rows(count: int, seed: int) -> list[dict]:
             column = rng.choice(FLIGHTS.names[3:])
             again[column] = rng.choice([None, _flight(rng)[column]])
         rows.append(again)
-    far_future = {"year": 9999, "month": 12, "day": 30, "landed_at": datetime(2016, 3, 1, tzinfo=UTC)}
+    far_future = {"year": 9999, "month": 12, "day": 30}
+    far_future["landed_at"] = datetime(2016, 3, 1, tzinfo=UTC)
     rows.append({**_flight(rng), **far_future, "airline": "XA"})
     rng.shuffle(rows)
     return rows
@@ -123,7 +125,7 @@ def _flight_lines(seed: int) -> list[tuple]:
             values[rng.randrange(len(values))] = rng.choice(ODD_FIELDS)
         lines.append(_line(rng.choice([values] * 10 + [values[:12], [*values, "extra"]])))
     rng.shuffle(lines)
-    rows = _file("a.csv", ["﻿" + header, *lines[:100]])
+    rows = _file("a.csv", ["\ufeff" + header, *lines[:100]])
     rows += _file("_b é/=.csv", ["", "  ", *lines[100:]])
     rows += _file("header.csv", [header]) + _file("blank.csv", [""])
     rng.shuffle(rows)
@@ -144,7 +146,8 @@ def _ledger() -> list[tuple]:
         ("lower", "n", "N", "Y", "EVENT_DATE", "2015-12-16"),
         ("no-column", "N", "N", "Y", None, "2015-12-16"),
     ]
-    malformed = ["2015-02-30", "2015-1-5", "2015-12-16 ", "2015-12-16\n", "0000-01-01", "", "é" * 40000]
+    malformed = ["2015-02-30", "2015-1-5", "2015-12-16 ", "2015-12-16\n", "0000-01-01"]
+    malformed += ["", "é" * 40000]
     rows += [(f"bad-{n}", "N", "N", "Y", "EVENT_DATE", text) for n, text in enumerate(malformed)]
     return [
         (3 * number + 1, *row[:4], when if number % 3 else None, *row[4:], None, "")

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.operators.curation import curate
-from skyledger.schemas import AIRLINES, AIRPORTS, DELIVERED_FLIGHTS, FLIGHTS
+from skyledger.schemas import AIRLINES, AIRPORTS, DELIVERED_FLIGHTS, FLIGHTS, ROUTE
 from skyledger.sources.dataset import Sources
 from skyledger.sources.delimited import SourceFiles
 
@@ -60,12 +60,14 @@ def sources(spark: SparkSession, *rows: dict, airports: dict = AIRPORT_NAMES) ->
 
 def curated(spark: SparkSession, *rows: dict) -> DataFrame:
     """Curated flights, with every airport that they use listed under its code."""
-    codes = {row[role]: row[role] for row in rows for role in ("origin_airport", "destination_airport")}
+    codes = {row[role]: row[role] for row in rows for role in ROUTE}
     return curate(*sources(spark, *rows, airports=codes))
 
 
 def write_flight_file(path: Path, *rows: dict) -> None:
-    fields = [["" if row.get(name) is None else str(row[name]) for name in FLIGHTS.names] for row in rows]
+    fields = [
+        ["" if row.get(name) is None else str(row[name]) for name in FLIGHTS.names] for row in rows
+    ]
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(map(",".join, [FLIGHTS.names, *fields])))
 

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.dataset import TABLES
 
 
-def local_session(folder: str, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(folder: str) -> SparkSession:
     """A session that keeps all its files below ``folder`` and opens no web page."""
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{folder}/warehouse")
         .config("spark.checkpoint.dir", f"{folder}/shared")

@@ -50,7 +50,8 @@ def test_quantiles_are_close_in_rank(spark):
         assert row.flight_count == len(values)
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert estimate in values
-            assert (values < estimate).mean() - 0.001 <= share <= (values <= estimate).mean() + 0.001
+            assert (values < estimate).mean() <= share + 0.001
+            assert (values <= estimate).mean() >= share - 0.001
 
 
 def test_busy_routes_are_found_among_more_routes_than_a_sketch_holds(spark):
@@ -82,7 +83,8 @@ def test_a_sample_has_the_exact_size_and_is_drawn_evenly(spark, oversampling):
 
 def test_the_seed_decides_the_sample(spark, small_dir):
     first, again, other = (
-        sorted(rows_of(queries.approx_on_time_ratio(spark, small_dir, 20, seed))) for seed in (1, 1, 2)
+        sorted(rows_of(queries.approx_on_time_ratio(spark, small_dir, 20, seed)))
+        for seed in (1, 1, 2)
     )
     assert first == again != other
 
@@ -90,7 +92,8 @@ def test_the_seed_decides_the_sample(spark, small_dir):
 def test_correlations_do_not_depend_on_the_tiling(spark, small_dir):
     tiled = delay_correlation(curate_flights(spark, small_dir), block_size=4)
     assert tiled.where(F.isnotnull("correlation")).count() > 10
-    assert_matches_sql(tiled, small_dir, statement("skyledger.reports", "airport_delay_correlation"))
+    untiled = statement("skyledger.reports", "airport_delay_correlation")
+    assert_matches_sql(tiled, small_dir, untiled)
 
 
 def test_a_series_that_is_constant_on_the_common_days_has_no_correlation(spark):
@@ -98,7 +101,8 @@ def test_a_series_that_is_constant_on_the_common_days_has_no_correlation(spark):
     for day in range(1, 8):
         rows += [flight(f"2015-01-0{day}", "AAA-X", departure_delay=delay) for delay in (0, 0, 1)]
         rows += [flight(f"2015-01-0{day}", "BBB-X", departure_delay=day)]
-    assert_same_rows(delay_correlation(curated(spark, *rows), min_days=7), [("AAA", "BBB", 7, None)])
+    found = delay_correlation(curated(spark, *rows), min_days=7)
+    assert_same_rows(found, [("AAA", "BBB", 7, None)])
 
 
 @pytest.mark.parametrize(

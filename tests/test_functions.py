@@ -31,7 +31,8 @@ def test_clock_2400_is_the_next_midnight_and_invalid_clocks_are_unknown(spark):
     expected |= dict.fromkeys([None, -1, 60, 1299, 2401])
     rows = flights(spark, *(flight("2015-12-31", scheduled_departure=clock) for clock in expected))
     timed = with_event_date(rows).withColumn("minute", times.planned_departure())
-    assert_same_rows(timed.select("scheduled_departure", times.to_timestamp("minute")), expected.items())
+    found = timed.select("scheduled_departure", times.to_timestamp("minute"))
+    assert_same_rows(found, expected.items())
 
 
 def test_only_exact_iso_dates_are_parsed(spark):

@@ -44,7 +44,8 @@ def loaded(spark, target):
 
 def steer(spark, ledger, **fields):
     row = {"id": 7, "etl_name": JOB, "skip_execution": "N", "full_load": "N", "is_active": "Y"}
-    ledger.runs.append(frame(spark, RUN_HISTORY, [row | {"filter_col1_name": "EVENT_DATE"} | fields]))
+    row |= {"filter_col1_name": "EVENT_DATE", **fields}
+    ledger.runs.append(frame(spark, RUN_HISTORY, [row]))
 
 
 def run(spark, target, ledger, rows, job=JOB):
@@ -80,7 +81,9 @@ def test_a_full_load_removes_dates_that_it_lacks(spark, target):
     assert loaded(spark, target) == []
 
 
-@pytest.mark.parametrize(("kind", "adaptive"), [("by date", True), ("by date", False), ("flat", True)])
+@pytest.mark.parametrize(
+    ("kind", "adaptive"), [("by date", True), ("by date", False), ("flat", True)]
+)
 def test_an_unreadable_file_leaves_the_target_unchanged(spark, tmp_path, configure, kind, adaptive):
     configure("spark.sql.adaptive.enabled", adaptive)
     target, files = make_target(tmp_path, kind), source_files(tmp_path, *FIRST)

@@ -128,7 +128,7 @@ def test_delay_effects_equal_the_direct_ridge_solution(spark, awkward_dir, subse
     rows = curate_flights(spark, awkward_dir).where(subset)
     used = rows.select(*regressions.FACTORS.values(), "arrival_delay").dropna().toPandas()
     used.columns = [*regressions.FACTORS, "delay"]
-    members = pd.get_dummies(used[list(regressions.FACTORS)].astype(str), prefix_sep="=", dtype=float)
+    members = pd.get_dummies(used.drop(columns="delay").astype(str), prefix_sep="=", dtype=float)
     x, y = members.to_numpy(), (used.delay - used.delay.mean()).to_numpy(dtype=float)
     exact = np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ y)
 
@@ -148,16 +148,23 @@ def test_planted_faults_are_flagged_and_a_slow_season_is_not(spark):
         air_time += rng.randrange(-5, 6)
         taxiing = {"taxi_out": rng.randrange(10, 20), "taxi_in": rng.randrange(4, 9)}
         times = {"scheduled_time": 130, "elapsed_time": air_time + sum(taxiing.values())}
-        return flight(day, route, flight_number=number, air_time=air_time, distance=700) | taxiing | times
+        times |= {"air_time": air_time, **taxiing}
+        return flight(day, route, flight_number=number, distance=700, **times)
 
     rows = [usual(n) for n in range(60)] + [usual(n, "2015-01-01", 190) for n in range(30)]
-    rows += [usual(100) | {"distance": 1127}, usual(101) | {"taxi_out": -4}, usual(102, air_time=190)]
+    rows += [usual(100) | {"distance": 1127}, usual(101) | {"taxi_out": -4}]
+    rows += [usual(102, air_time=190)]
     rows += [usual(103) | {"air_time": None}, usual(104, air_time=900, route="AAA-RARE")]
     rows += [usual(105, "2015-04-01") | {"distance": 0}]
     flagged = anomalies.unusual_flights(flights(spark, *rows))
     assert_same_rows(
         flagged.select("flight_number", "main_measure", F.col("basis") == "route"),
-        [(100, "distance", False), (101, "taxi_out", False), (102, "air_time", False), (105, "distance", True)],
+        [
+            (100, "distance", False),
+            (101, "taxi_out", False),
+            (102, "air_time", False),
+            (105, "distance", True),
+        ],
     )
 
 

@@ -97,7 +97,8 @@ def test_connection_counts_equal_those_of_all_pairs(spark, shortest, longest):
             gained, lost = second["departure_delay"], first["arrival_delay"]
             tight = None not in (gained, lost) and wait + gained - lost < shortest
             offered[airport] += 1
-            missed[airport] += tight or 1 in (first["cancelled"], first["diverted"], second["cancelled"])
+            broken = 1 in (first["cancelled"], first["diverted"], second["cancelled"])
+            missed[airport] += tight or broken
 
     counted = connections.missed_connections(flights(spark, *legs), shortest, longest)
     assert offered["HUB"] > missed["HUB"] > 0

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -27,10 +27,12 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark):
     departures = weights.sum(axis=1)
     weights[departures == 0] = 1
     passed_on = (weights / weights.sum(axis=1, keepdims=True)).T
-    exact = np.linalg.solve(np.eye(len(codes)) - 0.85 * passed_on, np.full(len(codes), 0.15 / len(codes)))
+    teleport = np.full(len(codes), 0.15 / len(codes))
+    exact = np.linalg.solve(np.eye(len(codes)) - 0.85 * passed_on, teleport)
 
     ranked = sorted(pagerank(curated(spark, *(flight(route=route) for route in routes))).collect())
-    assert [(row.airport, row.departures) for row in ranked] == list(zip(codes, departures, strict=True))
+    assert [row.airport for row in ranked] == codes
+    assert [row.departures for row in ranked] == list(departures)
     assert [row.score for row in ranked] == pytest.approx(exact, rel=1e-4)
     assert sum(row.score for row in ranked) == pytest.approx(1)
 
@@ -41,13 +43,13 @@ def test_pagerank_of_no_flights_is_empty(spark):
 
 def test_paths_have_no_limit_on_their_legs(spark):
     codes, legs = chain(40)
-    expected = [("Alpha", a, b, j - i) for j, b in enumerate(codes) for i, a in enumerate(codes[:j])]
+    expected = [("Alpha", codes[i], codes[j], j - i) for i, j in combinations(range(40), 2)]
     assert_same_rows(paths.fewest_legs(curated(spark, *legs)), expected)
 
 
 def test_fewer_miles_win_and_then_fewer_legs(spark):
     miles = {"A-B": 1, "B-C": 1, "A-C": 2, "C-D": 1, "A-D": 9, "D-E": 2**31 - 1}
-    rows = curated(spark, *(flight(route=route, distance=length) for route, length in miles.items()))
+    rows = curated(spark, *(flight(route=route, distance=miles[route]) for route in miles))
     assert_same_rows(
         paths.shortest_miles(rows).where("from_airport = 'A'").drop("from_airport"),
         [("B", 1, 1, 1), ("C", 2, 1, 2), ("D", 3, 2, 9), ("E", 2**31 + 2, 3, None)],

@@ -37,9 +37,9 @@ def test_airport_updates_restate_add_and_collapse_flights(spark, tmp_path):
     routes = ["AAA-BBB", "BBB-AAA", "BBB-AAA", "NEW-BBB", "BBB-CCC"]
     given = sources(spark, *(flight(f"2015-01-0{n}", route) for n, route in enumerate(routes, 1)))
     airports = Table(AIRPORTS, f"{tmp_path}/airports")
-    airports.append(given.airports.union(given.airports.where("iata_code = 'AAA'")))
+    given = given._replace(airports=given.airports.union(given.airports.where("iata_code = 'AAA'")))
     target = loads.curated_table(f"{tmp_path}/target")
-    loads.full_load(given._replace(airports=airports.read(spark)), target)
+    loads.full_load(given, target)
     unaffected = data_files(f"{target.path}/event_date=2015-01-05")
     changes = [
         ("AAA", "Outdone", date(2015, 6, 1)),
@@ -50,7 +50,7 @@ def test_airport_updates_restate_add_and_collapse_flights(spark, tmp_path):
     ]
     names = ("update_id", "iata_code", "airport", "effective_date")
     rows = [dict(zip(names, (n, *change), strict=True)) for n, change in enumerate(changes)]
-    job = (given.flights, given.airlines, airports, frame(spark, AIRPORT_UPDATES, rows), target)
+    job = (given, frame(spark, AIRPORT_UPDATES, rows), airports, target)
 
     repairs.merge_airport_updates(*job)
     assert_same_rows(

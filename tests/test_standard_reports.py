@@ -46,7 +46,8 @@ def numbers(rows):
 
 
 def all_reports(curated):
-    return standard.stack({name: report.build(curated) for name, report in standard.REPORTS.items()})
+    built = {name: report.build(curated) for name, report in standard.REPORTS.items()}
+    return standard.stack(built)
 
 
 def test_unmatched_flights_are_dropped_and_undated_ones_kept(edge):

@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql
 STATED = {
     name: (package, query)
     for name, query in named_queries().items()
-    if files(package := query.__module__.rpartition(".")[0]).joinpath("sql", f"{name}.sql").is_file()
+    for package in [query.__module__.rpartition(".")[0]]
+    if files(package).joinpath("sql", f"{name}.sql").is_file()
 }
 
 

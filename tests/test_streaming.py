@@ -73,7 +73,8 @@ def test_each_file_is_ingested_once(spark, feed):
 def test_copies_are_dropped_and_corrections_kept(feed):
     job = (ingest.drop_repeats, ingest.distinct_records_table(feed.result_path))
     feed.deliver(*job, flight(), flight(), flight(year=None))
-    feed.deliver(*job, flight(landed="2016-01-01"), flight(year=None), flight(cancellation_reason=""))
+    resent, corrected = flight(landed="2016-01-01"), flight(cancellation_reason="")
+    feed.deliver(*job, resent, corrected, flight(year=None))
     stored = feed.replay(*job).select("year", "cancellation_reason")
     assert_same_rows(stored, [(2015, None), (None, None), (2015, "")])
 
@@ -98,7 +99,7 @@ def test_a_second_flight_withdraws_its_route(spark, feed):
 
 
 def test_a_late_report_never_moves_an_aircraft_back(feed):
-    job = (aircraft.track_positions, Table(aircraft.POSITIONS, feed.result_path))
+    job = (aircraft.track_positions, aircraft.positions_table(feed.result_path))
     feed.deliver(*job, *(flight("2015-01-05", tail_number=tail) for tail in ("N1", "N2", "N3")))
     feed.deliver(
         *job,

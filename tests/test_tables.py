@@ -18,7 +18,10 @@ LAYOUTS = [(), ("part",)]
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, COLUMNS, [dict(zip(COLUMNS.names, v, strict=True)) for v in values])
+    def build(*values):
+        return frame(spark, COLUMNS, [dict(zip(COLUMNS.names, row, strict=True)) for row in values])
+
+    return build
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
@@ -35,7 +38,7 @@ def test_rows_with_other_columns_are_refused(tmp_path, rows):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_table_reads_as_empty_before_a_write_and_after_an_empty_one(spark, tmp_path, rows, layout):
+def test_a_table_is_empty_before_a_write_and_after_an_empty_one(spark, tmp_path, rows, layout):
     table = Table(COLUMNS, f"{tmp_path}/t", partition_by=layout)
     assert table.read(spark).isEmpty()
     table.append(rows((1, "k", "v")))
@@ -68,12 +71,20 @@ def test_a_named_table_follows_its_writes_in_sql(spark, tmp_path, rows, layout):
     table.append(rows((1, "a", "x")))
     assert_same_rows(read_query(spark, f"SELECT key FROM {table.name}"), [("a",)])
     table.overwrite(rows((2, "b", "x"), (None, "c", "x")))
-    assert_same_rows(read_query(spark, f"SELECT part, key FROM {table.name}"), [(2, "b"), (None, "c")])
+    found = read_query(spark, f"SELECT part, key FROM {table.name}")
+    assert_same_rows(found, [(2, "b"), (None, "c")])
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, tmp_path, rows, layout):
-    table = Table(COLUMNS, f"{tmp_path}/t", partition_by=layout)
+def test_upsert_refuses_a_table_that_it_would_have_to_clear(spark, tmp_path, rows):
+    table = Table(COLUMNS, str(tmp_path))
+    table.append(rows((1, "a", "z")))
+    with pytest.raises(ValueError, match="no partitions"):
+        merges.upsert(table, rows((1, "a", "new")), ["key"])
+    assert_same_rows(table.read(spark), [(1, "a", "z")])
+
+
+def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, tmp_path, rows):
+    table = Table(COLUMNS, f"{tmp_path}/t", partition_by=("part",))
     merges.upsert(table, rows((1, "a", "z"), (1, None, "z"), (1, "b", "z"), (2, "c", "z")), ["key"])
     changes = [(1, "a", None), (1, None, "new"), (None, "d", "new")]
     for _ in range(2):
@@ -106,13 +117,15 @@ def test_values_survive_a_trip_through_a_database(spark):
     columns = schema(id=INT, note=TEXT, seen=TIMESTAMP)
     seen = datetime(2015, 6, 1, 12, 0, 0, 123456, tzinfo=UTC)
     notes = [None, "", " padded ", "é" * 40000]
-    stored = frame(spark, columns, [{"id": n, "note": t, "seen": seen} for n, t in enumerate(notes)])
+    values = [{"id": number, "note": note, "seen": seen} for number, note in enumerate(notes)]
+    stored = frame(spark, columns, values)
     url = derby_url()
     Table(columns, format="jdbc", options={"url": url, "dbtable": "notes"}).overwrite(stored)
 
-    in_parallel = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "4", "numPartitions": "2"}
+    in_parallel = {"partitionColumn": "id", "lowerBound": 0, "upperBound": 4, "numPartitions": 2}
     everything = read_database(spark, url, "SELECT * FROM notes", in_parallel)
     assert everything.select(F.spark_partition_id()).distinct().count() == 2
     assert_same_rows(everything, stored)
-    counted = read_query(spark, 'SELECT count(*) AS n FROM notes WHERE "id" > 0', "jdbc", {"url": url})
+    query = 'SELECT count(*) AS n FROM notes WHERE "id" > 0'
+    counted = read_query(spark, query, "jdbc", {"url": url})
     assert_same_rows(counted, [(3,)])

@@ -34,7 +34,8 @@ def events(spark):
 @pytest.mark.parametrize("slice_length", [1, 25])
 def test_previous_value(events, slice_length):
     timeline = Timeline(["key"], "position", ["id"], slice_length)
-    expected = F.last("value", True).over(whole_history().rowsBetween(Window.unboundedPreceding, -1))
+    earlier = whole_history().rowsBetween(Window.unboundedPreceding, -1)
+    expected = F.last("value", ignorenulls=True).over(earlier)
     found = timeline.with_previous(events, F.col("value"), "found").drop(SLICE)
     assert_same_rows(found, events.withColumn("found", expected))
 
@@ -42,7 +43,8 @@ def test_previous_value(events, slice_length):
 @pytest.mark.parametrize("slice_length", [1, 25])
 def test_next_value(events, slice_length):
     timeline = Timeline(["key"], "position", ["id"], slice_length)
-    expected = F.first("value", True).over(whole_history().rowsBetween(1, Window.unboundedFollowing))
+    later = whole_history().rowsBetween(1, Window.unboundedFollowing)
+    expected = F.first("value", ignorenulls=True).over(later)
     found = timeline.with_next(events, F.col("value"), "found").drop(SLICE)
     assert_same_rows(found, events.withColumn("found", expected))
 
