@@ -59,9 +59,7 @@ def cheapest_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
     links, link_count = materialize_and_measure(links, "links", F.count("*"))
     found, improved, improved_count = links, links, link_count
     while improved_count:
-        onward = links
-        if improved_count <= link_count and found is not links:
-            onward = found.groupBy(*key).agg(F.min("cost").alias("cost"))
+        onward = found if improved_count <= link_count else links
         heads = improved.toDF(*network, "from_airport", "via", "head_cost")
         tails = onward.toDF(*network, "via", "to_airport", "tail_cost")
         offers = (

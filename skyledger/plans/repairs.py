@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.matching import same_values
 from skyledger.operators.airport_history import apply_updates
 from skyledger.operators.curation import curate
 from skyledger.schemas import ROUTE
@@ -36,12 +35,11 @@ def backfill(sources: Sources, target: Table) -> DataFrame:
     repaired = (
         target.read(spark)
         .where(on_those_dates)
-        .groupBy("event_date")
+        .groupBy(F.col("event_date").alias("repaired_date"))
         .agg(F.count("*").alias("rows_after"))
     )
-    return incomplete.join(repaired, same_values(incomplete, repaired, BY_DATE)).select(
-        incomplete["event_date"], "rows_before", "rows_after"
-    )
+    counts = incomplete.join(repaired, F.expr("event_date <=> repaired_date"))
+    return counts.select("event_date", "rows_before", "rows_after")
 
 
 def merge_airport_updates(

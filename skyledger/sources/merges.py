@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.matching import same_values
 from skyledger.scratch import materialize
 from skyledger.sources.table import Table
 
@@ -20,14 +19,8 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     A key must always fall in the same partition.
     """
     values = F.struct(*(column for column in changes.columns if column not in key))
-    table.replace_partitions(
-        table.read_partitions_of(changes)
-        .withColumn("is_change", F.lit(False))
-        .unionByName(changes.withColumn("is_change", F.lit(True)))
-        .groupBy(*key)
-        .agg(F.max_by(values, "is_change").alias("kept"))
-        .select(*key, "kept.*")
-    )
+    kept = _beside_stored(table, changes).groupBy(*key).agg(F.max_by(values, "given").alias("row"))
+    table.replace_partitions(kept.select(*key, "row.*"))
 
 
 def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:
@@ -40,8 +33,15 @@ def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:
 
 
 def append_distinct(table: Table, rows: DataFrame) -> None:
-    """Append one copy of each row that the table does not hold yet. Null equals null."""
-    stored = table.read_partitions_of(rows)
-    # Copies collapse before the comparison, so a much-repeated row cannot overload one task.
-    records = rows.distinct()
-    table.append(records.join(stored, same_values(records, stored, rows.columns), "left_anti"))
+    """Append one copy of each row that the table does not hold yet. Null equals null.
+
+    As an aggregate, this collapses the copies of a much-repeated row before the shuffle.
+    """
+    records = _beside_stored(table, rows).groupBy(*rows.columns)
+    table.append(records.agg(F.bool_and("given").alias("new")).where("new").drop("new"))
+
+
+def _beside_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows, marked as ``given``, together with those stored in the same partitions."""
+    stored = table.read_partitions_of(rows).withColumn("given", F.lit(False))
+    return stored.unionByName(rows.withColumn("given", F.lit(True)))
