@@ -9,9 +9,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.curation import curate
-from skyledger.plans import loads, monitoring, repairs
+from skyledger.plans import loads, maintenance, monitoring, repairs
 from skyledger.plans.scheduled import run_configured_load
 from skyledger.plans.settings import read_settings
+from skyledger.streaming.jobs import JOBS, start_job
 
 QUERY_PACKAGES = ("operators", "reports", "plans", "quality", "movements", "network", "models")
 
@@ -60,6 +61,19 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     repaired.orderBy("event_date").show(args.rows)
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the dates on which the target has other rows or values than its sources."""
+    settings = read_settings(spark, args.settings, args.environment)
+    drift = maintenance.find_drift(settings.sources.read(spark), settings.target)
+    drift.orderBy("event_date").show(args.rows)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a partitioned target."""
+    target = read_settings(spark, args.settings, args.environment).target
+    maintenance.compact(spark, target).show(args.rows)
+
+
 def load_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append everything without the ledger, then publish and show the five reports."""
     settings = read_settings(spark, args.settings, args.environment)
@@ -77,35 +91,56 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    job = start_job(
+        spark, args.name, args.inbox, args.folder, args.data_dir, args.interval, args.by_month
+    )
+    job.query.awaitTermination()
+    job.result.read(spark).show(args.rows, truncate=40)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per function above."""
     parser = argparse.ArgumentParser(prog="skyledger")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable[..., None], **options: object) -> argparse.ArgumentParser:
+    def add(run: Callable[..., None]) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), run.__doc__
-        command = commands.add_parser(name, help=summary, description=summary, **options)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--rows", type=int, default=20, help="how many result rows to show")
         command.add_argument("--ui", action="store_true", help="serve Spark's web page")
         command.set_defaults(run=run)
         return command
 
-    for job in (load, request_full_load, dry_run, failures, backfill, load_and_report):
+    jobs = (load, request_full_load, dry_run, failures, backfill, verify, compact, load_and_report)
+    for job in jobs:
         command = add(job)
         command.add_argument("environment", help="an environment in the settings file")
         command.add_argument("settings", help="the JSON settings file")
 
-    queries = named_queries()
-    listing = "".join(f"\n  {name:33}{f.__doc__.splitlines()[0]}" for name, f in queries.items())
-    command = add(
-        query, epilog=f"queries:{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command = add(query)
+    _add_name(command, {name: run.__doc__.splitlines()[0] for name, run in named_queries().items()})
     command.add_argument("data_dir", help="the folder with the input tables")
     command.add_argument("--output", help="a new folder to which the result is written as Parquet")
+
+    command = add(stream)
+    _add_name(command, JOBS)
+    command.add_argument("inbox", help="the folder to watch")
+    command.add_argument("folder", help="the folder for the job's checkpoint and tables")
+    command.add_argument("--data-dir", help="the folder with the lookups, for jobs that curate")
+    command.add_argument("--interval", help="keep running, and look this often, as in '1 minute'")
+    command.add_argument("--by-month", action="store_true", help="store distinct records by month")
     return parser
 
 
+def _add_name(command: argparse.ArgumentParser, purposes: dict[str, str]) -> None:
+    """Let a command take one of some names, and list them with their purposes in its help."""
+    command.add_argument("name", choices=purposes, metavar="name", help="one of the names below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"  {name:33}{purpose}" for name, purpose in purposes.items())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in one that ``spark-submit`` has configured."""
     args = build_parser().parse_args(argv)

@@ -1,7 +1,5 @@
 """Kinds of airports, by size and by how their departures fare."""
 
-from itertools import count
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -13,6 +11,8 @@ from skyledger.scratch import materialize
 
 TRAITS = ("log_flight_count", "on_time_share", "cancelled_share", "late_departure_share")
 
+_MAX_STARTS = 50
+
 
 def airport_profiles(curated: DataFrame, min_flights: int) -> DataFrame:
     """The departures of each origin that has enough, and the shares with each outcome."""
@@ -49,8 +49,9 @@ def cluster_airports(
     )
     points = standardize.fit(traits).transform(traits)
     # Now and then k-means ends with an empty cluster; another start resolves that.
-    for start in count(seed):
+    for start in range(seed, seed + _MAX_STARTS):
         kmeans = KMeans(k=kinds, seed=start, maxIter=200, tol=1e-9, predictionCol="cluster")
         clustered = kmeans.fit(points).transform(points).select(*profiles.columns, "cluster")
         if clustered.select("cluster").distinct().count() == kinds:
             return clustered
+    raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

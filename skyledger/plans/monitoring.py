@@ -1,9 +1,12 @@
-"""Read-only views of the jobs: what they would do next, and how they have been failing."""
+"""Read-only views of the jobs: what they would do next, how they failed, and what they hold."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.plans.ledger import Action, instructions
+from skyledger.sources.dataset import Sources
 
 
 def dry_run(curated: DataFrame, history: DataFrame) -> DataFrame:
@@ -56,3 +59,23 @@ def failure_summary(history: DataFrame, failures: DataFrame) -> DataFrame:
             F.expr("max_by(is_active = 'Y' AND n IS NOT NULL, id) IS TRUE AS stuck"),
         )
     )
+
+
+def control_totals(curated: DataFrame) -> DataFrame:
+    """Rows and summed total delay per date, by which a load can be checked against its source."""
+    return curated.groupBy("event_date").agg(
+        F.count("*").alias("row_count"), F.sum("total_delay").alias("total_delay_sum")
+    )
+
+
+def describe_sources(sources: Sources) -> DataFrame:
+    """The number of rows and the column names of each source."""
+    descriptions = (
+        rows.agg(
+            F.lit(name).alias("source"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+        )
+        for name, rows in sources._asdict().items()
+    )
+    return reduce(DataFrame.union, descriptions)

@@ -104,6 +104,8 @@ def sample_per_airline(
     stand a chance are shuffled, about ``oversampling * size`` per airline. Should that leave an
     airline short, the bar is lowered and the draw repeated.
     """
+    if size < 1 or oversampling <= 0:
+        raise ValueError("size and oversampling must be positive")
     named = curated.where("airline_name IS NOT NULL")
     totals = named.groupBy("airline_name").agg(F.count("*").alias("airline_flight_count"))
     due = F.expr(f"coalesce(sum(least(airline_flight_count, {size})), 0)")

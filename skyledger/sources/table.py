@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.locations import absolute, empty_frame, exists
+from skyledger.sources import catalog
+from skyledger.sources.locations import empty_frame, exists
 
 # Layouts for tables of flights. Months suit volumes at which a day would make only a small file.
 BY_DATE = ("event_date",)
@@ -97,6 +98,9 @@ class Table:
         partition_mode: str = "static",
     ) -> Any:
         rows = self._in_declared_order(rows)
+        if self.name:
+            layout = (self.schema, self.format, self.options, self.partition_by)
+            catalog.declare(rows.sparkSession, self.name, self.path, *layout)
         if self.partition_by:
             # Rebalancing gives each partition few, full files and still splits an oversized one.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -108,7 +112,7 @@ class Table:
             writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", partition_mode)
         writer.save(self.path)
         if self.name:
-            self._update_catalog(rows.sparkSession)
+            catalog.refresh(rows.sparkSession, self.name, has_partitions=bool(self.partition_by))
         return None if observe is None else observation.get["value"]
 
     def _in_declared_order(self, rows: DataFrame) -> DataFrame:
@@ -117,23 +121,3 @@ class Table:
         if unmatched:
             raise ValueError(f"Columns {sorted(unmatched)} are not in both the rows and {self}")
         return rows.to(self.schema)
-
-    def _update_catalog(self, spark: SparkSession) -> None:
-        name = {"name": self.name}
-        if not spark.catalog.tableExists(self.name):
-            # The catalog would look for a relative path below its own warehouse folder.
-            options = {**self.options, "path": absolute(spark, self.path)}
-            pairs = ", ".join(f"{_quoted(key)} {_quoted(value)}" for key, value in options.items())
-            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-            spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) "
-                f"USING {self.format} OPTIONS ({pairs}) {layout}",
-                name,
-            )
-        if self.partition_by:
-            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name)
-        spark.catalog.refreshTable(self.name)
-
-
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.curation import curate
 from skyledger.schemas import FLIGHTS
 from skyledger.sources.merges import append_distinct
-from skyledger.sources.table import Table
+from skyledger.sources.table import BY_MONTH, Table
 from skyledger.streaming.runs import Progress
 
 
@@ -25,11 +25,9 @@ def ingest_flights(
     return progress.start(writer.partitionBy(*target.partition_by))
 
 
-def distinct_records_table(
-    path: str, partition_by: tuple[str, ...] = ("year", "month", "day")
-) -> Table:
-    """The table for ``drop_repeats``. Finer partitions mean less to read back for each batch."""
-    return Table(FLIGHTS, path, partition_by=partition_by)
+def distinct_records_table(path: str, by_month: bool = False) -> Table:
+    """The table for ``drop_repeats``. Days, the default, mean less to read back for each batch."""
+    return Table(FLIGHTS, path, partition_by=BY_MONTH if by_month else (*BY_MONTH, "day"))
 
 
 def drop_repeats(flights: DataFrame, records: Table, progress: Progress) -> StreamingQuery:

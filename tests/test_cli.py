@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.cli import main
+from skyledger.cli import main, named_queries
 from skyledger.plans.settings import SettingsError, parse_settings
 from skyledger.schemas import CURATED
 from skyledger.sources.delimited import QUOTED
 from skyledger.sources.table import BY_DATE
-from tests.builders import flight, source_files, write_flight_file
+from skyledger.streaming.jobs import JOBS
+from tests.builders import flight, flights, source_files, write_flight_file
 
 
 @pytest.fixture
@@ -79,3 +80,17 @@ def test_a_job_is_registered_loaded_and_repaired(spark, tmp_path, capsys):
 def test_a_query_is_written_to_a_folder(spark, tmp_path, awkward_dir):
     main(["query", "load_failure_summary", awkward_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("stuck").first().etl_name == "flights-daily"
+
+
+def test_a_streaming_job_resumes_in_its_folder(spark, tmp_path, capsys):
+    for route in ("AAA-BBB", "AAA-CCC"):
+        flights(spark, flight(route=route)).write.mode("append").parquet(f"{tmp_path}/inbox")
+        main(["stream", "positions", f"{tmp_path}/inbox", f"{tmp_path}/job"])
+    assert "|N1|2015-01-0110:00:00|CCC|0|2|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(ValueError, match="needs a data folder"):
+        main(["stream", "monthly-counts", f"{tmp_path}/inbox", f"{tmp_path}/other"])
+
+
+def test_every_query_and_streaming_job_is_documented():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in (*named_queries(), *JOBS) if f"`{name}`" not in text] == []

@@ -153,6 +153,7 @@ def test_jobs_that_share_a_ledger_keep_their_own_instructions(spark, target, led
     run(spark, target, ledger, FIRST)
     active = ledger.history(spark).where("is_active = 'Y'").select("etl_name", "filter_col1_value")
     assert_same_rows(active, [("other", "2015-06-01"), (JOB, "2015-01-10")])
+    assert ledger.runnable_jobs(spark) == [JOB, "other"]
 
 
 @pytest.mark.parametrize(

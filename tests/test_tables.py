@@ -66,7 +66,7 @@ def test_overwrite_is_whole_even_where_the_session_says_dynamic(spark, tmp_path,
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_named_table_follows_its_writes_in_sql(spark, tmp_path, rows, layout):
-    relative = os.path.relpath(tmp_path / "it's")
+    relative = os.path.relpath(tmp_path / "it's 100%")
     table = Table(COLUMNS, relative, partition_by=layout, name=f"t_{uuid.uuid4().hex}")
     table.append(rows((1, "a", "x")))
     assert_same_rows(read_query(spark, f"SELECT key FROM {table.name}"), [("a",)])
@@ -75,6 +75,14 @@ def test_a_named_table_follows_its_writes_in_sql(spark, tmp_path, rows, layout):
     assert_same_rows(found, [(2, "b"), (None, "c")])
 
 
+def test_a_name_that_stands_for_another_folder_is_refused_before_any_write(tmp_path, rows):
+    name = f"t_{uuid.uuid4().hex}"
+    Table(COLUMNS, f"{tmp_path}/first", name=name).append(rows((1, "a", "x")))
+    with pytest.raises(ValueError, match="is taken"):
+        Table(COLUMNS, f"{tmp_path}/second", name=name).append(rows((2, "b", "x")))
+    assert not (tmp_path / "second").exists()
+
+
 def test_upsert_refuses_a_table_that_it_would_have_to_clear(spark, tmp_path, rows):
     table = Table(COLUMNS, str(tmp_path))
     table.append(rows((1, "a", "z")))
