@@ -10,7 +10,7 @@ from that date on with the reloaded copy.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTES_PER_HOUR, clock_minutes, date_literal, iso_weekday
 from skyledger.models.evaluation import Backtest, ranking_metrics
+from skyledger.operators.curation import after_watermark, with_event_date
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
 from skyledger.scratch import materialize, materialize_and_measure
@@ -123,9 +124,11 @@ def _split(
     flights: DataFrame, cutoff: date, outcomes: Sequence[str], usable: str
 ) -> tuple[DataFrame, DataFrame]:
     """The usable current flights before the cutoff, and those from the cutoff on."""
-    current = current_flights(flights, ["destination_airport", "scheduled_departure", *outcomes])
-    is_past = F.col("event_date") < date_literal(cutoff)
-    return current.where(usable).where(is_past), current.where(usable).where(~is_past)
+    columns = ["destination_airport", "scheduled_departure", *outcomes]
+    records = with_event_date(flights)
+    past = current_flights(records.where(F.col("event_date") < date_literal(cutoff)), columns)
+    future = current_flights(after_watermark(records, cutoff - timedelta(days=1)), columns)
+    return past.where(usable), future.where(usable)
 
 
 def _fit(

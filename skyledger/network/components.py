@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import was_flown
 from skyledger.operators.curation import dated
+from skyledger.schemas import ROUTE
 
 # Folds sets of linked airports into disjoint pieces: each set absorbs the pieces that it touches.
 _PIECES = """
@@ -25,8 +26,11 @@ def daily_components(curated: DataFrame) -> DataFrame:
     return (
         dated(curated)
         .where(was_flown() & F.isnotnull("airline_name"))
+        .select(*network, *ROUTE)
+        .distinct()
+        .repartition(*network)
         .groupBy(*network, "origin_airport")
-        .agg(F.collect_set("destination_airport").alias("destinations"))
+        .agg(F.collect_list("destination_airport").alias("destinations"))
         .groupBy(*network)
         .agg(F.expr("collect_list(array_append(destinations, origin_airport)) AS stars"))
         .selectExpr(*network, f"explode({_PIECES}) AS piece")

@@ -13,20 +13,22 @@ from skyledger.scratch import materialize
 _MICROS_PER_DAY = MINUTES_PER_DAY * 60_000_000
 
 
-def _repeated_records(flights: DataFrame) -> DataFrame:
-    """The records of flights that have more than one.
+def _repeat_candidates(flights: DataFrame) -> DataFrame:
+    """The records of all flights that have more than one, and very rarely those of another.
 
-    Few flights do, so finding their keys first keeps the wide rows out of the costly steps.
+    Few flights do, so finding them first keeps the wide rows out of the costly steps. They are
+    matched by a hash of the key. That is small, and since no later step relies on being partitioned
+    by it, adaptive execution is free to split a much-repeated flight over many tasks.
     """
-    records = keyed_flights(flights)
-    repeated = records.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count")
-    return records.join(materialize(repeated, "repeated-keys"), list(FLIGHT_KEY), "left_semi")
+    records = keyed_flights(flights).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    repeated = records.groupBy("key_hash").count().where("count > 1").drop("count")
+    return records.join(materialize(repeated, "repeated-keys"), "key_hash", "left_semi")
 
 
 def repeated_keys(flights: DataFrame) -> DataFrame:
     """Flights delivered more than once. A ``version_count`` of 1 means plain copies."""
     return (
-        _repeated_records(flights)
+        _repeat_candidates(flights)
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -35,6 +37,7 @@ def repeated_keys(flights: DataFrame) -> DataFrame:
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
+        .where("row_count > 1")
     )
 
 
@@ -42,7 +45,7 @@ def correction_log(flights: DataFrame) -> DataFrame:
     """Every field that a delivery changed against the flight's previous one, with both values."""
     version_key = [*FLIGHT_KEY, "landed_at"]
     as_text = ", ".join(f"STRING({column})" for column in VERSIONED_COLUMNS)
-    versions = greatest_per_key(_repeated_records(flights), version_key, VERSIONED_COLUMNS)
+    versions = greatest_per_key(_repeat_candidates(flights), version_key, VERSIONED_COLUMNS)
     versions = versions.selectExpr(
         *version_key, "unix_micros(landed_at) AS landed", f"array({as_text}) AS new_value"
     )

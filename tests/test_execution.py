@@ -8,7 +8,9 @@ import pytest
 from skyledger import scratch
 from skyledger.movements import queries as movements
 from skyledger.operators import queries as operators
+from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
+from skyledger.schemas import DELIVERED_FLIGHTS
 from skyledger.statements import statement
 from tests.support import assert_matches_sql
 
@@ -69,6 +71,22 @@ def test_movements_need_one_scan_no_join_and_no_python(spark, small_dir, plan_of
     assert not re.search("Join|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("check", [deliveries.repeated_keys, deliveries.correction_log])
+def test_one_much_repeated_flight_is_split_when_nothing_can_be_broadcast(
+    spark, plan_of, configure, check
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    fields = dict.fromkeys(DELIVERED_FLIGHTS.names, "NULL")
+    fields |= {"year": "2015", "month": "1", "day": "1", "airline": "'XA'", "origin_airport": "'A'"}
+    fields |= {"flight_number": "IF(id % 4 = 0, id, 1)", "distance": "id"}
+    fields |= {"landed_at": "timestamp_seconds(id % 3)"}
+    columns = (f"{value} AS {name}" for name, value in fields.items())
+    flights = spark.range(40_000, numPartitions=8).selectExpr(*columns).to(DELIVERED_FLIGHTS)
+    assert "skew=true" in plan_of(check(scratch.materialize(flights, "flights")))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert stored.inputFiles()
