@@ -3,7 +3,8 @@
 A window partitioned by aircraft or airport sends all rows of a busy key to a single task. Here each
 history is cut into slices of time, which are processed independently. What a slice needs to know
 about its predecessors is worked out from one summary row per slice, and handed to it as an extra
-row that sorts first. The results equal those of the plain window.
+row that sorts first. The results equal those of the plain window. One key's rows within one slice
+are still sorted by one task, so choose shorter slices for denser histories.
 """
 
 from collections.abc import Callable, Sequence

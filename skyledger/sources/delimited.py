@@ -33,6 +33,8 @@ class Dialect:
             "quote": self.quote or "",
             "header": "true",
             "mode": "PERMISSIVE",
+            # A line with more fields than this fails the read even in permissive mode.
+            "maxColumns": "1000000",
             "recursiveFileLookup": "true",
         }
 

@@ -20,6 +20,7 @@ DAMAGED = [
     ("+7, d , 5", (7, " d ", None), (7, " d ", None)),
     ('"9",#,2147483648', (None, "#", None), (9, "#", None)),
     (",,", (None, None, None), (None, None, None)),
+    ("4,e,5" + "," * 50_000, (4, "e", 5), (4, "e", 5)),
     ("a,b,c", (None, "b", None), (None, "b", None)),
 ]
 

@@ -7,6 +7,7 @@ import pytest
 
 from skyledger import scratch
 from skyledger.movements import queries as movements
+from skyledger.network import queries as network
 from skyledger.operators import queries as operators
 from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
@@ -87,6 +88,16 @@ def test_one_much_repeated_flight_is_split_when_nothing_can_be_broadcast(
     assert "skew=true" in plan_of(check(scratch.materialize(flights, "flights")))
 
 
+@pytest.mark.parametrize("name", ["shortest_route_miles", "earliest_arrival_from_hub"])
+def test_an_iterated_result_outlives_everything_that_executors_held(spark, awkward_dir, name):
+    result = getattr(network, name)(spark, awkward_dir)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for kept in spark.sparkContext._jsc.getPersistentRDDs().values():
+        kept.unpersist(True)
+    assert_matches_sql(result, awkward_dir, statement("skyledger.network", name))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert stored.inputFiles()
