@@ -60,27 +60,28 @@ def peak_periods(flights: DataFrame, length: int = MINUTES_PER_HOUR) -> DataFram
 def taxi_queues(flights: DataFrame) -> DataFrame:
     """For each departure, the other aircraft taxiing out at its airport as it leaves the gate.
 
-    A flight joins the queue when it leaves the gate and quits it ``taxi_out`` minutes later. The
-    queue at any minute is the running total of these changes.
+    A flight joins the queue when it leaves the gate and quits it ``taxi_out`` minutes later. These
+    changes are netted per airport and minute, and their running total is the queue, which each
+    flight then looks up.
     """
-    changes = (
+    taxiing = (
         current_flights(flights, ["scheduled_departure", "departure_delay", "taxi_out"])
-        .withColumn("departure", actual_departure())
-        .where("taxi_out > 0 AND departure IS NOT NULL")
-        .selectExpr(
-            *FLIGHT_KEY,
-            "taxi_out",
-            "stack(2, departure, 1, departure + taxi_out, -1) AS (minute, change)",
-        )
+        .withColumn("minute", actual_departure())
+        .where("taxi_out > 0 AND minute IS NOT NULL")
     )
-    return (
-        Timeline(["origin_airport"], "minute", slice_length=6 * MINUTES_PER_HOUR)
-        .with_running_total(changes, F.col("change"), "taxiing")
-        .where("change = 1")
-        .select(
-            *FLIGHT_KEY,
-            to_timestamp("minute").alias("left_gate_at"),
-            "taxi_out",
-            F.expr("taxiing - 1 AS queue_length"),
+    changes = (
+        taxiing.selectExpr(
+            "origin_airport", "stack(2, minute, 1, minute + taxi_out, -1) AS (minute, change)"
         )
+        .groupBy("minute", "origin_airport")
+        .agg(F.sum("change").alias("change"))
+    )
+    queues = Timeline(["origin_airport"], "minute").with_running_total(
+        changes, F.col("change"), "in_queue"
+    )
+    return taxiing.join(queues, ["minute", "origin_airport"], "left").select(
+        *FLIGHT_KEY,
+        to_timestamp("minute").alias("left_gate_at"),
+        "taxi_out",
+        F.expr("in_queue - 1 AS queue_length"),
     )

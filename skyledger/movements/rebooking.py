@@ -9,25 +9,24 @@ from skyledger.operators.timelines import Timeline
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
 
-# Within a minute flown flights sort first, so one after a cancelled flight is strictly later.
-ROUTE_TIMETABLE = Timeline(ROUTE, "departure", ties=["cancelled", "airline", "flight_number"])
-
 
 def next_flights(flights: DataFrame) -> DataFrame:
     """For each cancelled flight, the next flown one on its route, of any airline, however late.
 
     Ties go to the least airline and flight number. Without a later flight its columns are null.
+    The search runs over one row per route and minute, which the cancelled flights then look up.
     """
     legs = (
         current_flights(flights, ["destination_airport", "scheduled_departure", "cancelled"])
         .withColumn("departure", planned_departure())
-        .where(is_cancelled() | was_flown())
         .dropna(subset=["destination_airport", "departure"])
     )
     offer = F.when(was_flown(), F.struct("airline", "flight_number", "departure"))
+    minutes = legs.groupBy("departure", *ROUTE).agg(F.min(offer).alias("best"))
+    replacements = Timeline(ROUTE, "departure").with_next(minutes, F.col("best"), "replacement")
     return (
-        ROUTE_TIMETABLE.with_next(legs, offer, "replacement")
-        .where(is_cancelled())
+        legs.where(is_cancelled())
+        .join(replacements, ["departure", *ROUTE], "left")
         .select(
             *FLIGHT_KEY,
             "destination_airport",

@@ -4,9 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import scratch
 from skyledger.movements import queries as movements
+from skyledger.movements.congestion import taxi_queues
 from skyledger.network import queries as network
 from skyledger.operators import queries as operators
 from skyledger.quality import deliveries
@@ -32,6 +34,15 @@ def flight_scans(plan):
     return re.findall(r"FileScan parquet \[(.*?)\].*flights\.parquet", re.sub(r"#\d+", "", plan))
 
 
+def crowd(spark, **fields):
+    """40,000 stored flights from one airport on one day. Fields are SQL over a running ``id``."""
+    shared = {"year": "2015", "month": "1", "day": "1", "airline": "'XA'", "origin_airport": "'A'"}
+    fields |= shared | {"landed_at": "timestamp_seconds(id % 3)"}
+    columns = (f"{fields.get(name, 'NULL')} AS {name}" for name in DELIVERED_FLIGHTS.names)
+    flights = spark.range(40_000, numPartitions=8).selectExpr(*columns).to(DELIVERED_FLIGHTS)
+    return scratch.materialize(flights, "flights")
+
+
 def test_curation_shuffles_nothing_while_the_lookups_are_small(spark, small_dir, plan_of):
     plan = plan_of(operators.curate_flights(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 3
@@ -61,9 +72,7 @@ def test_a_report_scans_the_flights_once_and_only_its_columns(spark, small_dir,
         movements.aircraft_turnarounds,
         movements.knock_on_delay_chains,
         movements.airport_peak_hour,
-        movements.taxi_queue_lengths,
         movements.missed_connections,
-        movements.rebooking_options,
     ],
 )
 def test_movements_need_one_scan_no_join_and_no_python(spark, small_dir, plan_of, query):
@@ -72,6 +81,25 @@ def test_movements_need_one_scan_no_join_and_no_python(spark, small_dir, plan_of
     assert not re.search("Join|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("query", [movements.taxi_queue_lengths, movements.rebooking_options])
+def test_lookups_by_minute_need_one_scan_one_join_and_no_python(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert len(flight_scans(plan)) == 1
+    assert plan.count("Join") == 1
+    assert not re.search("NestedLoop|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_crowded_hour_at_an_airport_is_spread_over_the_tasks(spark, configure, broadcast_limit):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plan = {"scheduled_departure": "1000 + id % 50", "departure_delay": "0", "taxi_out": "1"}
+    tasks = taxi_queues(crowd(spark, flight_number="id", **plan)).groupBy(F.spark_partition_id())
+    per_task = [row.n for row in tasks.agg(F.expr("count_if(queue_length = 799) AS n")).collect()]
+    assert sum(per_task) == 40_000
+    assert max(per_task) < 12_000
+
+
 @pytest.mark.parametrize("check", [deliveries.repeated_keys, deliveries.correction_log])
 def test_one_much_repeated_flight_is_split_when_nothing_can_be_broadcast(
     spark, plan_of, configure, check
@@ -79,13 +107,8 @@ def test_one_much_repeated_flight_is_split_when_nothing_can_be_broadcast(
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    fields = dict.fromkeys(DELIVERED_FLIGHTS.names, "NULL")
-    fields |= {"year": "2015", "month": "1", "day": "1", "airline": "'XA'", "origin_airport": "'A'"}
-    fields |= {"flight_number": "IF(id % 4 = 0, id, 1)", "distance": "id"}
-    fields |= {"landed_at": "timestamp_seconds(id % 3)"}
-    columns = (f"{value} AS {name}" for name, value in fields.items())
-    flights = spark.range(40_000, numPartitions=8).selectExpr(*columns).to(DELIVERED_FLIGHTS)
-    assert "skew=true" in plan_of(check(scratch.materialize(flights, "flights")))
+    flights = crowd(spark, flight_number="IF(id % 4 = 0, id, 1)", distance="id")
+    assert "skew=true" in plan_of(check(flights))
 
 
 @pytest.mark.parametrize("name", ["shortest_route_miles", "earliest_arrival_from_hub"])
