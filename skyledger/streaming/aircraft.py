@@ -69,7 +69,7 @@ def track_positions(flights: DataFrame, positions: Table, progress: Progress) ->
         with cached(batch.repartition("bucket")) as changed:
             upsert(positions, changed, ["bucket", "tail_number"])
 
-    return progress.start_batches(latest, "update", store)
+    return progress.start_aggregate(latest, "update", store)
 
 
 def alerts_table(path: str) -> Table:
@@ -95,7 +95,7 @@ def alert_late_inbounds(
 
     needed = ["tail_number", "origin_airport", "destination_airport"]
     needed += ["departure", "scheduled_time", "arrival_delay"]
-    return progress.start_batches(with_planned_departure(flights).select(*needed), "append", store)
+    return progress.start_batches(with_planned_departure(flights).select(*needed), store)
 
 
 def _ground_events(flights: DataFrame) -> DataFrame:

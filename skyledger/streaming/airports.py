@@ -74,7 +74,7 @@ def track_delay_windows(
         )
 
     departures = with_planned_departure(flights).where("origin_airport IS NOT NULL")
-    return progress.start_batches(departures, "append", store)
+    return progress.start_batches(departures, store)
 
 
 def _window_counts(departures: DataFrame) -> DataFrame:

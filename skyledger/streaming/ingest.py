@@ -37,5 +37,5 @@ def drop_repeats(flights: DataFrame, records: Table, progress: Progress) -> Stre
     in. A state store would have to hold a second copy of every record for ever.
     """
     return progress.start_batches(
-        flights.select(*FLIGHTS.names), "append", lambda rows, _: append_distinct(records, rows)
+        flights.select(*FLIGHTS.names), lambda rows, _: append_distinct(records, rows)
     )

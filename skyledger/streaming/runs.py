@@ -11,6 +11,8 @@ from skyledger.scratch import cached
 from skyledger.sources.delimited import UNQUOTED, Dialect
 from skyledger.sources.table import Table
 
+Store = Callable[[DataFrame, int], None]
+
 
 def watch_flight_files(
     spark: SparkSession, folder: str, dialect: Dialect = UNQUOTED, **options: str | int
@@ -37,25 +39,38 @@ class Progress:
         checkpoint: A folder on shared storage. A job started with the same folder resumes.
         interval: How often to look for new files, such as ``"1 minute"``. Without it, the job
             works off what has arrived and then stops.
+        state_partitions: Over how many tasks an aggregate's state is spread. The state follows the
+            number of groups, not the traffic, so it needs far fewer than the session's shuffles.
+            Spark fixes the number when it creates the checkpoint.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int = 8
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a fully configured writer."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def start_batches(
-        self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Call ``store(rows, batch_id)`` for each batch of a stream in the given output mode.
+    def start_batches(self, stream: DataFrame, store: Store) -> StreamingQuery:
+        """Call ``store(rows, batch_id)`` for each batch of a stream.
 
         After a stop, Spark replays the unfinished batch under the same id, so ``store`` must be
         safe to repeat.
         """
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(store))
+        return self.start(stream.writeStream.foreachBatch(store))
+
+    def start_aggregate(self, aggregate: DataFrame, mode: str, store: Store) -> StreamingQuery:
+        """Like ``start_batches``, for a streaming aggregate in the given output mode."""
+        # A query copies the session's settings as it starts, so the change can be undone at once.
+        settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, self.state_partitions)
+        try:
+            return self.start(aggregate.writeStream.outputMode(mode).foreachBatch(store))
+        finally:
+            settings.set(key, usual)
 
     def start_snapshots(
         self,
@@ -72,4 +87,4 @@ class Progress:
             with cached(finish(state)) as rows:
                 result.overwrite(rows)
 
-        return self.start_batches(aggregate, "complete", store)
+        return self.start_aggregate(aggregate, "complete", store)

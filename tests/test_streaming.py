@@ -16,7 +16,7 @@ class Feed:
 
     def __init__(self, spark, folder):
         self.spark, self.inbox, self.checkpoint = spark, folder / "inbox", folder / "checkpoint"
-        self.progress = Progress(str(self.checkpoint))
+        self.progress = Progress(str(self.checkpoint), state_partitions=2)
         self.result_path = f"{folder}/result"
 
     def deliver(self, start, result, *rows):
@@ -43,8 +43,7 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 2)
+def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
@@ -88,6 +87,13 @@ def test_a_late_flight_updates_its_month(spark, feed):
     assert_same_rows(stored, [(1, 2, 1, 1, 1), (None, 1, 1, 0, 0)])
 
 
+def test_state_is_sized_apart_from_the_session(spark, feed, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    feed.deliver(aircraft.track_positions, aircraft.positions_table(feed.result_path), flight())
+    assert len(list((feed.checkpoint / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_second_flight_withdraws_its_route(spark, feed):
     track = on_curated(spark, reports.track_single_flight_routes)
     job = (track, Table(reports.SINGLE_FLIGHT_ROUTES, feed.result_path))
