@@ -9,7 +9,6 @@ results do not change.
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import run_starts, runs
-from skyledger.llm.tasks import Batches, map_batches, map_groups, shuffle_partitions
+from skyledger.llm.tasks import Batches, gather, map_batches, map_groups, shuffle_partitions
 from skyledger.scratch import materialize
 
 MAX_FILTER_WORDS = 1 << 22
 
 _LANES = 4
 _SLICE_WORDS = 1 << 20
-_BATCHES_PER_FLUSH = 64
+_FLUSH_ROWS = 1 << 19
 _WORD = np.dtype([("word", "<i8"), ("once", "<i8"), ("twice", "<i8")])
 
 
@@ -73,6 +72,14 @@ def filter_of_repeats(
     return _folded(repeated, min(size, 1 << (max_words.bit_length() - 1)))
 
 
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """An anti join with a one-column table of keys, in which only likely matches are shuffled."""
+    keys, key_hash = materialize(unwanted.toDF("key"), "unwanted"), F.xxhash64("key")
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    suspects, cleared = filter_of(keys, key_hash).split(keyed, key_hash)
+    return cleared.union(suspects.join(keys, "key", "anti").select("row", "key")).select("row.*")
+
+
 def _folded(words: DataFrame, size: int) -> BloomFilter:
     merged = words.groupBy(F.pmod("word", size).alias("word")).agg(F.bit_or("bits").alias("bits"))
     return BloomFilter(materialize(merged, "bloom-filter"), size)
@@ -91,12 +98,11 @@ def _mask(key_hash: Column) -> Column:
 
 def _fill_filters(batches: Batches, size: int, n_slices: int) -> Batches:
     """The non-zero words of a task's two filters, packed by slice."""
-    for flush in batched(batches, _BATCHES_PER_FLUSH):
-        words = _set_bits(np.concatenate([batch["hash"].to_numpy() for batch in flush]), size)
+    for hashes in gather(batches, _FLUSH_ROWS):
+        words = _set_bits(hashes["hash"].to_numpy(), size)
         words = words[np.argsort(words["word"] % n_slices, kind="stable")]
         parts = {number: words[rows].tobytes() for number, rows in runs(words["word"] % n_slices)}
-        if parts:
-            yield pa.record_batch({"slice": list(parts), "words": list(parts.values())})
+        yield pa.record_batch({"slice": list(parts), "words": list(parts.values())})
 
 
 def _set_bits(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, licenses, mixing, sharding, vector_search
-from skyledger.llm.corpus import read_table
+from skyledger.llm import (
+    exact_dedup,
+    html_extraction,
+    language_model,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    sharding,
+    toxicity,
+    vector_search,
+)
+from skyledger.llm.corpus import held_out, read_table
+from skyledger.llm.odd_sketches import Similarity
 
+LABEL_FOLDS = 5
 MIX_RECIPE = mixing.Recipe(weights=(1, 2, 3), budget=1.0, max_epochs=3)
 SHARDS = 8
 
@@ -26,6 +39,27 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model that has seen nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.train(docs.where(~held_out(10)), order=3)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing.packing_manifest(read_table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -34,11 +68,43 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share 85% of their five-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_groups(docs, Similarity(threshold=0.85))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with its text."""
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from; a fifth is held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, with the labelled example that is most like it."""
+    docs = read_table(spark, data_dir, "documents")
+    nearest = F.get("evidence", 0)
+    return toxicity.score_toxicity(docs, training_labels(spark, data_dir)).select(
+        "doc_id",
+        held_out(LABEL_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        nearest["doc_id"].alias("nearest_id"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on a sample that its markup labels."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = html_extraction.label_by_markup(html_extraction.sample_pages(pages))
+    return html_extraction.extract_text(pages, html_extraction.train(labelled))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among eight shards, and its shard once there are nine."""
     content = F.coalesce("text", F.lit("")).cast("binary")

@@ -48,6 +48,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[rows]
 
 
+def gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``rows`` rows, none of them empty."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
