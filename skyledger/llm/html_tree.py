@@ -97,7 +97,7 @@ class Forest:
     def add_page(self, html: str | None) -> range:
         """Parse a page and give the numbers of its nodes. Elements without text are left out."""
         self.roots.append(len(self.nodes))
-        _Parser(self).read((html or "").removeprefix("﻿"))
+        _Parser(self).read((html or "").removeprefix("\ufeff"))
         return range(self.roots[-1], len(self.nodes))
 
 

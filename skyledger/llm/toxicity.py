@@ -31,7 +31,6 @@ from skyledger.llm.words import split_words
 from skyledger.scratch import materialize
 
 _SEPARATOR = r"[^\pL\pM\pN]+"
-_VOTE_POWER = 4
 # The weight of an imagined clean neighbour, so that far neighbours alone decide nothing.
 _DOUBT = 0.25
 
@@ -40,14 +39,16 @@ _DOUBT = 0.25
 class Settings:
     """``max_examples`` bounds the seeded sample of labelled rows that the classifier is fitted on.
 
-    With ``max_terms`` it also bounds the index, which is broadcast. ``min_evidence`` is the least
-    log-likelihood ratio statistic that admits a term.
+    With ``max_terms`` it also bounds the index, which is broadcast. A term is admitted if the share
+    of toxic examples among those with it is ``min_precision`` or more, and its log-likelihood ratio
+    statistic ``min_evidence`` or more.
     """
 
     neighbours: int = 10
     max_examples: int = 30_000
     max_terms: int = 2_000
-    min_evidence: float = 12.0
+    min_precision: float = 0.85
+    min_evidence: float = 15.0
     seed: int = 0
 
 
@@ -60,9 +61,10 @@ class _Classifier:
     neighbours: int
     curve: tuple[float, float] = (0.0, -np.inf)
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        weights = cosines**_VOTE_POWER
-        return weights @ self.toxic[examples] / (weights.sum() + _DOUBT)
+    def vote(self, n_terms: int, examples: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic share of the neighbours' weight. A likeness in few terms counts for less."""
+        weights = cosines**2
+        return weights @ self.toxic[examples] / (weights.sum() + _DOUBT) * n_terms / (n_terms + 1)
 
     def probability(self, votes: np.ndarray) -> np.ndarray:
         return _logistic(self.curve[0] * votes + self.curve[1])
@@ -160,7 +162,8 @@ def _select_terms(docs: DataFrame, examples: DataFrame, settings: Settings) -> l
         return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
     evidence = surprise("toxic", n_toxic) + surprise("clean", n_clean)
-    chosen = counts.where((F.col("toxic") > F.col("clean")) & (evidence >= settings.min_evidence))
+    precise = F.expr("toxic / (toxic + clean)") >= settings.min_precision
+    chosen = counts.where(precise & (evidence >= settings.min_evidence))
     best = chosen.orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return [row.term for row in best.collect()]
 
@@ -173,8 +176,8 @@ def _term_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     )
 
 
-def _fit(counts: DataFrame, examples: DataFrame, n_terms: int, settings: Settings) -> _Classifier:
-    frequencies = np.zeros(n_terms)
+def _fit(counts: DataFrame, examples: DataFrame, width: int, settings: Settings) -> _Classifier:
+    frequencies = np.zeros(width)
     for term, frequency in counts.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = frequency
     idf = 1 + np.log((1 + counts.count()) / (1 + frequencies))
@@ -185,18 +188,18 @@ def _fit(counts: DataFrame, examples: DataFrame, n_terms: int, settings: Setting
     table = labelled.select("doc_id", "toxic", "first.*").orderBy("terms", "doc_id").toArrow()
     vectors = tf_idf(_sparse_rows(table), idf)
     doc_ids, toxic, texts = (table[name].to_numpy() for name in ("doc_id", "toxic", "text_hash"))
-    index = BlockMaxIndex(vectors, n_terms)
+    index = BlockMaxIndex(vectors, width)
     classifier = _Classifier(idf, index, doc_ids, toxic, settings.neighbours)
     if not toxic.any():
         return classifier
 
     _, distinct, copies = np.unique(texts, return_index=True, return_counts=True)
-    votes = np.zeros(len(distinct))
-    for number in np.flatnonzero(np.diff(vectors.offsets)[distinct]):
+    votes, n_terms = np.zeros(len(distinct)), np.diff(vectors.offsets)
+    for number in np.flatnonzero(n_terms[distinct]):
         example = distinct[number]
         found, cosines = index.search(*vectors.row(example), settings.neighbours + copies[number])
         others = np.flatnonzero(texts[found] != texts[example])[: settings.neighbours]
-        votes[number] = classifier.vote(found[others], cosines[others])
+        votes[number] = classifier.vote(n_terms[example], found[others], cosines[others])
     return replace(classifier, curve=fit_curve(votes, toxic[distinct]))
 
 
@@ -257,8 +260,10 @@ def _classify(batches: Batches, classifier: Broadcast) -> Batches:
         votes, n_found = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
         results = [(np.empty(0, np.int64), np.empty(0))]
         for row in np.flatnonzero(np.diff(vectors.offsets)):
-            results.append(model.index.search(*vectors.row(row), model.neighbours))
-            votes[row], n_found[row] = model.vote(*results[-1]), len(results[-1][0])
+            terms, weights = vectors.row(row)
+            found, cosines = model.index.search(terms, weights, model.neighbours)
+            votes[row], n_found[row] = model.vote(len(terms), found, cosines), len(found)
+            results.append((found, cosines))
         examples, cosines = map(np.concatenate, zip(*results, strict=True))
         evidence = pa.StructArray.from_arrays(
             [model.doc_ids[examples], model.toxic[examples], cosines], ["doc_id", "toxic", "cosine"]
