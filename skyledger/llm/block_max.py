@@ -38,7 +38,9 @@ class BlockMaxIndex:
         cell_terms, self._cell_blocks = np.divmod(cells[self._cell_starts], self._n_blocks)
         self._first_cells = np.searchsorted(cell_terms, np.arange(n_terms + 1))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the highest positive scores, ties to earlier rows, and the scores."""
         n_cells = self._first_cells[terms + 1] - self._first_cells[terms]
         cells, factors = ranges(self._first_cells[terms], n_cells), np.repeat(weights, n_cells)

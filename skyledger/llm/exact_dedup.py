@@ -22,7 +22,8 @@ _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 def text_digest(text: Column) -> Column:
     """The 32 bytes of SHA-256 over a text with normalised white space."""
-    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), _IRREGULAR_SPACE, " "), 256))
+    normalised = F.regexp_replace(F.coalesce(text, F.lit("")), _IRREGULAR_SPACE, " ")
+    return F.unhex(F.sha2(normalised, 256))
 
 
 def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:

@@ -1,9 +1,9 @@
 """Read-only maps from 63-bit hashes to a few integers, as sorted arrays that workers memory-map.
 
 A map is split by hash range into shard files, each written by the Spark task that counted it. An
-entry is one 64-bit integer. Its high bits are the hash's place within the shard's range, and its low
-bits number one of the shard's distinct value rows. With shards of bounded size, the chance that an
-absent hash matches an entry does not grow with the map: about 1e-9 for a million entries.
+entry is one 64-bit integer. Its high bits are the hash's place within the shard's range, and its
+low bits number one of the shard's distinct value rows. With shards of bounded size, the chance that
+an absent hash matches an entry does not grow with the map: about 1e-9 for a million entries.
 """
 
 import tempfile
@@ -66,7 +66,8 @@ class MappedArrays:
 
     def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self._shards:
-            self._shards[shard] = np.frombuffer(map_file(f"{self._arrays.folder}/{shard}.bin"), "<i8")
+            mapped = map_file(f"{self._arrays.folder}/{shard}.bin")
+            self._shards[shard] = np.frombuffer(mapped, "<i8")
         content = self._shards[shard]
         end = 1 + content[0]
         return content[1:end], content[end:].reshape(self._arrays.width, -1)

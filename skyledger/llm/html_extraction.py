@@ -5,9 +5,9 @@ passing up and down the tree gives each block's probability of being content (``
 short line within an article stays, and a long reader comment goes with its section. The model is
 trained on a bounded sample of labelled pages; extraction itself is one pass without a shuffle.
 
-Character references are decoded, white space within a block becomes one space, and blocks are joined
-by a blank line. Null or empty HTML gives an empty text. Broken markup is read as far as it goes,
-whatever its length or depth. Repeated rows each get their result; an empty table gives none.
+Character references are decoded, white space within a block becomes one space, and blocks are
+joined by a blank line. Null or empty HTML gives an empty text. Broken markup is read as far as it
+goes, whatever its length or depth. Repeated rows each get their result; an empty table gives none.
 """
 
 from collections.abc import Iterable, Sequence
@@ -51,7 +51,7 @@ def train(labelled: DataFrame, max_pages: int = 200, n_starter_pages: int = 500)
 
 
 def fit(labelled: Iterable[tuple[str, str]]) -> np.ndarray:
-    """Weights from pages and their main texts. A block is content if the main text has it as one."""
+    """Weights from pages and their main texts. A block is content if the main text has it."""
     forest, is_content = Forest(), []
     for html, text in labelled:
         blocks = set(text.split(_BLOCK_BREAK)) - {""}
@@ -71,7 +71,8 @@ def extract_text(
     """
     schema = f"{pages.select(*keep).schema.toDDL()}, text string, confidence double"
     extracted = map_batches(pages.select(*keep, "html"), partial(_extract, weights=weights), schema)
-    return extracted.select(*keep, "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select(*keep, "text", n_chars, "confidence")
 
 
 def _parse(batch: pa.RecordBatch) -> tuple[Forest, list[slice]]:
@@ -88,14 +89,16 @@ def _join_blocks(forest: Forest, pages: list[slice], chosen: np.ndarray) -> pa.A
 def _label(batches: Batches) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
         forest, pages = _parse(batch)
-        yield batch.append_column("text", _join_blocks(forest, pages, Layout(forest).marked_content()))
+        marked = Layout(forest).marked_content()
+        yield batch.append_column("text", _join_blocks(forest, pages, marked))
 
 
 def _extract(batches: Batches, weights: np.ndarray) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
         forest, pages = _parse(batch)
         layout = Layout(forest)
-        content, is_text = tree_model.content_marginals(layout.trees(), weights), layout.nodes.chars > 0
+        content = tree_model.content_marginals(layout.trees(), weights)
+        is_text = layout.nodes.chars > 0
         doubt = np.add.reduceat(np.minimum(content, 1 - content) * is_text, forest.roots)
         blocks = np.add.reduceat(is_text, forest.roots, dtype=np.int64)
         yield (

@@ -114,7 +114,7 @@ class Node(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element, and the place on the stack and the node of the nearest block around its text."""
+    """An open element, with the stack place and the node of the nearest block around its text."""
 
     tag: str
     block: int
@@ -203,7 +203,8 @@ class _Parser:
         if self._run and (text := " ".join("".join(self._run).split())):
             parent = self._stack[-1].node
             depth, sentence = self._forest.nodes[parent].depth + 1, text[-1] in '.!?"”。'
-            self._add(Node(parent, depth, Kind.TEXT, 0, len(text), self._link_chars, sentence), text)
+            node = Node(parent, depth, Kind.TEXT, 0, len(text), self._link_chars, sentence)
+            self._add(node, text)
         self._run, self._link_chars = [], 0
 
     def _add(self, node: Node, text: str = "") -> int:
@@ -214,7 +215,7 @@ class _Parser:
 
 
 def _decode(text: str) -> str:
-    """Decode character references. Endless numbers are cut first, as Python refuses to parse them."""
+    """Decode character references. Endless numbers, which Python refuses, are cut first."""
     if "&" not in text:
         return text
     return unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))

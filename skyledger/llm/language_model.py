@@ -205,7 +205,8 @@ def _store_ngrams(
         suffixes = [*counts[1:n], np.where(padded, counts[n], adjusted > 0), none, none, none, none]
         contexts = [*counts[: n - 1], none, adjusted, adjusted == 1, adjusted == 2, adjusted > 2]
         for rows, used in ((suffixes, counts[n] > 0), (contexts, adjusted > 0)):
-            yield ngram_counts.deal(np.stack([row[used] for row in rows]), n - 1, model.ngrams(n - 1))
+            shorter = np.stack([row[used] for row in rows])
+            yield ngram_counts.deal(shorter, n - 1, model.ngrams(n - 1))
 
 
 def _score(batches: Batches, model: LanguageModel, smoothing: float) -> Batches:
@@ -241,7 +242,8 @@ def _probabilities(
     for arrays, discounts in zip(orders[1:], model.discounts[1:], strict=True):
         keys = extend_hashes(np.roll(keys, 1), ids)
         found = arrays.lookup(keys)
-        probabilities[1:] = _interpolate(found[0, 1:], contexts[:, :-1], discounts, probabilities[1:])
+        lower = probabilities[1:]
+        probabilities[1:] = _interpolate(found[0, 1:], contexts[:, :-1], discounts, lower)
         contexts = found[1:]
     return probabilities
 
@@ -249,7 +251,7 @@ def _probabilities(
 def _interpolate(
     counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower: np.ndarray | float
 ) -> np.ndarray:
-    """Discount the counts and share the mass freed by the order below, which an unseen context uses."""
+    """Discount counts and share the freed mass by the order below; all of it without a context."""
     total, *followers = contexts
     kept = counts - np.array([0.0, *discounts])[np.minimum(counts, 3)]
     freed = sum(discount * number for discount, number in zip(discounts, followers, strict=True))

@@ -6,9 +6,9 @@ so a notice is found despite small edits and whatever else stands around it.
 
 Tokens are ordered from rare to common, by their counts over the whole corpus. If a block shares
 ``needed`` tokens with a template, then the first of these is among the template's first
-``size - needed + 1`` (prefix filter), the block has ``needed`` tokens (length filter), and that many
-remain from the first shared one on (positional filter). Only pairs that pass are compared, and no
-match is lost. The texts are read once and never shuffled.
+``size - needed + 1`` (prefix filter), the block has ``needed`` tokens (length filter), and that
+many remain from the first shared one on (positional filter). Only pairs that pass are compared, and
+no match is lost. The texts are read once and never shuffled.
 """
 
 import math
@@ -105,7 +105,8 @@ def containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
         .where("size(tokens) - position >= needed")
         # Only the first shared token reports a pair, which spares a shuffle to remove repeats.
         .where((F.get(shared, 0) == F.col("token")) & (F.size(shared) >= F.col("needed")))
-        .select("row_id", "block", "label", (F.size(shared) / F.size("wanted")).alias("containment"))
+        .withColumn("containment", F.size(shared) / F.size("wanted"))
+        .select("row_id", "block", "label", "containment")
     )
 
 

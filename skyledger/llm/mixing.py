@@ -62,7 +62,8 @@ def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
     """Add each source's ``target`` to its ``source_size`` and ``weight``.
 
     The water level is the words per unit of weight. Clamping a source only ever raises it, so the
-    loop ends once a pass clamps nothing new. A budget above all caps leaves every source at its cap.
+    loop ends once a pass clamps nothing new. A budget above all caps leaves every source at its
+    cap.
     """
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     level, clamped_before = 0.0, -1
@@ -151,7 +152,7 @@ def _find_cuts(sizes: DataFrame, fractions: DataFrame) -> DataFrame:
 
 
 def _top_up(sizes: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add the one draw from the cut on that best fills the missing words, if any brings it nearer."""
+    """Add the one draw from the cut on that best fills the missing words, if any helps."""
     candidates = (
         sizes.join(cuts, "key")
         .where("draw >= cut")

@@ -4,8 +4,8 @@ Two documents are linked if their sets of word shingles are similar enough, and
 is linked in any number of steps. Groups are found without listing their pairs:
 
 1. Equal sets become one node. Nodes that agree in a band of MinHash samples share a bucket.
-2. Each node is compared with the first node of each of its buckets, the *pivot*. Odd sketches reject
-   most false candidates before any text moves, and full sets confirm the rest.
+2. Each node is compared with the first node of each of its buckets, the *pivot*. Odd sketches
+   reject most false candidates before any text moves, and full sets confirm the rest.
 3. What remains are nodes of different groups around one pivot. Those with too many shingles of
    their own can have no link. The others meet in tiles of bounded size, again sketch first, and a
    tile reports only links that join groups. No candidate is skipped.
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Every row with its ``component_id``. ``component`` is null unless a group has several rows."""
+    """Every row with its ``component_id``. ``component`` is null for a row that stands alone."""
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), "text")
     rows = materialize(
         map_batches(
@@ -89,7 +89,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_shingles: int)
     nodes = store_with_row_ids(
         rows.where("n_shingles > 0")
         .groupBy("fingerprint", "n_shingles", "sketch", "buckets")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "text_hash")), F.count("*").alias("n")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("text_hash").alias("text_hash"),
+            F.count("*").alias("n"),
+        ),
         "shingle-sets",
     ).withColumnRenamed("row_id", "node")
 
@@ -158,7 +162,8 @@ def _unsettled(
     in linear time, the many texts that only share a passage.
     """
     circles = with_component(candidates, components, "pivot", "circle").select("circle", "node")
-    members = materialize(with_component(circles.distinct(), components, "node", "component"), "circles")
+    members = with_component(circles.distinct(), components, "node", "component")
+    members = materialize(members, "circles")
     split = members.groupBy("circle").agg((F.min("component") < F.max("component")).alias("split"))
     split = materialize(split.where("split"), "split-circles")
     members = materialize(members.join(split, "circle", "semi"), "unsettled")
@@ -273,7 +278,8 @@ def _list_shingles(batches: Batches, width: int) -> Batches:
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Links that join the components of a tile wherever any of their nodes are similar enough.
 
-    A node tries its candidates nearest sketch first, and skips those it has meanwhile been joined to.
+    A node tries its candidates nearest sketch first, and skips those it has meanwhile been joined
+    to.
     """
     sketches = pc.list_flatten(tile["sketch"]).to_numpy().reshape(-1, SKETCH_WORDS)
     block, components = tile["block"].to_numpy(), tile["component"].to_numpy()

@@ -21,7 +21,12 @@ from skyledger.llm.tasks import Batches, map_batches
 # A message is a block of counts for a shard, or a finished shard's summary on its way to the end.
 MESSAGES = "shard int, block binary, order int, summary array<long>"
 _MESSAGES = pa.schema(
-    {"shard": pa.int32(), "block": pa.binary(), "order": pa.int32(), "summary": pa.list_(pa.int64())}
+    {
+        "shard": pa.int32(),
+        "block": pa.binary(),
+        "order": pa.int32(),
+        "summary": pa.list_(pa.int64()),
+    }
 )
 _UNMERGED_NUMBERS = 1 << 22
 

@@ -86,7 +86,7 @@ class Similarity:
         return int(np.searchsorted(np.cumsum(chances), 1 - self.miss))
 
     def reached(self, shared, union):
-        """Whether ``shared / union`` reaches the threshold, in integers. Takes arrays or columns."""
+        """Whether ``shared / union`` reaches the threshold, exactly. Takes arrays or columns."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
         return shared * ratio.denominator >= union * ratio.numerator
 

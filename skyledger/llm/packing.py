@@ -76,7 +76,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -101,12 +101,13 @@ def _cut(batches: Batches, definition: Broadcast, capacity: int, end_id: int) ->
         end = (sizes[doc] - 1) % capacity + 1 + piece * capacity
         start = np.maximum(end - capacity, 0)
         buffers = [None, pa.py_buffer(offsets_of(end - start) * ID_BYTES), pa.py_buffer(ids)]
+        piece_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
+                "ids": piece_ids.cast(pa.binary()),
             }
         )

@@ -104,7 +104,8 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, weights: np.ndarray) -
             gone = falling[steps.argmin()]
             repeats = np.delete(repeats + steps.min() * (solved - repeats), gone)
             inverse -= np.outer(inverse[gone], inverse[gone] / inverse[gone, gone])
-            inverse, active = np.delete(np.delete(inverse, gone, 0), gone, 1), np.delete(active, gone)
+            inverse = np.delete(np.delete(inverse, gone, 0), gone, 1)
+            active = np.delete(active, gone)
         repeats = solved
     return np.bincount(active, repeats, len(patterns))
 
@@ -120,7 +121,7 @@ class _Plan:
         self._sequences = 0
 
     def repeat(self, classes: list[list[int]], times: int) -> None:
-        """Fill ``times`` sequences with a piece of each class, or as many as there are pieces for."""
+        """Fill ``times`` sequences with a piece of each class, as long as there are pieces."""
         while times and (lengths := self._available(classes)):
             size = min(times, *(self._left[length] // lengths.count(length) for length in lengths))
             run = self._new_run(size)

@@ -12,7 +12,7 @@ N_FEATURES = 12 * _VALUES
 
 
 class Layout:
-    """A forest as arrays. Nodes are in page order, so a subtree is a range and sums over it are cheap."""
+    """A forest as arrays. Nodes are in page order, so a subtree is a range and easy to sum."""
 
     def __init__(self, forest: Forest) -> None:
         self.nodes = Node(*np.array(forest.nodes, np.int64).T)
@@ -85,7 +85,7 @@ class Layout:
         return held == np.maximum.reduceat(held, self._roots)[self._page]
 
     def _relation(self, marked: np.ndarray) -> np.ndarray:
-        """Whether a node is marked, above, inside, before or behind a marked one, or has none near."""
+        """Whether a node is marked, or above, inside, behind or before a marked one; else 0."""
         below, seen = self._total(marked) - marked, offsets_of(marked)[:-1]
         cases = [
             marked & (below > 0),

@@ -105,7 +105,8 @@ class _Page:
         return self._box(*_FURNITURE[kind], inner)
 
     def _comment(self) -> str:
-        author = self._rng.choice(["", "<div><a>{}</a></div>", "<b>{}</b>"]).format(self._words(1, 2))
+        byline = self._rng.choice(["", "<div><a>{}</a></div>", "<b>{}</b>"])
+        author = byline.format(self._words(1, 2))
         return self._box("div", "comment reply item", f"{author}<p>{self._words(4, 90)}</p>")
 
     def _links(self, most: int) -> str:

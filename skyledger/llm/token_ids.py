@@ -57,7 +57,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder per worker process. Spark already runs a worker per core, so it gets no threads."""
+    """One encoder per worker process, without threads: Spark already runs a worker per core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 

@@ -70,7 +70,9 @@ class _Classifier:
         return _logistic(self.curve[0] * votes + self.curve[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Per input row: ``doc_id, text_hash, score`` and ``evidence``, its nearest examples.
 
     ``labels`` has ``doc_id`` and ``toxic``. Values other than 0 and 1 are ignored, as are labels
@@ -218,7 +220,8 @@ def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Arra
     cells = np.repeat(owners(words.offsets), per_word) * stride + used
     cells, counts = np.unique(cells, return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * stride)
-    return vocabulary, SparseRows((cells % stride).astype(np.int32), counts.astype(np.int32), offsets)
+    found = (cells % stride).astype(np.int32)
+    return vocabulary, SparseRows(found, counts.astype(np.int32), offsets)
 
 
 def _list_terms(batches: Batches) -> Batches:

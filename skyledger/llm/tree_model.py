@@ -48,7 +48,8 @@ def edge_marginals(trees: Trees, potentials: np.ndarray) -> np.ndarray:
         joint[nodes] = odds / totals[..., None]
         if depth:
             siblings = run_starts(trees.parents[nodes])
-            below[trees.parents[nodes[siblings]]] = np.add.reduceat(peaks + np.log(totals), siblings)
+            messages = peaks + np.log(totals)
+            below[trees.parents[nodes[siblings]]] = np.add.reduceat(messages, siblings)
     for depth, nodes in enumerate(levels):
         above = np.ones(3) @ joint[trees.parents[nodes]] if depth else np.eye(3)[[WRAPPER]]
         joint[nodes] *= above[:, :, None]

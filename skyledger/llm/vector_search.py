@@ -93,7 +93,8 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
 def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Deal rows into ``n_own`` parts, with a copy of each part for every part of the other side."""
     partners = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1)))
-    return vectors.select("*", F.pmod(F.xxhash64("row_id"), n_own).alias(own), partners.alias(other))
+    part = F.pmod(F.xxhash64("row_id"), n_own)
+    return vectors.select("*", part.alias(own), partners.alias(other))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:

@@ -16,7 +16,7 @@ from skyledger.llm.corpus import TABLES
 from skyledger.statements import statement_text
 from tests.builders import frame
 
-ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "Élan ÉLAN élan x", "a\x00b \x1c c", "日本語 😀"]
+ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "Élan ÉLAN élan\u00a0x", "a\x00b \x1c c", "日本語 😀"]
 
 
 def table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -5,7 +5,7 @@ from tests.llm.builders import ODD_TEXTS, documents, stated_result, with_clashes
 from tests.support import assert_same_rows
 
 LONG = "word " * 300_000
-TEXTS = [*ODD_TEXTS, " ", "a b", "a \t\r\n b", "a\x0bb", " a b", "a b", LONG, LONG + "x", LONG]
+TEXTS = [*ODD_TEXTS, " ", "a b", "a \t\r\n b", "a\x0bb", " a b", "a\u00a0b", LONG, LONG + "x", LONG]
 ROWS = [*enumerate(TEXTS), (3, "one"), (None, "one"), (None, "alone")]
 
 

@@ -23,7 +23,8 @@ RANT = f"<p>I disagree with all of this. {SENTENCE * 6}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>Site</a></h1><nav>{MENU}</nav></header><main>
         <article>{BODY}</article><section id="comments"><h2>Comments</h2><article>{RANT}</article>
-        </section></main><aside><p>About the author. {SENTENCE}</p></aside><footer>Imprint</footer>""",
+        </section></main><aside><p>About the author. {SENTENCE}</p></aside>
+        <footer>Imprint</footer>""",
     "named": f"""<div id=cookieBanner>We use cookies to improve this site.</div>
         <div class="layout has-sidebar"><div class="post-content">{BODY}</div>
         <div class=sidebar>{RANT}</div></div><div class="comment">{RANT}</div>""",
@@ -55,7 +56,7 @@ def extract(spark, weights, htmls):
         ("<div>a<p title='>'>b</p>c</div>1 < 2<hr>3", ["a", "b", "c", "1 < 2", "3"]),
         ("<p hidden>a<p>b<span style='display: none'>c</span><svg/>d<select><option>e", ["bd"]),
         ("</div><b><p>a</b>b</p><i>c<a href='", ["ab", "c"]),
-        ("&#" + "9" * 5000 + ";&#0000000065;", ["�A"]),
+        ("&#" + "9" * 5000 + ";&#0000000065;", ["\ufffdA"]),
     ],
     ids=range(6),
 )

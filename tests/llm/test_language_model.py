@@ -36,7 +36,8 @@ class TextbookModel:
         ]
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        uniform = 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], word) if context else uniform
         counts, discounts = self.followers.get(context), self.discounts[len(context)]
         if not counts:
             return lower

@@ -37,7 +37,7 @@ def test_the_filters_lose_no_match_of_a_brute_force_join(spark, threshold):
 def test_phrases_and_notices_are_found_in_whole_texts(spark, tmp_path):
     nothing = (0, None, None, "", "", 0.0)
     cases = {
-        "Released UNDER the\n\nMIT-License; cc_by_nc": (2, 1, 5, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
+        "It is UNDER the\n\nMIT-License; cc_by_nc": (2, 2, 6, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
         "cc cc by nc cc by nc cc by": (2, 1, 4, "cc-by-nc", "cc-by-nc", 1.0),
         "x " * 200_000 + "Apache License, Version 2.0": (1, *[200_000] * 2, *["apache-2"] * 2, 1.0),
         "See the GNU General\n * Public License, version 3.": (0, None, None, "", "gpl-3", 1.0),

@@ -53,7 +53,8 @@ def test_the_mix_repeats_rows_as_counted_and_depends_on_the_seed_alone(spark):
     docs, recipe = with_clashes(documents(spark, rows)), Recipe({"a": 2, "b": 1, None: 1})
     copies = {row.doc_id: row.copies for row in mixing.mix_counts(docs, recipe).collect()}
     expected = [row for row in rows for _ in range(copies[row[0]])]
-    assert_same_rows(mixing.mix(docs.repartition(5), recipe), with_clashes(documents(spark, expected)))
+    mixed = mixing.mix(docs.repartition(5), recipe)
+    assert_same_rows(mixed, with_clashes(documents(spark, expected)))
     assert copies[None] == 3
     assert "unlisted" not in {row[3] for row in expected}
     other = mixing.mix_counts(docs, Recipe(recipe.weights, seed=1))

@@ -43,7 +43,9 @@ def test_crowded_buckets_lose_no_link(spark, percent, block_shingles):
     texts = cloud + [edited(rng, text, rng.randint(1, 3)) for text in cloud[:60]]
     texts += [f"{passage} {prose(rng, rng.randint(5, 30))}" for _ in range(80)]
     texts += [numbered(start, start + 100) for start in range(0, 280, 7)]
-    texts += [numbered(1000, 1104), numbered(1000, 1089), numbered(2000, 2104), numbered(2000, 2088)]
+    # These pairs share 85 and 84 of 100 shingles.
+    texts += [numbered(1000, 1104), numbered(1000, 1089)]
+    texts += [numbered(2000, 2104), numbered(2000, 2088)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "a b c d", "a b c d e", "a b c d e " * 2, "a b c d e " * 9]
     rng.shuffle(texts)
     rows, similarity = list(enumerate(texts)), Similarity(percent / 100)

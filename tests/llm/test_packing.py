@@ -41,7 +41,8 @@ def count_gapless_sequences(places, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     rng = random.Random(2)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85  　.'s1é日😀\x00", "'ll", "word", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.'s1é日😀\x00"]
+    parts += ["'ll", "word", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000))]
     encoder, tokenizer = Encoder(definition(name)), Tokenizer.from_str(definition(name))
     for start in (0, 5):
@@ -64,7 +65,8 @@ def test_repeats_satisfy_the_optimality_conditions_of_least_squares():
 def test_patterns_beat_plain_best_fit():
     # Best fit alone pairs 51 with 27 and needs 1,100 sequences.
     slots = packing_plan.plan_slots({51: 600, 27: 600, 26: 600, 23: 1200}, 100)
-    assert max(s.first_sequence + (s.end_rank - s.first_rank) // s.per_sequence for s in slots) < 1000
+    ends = (s.first_sequence + (s.end_rank - s.first_rank) // s.per_sequence for s in slots)
+    assert max(ends) < 1000
 
 
 @pytest.mark.parametrize(("capacity", "typical"), [(2048, 600), (2048, 30), (1001, 300), (1, 1)])
@@ -78,7 +80,8 @@ def test_a_plan_places_every_piece_once_and_wastes_little(capacity, typical):
             offset = slot.first_offset + place * slot.length
             places.append((slot.first_sequence + step, offset, slot.length))
             ranks.append((slot.length, rank))
-    assert sorted(ranks) == [(n, r) for n, count in sorted(Counter(lengths).items()) for r in range(count)]
+    counts = sorted(Counter(lengths).items())
+    assert sorted(ranks) == [(length, rank) for length, count in counts for rank in range(count)]
     assert count_gapless_sequences(places, capacity) <= math.ceil(sum(lengths) / capacity * 1.005)
 
 

@@ -81,7 +81,8 @@ def test_only_toxic_rows_go_whatever_their_ids_and_lengths(spark):
     toxic = [(None, "You,GROBNIK! (Zänker)"), *[(2000, "w1 " * 300_000 + "FLURP ZÄNKER")] * 2]
     known = [*enumerate(TOXIC), (0, 0), (1, None), (2, 7), (None, 1), (9999, 1), (1000, 0)]
     docs = with_clashes(documents(spark, [*enumerate(TEXTS), *clean, *toxic]))
-    kept = toxicity.drop_toxic(docs, labels(spark, known), settings=toxicity.Settings(max_examples=300))
+    sampling = toxicity.Settings(max_examples=300)
+    kept = toxicity.drop_toxic(docs, labels(spark, known), settings=sampling)
     clean += [(n, text) for n, text in enumerate(TEXTS) if not TOXIC[n]]
     assert_same_rows(kept, with_clashes(documents(spark, clean)))
 
