@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and the corpus folder. All but the last
-return the columns of ``documents``. What a stage does with nulls, empty or very long texts, repeated
-rows and empty tables is what its operator does; further columns pass through unchanged.
+return the columns of ``documents``. What a stage does with nulls, empty or very long texts,
+repeated rows and empty tables is what its operator does; further columns pass through unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
