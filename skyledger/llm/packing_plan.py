@@ -1,10 +1,10 @@
 """Planning a packing from the histogram of lengths alone.
 
 The method is the non-negative least squares histogram packing of Krell et al., "Efficient Sequence
-Packing without Cross-contamination" (2021). Lengths are rounded up to a few hundred classes. Every
-way to fill a sequence with up to three classes is a pattern, and least squares finds how often to
-repeat each one. The counts are rounded, and the pieces left over are packed by best fit, at their
-true lengths, into the remaining gaps and new sequences.
+Packing without Cross-contamination" (2021). Lengths are rounded to a few hundred classes. Every way
+to fill a sequence with up to three classes is a pattern, and least squares finds how often to
+repeat each one. The counts are rounded, and each repeat takes true lengths of its classes that add
+up to a full sequence. The pieces left over are packed by best fit.
 
 Equal sequences are handled as one run, so neither time nor the plan's size grows with the corpus.
 """
@@ -12,6 +12,7 @@ Equal sequences are handled as one run, so neither time nor the plan's size grow
 import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -47,18 +48,25 @@ def plan_slots(histogram: Mapping[int, int], capacity: int, max_classes: int = 5
     classes = capacity // width
     members: list[list[int]] = [[] for _ in range(classes + 2)]
     for length in sorted(histogram):
-        members[math.ceil(length / width)].append(length)
+        members[(length + width // 2) // width].append(length)
     counts = np.array([sum(map(histogram.get, lengths)) for lengths in members[:-1]], float)
 
     patterns = enumerate_patterns(classes)
     # A missed count costs more for a long class, whose pieces are hard to place later.
     repeats = np.rint(fit_repeats(patterns, counts, np.sqrt(np.arange(classes + 1) / classes)))
-    plan = _Plan(histogram, capacity)
-    for number in sorted(np.flatnonzero(repeats), key=lambda number: -repeats[number]):
-        plan.repeat([members[part] for part in patterns[number] if part], int(repeats[number]))
-    for length in sorted(histogram, reverse=True):
-        plan.best_fit(length)
-    return plan.slots
+    used = sorted(np.flatnonzero(repeats), key=lambda number: -repeats[number])
+
+    def realised(max_gap: int) -> _Plan:
+        plan = _Plan(histogram, capacity)
+        for number in used:
+            parts = [members[part] for part in patterns[number] if part]
+            plan.repeat(parts, int(repeats[number]), max_gap)
+        for length in sorted(histogram, reverse=True):
+            plan.best_fit(length)
+        return plan
+
+    # Insisting on exactly full sequences pays unless the histogram has few distinct lengths.
+    return min(realised(0), realised(capacity), key=lambda plan: plan.sequences).slots
 
 
 def enumerate_patterns(total: int) -> np.ndarray:
@@ -118,17 +126,18 @@ class _Plan:
         self._histogram, self._capacity = histogram, capacity
         self._left = dict(histogram)
         self._runs: list[_Run] = []
-        self._sequences = 0
+        self.sequences = 0
 
-    def repeat(self, classes: list[list[int]], times: int) -> None:
-        """Fill ``times`` sequences with a piece of each class, as long as there are pieces."""
-        while times and (lengths := self._available(classes)):
+    def repeat(self, classes: list[list[int]], times: int, max_gap: int) -> None:
+        """Fill up to ``times`` sequences with a piece of each class, the tightest choices first."""
+        for lengths in sorted(product(*classes), key=sum, reverse=True):
             size = min(times, *(self._left[length] // lengths.count(length) for length in lengths))
-            run = self._new_run(size)
-            for length in lengths:
-                run = self._place(run, length, 1)
-            insort(self._runs, run)
-            times -= size
+            if size and 0 <= self._capacity - sum(lengths) <= max_gap:
+                run = self._new_run(size)
+                for length in lengths:
+                    run = self._place(run, length, 1)
+                insort(self._runs, run)
+                times -= size
 
     def best_fit(self, length: int) -> None:
         """Put each remaining piece of one length into the fullest sequence that has room."""
@@ -144,18 +153,9 @@ class _Plan:
             if used < run.size:
                 insort(self._runs, _Run(run.room, run.first + used, run.size - used))
 
-    def _available(self, classes: list[list[int]]) -> list[int]:
-        chosen: list[int] = []
-        for lengths in classes:
-            free = [length for length in lengths if self._left[length] > chosen.count(length)]
-            if not free:
-                return []
-            chosen.append(free[-1])
-        return chosen
-
     def _new_run(self, size: int) -> _Run:
-        self._sequences += size
-        return _Run(self._capacity, self._sequences - size, size)
+        self.sequences += size
+        return _Run(self._capacity, self.sequences - size, size)
 
     def _place(self, run: _Run, length: int, per_sequence: int) -> _Run:
         rank, pieces = self._histogram[length] - self._left[length], run.size * per_sequence

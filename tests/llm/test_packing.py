@@ -62,9 +62,13 @@ def test_repeats_satisfy_the_optimality_conditions_of_least_squares():
     assert np.abs(gradient[repeats > 0]).max() < 1e-3
 
 
-def test_patterns_beat_plain_best_fit():
-    # Best fit alone pairs 51 with 27 and needs 1,100 sequences.
-    slots = packing_plan.plan_slots({51: 600, 27: 600, 26: 600, 23: 1200}, 100)
+@pytest.mark.parametrize(
+    ("lengths", "capacity"), [((51, 27, 26, 23), 100), ((1043, 552, 532, 471), 2048)]
+)
+def test_patterns_beat_plain_best_fit(lengths, capacity):
+    # Best fit alone pairs the two longest lengths and needs 1,100 sequences.
+    histogram = dict(zip(lengths, (600, 600, 600, 1200), strict=True))
+    slots = packing_plan.plan_slots(histogram, capacity)
     ends = (s.first_sequence + (s.end_rank - s.first_rank) // s.per_sequence for s in slots)
     assert max(ends) < 1000
 
