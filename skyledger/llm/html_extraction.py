@@ -52,13 +52,13 @@ def train(labelled: DataFrame, max_pages: int = 200, n_starter_pages: int = 500)
 
 def fit(labelled: Iterable[tuple[str, str]]) -> np.ndarray:
     """Weights from pages and their main texts. A block is content if the main text has it."""
-    forest, is_content = Forest(), []
-    for html, text in labelled:
-        blocks = set(text.split(_BLOCK_BREAK)) - {""}
-        is_content += [forest.texts[node] in blocks for node in forest.add_page(html)]
-    if not is_content:
+    labelled = list(labelled)
+    if not labelled:
         raise ValueError("There is no labelled page to train on")
-    layout = Layout(forest)
+    layout, is_content = Layout(Forest(html for html, _ in labelled)), []
+    for page, (_, text) in zip(layout.pages(), labelled, strict=True):
+        blocks = set(text.split(_BLOCK_BREAK)) - {""}
+        is_content += [block in blocks for block in layout.texts[page]]
     return tree_model.fit(layout.trees(), layout.states(np.array(is_content)), N_FEATURES)
 
 
@@ -75,34 +75,26 @@ def extract_text(
     return extracted.select(*keep, "text", n_chars, "confidence")
 
 
-def _parse(batch: pa.RecordBatch) -> tuple[Forest, list[slice]]:
-    forest = Forest()
-    pages = [forest.add_page(html) for html in batch["html"].to_pylist()]
-    return forest, [slice(page.start, page.stop) for page in pages]
-
-
-def _join_blocks(forest: Forest, pages: list[slice], chosen: np.ndarray) -> pa.Array:
-    blocks = (compress(forest.texts[page], chosen[page].tolist()) for page in pages)
+def _join_blocks(layout: Layout, chosen: np.ndarray) -> pa.Array:
+    blocks = (compress(layout.texts[page], chosen[page].tolist()) for page in layout.pages())
     return pa.array(map(_BLOCK_BREAK.join, blocks), pa.string())
 
 
 def _label(batches: Batches) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
-        forest, pages = _parse(batch)
-        marked = Layout(forest).marked_content()
-        yield batch.append_column("text", _join_blocks(forest, pages, marked))
+        layout = Layout(Forest(batch["html"].to_pylist()))
+        yield batch.append_column("text", _join_blocks(layout, layout.marked_content()))
 
 
 def _extract(batches: Batches, weights: np.ndarray) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
-        forest, pages = _parse(batch)
-        layout = Layout(forest)
+        layout = Layout(Forest(batch["html"].to_pylist()))
         content = tree_model.content_marginals(layout.trees(), weights)
         is_text = layout.nodes.chars > 0
-        doubt = np.add.reduceat(np.minimum(content, 1 - content) * is_text, forest.roots)
-        blocks = np.add.reduceat(is_text, forest.roots, dtype=np.int64)
+        doubt = np.add.reduceat(np.minimum(content, 1 - content) * is_text, layout.roots)
+        blocks = np.add.reduceat(is_text, layout.roots, dtype=np.int64)
         yield (
             batch.drop_columns(["html"])
-            .append_column("text", _join_blocks(forest, pages, is_text & (content >= 0.5)))
+            .append_column("text", _join_blocks(layout, is_text & (content >= 0.5)))
             .append_column("confidence", pa.array(1 - doubt / np.maximum(blocks, 1)))
         )

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 from enum import IntEnum, IntFlag
 from functools import lru_cache
 from html import unescape
@@ -81,31 +81,30 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name like "has-sidebar" tells what an element holds or lacks, not what it is.
+_STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(\d{9,})")
 
 
-@dataclass
 class Forest:
-    """The nodes of many pages in page order. Node ``i`` has the descendants before ``ends[i]``."""
+    """The nodes of many pages in page order. Node ``i`` has the descendants before ``ends[i]``.
 
-    roots: list[int] = field(default_factory=list)
-    nodes: list["Node"] = field(default_factory=list)
-    ends: list[int] = field(default_factory=list)
-    texts: list[str] = field(default_factory=list)
+    Elements without text are left out.
+    """
 
-    def add_page(self, html: str | None) -> range:
-        """Parse a page and give the numbers of its nodes. Elements without text are left out."""
-        self.roots.append(len(self.nodes))
-        _Parser(self).read((html or "").removeprefix("\ufeff"))
-        return range(self.roots[-1], len(self.nodes))
+    def __init__(self, pages: Iterable[str | None]) -> None:
+        self.nodes: list[Node] = []
+        self.ends: list[int] = []
+        self.texts: list[str] = []
+        for html in pages:
+            _Parser(self).read((html or "").removeprefix("\ufeff"))
 
 
 class Node(NamedTuple):
     """An element or a run of text. Only the latter has characters of its own."""
 
     parent: int
-    depth: int
     kind: int
     hint: int = 0
     chars: int = 0
@@ -125,10 +124,10 @@ class _Open(NamedTuple):
 class _Parser:
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
-        self._stack = [_Open("", 0, self._add(Node(-1, 0, Kind.PAGE)), False)]
+        self._stack = [_Open("", 0, self._add(Node(-1, Kind.PAGE)), False)]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._line_ended = 0, False
 
     def read(self, html: str) -> None:
         position = 0
@@ -148,15 +147,17 @@ class _Parser:
     def _text(self, text: str) -> None:
         if text and not self._stack[-1].unseen:
             self._run.append(_decode(text))
+            self._line_ended &= text.isspace()
             if self._open_tags["a"]:
                 self._link_chars += len(self._run[-1].strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         kind = _KINDS.get(tag)
-        if tag == "br":
-            self._text(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._line_ended):
             self._end_run()
+        elif tag == "br":
+            self._text(" ")
+            self._line_ended = True
         if tag in _VOID or tag in _FRAME or (tag in _UNSEEN and attributes.endswith("/")):
             return
         if kind:
@@ -171,7 +172,7 @@ class _Parser:
         if kind:
             self._end_run()
             block = len(self._stack)
-            node = self._add(Node(node, self._forest.nodes[node].depth + 1, kind, hint))
+            node = self._add(Node(node, kind, hint))
         self._stack.append(_Open(tag, block, node, unseen))
         self._open_tags[tag] += 1
 
@@ -201,10 +202,8 @@ class _Parser:
 
     def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            parent = self._stack[-1].node
-            depth, sentence = self._forest.nodes[parent].depth + 1, text[-1] in '.!?"”。'
-            node = Node(parent, depth, Kind.TEXT, 0, len(text), self._link_chars, sentence)
-            self._add(node, text)
+            parent, sentence = self._stack[-1].node, text[-1] in '.!?"”。'
+            self._add(Node(parent, Kind.TEXT, 0, len(text), self._link_chars, sentence), text)
         self._run, self._link_chars = [], 0
 
     def _add(self, node: Node, text: str = "") -> int:
@@ -230,6 +229,6 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
 
 @lru_cache(maxsize=1024)
 def _hint(names: str) -> int:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     content = Hint.CONTENT if words & _CONTENT_WORDS else Hint.NONE
     return int(content | (Hint.FURNITURE if words & _FURNITURE_WORDS else Hint.NONE))

@@ -1,5 +1,7 @@
 """What the content model sees of each node of a batch of parsed pages."""
 
+from itertools import compress
+
 import numpy as np
 
 from skyledger.llm import tree_model
@@ -12,15 +14,28 @@ N_FEATURES = 12 * _VALUES
 
 
 class Layout:
-    """A forest as arrays. Nodes are in page order, so a subtree is a range and easy to sum."""
+    """A forest as arrays. Nodes are in page order, so a subtree is a range and easy to sum.
+
+    A nameless box that fills its whole parent is left out, so that nesting alone decides nothing.
+    """
 
     def __init__(self, forest: Forest) -> None:
-        self.nodes = Node(*np.array(forest.nodes, np.int64).T)
-        self._ends, self._roots = np.array(forest.ends), np.array(forest.roots)
+        nodes, ends = Node(*np.array(forest.nodes, np.int64).T), np.array(forest.ends)
+        only_child = (nodes.parent == np.arange(len(ends)) - 1) & (ends[nodes.parent] == ends)
+        kept = ~(only_child & (nodes.kind == Kind.BOX) & (nodes.hint == Hint.NONE))
+        kept_before = offsets_of(kept)
+        nodes = nodes._replace(parent=kept_before[nodes.parent + 1] - 1)
+        self.nodes = Node(*(column[kept] for column in nodes))
+        self.texts = list(compress(forest.texts, kept.tolist()))
+        self.roots, self._ends = np.flatnonzero(self.nodes.parent < 0), kept_before[ends[kept]]
         self._numbers = np.arange(len(self._ends))
-        self._page = owners(np.append(self._roots, len(self._ends)))
+        self._page = owners(np.append(self.roots, len(self._ends)))
         self._parents = np.where(self.nodes.parent < 0, self._numbers, self.nodes.parent)
 
+    def pages(self) -> list[slice]:
+        """The nodes of each page."""
+        return list(map(slice, self.roots.tolist(), self._ends[self.roots].tolist()))
+
     def trees(self) -> tree_model.Trees:
         """The nodes with features of their markup, their text and their place on the page."""
         kind, hint, parents = self.nodes.kind, self.nodes.hint, self._parents
@@ -48,7 +63,8 @@ class Layout:
             self._looks_like_furniture() + 2 * furniture[parents],
         ]
         features = np.column_stack(columns) + np.arange(len(columns)) * _VALUES
-        return tree_model.Trees(self.nodes.parent, self.nodes.depth, features)
+        closed = np.cumsum(np.bincount(self._ends))[:-1]
+        return tree_model.Trees(self.nodes.parent, self._numbers - closed, features)
 
     def marked_content(self) -> np.ndarray:
         """The texts that a page's own markup declares as its article, if it has exactly one."""
@@ -71,10 +87,12 @@ class Layout:
         return np.where(held > 0, states, tree_model.BOILERPLATE)
 
     def _looks_like_furniture(self) -> np.ndarray:
-        """Furniture by tag or name. A box around the title is taken for the frame of the page."""
+        """Furniture by tag or name, except a frame that holds the title or all text."""
         kind = self.nodes.kind
         named = (self.nodes.hint & Hint.FURNITURE.value > 0) | (kind == Kind.FORM)
-        frame = (self._total(kind == Kind.TITLE) > 0) & (self._total(kind == Kind.TEXT) > 2)
+        texts = self._total(kind == Kind.TEXT)
+        titled = (self._total(kind == Kind.TITLE) > 0) & (self._total(kind == Kind.PARAGRAPH) > 0)
+        frame = titled | (texts == self._of_page(texts))
         return (kind == Kind.FURNITURE) | (named & ~frame)
 
     def _densest(self, prose: np.ndarray) -> np.ndarray:
@@ -82,7 +100,7 @@ class Layout:
         parents = self._parents
         in_paragraph = np.isin(self.nodes.kind[parents], [Kind.PARAGRAPH, Kind.TITLE, Kind.HEADING])
         held = np.bincount(np.where(in_paragraph, parents[parents], parents), prose, len(prose))
-        return held == np.maximum.reduceat(held, self._roots)[self._page]
+        return held == np.maximum.reduceat(held, self.roots)[self._page]
 
     def _relation(self, marked: np.ndarray) -> np.ndarray:
         """Whether a node is marked, or above, inside, behind or before a marked one; else 0."""
@@ -106,4 +124,4 @@ class Layout:
         return np.maximum.accumulate(self._ends * marked) > self._numbers
 
     def _of_page(self, values: np.ndarray) -> np.ndarray:
-        return values[self._roots][self._page]
+        return values[self.roots][self._page]

@@ -35,16 +35,24 @@ class _Page:
         self._rng, self._style = rng, style
 
     def html(self) -> str:
+        if self._chance(0.08):
+            tag = self._rng.choice(["p", "p", "div"])
+            return "".join(self._content(tag, 1, 60) for _ in range(self._rng.choice([1, 1, 2, 4])))
+        if self._chance(0.03):
+            return self._furniture("menu") + self._some(0.3, "links", "form")
         middle = self._some(0.25, "menu", "advert") + self._article()
         middle += self._some(0.35, "links", "advert", "comments", "form")
         if self._chance(0.5):
             middle = self._box("main", "main content container", middle)
-        middle = self._some(0.2, "sidebar") + middle + self._some(0.4, "sidebar")
+        columns = [self._some(0.15, "sidebar", "menu"), middle, self._some(0.4, "sidebar")]
+        top = self._some(0.6, "masthead", "menu") + self._some(0.3, "notice", "advert")
+        bottom = self._some(0.1, "comments") + self._some(0.8, "footer") + self._some(0.1, "notice")
+        if self._style != "tags" and self._chance(0.2):
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        row = "".join(columns)
         if self._chance(0.4):
-            middle = self._box("div", "row wrapper has-sidebar", middle)
-        body = self._some(0.6, "masthead", "menu") + self._some(0.3, "notice", "advert") + middle
-        body += self._some(0.8, "footer") + self._some(0.15, "notice")
-        return f"<form>{body}</form>" if self._chance(0.04) else body
+            row = self._box("div", "row wrapper has-sidebar", row)
+        return ("<form>{}</form>" if self._chance(0.04) else "{}").format(top + row + bottom)
 
     def _article(self) -> str:
         title = self._content("h1", 2, 12) if self._chance(0.85) else ""
@@ -53,6 +61,8 @@ class _Page:
         tag = "div" if self._chance(0.15) else "p"
         parts = [self._content(tag, 15 if self._style == "plain" else 1, 120)]
         parts += [self._part(tag) for _ in range(self._rng.choice([0, 1, 2, 3, 5, 8, 12]))]
+        if self._chance(0.1):
+            parts = [self._box("div", "block column", part) for part in parts]
         body = "".join(parts)
         if self._chance(0.3):
             body = self._box("div", "entry-content article-body text", body)
@@ -99,7 +109,9 @@ class _Page:
         elif kind == "sidebar":
             inner = heading + (self._links(6) if self._chance(0.7) else "") + self._blurb(60)
         elif kind == "comments":
-            inner = heading + "".join(self._comment() for _ in range(self._rng.randint(1, 5)))
+            comments = [self._comment() for _ in range(self._rng.randint(1, 5))]
+            listed = f"<ol><li>{'<li>'.join(comments)}</ol>"
+            inner = heading + (listed if self._chance(0.3) else "".join(comments))
         else:
             inner = self._blurb(40) + (self._links(2) if self._chance(0.25) else "")
         return self._box(*_FURNITURE[kind], inner)
@@ -107,13 +119,17 @@ class _Page:
     def _comment(self) -> str:
         byline = self._rng.choice(["", "<div><a>{}</a></div>", "<b>{}</b>"])
         author = byline.format(self._words(1, 2))
-        return self._box("div", "comment reply item", f"{author}<p>{self._words(4, 90)}</p>")
+        tag = self._rng.choice(["div", "div", "article"])
+        return self._box(tag, "comment reply item", author + self._blurb(90))
 
     def _links(self, most: int) -> str:
         links = [f"<a>{self._words(1, most)}</a>" for _ in range(self._rng.randint(2, 5))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.5) else " | ".join(links)
 
     def _blurb(self, most: int) -> str:
+        # Where the markup tells, the amount of text must not outweigh it.
+        if self._style != "plain" and self._chance(0.25):
+            return "".join(f"<p>{self._words(40, 300)}</p>" for _ in range(self._rng.randint(1, 3)))
         return self._rng.choice(["<p>{}</p>", "{}"]).format(self._words(3, most))
 
     def _box(self, tag: str, names: str, inner: str) -> str:

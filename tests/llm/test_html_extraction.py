@@ -35,6 +35,12 @@ LAYOUTS = {
         <form><label>Your mail</label><input><button>Send</button></form>
         <aside>{RANT}</aside><div class=comments>{RANT}</div></article>""",
     "bare": BODY,
+    "line breaks": f"<div>{MENU}</div><div>{'<br> <br>'.join(STORY)}</div><div>Imprint</div>",
+    "nested": f"""<div><div><div>{MENU}</div></div><div><div><div>{BODY}</div></div></div>
+        <div><div><b>Ann</b><p>What a fine story, thank you.</p></div>
+        <div><b>Bo</b><p>I was on that ferry too, and it was cold.</p></div></div></div>""",
+    "teasers": f"""<main>{BODY}</main><div class=related><article><h2><a href=/>Next</a></h2>
+        <p>{SENTENCE}</p></article></div><div>We use cookies. <a href=/>Accept</a></div>""",
 }
 
 
@@ -61,9 +67,7 @@ def extract(spark, weights, htmls):
     ids=range(6),
 )
 def test_markup_is_read_as_blocks_of_text(page, blocks):
-    forest = Forest()
-    forest.add_page(page)
-    assert list(filter(None, forest.texts)) == blocks
+    assert list(filter(None, Forest([page]).texts)) == blocks
 
 
 def test_message_passing_equals_summing_over_all_assignments():
