@@ -28,7 +28,7 @@ def test_the_excess_of_one_source_can_fill_another_to_its_cap(spark, budget, tar
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(spark, tmp_path):
-    rows = corpus(B=4000, a=900, b=3, é=500)
+    rows = corpus(B=4000, a=2500, b=3, é=500)
     rows += [(9000 + n, text, "en", None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(9100, None, "en", "blank"), (None, "long " * 100_000, "en", "é")]
     found = queries.source_mix(spark, write_corpus(spark, tmp_path, documents=rows)).collect()
