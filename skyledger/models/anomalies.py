@@ -1,12 +1,14 @@
 """Flights whose times, taxiing and distance do not look like those of their route and season.
 
-Each measure gets a robust score: its distance from the usual value, on a logarithmic scale, in
-units of the usual spread. Both are learned from quartiles, which the outliers themselves hardly
-move. The flight's score is the length of the vector of these, so one wild value or several odd ones
-raise it.
+Each measure gets a robust score: its distance from the usual value in units of the usual spread.
+Both are learned from quartiles, which the outliers themselves hardly move. Two measures hold the
+others against each other: the minutes that the parts of a flight leave unexplained, and its pace.
+The flight's score is the length of the vector of these, so one wild value or several odd ones raise
+it. Every completed flight is scored: the fewer flights a season or route has, the more its norm
+leans on that of the route, of routes of like length, and of all routes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import was_flown
@@ -14,8 +16,8 @@ from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
 from skyledger.scratch import materialize
 
-# The measures, each with the least relative spread assumed for it. Without such a floor, a route
-# whose flights all agree would make the slightest difference look extreme.
+# The measures, each with the least spread assumed for it. Without such a floor, a route whose
+# flights all agree would make the slightest difference look extreme. All but the last are relative.
 MIN_SPREAD = {
     "scheduled_time": 0.08,
     "elapsed_time": 0.08,
@@ -23,7 +25,25 @@ MIN_SPREAD = {
     "taxi_out": 0.30,
     "taxi_in": 0.40,
     "distance": 0.02,
+    "minutes_per_mile": 0.08,
+    "unexplained_minutes": 4.0,
 }
+_DERIVED = {
+    "minutes_per_mile": "IF(distance > 0, air_time / distance, NULL)",
+    "unexplained_minutes": "DOUBLE(elapsed_time) - taxi_out - air_time - taxi_in",
+}
+
+# Roughly how measures grow with a route's miles, which makes the norms of routes comparable.
+_GROWTH = {
+    "scheduled_time": "45 + miles / 8",
+    "elapsed_time": "45 + miles / 8",
+    "air_time": "20 + miles / 8",
+    "distance": "miles",
+    "minutes_per_mile": "(20 + miles / 8) / miles",
+}
+
+# With so many flights, a group's own norm counts as much as the wider one.
+_HALF_TRUST = 10
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -31,65 +51,114 @@ _NORMAL_IQR = 1.349
 _SEASON = "array('winter', 'spring', 'summer', 'autumn')[month(event_date) % 12 DIV 3]"
 
 
-def _log_ratio(value: str, base: str) -> str:
-    """The logarithm of a ratio, with impossible values of zero or less far below all real ones."""
-    return f"ln(greatest({value}, 0.01D) / greatest({base}, 0.01D))"
+def route_norms(legs: DataFrame) -> DataFrame:
+    """Per route and season, each measure's scaled ``usual_`` value and log ``spread_``.
 
+    ``basis`` names the narrowest group with enough flights to count more than the wider ones.
+    """
+    cells = materialize(_seasonal_quartiles(legs), "route-quartiles")
+    norms = [f"{kind}_{measure}" for measure in MIN_SPREAD for kind in ("usual", "spread")]
+    weight = F.col("n") * _trust(F.col("n"))
 
-def route_norms(legs: DataFrame, min_flights: int) -> DataFrame:
-    """Per route and season, the usual value and the spread of each measure, and their ``basis``.
+    def pooled(norm: str, over=lambda total: total) -> Column:
+        return over(F.sum(weight * F.col(norm))) / over(F.sum(F.when(F.isnotnull(norm), weight)))
 
-    A season with fewer than ``min_flights`` borrows the norm of the whole route. A route with fewer
-    has no norm.
-    """
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MIN_SPREAD]
-    enough = F.when(F.count("*") >= min_flights, F.struct(*quartiles))
-    all_year = legs.groupBy(*ROUTE).agg(enough.alias("all_year")).where("all_year IS NOT NULL")
-    norms = []
-    for measure, floor in MIN_SPREAD.items():
-        low, usual, high = (f"quartiles.{measure}[{position}]" for position in range(3))
-        spread = f"greatest({_log_ratio(high, low)} / {_NORMAL_IQR}, {floor})"
-        norms += [f"{usual} AS usual_{measure}", f"{spread} AS spread_{measure}"]
-    return (
-        legs.groupBy(*ROUTE, "season")
-        .agg(enough.alias("seasonal"))
-        .join(all_year, list(ROUTE))
-        .withColumn("quartiles", F.coalesce("seasonal", "all_year"))
-        .withColumn("basis", F.expr("IF(seasonal IS NULL, 'route', 'route and season')"))
-        .selectExpr(*ROUTE, "season", "basis", *norms)
+    def blend(wider: Column, own: Column, flights: Column) -> Column:
+        return F.coalesce(wider + _trust(flights) * (own - wider), wider)
+
+    overall = cells.agg(*map(pooled, norms)).first()
+    cells = cells.withColumns(
+        {f"wider_{n}": F.lit(value).cast("double") for n, value in zip(norms, overall, strict=True)}
+    )
+    for group in ("band", "route"):
+        window = Window.partitionBy(group)
+        cells = cells.withColumn(f"{group}_n", F.sum("n").over(window))
+        own = {norm: pooled(norm, lambda total, w=window: total.over(w)) for norm in norms}
+        cells = cells.withColumns(
+            {f"wider_{n}": blend(F.col(f"wider_{n}"), own[n], F.col(f"{group}_n")) for n in norms}
+        )
+    cells = cells.withColumns({n: blend(F.col(f"wider_{n}"), F.col(n), F.col("n")) for n in norms})
+    return cells.selectExpr(
+        "route",
+        "season",
+        f"""CASE WHEN n >= {_HALF_TRUST} THEN 'route and season'
+                 WHEN route_n >= {_HALF_TRUST} THEN 'route' ELSE 'other routes' END AS basis""",
+        *(f"coalesce(usual_{m} + {_growth(m)}, median_{m}) AS usual_{m}" for m in MIN_SPREAD),
+        *(f"spread_{m}" for m in MIN_SPREAD),
     )
 
 
-def unusual_flights(flights: DataFrame, threshold: float = 7.0, min_flights: int = 12) -> DataFrame:
-    """The completed flights with an ``anomaly_score`` above the threshold.
+def unusual_flights(flights: DataFrame, threshold: float = 7.0) -> DataFrame:
+    """The completed flights with an ``anomaly_score`` of at least the threshold.
 
     ``main_measure`` is the measure that contributes most, shown with its observed and usual value.
     A null measure contributes nothing.
     """
+    reported = [measure for measure in MIN_SPREAD if measure not in _DERIVED]
     legs = materialize(
-        current_flights(flights, ["destination_airport", "cancelled", "diverted", *MIN_SPREAD])
-        .where(was_flown() & F.expr("diverted = 0 AND destination_airport IS NOT NULL"))
-        .selectExpr(*FLIGHT_KEY, "destination_airport", f"{_SEASON} AS season", *MIN_SPREAD),
+        current_flights(flights, ["destination_airport", "cancelled", "diverted", *reported])
+        .where(was_flown() & (F.col("diverted") == 0))
+        .selectExpr(
+            *FLIGHT_KEY,
+            f"struct({', '.join(ROUTE)}) AS route",
+            f"{_SEASON} AS season",
+            *(f"DOUBLE({_DERIVED.get(m, m)}) AS {m}" for m in MIN_SPREAD),
+        ),
         "completed-flights",
     )
-    norms = materialize(route_norms(legs, min_flights), "route-norms")
+    norms = materialize(route_norms(legs), "route-norms")
     deviations = [
-        f"IF({m} IS NULL, 0, pow({_log_ratio(m, f'usual_{m}')} / spread_{m}, 2))"
-        for m in MIN_SPREAD
+        f"coalesce(pow(({_scaled(m)} - usual_{m}) / exp(spread_{m}), 2), 0)" for m in MIN_SPREAD
     ]
+    usual = [F.col(f"usual_{m}") if _is_linear(m) else F.exp(f"usual_{m}") for m in MIN_SPREAD]
     main = F.expr("INT(array_position(squares, array_max(squares)))")
     return (
-        legs.join(norms, [*ROUTE, "season"])
-        .where(f"{' + '.join(deviations)} > {threshold**2}")
+        legs.join(norms, ["route", "season"])
+        .where(f"{' + '.join(deviations)} >= {threshold**2}")
         .withColumn("squares", F.array(*map(F.expr, deviations)))
         .select(
             *FLIGHT_KEY,
-            "destination_airport",
+            "route.destination_airport",
             "season",
             "basis",
             F.expr("sqrt(aggregate(squares, 0D, (total, x) -> total + x)) AS anomaly_score"),
             F.element_at(F.lit(list(MIN_SPREAD)), main).alias("main_measure"),
             F.element_at(F.array(*MIN_SPREAD), main).alias("observed_value"),
-            F.element_at(F.array(*(f"usual_{m}" for m in MIN_SPREAD)), main).alias("usual_value"),
+            F.element_at(F.array(*usual), main).alias("usual_value"),
         )
     )
+
+
+def _seasonal_quartiles(legs: DataFrame) -> DataFrame:
+    """Per route and season: its own norms, less what the route's length accounts for."""
+    quartiles = [
+        f"percentile_approx({_scaled(m)}, array(.25, .5, .75), 1000) AS {m}" for m in MIN_SPREAD
+    ]
+    known_miles = F.when(F.col("distance")[1] > 0, F.struct("n", F.col("distance")[1].alias("log")))
+    norms = []
+    for m, floor in MIN_SPREAD.items():
+        spread = f"ln(greatest(({m}[2] - {m}[0]) / {_NORMAL_IQR}, {floor})) AS spread_{m}"
+        norms += [f"{m}[1] AS median_{m}", f"{m}[1] - {_growth(m)} AS usual_{m}", spread]
+    return (
+        legs.groupBy("route", "season")
+        .agg(F.count("*").alias("n"), *map(F.expr, quartiles))
+        .withColumn("miles", F.exp(F.max(known_miles).over(Window.partitionBy("route"))["log"]))
+        .selectExpr("route", "season", "n", "miles", "floor(log2(miles)) AS band", *norms)
+    )
+
+
+def _trust(flights: Column) -> Column:
+    return 1 / (1 + F.pow(_HALF_TRUST / flights, 2))
+
+
+def _growth(measure: str) -> str:
+    return f"ln({_GROWTH.get(measure, 1)})"
+
+
+def _is_linear(measure: str) -> bool:
+    return measure == "unexplained_minutes"
+
+
+def _scaled(measure: str) -> str:
+    """A measure on its scale. On a logarithmic one, zero or less lies far below all else."""
+    return measure if _is_linear(measure) else f"ln(IF({measure} < 0.01, 0.01D, {measure}))"

@@ -11,6 +11,7 @@ from that date on with the reloaded copy.
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -34,9 +35,6 @@ PENALTY = 20.0
 
 _FEATURE_SLOTS = 2**13
 
-# Changes of delay after take-off count up to this many minutes, so a typo cannot sway the fit.
-_MAX_CHANGE = 240
-
 
 def fit_chance_model(flights: DataFrame, happened: Column) -> PipelineModel:
     """Learn the probability of an event. Without any flights the model answers one half."""
@@ -55,15 +53,19 @@ def predict_chance(model: PipelineModel, flights: DataFrame, name: str) -> DataF
 
 
 def fit_delay_model(flights: DataFrame) -> PipelineModel:
-    """Learn the minutes that flights lose or, far more often, make up after take-off."""
+    """Learn the minutes that flights lose or, far more often, make up after take-off.
+
+    The Huber loss grows only linearly with a large error, so a typo cannot sway the fit.
+    """
     change = F.col("arrival_delay") - _delay_at_take_off()
-    credible = F.greatest(F.least(change, F.lit(_MAX_CHANGE)), F.lit(-_MAX_CHANGE))
     examples = (
         _with_facts(flights.where(change.isNotNull()))
-        .groupBy(*FACTS)
-        .agg(F.avg(credible).alias("label"), F.count("*").alias("weight"))
+        .groupBy(*FACTS, change.alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    return _fit(LinearRegression, examples, prior_labels=[0.0])
+    # A typo adds a huge constant to the loss, beside which real progress must still be seen.
+    robust = partial(LinearRegression, loss="huber", tol=1e-12)
+    return _fit(robust, examples, prior_labels=[0.0])
 
 
 def predict_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:

@@ -23,15 +23,16 @@ def air_time_lines(curated: DataFrame) -> DataFrame:
     """Each airline's air time as ``base_minutes + minutes_per_mile * distance``, with its ``rmse``.
 
     The fit follows from moments that one aggregate gathers. It is null for an airline with a single
-    distance.
+    distance, which is told by the extremes: a variance is left with rounding noise.
     """
+    varies = F.min("distance") < F.max("distance")
     return (
         curated.where("airline_name IS NOT NULL AND distance > 0 AND air_time > 0")
         .groupBy("airline_name")
         .agg(
             F.count("*").alias("flight_count"),
-            F.regr_intercept("air_time", "distance").alias("base_minutes"),
-            F.regr_slope("air_time", "distance").alias("minutes_per_mile"),
+            F.when(varies, F.regr_intercept("air_time", "distance")).alias("base_minutes"),
+            F.when(varies, F.regr_slope("air_time", "distance")).alias("minutes_per_mile"),
             F.covar_pop("air_time", "distance").alias("covariance"),
             F.var_pop("air_time").alias("variance"),
         )

@@ -121,6 +121,14 @@ def test_a_perfect_line_has_no_error_and_one_distance_has_no_line(spark):
     )
 
 
+def test_one_distance_has_no_line_however_the_rows_are_spread(spark):
+    rows = spark.range(30_011, numPartitions=7).selectExpr(
+        "STRING(pmod(hash(id), 40)) AS airline_name", "733 AS distance", "90 + id % 37 AS air_time"
+    )
+    lines = regressions.air_time_lines(rows).drop("airline_name", "flight_count")
+    assert_same_rows(lines, [(None, None, None)] * 40)
+
+
 @pytest.mark.parametrize(
     "subset", ["true", "airline_name = 'Beta'", "arrival_delay = 30", "arrival_delay IS NULL"]
 )
@@ -156,6 +164,9 @@ def test_planted_faults_are_flagged_and_a_slow_season_is_not(spark):
     rows += [usual(102, air_time=190)]
     rows += [usual(103) | {"air_time": None}, usual(104, air_time=900, route="AAA-RARE")]
     rows += [usual(105, "2015-04-01") | {"distance": 0}]
+    parts = {"taxi_out": 10, "air_time": 95, "taxi_in": 4}
+    rows += [usual(106) | parts | {"elapsed_time": 139}, usual(107, route="AAA-NEW")]
+    assert anomalies.unusual_flights(flights(spark, *rows), threshold=0).count() == len(rows)
     flagged = anomalies.unusual_flights(flights(spark, *rows))
     assert_same_rows(
         flagged.select("flight_number", "main_measure", F.col("basis") == "route"),
@@ -163,7 +174,9 @@ def test_planted_faults_are_flagged_and_a_slow_season_is_not(spark):
             (100, "distance", False),
             (101, "taxi_out", False),
             (102, "air_time", False),
+            (104, "air_time", False),
             (105, "distance", True),
+            (106, "unexplained_minutes", False),
         ],
     )
 
