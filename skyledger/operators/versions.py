@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.curation import with_event_date
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS
+from skyledger.scratch import materialize
 
 # The source columns that can differ between versions of one flight, in table order.
 VERSIONED_COLUMNS = tuple(
@@ -34,6 +35,20 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]
     return rows.groupBy(*key).agg(greatest).select(*key, "greatest.*")
 
 
+def resolve_repeats(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like ``greatest_per_key``, for rows whose keys seldom repeat. The rows are read three times.
+
+    Comparing whole rows needs a sort. So a hash aggregate over eight bytes per row first finds the
+    keys that may repeat, and all other rows pass it by.
+    """
+    key_hash = F.xxhash64(*key)
+    hashes = rows.groupBy(key_hash.alias("key_hash")).count()
+    repeated = materialize(hashes.where("count > 1").drop("count"), "repeated-keys")
+    rows, matches = rows.select(*key, *columns), key_hash == F.col("key_hash")
+    resolved = greatest_per_key(rows.join(repeated, matches, "semi"), key, columns)
+    return rows.join(repeated, matches, "anti").union(resolved)
+
+
 def current_flights(flights: DataFrame, columns: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:
     """The latest version of every flight: its key, ``landed_at`` and the wanted ``columns``.
 
@@ -43,5 +58,5 @@ def current_flights(flights: DataFrame, columns: Sequence[str] = VERSIONED_COLUM
     """
     last_wanted = max(VERSIONED_COLUMNS.index(column) for column in columns)
     compared = ["landed_at", *VERSIONED_COLUMNS[: last_wanted + 1]]
-    latest = greatest_per_key(keyed_flights(flights), FLIGHT_KEY, compared)
+    latest = resolve_repeats(keyed_flights(flights), FLIGHT_KEY, compared)
     return latest.select(*FLIGHT_KEY, "landed_at", *columns)

@@ -1,15 +1,17 @@
 """Keeping a table with one current row per flight, as copies and corrections are delivered."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_date
 from skyledger.operators.curation import with_event_date
 from skyledger.operators.versions import (
     VERSIONED_COLUMNS,
-    greatest_per_key,
     has_flight_key,
     keyed_flights,
+    resolve_repeats,
 )
-from skyledger.schemas import CURRENT_FLIGHTS, DELIVERED_FLIGHTS, FLIGHT_KEY
+from skyledger.schemas import CURRENT_FLIGHTS, DATE, DELIVERED_FLIGHTS, FLIGHT_KEY, schema
 from skyledger.sources.merges import append_missing
 from skyledger.sources.table import BY_DATE, Table
 
@@ -20,8 +22,9 @@ def current_flights_table(path: str, partition_by: tuple[str, ...] = BY_DATE) ->
 
 
 def keyless_flights_table(path: str) -> Table:
-    """The quarantine for records that cannot be attributed to a flight."""
-    return Table(DELIVERED_FLIGHTS, path)
+    """The quarantine for records that cannot be attributed to a flight, by month of delivery."""
+    columns = schema(*DELIVERED_FLIGHTS, landed_month=DATE)
+    return Table(columns, path, partition_by=("landed_month",))
 
 
 def merge_deliveries(delivered: DataFrame, current: Table, keyless: Table) -> None:
@@ -33,6 +36,7 @@ def merge_deliveries(delivered: DataFrame, current: Table, keyless: Table) -> No
     keyed = keyed_flights(delivered)
     versions = current.read_partitions_of(keyed).unionByName(keyed)
     key = [*FLIGHT_KEY, "year", "month", "day"]
-    current.replace_partitions(greatest_per_key(versions, key, ["landed_at", *VERSIONED_COLUMNS]))
+    current.replace_partitions(resolve_repeats(versions, key, ["landed_at", *VERSIONED_COLUMNS]))
     set_aside = with_event_date(delivered).where(~has_flight_key()).drop("event_date")
+    set_aside = set_aside.withColumn("landed_month", F.trunc(utc_date("landed_at"), "month"))
     append_missing(keyless, set_aside, keyless.read_partitions_of(set_aside))

@@ -20,15 +20,15 @@ def curated_table(path: str, partition_by: tuple[str, ...] = BY_DATE) -> Table:
     return Table(CURATED, path, partition_by=partition_by)
 
 
-def full_load(sources: Sources, target: Table) -> date | None:
+def full_load(sources: Sources, target: Table, keep_as: str | None = None) -> date | None:
     """Replace the target by all curated rows, and return their greatest date.
 
-    The sources are read to the end before the target is cleared, so an unreadable file leaves it
-    unchanged. A partitioned write does that in its shuffle; other targets get a staged copy.
+    A failure while reading or writing leaves the target as it was. A file target keeps its earlier
+    content as a version, which ``keep_as`` can name.
     """
     rows, newest = curate(*sources), F.max("event_date")
-    if target.partition_by and _runs_shuffles_first(rows.sparkSession):
-        return target.overwrite(rows, observe=newest)
+    if target.path:
+        return target.overwrite(rows, observe=newest, keep_as=keep_as)
     staged, loaded_to = materialize_and_measure(rows, "full-load", newest)
     target.overwrite(staged)
     return loaded_to
@@ -40,17 +40,19 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
     Earlier dates are not touched, so rows that come late or undated stay out until a backfill. An
     empty delta keeps the watermark, and without a watermark this is a full load.
 
-    Repeating the load adds nothing. A delta consists of whole dates, so a date-partitioned target
-    has them replaced; any other target receives only the rows that it does not hold yet.
+    The target receives only rows that it does not hold yet, and loses none. So repeating the load
+    adds nothing, and a rewound watermark does no harm even if old files have left the source.
     """
     if watermark is None:
         return full_load(sources, target)
+    spark = sources.flights.sparkSession
     rows, newest = after_watermark(curate(*sources), watermark), F.max("event_date")
-    if target.partition_by == BY_DATE:
-        return target.replace_partitions(rows, observe=newest) or watermark
     if target.path is None:
-        target.create(rows.sparkSession)
-    loaded_before = after_watermark(target.read(rows.sparkSession), watermark)
+        target.create(spark)
+    if target.partition_by == BY_DATE:
+        loaded_before = target.read_folders(spark, lambda day: day > watermark.isoformat())
+    else:
+        loaded_before = after_watermark(target.read(spark), watermark)
     if target.path and loaded_before.isEmpty():
         return target.append(rows, observe=newest) or watermark
     staged, loaded_to = materialize_and_measure(rows, "delta-load", newest)
@@ -58,12 +60,6 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
     return loaded_to or watermark
 
 
-def _runs_shuffles_first(spark: SparkSession) -> bool:
-    """Whether a write's shuffles finish before it touches its target, as in adaptive execution."""
-    settings = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.plannedWrite.enabled")
-    return all(spark.conf.get(setting).lower() == "true" for setting in settings)
-
-
 def load_and_report(spark: SparkSession, files: SourceFiles, target: Table) -> dict[str, DataFrame]:
     """Append all curated rows to a named target, publish the report views and return them.
 

@@ -49,9 +49,13 @@ def compact(spark: SparkSession, table: Table, small_file_bytes: int = 8 * 2**20
     readers. Returns the rewritten partitions with their ``row_count`` and ``files_before``. A table
     that Spark's streaming file sink writes must not be compacted, since that sink lists its files.
     """
+    if not table.partition_by:
+        raise ValueError(f"{table} has no partitions to compact")
+    stored = table.read(spark)
+    if not stored.inputFiles():
+        return stored.selectExpr(*table.partition_by, "0L AS row_count", "0L AS files_before")
     fragmented = materialize(
-        table.read(spark)
-        .groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+        stored.groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
         .agg(F.count("*").alias("n"))
         .groupBy(*table.partition_by)
         .agg(

@@ -1,16 +1,22 @@
 """The scheduled job: do what the ledger asks for, then write the instruction for the next run."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import parse_iso_date
 from skyledger.plans.ledger import WATERMARK_COLUMN, Action, Ledger
 from skyledger.plans.loads import delta_load, full_load
 from skyledger.plans.settings import read_settings
 from skyledger.sources.dataset import Sources
+from skyledger.sources.file_index import IndexedFiles
+from skyledger.sources.swaps import Versions
 from skyledger.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -36,12 +42,14 @@ def run_load(
     open_sources: Callable[[SparkSession], Sources],
     target: Table,
     ledger: Ledger,
+    open_after: Callable[[SparkSession, date], Sources] | None = None,
 ) -> Outcome:
     """Run one load of a job. An unknown, skipped or inactive job does nothing.
 
     The ledger changes only after the target is written, and both kinds of load can be repeated, so
     a run that stopped halfway is simply started again. A failure is added to the failure log and
-    then raised, which includes a failure of ``open_sources``.
+    then raised, which includes a failure of ``open_sources``. A delta prefers ``open_after``, which
+    may leave out flights up to the watermark.
     """
     run_id = UNKNOWN_RUN
     try:
@@ -55,11 +63,12 @@ def run_load(
                 f"A delta needs the column {WATERMARK_COLUMN} and a yyyy-MM-dd date, but row "
                 f"{run_id} has {instruction.filter_name!r} and {instruction.filter_value!r}"
             )
-        if instruction.action is Action.FULL:
-            watermark = full_load(open_sources(spark), target)
+        if (watermark := instruction.watermark) is None:
+            watermark = full_load(open_sources(spark), target, keep_as=f"before-run-{run_id}")
         else:
-            watermark = delta_load(open_sources(spark), target, instruction.watermark)
-        ledger.advance(spark, job, watermark)
+            sources = open_after(spark, watermark) if open_after else open_sources(spark)
+            watermark = delta_load(sources, target, watermark)
+        ledger.advance(spark, job, run_id, watermark)
     except Exception as error:
         try:
             ledger.record_failure(spark, job, run_id, error)
@@ -73,4 +82,47 @@ def run_load(
 def run_configured_load(spark: SparkSession, environment: str, settings_path: str) -> Outcome:
     """Run the job that a JSON settings file describes for the given environment."""
     settings = read_settings(spark, settings_path, environment)
-    return run_load(spark, settings.job, settings.sources.read, settings.target, settings.ledger)
+    files, index = settings.sources, settings.file_index
+    open_after = IndexedFiles(files, index).read_after if index else None
+    return run_load(spark, settings.job, files.read, settings.target, settings.ledger, open_after)
+
+
+def run_jobs(
+    spark: SparkSession,
+    targets: Mapping[str, Table],
+    open_sources: Callable[[SparkSession], Sources],
+    ledger: Ledger,
+    at_once: int = 16,
+) -> dict[str, Outcome | Exception]:
+    """Run jobs side by side, each into its own target, and give each one's outcome or error."""
+
+    @inheritable_thread_target(spark)
+    def run(job: str) -> Outcome:
+        return run_load(spark, job, open_sources, targets[job], ledger)
+
+    with ThreadPoolExecutor(at_once) as threads:
+        runs = {job: threads.submit(run, job) for job in targets}
+    return {job: done.exception() or done.result() for job, done in runs.items()}
+
+
+def undo_full_load(spark: SparkSession, job: str, target: Table, ledger: Ledger) -> date | None:
+    """Put a file target and its watermark back to what they were before the job's last run.
+
+    That run must have been a full load. No source is read, the undone content is kept as a version,
+    and the ledger gains a row like after any run. An undo that stopped halfway can be repeated.
+    """
+    current = ledger.instruction(spark, job)
+    undone = current and ledger.instruction(spark, job, before=current.run_id)
+    if undone is None or target.path is None:
+        raise ValueError(f"Job {job} has no finished load into a folder that could be undone")
+    versions = Versions(spark, target.path)
+    before, after = f"before-run-{undone.run_id}", f"after-run-{undone.run_id}"
+    if versions.has(before):
+        target.restore(spark, before, keep_as=after)
+    versions.settle(keep_as=after)
+    if not versions.has(after):
+        raise ValueError(f"The last run of job {job} replaced nothing that is still kept")
+    carried = parse_iso_date(F.lit(undone.filter_value).cast("string"))
+    [watermark] = target.read(spark).agg(F.coalesce(carried, F.max("event_date"))).first()
+    ledger.advance(spark, job, current.run_id, watermark)
+    return watermark

@@ -3,7 +3,8 @@
 The file has one object per environment, and optionally one named ``defaults`` whose entries apply
 wherever an environment has none of its own. ``examples/settings.json`` shows every entry. In the
 options of a table, ``${NAME}`` stands for an environment variable, which keeps passwords out of the
-file.
+file. The optional ``file_index`` names the folder in which deltas remember the flight files; by
+default it lies beside a file target.
 """
 
 import json
@@ -36,6 +37,7 @@ class Settings:
     sources: SourceFiles
     target: Table
     ledger: Ledger
+    file_index: str | None = None
 
 
 def read_settings(spark: SparkSession, path: str, environment: str) -> Settings:
@@ -52,18 +54,21 @@ def parse_settings(document: dict[str, Any], environment: str) -> Settings:
     if environment not in known:
         raise SettingsError(f"Unknown environment {environment!r}; the settings have {known}")
     entries = {**document.get(DEFAULTS, {}), **document[environment]}
-    if unmatched := set(entries) ^ set(ENTRIES):
+    if unmatched := (set(entries) - {"file_index"}) ^ set(ENTRIES):
         raise SettingsError(f"Missing or unknown entries in {environment!r}: {sorted(unmatched)}")
     try:
         layout = {"partition_by": BY_DATE} if "path" in entries["target"] else {}
+        target = _table(CURATED, **{**layout, **entries["target"]})
+        beside_target = target.path and f"{target.path.rstrip('/')}.files"
         return Settings(
             job=entries["job"],
             sources=_source_files(**entries["sources"]),
-            target=_table(CURATED, **{**layout, **entries["target"]}),
+            target=target,
             ledger=Ledger(
                 _table(RUN_HISTORY, **entries["ledger"]),
                 _table(EXCEPTION_LOG, **entries["failure_log"]),
             ),
+            file_index=entries.get("file_index", beside_target),
         )
     except TypeError as error:
         raise SettingsError(f"Invalid settings for {environment!r}: {error}") from error

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import event_date
 from skyledger.schemas import DATE, FLIGHTS, INT, RAW_LINES, ROUTE, TEXT, schema
 from skyledger.scratch import materialize
+from skyledger.sources.delimited import is_blank, parse_lines
 from skyledger.sources.table import Table
 
 ACCEPTED = schema(*FLIGHTS, event_date=DATE)
@@ -23,7 +24,7 @@ class Screened(NamedTuple):
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines except blank ones and each file's header, which is its first non-blank line."""
-    filled = lines.where(F.col("line_text").rlike(r"[^ \t]"))
+    filled = lines.where(~is_blank("line_text"))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     # Matching on the line number as well spreads a huge file over all tasks, should this shuffle.
     return filled.join(materialize(headers, "headers"), ["file_name", "line_no"], "left_anti")
@@ -35,11 +36,11 @@ def validate(lines: DataFrame) -> DataFrame:
     The reasons, in order: ``field_count``, ``bad_integer``, ``bad_date`` and ``missing_code``.
     ``bad_column`` names the leftmost offender for the second and the last of them.
     """
-    texts = [f"IF(get(fields, {n}) <> '', get(fields, {n}), NULL)" for n in range(len(FLIGHTS))]
-    values = [
-        f"try_cast({text} AS {field.dataType.simpleString()}) AS {field.name}"
-        for text, field in zip(texts, FLIGHTS, strict=True)
-    ]
+    unreadable = {
+        field.name: f"{field.name} IS NULL AND get(fields, {position}) <> ''"
+        for position, field in enumerate(FLIGHTS)
+        if field.dataType == INT
+    }
     missing = {code: f"{code} IS NULL" for code in ("airline", *ROUTE)}
     reasons = {
         "field_count": f"size(fields) <> {len(FLIGHTS)}",
@@ -48,8 +49,8 @@ def validate(lines: DataFrame) -> DataFrame:
         "missing_code": "missing_code IS NOT NULL",
     }
     return (
-        lines.withColumn("fields", F.split("line_text", ","))
-        .select("*", *map(F.expr, values), _first_bad_integer().alias("bad_integer"))
+        parse_lines(lines, FLIGHTS)
+        .withColumn("bad_integer", _first_that_holds(unreadable))
         .withColumns({"event_date": event_date(), "missing_code": _first_that_holds(missing)})
         .withColumn("reason", _first_that_holds(reasons))
         .selectExpr(
@@ -60,23 +61,6 @@ def validate(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_bad_integer() -> Column:
-    """The first integer column whose field is neither empty nor a sign and digits within 32 bits.
-
-    One pattern clears nearly all lines at once; only the others are examined field by field.
-    """
-    patterns = {INT: "(?:[+-]?[0-9]{1,9})?", TEXT: "[^,]*"}
-    plainly_sound = ",".join(patterns[field.dataType] for field in FLIGHTS)
-    integer_names = F.lit([field.name if field.dataType == INT else None for field in FLIGHTS])
-
-    def name_if_bad(text: Column, name: Column) -> Column:
-        readable = text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("int").isNotNull()
-        return F.when(name.isNotNull() & (text != "") & ~readable, name)
-
-    offenders = F.array_compact(F.zip_with("fields", integer_names, name_if_bad))
-    return F.when(~F.col("line_text").rlike(rf"\A{plainly_sound}\z"), F.get(offenders, 0))
-
-
 def _first_that_holds(conditions: dict[str, str]) -> Column:
     branches = (f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
     return F.expr(f"CASE {' '.join(branches)} END")

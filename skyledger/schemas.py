@@ -1,6 +1,7 @@
 """Fixed schemas of the sources, the curated table and the control tables. Nothing is inferred."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

@@ -1,9 +1,15 @@
-"""Reading the result of SQL text, evaluated by a database, a warehouse or Spark itself."""
+"""SQL text that a database, a warehouse or Spark itself evaluates."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# JDBC's code for the strictest isolation level.
+_SERIALIZABLE = 8
+
 
 def read_database(
     spark: SparkSession, url: str, query: str, options: Mapping[str, str] | None = None
@@ -31,3 +37,43 @@ def read_query(
     if connector is None:
         return spark.sql(query)
     return spark.read.format(connector).options(**(options or {})).option("query", query).load()
+
+
+@dataclass(frozen=True)
+class Transaction:
+    """Statements that a JDBC database applies together or not at all."""
+
+    connection: Any
+    dialect: Any
+
+    def quoted(self, *columns: str) -> str:
+        """A list of column names, spelled as Spark spells them when it creates a table."""
+        return ", ".join(map(self.dialect.quoteIdentifier, columns))
+
+    def run(self, sql: str, *parameters: str | int) -> int | None:
+        """Run a statement. For a query, give the number in its first row and column; 0 for null."""
+        with closing(self.connection.prepareStatement(sql)) as statement:
+            for position, value in enumerate(parameters, 1):
+                bind = statement.setString if isinstance(value, str) else statement.setLong
+                bind(position, value)
+            if statement.execute() and (rows := statement.getResultSet()).next():
+                return rows.getLong(1)
+            return None
+
+
+@contextmanager
+def transaction(spark: SparkSession, options: Mapping[str, str]) -> Iterator[Transaction]:
+    """A transaction in the database that Spark's JDBC options address, committed on success."""
+    jvm = spark._jvm
+    settings = jvm.PythonUtils.toScalaMap({key: str(value) for key, value in options.items()})
+    parsed = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(parsed.url())
+    with closing(dialect.createConnectionFactory(parsed).apply(-1)) as connection:
+        connection.setTransactionIsolation(_SERIALIZABLE)
+        connection.setAutoCommit(False)
+        try:
+            yield Transaction(connection, dialect)
+        except BaseException:
+            connection.rollback()
+            raise
+        connection.commit()

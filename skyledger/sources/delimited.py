@@ -2,62 +2,151 @@
 
 Reading is lenient, so that one damaged line never stops a load: blank lines and each file's header
 are skipped, fields bind by position, missing, empty and unreadable fields are null, and extra
-fields are ignored. Use ``skyledger.quality.lines`` to reject damaged lines instead.
+fields are ignored. Batch scans, streams and ``skyledger.quality.lines``, which rejects damaged
+lines instead, all parse by the functions here.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import event_date
 from skyledger.sources.dataset import Sources
-from skyledger.sources.locations import empty_frame, exists
+from skyledger.sources.locations import empty_frame
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How lines split into fields. Without a ``quote``, quote marks are ordinary characters."""
+    """How lines split into fields. Without a ``quote``, quote marks are ordinary characters.
+
+    A field that is wholly enclosed in quotes may hold separators, and quotes if they are doubled.
+    """
 
     separator: str = ","
     quote: str = ""
 
-    def reader_options(self) -> dict[str, str]:
-        """Options for Spark's batch or streaming CSV reader."""
-        return {
-            "sep": self.separator,
-            "quote": self.quote or "",
-            "header": "true",
-            "mode": "PERMISSIVE",
-            # A line with more fields than this fails the read even in permissive mode.
-            "maxColumns": "1000000",
-            "recursiveFileLookup": "true",
-        }
+    def split(self, line: Column, limit: int = -1) -> Column:
+        """The fields of a line. Those from number ``limit`` on may be left joined."""
+        separator, quote = _escaped(self.separator), _escaped(self.quote or "")
+        # Java splits at a plain comma without starting its pattern engine.
+        plain = F.split(line, "," if self.separator == "," else separator, limit)
+        if not quote:
+            return plain
+        enclosed = f"{quote}(?:[^{quote}]|{quote}{quote})*+{quote}"
+        field = rf"(?s){separator}({enclosed}(?={separator}|\z)|(?:(?!{separator}).)*+)"
+
+        def unquoted(text: Column) -> Column:
+            inner = F.substring(text, 2, F.length(text) - 2)
+            single = F.replace(inner, F.lit(2 * self.quote), F.lit(self.quote))
+            return F.when(text.rlike(rf"\A{enclosed}\z"), single).otherwise(text)
+
+        fields = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field), 1)
+        return F.when(line.contains(self.quote), F.transform(fields, unquoted)).otherwise(plain)
 
 
 UNQUOTED = Dialect()
 QUOTED = Dialect(quote='"')
 
 
+def is_blank(line: str) -> Column:
+    """Whether a line holds nothing but spaces and tabs."""
+    return F.btrim(line, F.lit(" \t")) == ""
+
+
+def mark_headers(text: DataFrame) -> DataFrame:
+    """The non-blank lines of Spark's text source: ``file_path, line_text, is_header``.
+
+    No built-in function tells a file's first line without a shuffle. An Arrow function does, from
+    one number per line; the text stays in the JVM. A file may be read in many splits, and its
+    header must begin in the first.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            values = np.concatenate([previous, batch.to_numpy()])
+            previous = values[-1:]
+            yield pa.array(values[1:] != values[:-1])
+
+    lines = text.where(~is_blank("value")).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS start", "value AS line_text"
+    )
+    opens_split = differs_from_previous.asNondeterministic()(F.xxhash64("file_path", "start"))
+    return lines.withColumn("is_header", opens_split & (F.col("start") == 0)).drop("start")
+
+
+def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect = UNQUOTED) -> DataFrame:
+    """Add the ``fields`` of ``line_text``, at most one too many, and a typed column for each.
+
+    An integer is an optional sign and ASCII digits. Spark's cast would also pass over white space
+    and control characters around them, so fields are searched for these if their line has any.
+    """
+
+    def value(position: int, kind: str) -> str:
+        text = f"get(fields, {position})"
+        visible_ends = rf"{text} RLIKE r'\A[!-~].*(?<=[!-~])\z'"
+        bare = "true" if kind == "string" else f"(NOT spaced OR {visible_ends})"
+        return f"try_cast(IF({text} <> '' AND {bare}, {text}, NULL) AS {kind})"
+
+    fields = dialect.split(F.col("line_text"), len(schema) + 1).alias("fields")
+    spaced = F.col("line_text").rlike(r"[\x00-\x20\x7F]").alias("spaced")
+    # Later filters cannot be pushed through a generator, where each would split the line again.
+    split = lines.select("*", F.inline(F.array(F.struct(fields, spaced))))
+    values = (f"{value(n, f.dataType.simpleString())} AS `{f.name}`" for n, f in enumerate(schema))
+    return split.selectExpr("* EXCEPT (spaced)", *values)
+
+
+def parse_files(text: DataFrame, schema: StructType, dialect: Dialect = UNQUOTED) -> DataFrame:
+    """A row with ``file_path`` and the schema's columns for each data line of a text source."""
+    lines = mark_headers(text).where("NOT is_header")
+    return parse_lines(lines, schema, dialect).select("file_path", *schema.names)
+
+
+def open_text(
+    spark: SparkSession, path: str | list[str], missing_ok: bool = False
+) -> DataFrame | None:
+    """The text source over files, or all files below folders.
+
+    What keeps a source from being opened is raised, or with ``missing_ok`` logged, giving None.
+    """
+    try:
+        return spark.read.text(path, recursiveFileLookup=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if not missing_ok:
+            raise
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+        log.warning("Source %s could not be opened and is read as empty: %s", path, cause)
+        return None
+
+
 def scan_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     dialect: Dialect = UNQUOTED,
     missing_ok: bool = False,
 ) -> DataFrame:
-    """Read a file, or all files below a folder, with a fixed schema.
+    """Read files, or all files below folders, with a fixed schema.
 
-    A missing path is an error, unless ``missing_ok`` turns it into a logged, empty table.
+    A source that cannot be opened is an error, unless ``missing_ok`` makes it a logged, empty
+    table.
     """
-    if missing_ok and not exists(spark, path):
-        log.warning("Source %s could not be opened and is read as empty", path)
+    text = open_text(spark, path, missing_ok)
+    if text is None:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).options(**dialect.reader_options()).csv(path)
+    return parse_files(text, schema, dialect).drop("file_path")
 
 
 def scan_airlines(
@@ -75,7 +164,10 @@ def scan_airports(
 
 
 def scan_flights(
-    spark: SparkSession, path: str, dialect: Dialect = UNQUOTED, missing_ok: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    dialect: Dialect = UNQUOTED,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Read flight records and add their ``event_date``."""
     flights = scan_delimited(spark, path, schemas.FLIGHTS, dialect, missing_ok)
@@ -84,9 +176,9 @@ def scan_flights(
 
 @dataclass(frozen=True)
 class SourceFiles:
-    """Where the three sources are delivered."""
+    """Where the three sources are delivered. The flights may also be a list of files."""
 
-    flights: str
+    flights: str | list[str]
     airlines: str
     airports: str
     dialect: Dialect = UNQUOTED
@@ -98,3 +190,7 @@ class SourceFiles:
             scan_airlines(spark, self.airlines, self.dialect, missing_ok),
             scan_airports(spark, self.airports, self.dialect, missing_ok),
         )
+
+
+def _escaped(text: str) -> str:
+    return "".join(f"\\x{{{ord(character):X}}}" for character in text)

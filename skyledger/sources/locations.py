@@ -1,26 +1,48 @@
 """Paths on any file system that Spark can reach, and what stands in for a missing one."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or anything that matches it as a pattern, exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system and all its folders spelled out."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below a folder; none if it does not exist."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path, which must not exist yet."""
+    (file_system, location), (_, new_location) = resolve(spark, path), resolve(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def literal(path: str) -> str:
+    """A path with its pattern characters escaped, for readers that would expand them."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, which then removes work on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -19,7 +19,8 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     A key must always fall in the same partition.
     """
     values = F.struct(*(column for column in changes.columns if column not in key))
-    kept = _beside_stored(table, changes).groupBy(*key).agg(F.max_by(values, "given").alias("row"))
+    versions = _beside(table.read_partitions_of(changes), changes)
+    kept = versions.groupBy(*key).agg(F.max_by(values, "given").alias("row"))
     table.replace_partitions(kept.select(*key, "row.*"))
 
 
@@ -35,13 +36,25 @@ def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:
 def append_distinct(table: Table, rows: DataFrame) -> None:
     """Append one copy of each row that the table does not hold yet. Null equals null.
 
-    As an aggregate, this collapses the copies of a much-repeated row before the shuffle.
+    Only stored rows with the hash of a given row are compared with it. The comparison is an
+    aggregate, which collapses the copies of a much-repeated row before the shuffle.
     """
-    records = _beside_stored(table, rows).groupBy(*rows.columns)
+    alike = with_hash_of(table.read_partitions_of(rows), rows)
+    records = _beside(alike, rows).groupBy(*rows.columns)
     table.append(records.agg(F.bool_and("given").alias("new")).where("new").drop("new"))
 
 
-def _beside_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows, marked as ``given``, together with those stored in the same partitions."""
-    stored = table.read_partitions_of(rows).withColumn("given", F.lit(False))
-    return stored.unionByName(rows.withColumn("given", F.lit(True)))
+def with_hash_of(many: DataFrame, few: DataFrame) -> DataFrame:
+    """The rows of ``many`` that may equal one of ``few``.
+
+    They are not shuffled as long as the hashes of ``few``, eight bytes each, can be broadcast.
+    """
+    row_hash = F.xxhash64(*few.columns)
+    hashes = materialize(few.select(row_hash.alias("row_hash")).distinct(), "row-hashes")
+    return many.join(hashes, row_hash == F.col("row_hash"), "semi")
+
+
+def _beside(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows together with others, which are marked as ``given``."""
+    marked = stored.withColumn("given", F.lit(False))
+    return marked.unionByName(rows.withColumn("given", F.lit(True)))

@@ -1,20 +1,27 @@
 """A stored table: where it is, how it is laid out, and the ways to write to it."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources import catalog
-from skyledger.sources.locations import empty_frame, exists
+from skyledger.sources.database import transaction
+from skyledger.sources.locations import children, empty_frame, exists
+from skyledger.sources.swaps import Versions
 
 # Layouts for tables of flights. Months suit volumes at which a day would make only a small file.
 BY_DATE = ("event_date",)
 BY_MONTH = ("year", "month")
 
+# How Spark spells null in the name of a partition's folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,9 +54,27 @@ class Table:
         reader = spark.read.format(self.format).options(**self.options)
         if self.path is None:
             return reader.load().to(self.schema)
-        if not exists(spark, self.path):
+        path = Versions(spark, self.path).current()
+        if not exists(spark, path):
+            return empty_frame(spark, self.schema)
+        return reader.schema(self.schema).load(path).to(self.schema)
+
+    def read_folders(self, spark: SparkSession, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows with wanted values in the first partition column. No other folder is listed.
+
+        A value is offered as text, and null as the empty text.
+        """
+        path, prefix = Versions(spark, self.path).current(), f"{self.partition_by[0]}="
+        folders = [
+            f"{path}/{name}"
+            for name in children(spark, path)
+            if name.startswith(prefix)
+            and wanted(unquote(name.removeprefix(prefix).replace(_NULL_FOLDER, "")))
+        ]
+        if not folders:
             return empty_frame(spark, self.schema)
-        return reader.schema(self.schema).load(self.path).to(self.schema)
+        reader = spark.read.format(self.format).options(**self.options, basePath=path)
+        return reader.schema(self.schema).load(folders).to(self.schema)
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition that selects the partitions into which ``rows`` would go.
@@ -58,14 +83,14 @@ class Table:
         """
         if not self.partition_by:
             return F.lit(True)
-        # Like a folder name, this label treats null as a value.
-        parts = (F.expr(f"coalesce(STRING({column}), '')") for column in self.partition_by)
-        label = F.concat_ws("/", *parts).alias("label")
-        touched = rows.select(*self.partition_by).distinct().select(label).collect()
-        return label.isin([row.label for row in touched])
+        label, touched = self._labels(rows)
+        return label.isin(touched)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` would go into. Others are not read."""
+        if len(self.partition_by) == 1:
+            touched = set(self._labels(rows)[1])
+            return self.read_folders(rows.sparkSession, lambda value: value in touched)
         return self.read(rows.sparkSession).where(self.partitions_of(rows))
 
     def create(self, spark: SparkSession) -> None:
@@ -76,9 +101,22 @@ class Table:
         """Add rows. Stored rows stay untouched and repeats are not removed."""
         return self._write(rows, "append", observe)
 
-    def overwrite(self, rows: DataFrame, observe: Column | None = None) -> Any:
-        """Replace the whole content, including partitions that ``rows`` lack."""
-        return self._write(rows, "overwrite", observe)
+    def overwrite(
+        self, rows: DataFrame, observe: Column | None = None, keep_as: str | None = None
+    ) -> Any:
+        """Replace the whole content, including partitions that ``rows`` lack.
+
+        Files and JDBC tables get the new content only once all of it is written, so a failure
+        leaves the old one. Old files are kept as a version, which ``keep_as`` can name.
+        """
+        if self.path is None and self.format == "jdbc":
+            return self._overwrite_database(rows)
+        return self._write(rows, "overwrite", observe, keep_as=keep_as)
+
+    def restore(self, spark: SparkSession, version: str, keep_as: str | None = None) -> None:
+        """Bring back the files that an ``overwrite`` kept. The present ones are kept in turn."""
+        Versions(spark, self.path).restore(version, keep_as)
+        self._refresh_catalog(spark)
 
     def replace_partitions(self, rows: DataFrame, observe: Column | None = None) -> Any:
         """Like ``overwrite``, but only for the partitions in which ``rows`` fall.
@@ -90,30 +128,70 @@ class Table:
             raise ValueError(f"{self} has no partitions to replace")
         return self._write(rows, "overwrite", observe, partition_mode="dynamic")
 
+    def clear_folders(self, spark: SparkSession, values: set[str]) -> None:
+        """Replace by nothing the partitions with these values, in a table with one such column."""
+        [column] = self.partition_by
+        nothing = empty_frame(spark, self.schema).drop(column).write.format(self.format)
+        for name in {f"{column}={value}" for value in values} & set(children(spark, self.path)):
+            nothing.options(**self.options).mode("overwrite").save(f"{self.path}/{name}")
+
     def _write(
         self,
         rows: DataFrame,
         mode: str,
         observe: Column | None = None,
         partition_mode: str = "static",
+        keep_as: str | None = None,
     ) -> Any:
-        rows = self._in_declared_order(rows)
+        spark, rows = rows.sparkSession, self._in_declared_order(rows)
         if self.name:
             layout = (self.schema, self.format, self.options, self.partition_by)
-            catalog.declare(rows.sparkSession, self.name, self.path, *layout)
+            catalog.declare(spark, self.name, self.path, *layout)
         if self.partition_by:
             # Rebalancing gives each partition few, full files and still splits an oversized one.
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         if observe is not None:
             rows = rows.observe(observation, observe.alias("value"))
+        if self.path is None:
+            self._save(rows, None, mode, partition_mode)
+        elif (mode, partition_mode) == ("overwrite", "static"):
+            with Versions(spark, self.path).replacing(keep_as) as draft:
+                self._save(rows, draft, "error", partition_mode)
+        else:
+            Versions(spark, self.path).settle()
+            self._save(rows, self.path, mode, partition_mode)
+        self._refresh_catalog(spark)
+        return None if observe is None else observation.get["value"]
+
+    def _save(self, rows: DataFrame, path: str | None, mode: str, partition_mode: str) -> None:
         writer = rows.write.format(self.format).options(**self.options).mode(mode)
         if self.partition_by:
             writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", partition_mode)
-        writer.save(self.path)
+        writer.save(path)
+
+    def _overwrite_database(self, rows: DataFrame) -> None:
+        """Tasks fill a draft table, and one transaction copies that over the content."""
+        spark, name = rows.sparkSession, self.options["dbtable"]
+        draft = f"{name[: name.rfind('.') + 1]}draft_{uuid.uuid4().hex[:16]}"
+        self.create(spark)
+        replace(self, options={**self.options, "dbtable": draft}).append(rows)
+        with transaction(spark, self.options) as database:
+            columns = database.quoted(*self.schema.names)
+            database.run(f"DELETE FROM {name}")
+            database.run(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {draft}")
+            database.run(f"DROP TABLE {draft}")
+
+    def _refresh_catalog(self, spark: SparkSession) -> None:
         if self.name:
-            catalog.refresh(rows.sparkSession, self.name, has_partitions=bool(self.partition_by))
-        return None if observe is None else observation.get["value"]
+            catalog.refresh(spark, self.name, has_partitions=bool(self.partition_by))
+
+    def _labels(self, rows: DataFrame) -> tuple[Column, list[str]]:
+        # Like a folder name, this label treats null as a value.
+        parts = (F.expr(f"coalesce(STRING({column}), '')") for column in self.partition_by)
+        label = F.concat_ws("/", *parts).alias("label")
+        touched = rows.select(*self.partition_by).distinct().select(label).collect()
+        return label, [row.label for row in touched]
 
     def _in_declared_order(self, rows: DataFrame) -> DataFrame:
         declared = {name.lower() for name in self.schema.names}

@@ -1,8 +1,10 @@
 import gzip
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from skyledger.quality.files import audit_files
 from skyledger.schemas import FLIGHTS, INT, TEXT, schema
 from skyledger.sources import delimited
 from tests.builders import source_files
@@ -21,6 +23,15 @@ DAMAGED = [
     ('"9",#,2147483648', (None, "#", None), (9, "#", None)),
     (",,", (None, None, None), (None, None, None)),
     ("4,e,5" + "," * 50_000, (4, "e", 5), (4, "e", 5)),
+    ("5,f,6" + "," * 1_100_000, (5, "f", 6), (5, "f", 6)),
+    ('6,"g,""h""",7' + ',""' * 50_000, (6, '"g', None), (6, 'g,"h"', 7)),
+    ("\f", (None, None, None), (None, None, None)),
+    ("２０１５,i,٣", (None, "i", None), (None, "i", None)),
+    ("\x001,\x00j,2\x7f", (None, "\x00j", None), (None, "\x00j", None)),
+    ("-0,k k,-2147483648", (0, "k k", -(2**31)), (0, "k k", -(2**31))),
+    ("+,l,1.", (None, "l", None), (None, "l", None)),
+    ("1L,m,1e1", (None, "m", None), (None, "m", None)),
+    ("\u00a01,n,1\u0085", (None, "n", None), (None, "n", None)),
     ("a,b,c", (None, "b", None), (None, "b", None)),
 ]
 
@@ -63,3 +74,44 @@ def test_a_missing_source_is_an_error_unless_the_fallback_is_on(spark, tmp_path,
         assert empty.dtypes == filled.dtypes
         assert empty.isEmpty()
     assert all(f"lost-{number}" in caplog.text for number in range(3))
+
+
+def test_the_fallback_covers_an_unknown_file_system(spark, caplog):
+    assert delimited.scan_airlines(spark, "nowhere://landing/airlines", missing_ok=True).isEmpty()
+    assert 'No FileSystem for scheme "nowhere"' in caplog.text
+
+
+def test_a_file_that_is_read_in_several_splits_loses_one_header(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("\n \n" + "1,x,2\n" * 3001)
+    rows = delimited.scan_delimited(spark, str(tmp_path), THREE_FIELDS)
+    assert rows.rdd.getNumPartitions() > 6
+    assert_same_rows(rows.where("a = 1"), [(1, "x", 2)] * 6000)
+
+
+def test_an_audit_describes_every_file_and_every_source_without_one(spark, tmp_path):
+    files = {
+        "a 1+%.csv": "\ufeffYear,month,DAY\n2015,1,9\n2015,1,9\n2015,2,30\n2015,3\n",
+        "b.csv": "\n2015,3\n2015,1,9\n2016,1,1,x",
+        "header.csv": "year,month,day",
+        "empty.csv": "",
+    }
+    for folder in ("in", "hollow"):
+        (tmp_path / folder).mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    dates = schema(year=INT, month=INT, day=INT)
+    sources = {name: (f"{tmp_path}/{name}", dates) for name in ("in", "hollow", "lost")}
+    assert_same_rows(
+        audit_files(spark, sources).drop("file_path"),
+        [
+            ("in", "a 1+%.csv", True, 4, 1, 2, date(2015, 1, 9), date(2015, 1, 9)),
+            ("in", "b.csv", False, 2, 1, 1, date(2015, 1, 9), date(2016, 1, 1)),
+            ("in", "header.csv", True, 0, 0, 0, None, None),
+            ("in", "empty.csv", False, 0, 0, 0, None, None),
+            *((name, None, None, 0, 0, 0, None, None) for name in ("hollow", "lost")),
+        ],
+    )

@@ -1,17 +1,29 @@
 """Sequences of loads, and what a stop or a failure leaves behind."""
 
+import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from skyledger.plans import loads
-from skyledger.plans.ledger import Action, Ledger
-from skyledger.plans.scheduled import InvalidInstruction, Outcome, run_load
+from skyledger.plans.ledger import RUNNABLE, Action, Ledger, LedgerConflict
+from skyledger.plans.scheduled import (
+    InvalidInstruction,
+    Outcome,
+    run_jobs,
+    run_load,
+    undo_full_load,
+)
 from skyledger.schemas import CURATED, EXCEPTION_LOG, RUN_HISTORY
+from skyledger.sources import swaps
 from skyledger.sources.delimited import SourceFiles
+from skyledger.sources.file_index import IndexedFiles
+from skyledger.sources.locks import folder_lock
 from skyledger.sources.table import BY_DATE, BY_MONTH, Table
-from tests.builders import data_files, flight, frame, source_files, sources
+from tests.builders import data_files, flight, frame, source_files, sources, write_flight_file
 from tests.support import assert_same_rows, derby_url
 
 JOB = "nightly"
@@ -194,3 +206,110 @@ def test_the_ledger_can_live_in_a_database(spark, target, ledger):
     ledger.request_full_load(spark, JOB)
     run(spark, target, ledger, FIRST)
     assert ledger.instruction(spark, JOB).watermark == date(2015, 1, 10)
+
+
+@pytest.mark.parametrize("kind", [*FILE_LAYOUTS, "database"])
+def test_a_rewound_delta_keeps_rows_whose_files_have_left_the_source(spark, tmp_path, kind):
+    target = make_target(tmp_path, kind)
+    loads.full_load(sources(spark, FIRST[0], LATE[0]), target)
+    remaining = sources(spark, LATE[0], flight("2015-01-10", flight_number=7))
+    loads.delta_load(remaining, target, date(2015, 1, 1))
+    assert loaded(spark, target) == [1, 5, 7]
+
+
+@pytest.mark.parametrize("kind", ["by date", "flat", "database"])
+def test_a_full_load_that_fails_while_writing_leaves_the_target_whole(spark, tmp_path, kind):
+    target = make_target(tmp_path, kind)
+    loads.full_load(sources(spark, *FIRST), target)
+    # A codec that is not installed, and a column that is too short.
+    faults = {"compression": "lzo", "createTableColumnTypes": "airline_name VARCHAR(1)"}
+    with pytest.raises(Exception, match="LzoCodec|truncation"):
+        loads.full_load(sources(spark, *NEWER), replace(target, options=target.options | faults))
+    assert loaded(spark, target) == [1, 2]
+
+
+@pytest.mark.parametrize(("renames", "expected"), [(0, [1, 2]), (1, [3, 3, 4]), (2, [3, 3, 4])])
+def test_a_stop_during_the_swap_leaves_the_old_or_the_new_rows(
+    spark, target, monkeypatch, renames, expected
+):
+    loads.full_load(sources(spark, *FIRST), target)
+    allowed = [swaps.rename] * renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(swaps, "rename", lambda *paths: allowed.pop()(*paths))
+        loads.full_load(sources(spark, *NEWER), target)
+    assert loaded(spark, target) == expected
+    march = sources(spark, flight("2015-03-01", flight_number=9))
+    loads.delta_load(march, target, date(2015, 2, 1))
+    assert loaded(spark, target) == [*expected, 9]
+
+
+def test_a_mistaken_full_load_is_undone_and_deltas_go_on(spark, target, ledger):
+    for rows in (FIRST, NEWER[2:]):
+        ledger.request_full_load(spark, JOB)
+        run(spark, target, ledger, rows)
+    assert undo_full_load(spark, JOB, target, ledger) == date(2015, 1, 10)
+    assert loaded(spark, target) == [1, 2]
+    run(spark, target, ledger, FIRST + NEWER)
+    assert loaded(spark, target) == [1, 2, 3, 3, 4]
+    stored = spark.read.parquet(ledger.runs.path).select("id", "is_active")
+    assert_same_rows(stored, enumerate("NNNNNY", 1))
+    with pytest.raises(ValueError, match="replaced nothing"):
+        undo_full_load(spark, JOB, target, ledger)
+
+
+@pytest.mark.parametrize("storage", ["files", "database"])
+def test_overlapping_jobs_retire_their_rows_in_storage_under_distinct_ids(
+    spark, tmp_path, ledger, storage
+):
+    if storage == "database":
+        url, layouts = derby_url(), {"runs": RUN_HISTORY, "failures": EXCEPTION_LOG}
+        tables = (Table(s, None, "jdbc", {"url": url, "dbtable": n}) for n, s in layouts.items())
+        ledger = Ledger(*tables)
+    for number, job in enumerate("abcde", 1):
+        steer(spark, ledger, id=number, etl_name=job, filter_col1_value="?" if job > "c" else None)
+    targets = {job: make_target(tmp_path / job, "flat") for job in "abcde"}
+    given = sources(spark, *FIRST)
+    outcomes = run_jobs(spark, targets, lambda _: given, ledger)
+    assert list(map(type, outcomes.values())) == [Outcome] * 3 + [InvalidInstruction] * 2
+    stored = ledger.runs.read(spark)
+    assert_same_rows(stored.select("id", "is_active"), enumerate("NNNYYYYY", 1))
+    assert_same_rows(ledger.history(spark).where(RUNNABLE).select("etl_name"), "abcde")
+    assert_same_rows(ledger.failures.read(spark).agg(F.sum("id"), F.sum("run_id")), [(3, 9)])
+
+
+def test_a_run_does_not_bury_an_instruction_that_came_meanwhile(spark, ledger):
+    steer(spark, ledger)
+    ledger.request_full_load(spark, JOB)
+    with pytest.raises(LedgerConflict):
+        ledger.advance(spark, JOB, 7, None)
+    assert ledger.instruction(spark, JOB).action is Action.FULL
+
+
+def test_the_lock_of_another_process_holds_until_its_lease_lapses(spark, tmp_path):
+    (tmp_path / "other").touch()
+    with pytest.raises(TimeoutError), folder_lock(spark, str(tmp_path), wait_seconds=0):
+        pass
+    os.utime(tmp_path / "other", (0, 0))
+    with folder_lock(spark, str(tmp_path), wait_seconds=0):
+        pass
+    assert os.listdir(tmp_path) == ["other"]
+
+
+def test_a_delta_opens_only_files_that_are_new_changed_or_after_the_watermark(spark, tmp_path):
+    indexed = IndexedFiles(source_files(tmp_path, *FIRST), f"{tmp_path}/index")
+    first, second = tmp_path / "flights" / "first.csv", tmp_path / "flights" / "day [2]%.csv"
+
+    def opened(watermark):
+        flights = indexed.read_after(spark, watermark).flights
+        return sorted(row.flight_number for row in flights.select("flight_number").collect())
+
+    assert opened(date(2015, 1, 10)) == []
+    # A change that keeps size and time shows whether the file is opened again.
+    before = first.stat()
+    first.write_text(first.read_text().replace("2015", "2019"))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_flight_file(second, *NEWER)
+    assert opened(date(2015, 1, 10)) == [3, 3, 4]
+    assert opened(date(2015, 1, 9)) == [1, 2, 3, 3, 4]
+    first.touch()
+    assert opened(date(2015, 2, 1)) == [1, 2]

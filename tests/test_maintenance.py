@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from skyledger.operators.curation import curate
 from skyledger.plans import loads, maintenance
 from tests.builders import data_files, flight, sources
@@ -37,3 +39,9 @@ def test_compaction_merges_files_and_keeps_every_row(spark, tmp_path):
     assert len(data_files(tmp_path)) == 3
     assert whole < data_files(tmp_path)
     assert_same_rows(target.read(spark), curate(*sources(spark, *twice, *twice, once)))
+
+
+def test_compaction_finds_nothing_in_a_new_table_and_refuses_a_flat_one(spark, tmp_path):
+    assert maintenance.compact(spark, loads.curated_table(f"{tmp_path}/new")).collect() == []
+    with pytest.raises(ValueError, match="no partitions"):
+        maintenance.compact(spark, loads.curated_table(f"{tmp_path}/flat", ()))

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from skyledger.operators.curation import curate
-from skyledger.plans import corrections, loads, repairs
-from skyledger.schemas import AIRPORT_UPDATES, AIRPORTS
+from skyledger.plans import corrections, loads, recovery, repairs
+from skyledger.schemas import AIRPORT_UPDATES, AIRPORTS, DELIVERED_FLIGHTS
 from skyledger.sources.table import BY_DATE, BY_MONTH, Table
 from tests.builders import data_files, flight, flights, frame, sources
 from tests.support import assert_same_rows
@@ -81,4 +81,22 @@ def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, tmp_path,
         corrections.merge_deliveries(flights(spark, *deliveries[number]), current, keyless)
     stored = current.read(spark).select("flight_number", "arrival_delay")
     assert_same_rows(stored, [(1, None), (2, 0), (3, 0), (4, 1)])
-    assert_same_rows(keyless.read(spark), flights(spark, *deliveries[1][3:]))
+    assert_same_rows(keyless.read(spark).drop("landed_month"), flights(spark, *deliveries[1][3:]))
+
+
+def test_dropped_flights_come_back_once_with_repaired_codes(spark, tmp_path):
+    sound = [flight(), flight(flight_number=2), flight("2015-01-02", "CCC-BBB", flight_number=2)]
+    repairable = [flight(airline=" xa", route="aaa-BBB "), flight("2015-02-30", "10001-BBB")]
+    hopeless = [flight(route="10002-BBB", flight_number=2), flight(route="ZZZ-bbb")]
+    hopeless += [flight(airline=None)]
+    given = sources(spark, *sound, *repairable, *hopeless)
+    target = loads.curated_table(f"{tmp_path}/target")
+    quarantine = Table(DELIVERED_FLIGHTS, f"{tmp_path}/quarantine")
+    loads.full_load(given, target)
+    loaded = data_files(target.path)
+    for _ in range(2):
+        recovery.reload_dropped_flights(given, target, quarantine)
+    expected = curate(*sources(spark, *sound, flight(), flight("2015-02-30")))
+    assert_same_rows(target.read(spark), expected)
+    assert_same_rows(quarantine.read(spark), flights(spark, *hopeless))
+    assert loaded < data_files(target.path)
