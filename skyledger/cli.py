@@ -9,10 +9,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.curation import curate
-from skyledger.plans import loads, maintenance, monitoring, repairs
-from skyledger.plans.scheduled import run_configured_load
+from skyledger.plans import loads, maintenance, monitoring, recovery, repairs
+from skyledger.plans.scheduled import run_configured_load, undo_full_load
 from skyledger.plans.settings import read_settings
-from skyledger.streaming.jobs import JOBS, start_job
+from skyledger.quality.files import audit_files, expected_layouts
+from skyledger.schemas import FLIGHTS
+from skyledger.sources.table import Table
+from skyledger.streaming.jobs import BATCH_BYTES, JOBS, start_job
+from skyledger.streaming.runs import Progress
 
 QUERY_PACKAGES = ("operators", "reports", "plans", "quality", "movements", "network", "models")
 
@@ -40,6 +44,27 @@ def request_full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     settings.ledger.request_full_load(spark, settings.job)
 
 
+def undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the job's last run, a full load, by restoring the target and the watermark."""
+    settings = read_settings(spark, args.settings, args.environment)
+    print(f"watermark={undo_full_load(spark, settings.job, settings.target, settings.ledger)}")
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show each source file's header check, ragged and shared lines, and dates."""
+    files = read_settings(spark, args.settings, args.environment).sources
+    found = audit_files(spark, expected_layouts(files), files.dialect)
+    found.orderBy("source", "file_path").drop("file_path").show(args.rows, truncate=False)
+
+
+def reload_dropped(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the flights whose unlisted codes can be repaired, and quarantine the others."""
+    settings = read_settings(spark, args.settings, args.environment)
+    quarantine = Table(FLIGHTS, args.quarantine)
+    recovery.reload_dropped_flights(settings.sources.read(spark), settings.target, quarantine)
+    print(f"quarantined={quarantine.read(spark).count()}")
+
+
 def dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what the next load of each job in the ledger would do."""
     settings = read_settings(spark, args.settings, args.environment)
@@ -93,9 +118,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    job = start_job(
-        spark, args.name, args.inbox, args.folder, args.data_dir, args.interval, args.by_month
-    )
+    options = ("data_dir", "interval", "by_month", "batch_bytes", "state_partitions")
+    chosen = {name: getattr(args, name) for name in options}
+    job = start_job(spark, args.name, args.inbox, args.folder, **chosen)
     job.query.awaitTermination()
     job.result.read(spark).show(args.rows, truncate=40)
 
@@ -114,10 +139,12 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     jobs = (load, request_full_load, dry_run, failures, backfill, verify, compact, load_and_report)
-    for job in jobs:
+    for job in (*jobs, undo, audit, reload_dropped):
         command = add(job)
         command.add_argument("environment", help="an environment in the settings file")
         command.add_argument("settings", help="the JSON settings file")
+        if job is reload_dropped:
+            command.add_argument("quarantine", help="the folder for flights that stay unmatched")
 
     command = add(query)
     _add_name(command, {name: run.__doc__.splitlines()[0] for name, run in named_queries().items()})
@@ -131,6 +158,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--data-dir", help="the folder with the lookups, for jobs that curate")
     command.add_argument("--interval", help="keep running, and look this often, as in '1 minute'")
     command.add_argument("--by-month", action="store_true", help="store distinct records by month")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of a batch")
+    command.add_argument(
+        "--state-partitions",
+        type=int,
+        default=Progress.state_partitions,
+        help="over how many tasks a new job spreads its state",
+    )
     return parser
 
 

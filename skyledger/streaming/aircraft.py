@@ -8,7 +8,7 @@ from skyledger.functions.outcomes import was_flown
 from skyledger.functions.times import MINUTES_PER_DAY, period_of, to_timestamp
 from skyledger.operators.curation import with_planned_departure
 from skyledger.schemas import INT, LONG, TEXT, TIMESTAMP, schema
-from skyledger.scratch import cached
+from skyledger.scratch import cached, materialize
 from skyledger.sources.merges import upsert
 from skyledger.sources.table import Table
 from skyledger.streaming.journal import record_and_recall
@@ -35,6 +35,8 @@ MIN_TURNAROUND = 30
 # Positions are stored in this many partitions, which a batch replaces only if it changes them.
 _POSITION_BUCKETS = 8
 
+_STAND = ["slot", "tail_number", "airport"]
+
 
 def positions_table(path: str) -> Table:
     """The table for ``track_positions``."""
@@ -90,8 +92,11 @@ def alert_late_inbounds(
         events = _ground_events(batch).withColumn(
             "period", period_of(f"slot * {MAX_TURNAROUND}", period_days * MINUTES_PER_DAY)
         )
-        known = record_and_recall(f"{progress.checkpoint}/journal", events, batch_id)
-        alerts.replace_partitions(_alerts(known).where(F.col("batch_id") == batch_id))
+        journal, is_new = f"{progress.checkpoint}/journal", F.col("batch_id") == batch_id
+        known = record_and_recall(journal, events, batch_id, lambda rows: rows.distinct())
+        # Earlier events matter only where this batch has one of that aircraft, airport and slot.
+        stands = materialize(known.where(is_new).select(*_STAND), "new-stands")
+        alerts.replace_partitions(_alerts(known.join(stands, _STAND, "semi")).where(is_new))
 
     needed = ["tail_number", "origin_airport", "destination_airport"]
     needed += ["departure", "scheduled_time", "arrival_delay"]
@@ -128,17 +133,16 @@ def _alerts(events: DataFrame) -> DataFrame:
 
     A slot has at most one distinct departure per minute, which bounds the partners of an arrival.
     """
-    stand = ["slot", "tail_number", "airport"]
-    first_seen = events.groupBy(*stand, "planned", "actual").agg(F.min("batch_id").alias("seen"))
+    first_seen = events.groupBy(*_STAND, "planned", "actual").agg(F.min("batch_id").alias("seen"))
     departures = first_seen.where("actual IS NULL").selectExpr(
-        *stand, "planned AS departure", "seen AS departure_seen"
+        *_STAND, "planned AS departure", "seen AS departure_seen"
     )
     return (
         first_seen.where("actual IS NOT NULL")
-        .join(departures, stand)
+        .join(departures, _STAND)
         .where(f"departure > planned AND departure <= planned + {MAX_TURNAROUND}")
         .where(f"departure - actual < {MIN_TURNAROUND}")
-        .groupBy(*stand, "actual", "departure")
+        .groupBy(*_STAND, "actual", "departure")
         .agg(F.min(F.greatest("seen", "departure_seen")).alias("batch_id"))
         .select(
             "tail_number",

@@ -1,4 +1,4 @@
-"""Watching airports: departures in sliding windows, and bursts of cancellations."""
+"""Watching the departures of each airport in sliding windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,6 @@ DELAY_WINDOWS = schema(
     max_delay=INT,
 )
 
-BURSTS = schema(
-    origin_airport=TEXT,
-    burst_start=TIMESTAMP,
-    burst_end=TIMESTAMP,
-    cancelled_count=LONG,
-    weather_count=LONG,
-)
-
 # Windows are stored in periods of this length, each with at most one row per airport and hour.
 _PERIOD_SECONDS = 28 * MINUTES_PER_DAY * 60
 
@@ -58,20 +50,14 @@ def track_delay_windows(
     """
     deadline = to_timestamp(f"(departure + {max_lateness_hours * MINUTES_PER_HOUR})")
     overdue = F.coalesce(F.col("landed_at") > deadline, F.lit(False))
-    counts = ("flight_count", "cancelled_count", "late_count")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         too_late.replace_partitions(
             batch.where(overdue).selectExpr(*DELIVERED_FLIGHTS.names, f"{batch_id} AS batch_id")
         )
         partial = _window_counts(batch.where(~overdue))
-        windows.replace_partitions(
-            record_and_recall(f"{progress.checkpoint}/journal", partial, batch_id)
-            .groupBy("period", "origin_airport", "window_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in counts), F.max("max_delay").alias("max_delay")
-            )
-        )
+        known = record_and_recall(f"{progress.checkpoint}/journal", partial, batch_id, _summed)
+        windows.replace_partitions(_summed(known.distinct()))
 
     departures = with_planned_departure(flights).where("origin_airport IS NOT NULL")
     return progress.start_batches(departures, store)
@@ -92,27 +78,7 @@ def _window_counts(departures: DataFrame) -> DataFrame:
     )
 
 
-def track_cancellation_bursts(
-    flights: DataFrame, bursts: Table, progress: Progress, max_gap_minutes: int = 120
-) -> StreamingQuery:
-    """Keep each airport's bursts: cancellations planned at most ``max_gap_minutes`` apart.
-
-    There is no watermark, so a late record can still join two bursts. The state holds one row per
-    burst, and the gap bounds their number per airport and day.
-    """
-    # Departures are whole minutes; the extra half minute makes a gap of exactly the maximum count.
-    burst = F.session_window("planned_at", f"{60 * max_gap_minutes + 30} seconds")
-    sessions = (
-        with_planned_departure(flights)
-        .where(is_cancelled() & F.isnotnull("origin_airport"))
-        .withColumn("planned_at", to_timestamp("departure"))
-        .groupBy("origin_airport", burst)
-        .agg(
-            F.min("planned_at").alias("burst_start"),
-            F.max("planned_at").alias("burst_end"),
-            F.count("*").alias("cancelled_count"),
-            F.expr("count_if(cancellation_reason = 'B') AS weather_count"),
-        )
-        .select(*BURSTS.names)
-    )
-    return progress.start_snapshots(sessions, bursts)
+def _summed(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("flight_count", "cancelled_count", "late_count"))
+    windows = counts.groupBy("period", "origin_airport", "window_start")
+    return windows.agg(*totals, F.max("max_delay").alias("max_delay"))

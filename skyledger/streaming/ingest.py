@@ -1,12 +1,13 @@
 """Streaming jobs that append flight records to a table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.curation import curate
-from skyledger.schemas import FLIGHTS
+from skyledger.operators.curation import curate, with_event_date
+from skyledger.schemas import DATE, FLIGHTS, schema
 from skyledger.sources.merges import append_distinct
-from skyledger.sources.table import BY_MONTH, Table
+from skyledger.sources.table import Table
 from skyledger.streaming.runs import Progress
 
 
@@ -26,8 +27,12 @@ def ingest_flights(
 
 
 def distinct_records_table(path: str, by_month: bool = False) -> Table:
-    """The table for ``drop_repeats``. Days, the default, mean less to read back for each batch."""
-    return Table(FLIGHTS, path, partition_by=BY_MONTH if by_month else (*BY_MONTH, "day"))
+    """The table for ``drop_repeats``. Days, the default, mean less to read back for each batch.
+
+    All records without a valid date share one partition.
+    """
+    period = "event_month" if by_month else "event_date"
+    return Table(schema(*FLIGHTS, **{period: DATE}), path, partition_by=(period,))
 
 
 def drop_repeats(flights: DataFrame, records: Table, progress: Progress) -> StreamingQuery:
@@ -36,6 +41,7 @@ def drop_repeats(flights: DataFrame, records: Table, progress: Progress) -> Stre
     The table itself remembers what was seen: a batch is compared with the partitions that it falls
     in. A state store would have to hold a second copy of every record for ever.
     """
+    dated = with_event_date(flights).withColumn("event_month", F.trunc("event_date", "month"))
     return progress.start_batches(
-        flights.select(*FLIGHTS.names), lambda rows, _: append_distinct(records, rows)
+        dated.select(*records.schema.names), lambda rows, _: append_distinct(records, rows)
     )

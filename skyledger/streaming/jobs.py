@@ -9,9 +9,11 @@ from skyledger.operators.curation import curate
 from skyledger.schemas import CURATED
 from skyledger.sources.dataset import read_table
 from skyledger.sources.table import Table
-from skyledger.streaming import aircraft, airports, ingest, reports
+from skyledger.streaming import aircraft, airports, bursts, ingest, reports
 from skyledger.streaming.runs import Progress, watch_deliveries, watch_flight_files
 
+BATCH_BYTES = 8 << 30
+
 JOBS = {
     "ingest": "Curate delimited flight files into a target as they appear.",
     "drop-repeats": "Pass each distinct record on once.",
@@ -39,15 +41,20 @@ def start_job(
     data_dir: str | None = None,
     interval: str | None = None,
     by_month: bool = False,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int = Progress.state_partitions,
 ) -> RunningJob:
     """Start or resume one of ``JOBS``, with its checkpoint and its tables below ``folder``.
 
     ``ingest`` watches the inbox for delimited files, the others for Parquet files. Jobs that curate
     take their lookups from the data folder. ``by_month`` makes ``drop-repeats`` store its records
-    by month instead of by day, which suits small volumes.
+    by month instead of by day, which suits small volumes. A backlog is worked off in batches of
+    about ``batch_bytes``.
     """
-    path, progress = f"{folder}/result", Progress(f"{folder}/checkpoint", interval)
-    flights = (watch_flight_files if name == "ingest" else watch_deliveries)(spark, inbox)
+    path = f"{folder}/result"
+    progress = Progress(f"{folder}/checkpoint", interval, state_partitions)
+    watch = watch_flight_files if name == "ingest" else watch_deliveries
+    flights = watch(spark, inbox, maxBytesPerTrigger=batch_bytes)
 
     def lookups() -> list[DataFrame]:
         if data_dir is None:
@@ -78,8 +85,8 @@ def start_job(
             too_late = airports.too_late_table(f"{folder}/too-late")
             query = airports.track_delay_windows(flights, result, too_late, progress)
         case "cancellation-bursts":
-            result = Table(airports.BURSTS, path)
-            query = airports.track_cancellation_bursts(flights, result, progress)
+            result = bursts.bursts_table(path)
+            query = bursts.track_cancellation_bursts(flights, result, progress)
         case _:
             raise ValueError(f"Unknown streaming job {name!r}; there are {list(JOBS)}")
     return RunningJob(query, result)

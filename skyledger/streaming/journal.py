@@ -3,22 +3,48 @@
 Spark bounds its own state with an event-time watermark. One flight mistyped into next year would
 push such a watermark ahead and make it discard sound records; without a watermark the state would
 grow for ever. A journal keeps the past in a table instead, by period of event time, and a batch
-reads back only the periods that it touches.
+opens only the periods that it touches.
 """
 
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.table import Table
 
 
-def record_and_recall(folder: str, entries: DataFrame, batch_id: int) -> DataFrame:
-    """Journal a batch's entries, and return those of all batches in the same ``period`` values.
+def record_and_recall(
+    folder: str,
+    entries: DataFrame,
+    batch_id: int,
+    fold: Callable[[DataFrame], DataFrame],
+    max_files: int = 16,
+) -> DataFrame:
+    """Journal a batch's distinct entries, and return all entries with the same ``period`` values.
 
-    Each entry comes back with its ``batch_id``. A replayed batch replaces its own entries. The
-    journal belongs to one checkpoint, whose batch ids it uses.
+    Each comes back with its ``batch_id``. A replayed batch leaves exact copies, which the caller
+    must not count twice. Once a period has gained more than ``max_files`` batches, those before
+    this one are rewritten as one, by ``fold``. The journal belongs to one checkpoint.
     """
+    spark = entries.sparkSession
     stamped = entries.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    journal = Table(stamped.schema.toNullable(), folder, partition_by=("period", "batch_id"))
-    periods = journal.replace_partitions(stamped, observe=F.collect_set("period"))
-    return journal.read(entries.sparkSession).where(F.col("period").isin(periods))
+    journal = Table(stamped.schema.toNullable(), folder, partition_by=("period",))
+    touched = set(map(str, journal.append(stamped, observe=F.collect_set("period"))))
+    known = journal.read_folders(spark, lambda period: period in touched)
+    crowded = {period for period, writes in _count_writes(known).items() if writes > max_files}
+    if not crowded:
+        return known
+    stored = journal.read_folders(spark, lambda period: period in crowded).distinct()
+    earlier = fold(stored.where(F.col("batch_id") < batch_id).drop("batch_id"))
+    own = stored.where(F.col("batch_id") == batch_id)
+    journal.replace_partitions(own.unionByName(earlier.withColumn("batch_id", F.lit(batch_id - 1))))
+    return journal.read_folders(spark, lambda period: period in touched)
+
+
+def _count_writes(stored: DataFrame) -> Counter[str]:
+    """Per period, the writes behind its files, which are named ``part-<task>-<write>-...``."""
+    places = (path.rpartition("/period=")[2].split("/") for path in stored.inputFiles())
+    writes = {(period, name.split("-")[2]) for period, name in places}
+    return Counter(period for period, _ in writes)

@@ -1,5 +1,6 @@
 """Opening flight streams and starting jobs on them."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.schemas import DELIVERED_FLIGHTS, FLIGHTS
-from skyledger.scratch import cached
-from skyledger.sources.delimited import UNQUOTED, Dialect
+from skyledger.sources.delimited import UNQUOTED, Dialect, parse_files
 from skyledger.sources.table import Table
 
 Store = Callable[[DataFrame, int], None]
@@ -21,8 +21,8 @@ def watch_flight_files(
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    reader = spark.readStream.schema(FLIGHTS).options(**dialect.reader_options(), **options)
-    return reader.csv(folder)
+    text = spark.readStream.options(recursiveFileLookup=True, **options).text(folder)
+    return parse_files(text, FLIGHTS, dialect).drop("file_path")
 
 
 def watch_deliveries(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -63,14 +63,19 @@ class Progress:
 
     def start_aggregate(self, aggregate: DataFrame, mode: str, store: Store) -> StreamingQuery:
         """Like ``start_batches``, for a streaming aggregate in the given output mode."""
-        # A query copies the session's settings as it starts, so the change can be undone at once.
-        settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, self.state_partitions)
+        # Spark sizes the state by a session setting, so the query gets a session of its own.
+        spark, view = aggregate.sparkSession, f"aggregate_{uuid.uuid4().hex}"
+        session = spark.newSession()
+        for key, value in spark.conf.getAll.items():
+            if session.conf.get(key, None) != value:
+                session.conf.set(key, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        aggregate.createGlobalTempView(view)
         try:
-            return self.start(aggregate.writeStream.outputMode(mode).foreachBatch(store))
+            moved = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            return self.start(moved.writeStream.outputMode(mode).foreachBatch(store))
         finally:
-            settings.set(key, usual)
+            spark.catalog.dropGlobalTempView(view)
 
     def start_snapshots(
         self,
@@ -80,11 +85,8 @@ class Progress:
     ) -> StreamingQuery:
         """After each batch, replace a table by ``finish`` of a streaming aggregate's whole state.
 
-        The new content is computed first, so the old one stays readable until it is written.
+        The old content stays readable until all of the new one is written.
         """
-
-        def store(state: DataFrame, _: int) -> None:
-            with cached(finish(state)) as rows:
-                result.overwrite(rows)
-
-        return self.start_aggregate(aggregate, "complete", store)
+        return self.start_aggregate(
+            aggregate, "complete", lambda state, _: result.overwrite(finish(state))
+        )

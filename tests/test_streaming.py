@@ -1,13 +1,16 @@
 """Streaming jobs over several drops. Every job is restarted for each drop, and replays its last."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.curation import curate
 from skyledger.schemas import CURATED
 from skyledger.sources.table import BY_DATE, Table
-from skyledger.streaming import aircraft, airports, ingest, reports
+from skyledger.streaming import aircraft, airports, bursts, ingest, reports
+from skyledger.streaming.jobs import start_job
+from skyledger.streaming.journal import record_and_recall
 from skyledger.streaming.runs import Progress, watch_deliveries, watch_flight_files
-from tests.builders import flight, flights, sources, write_flight_file
+from tests.builders import data_files, flight, flights, sources, write_flight_file
 from tests.support import assert_same_rows, at
 
 
@@ -154,13 +157,54 @@ def test_a_late_cancellation_joins_two_bursts(feed):
     def cancelled(clock, reason="A"):
         return flight(scheduled_departure=clock, cancelled=1, cancellation_reason=reason)
 
-    job = (airports.track_cancellation_bursts, Table(airports.BURSTS, feed.result_path))
+    job = (bursts.track_cancellation_bursts, bursts.bursts_table(feed.result_path))
     assert feed.deliver(*job, cancelled(800), cancelled(1200), cancelled(1401)).count() == 3
     feed.deliver(*job, cancelled(1000, "B"), cancelled(1000, "B"), flight(scheduled_departure=1300))
     assert_same_rows(
-        feed.replay(*job),
+        feed.replay(*job).drop("period"),
         [
             ("AAA", at("2015-01-01 08:00"), at("2015-01-01 12:00"), 4, 2),
             ("AAA", at("2015-01-01 14:01"), at("2015-01-01 14:01"), 1, 0),
         ],
     )
+
+
+def test_bursts_join_across_periods_and_other_periods_are_left_alone(feed):
+    def cancelled(day, clock):
+        return flight(day, scheduled_departure=clock, cancelled=1)
+
+    # One period ends with 2015-01-28.
+    job = (bursts.track_cancellation_bursts, bursts.bursts_table(feed.result_path))
+    early = [cancelled("2015-01-28", 2100), cancelled("2015-01-29", 100)]
+    early += [cancelled("2015-06-01", 0)]
+    assert feed.deliver(*job, *early).count() == 3
+    june = data_files(f"{feed.result_path}/period=592")
+    assert_same_rows(
+        feed.deliver(*job, cancelled("2015-01-28", 2300)).select("burst_start", "cancelled_count"),
+        [(at("2015-01-28 21:00"), 3), (at("2015-06-01 00:00"), 1)],
+    )
+    assert june and june <= data_files(feed.result_path)
+
+
+def test_a_journal_folds_crowded_periods_and_opens_no_other(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("period").agg(F.sum("n").alias("n"))
+
+    # This unreadable file is made up for the test.
+    (tmp_path / "period=2").mkdir()
+    (tmp_path / "period=2" / "broken.parquet").write_text("not parquet")
+    entries = spark.range(1).selectExpr("1L AS period", "10L AS n")
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        known = record_and_recall(str(tmp_path), entries, batch_id, total, max_files=2)
+        assert_same_rows(total(known.distinct()), [(1, 10 * (batch_id + 1))])
+        assert len(data_files(tmp_path / "period=1")) <= 2
+
+
+def test_a_backlog_is_cut_into_batches_and_invalid_dates_share_a_partition(spark, tmp_path):
+    for day in ("2015-02-30", "2015-13-01"):
+        flights(spark, flight(day)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    job = start_job(spark, "drop-repeats", f"{tmp_path}/inbox", f"{tmp_path}/job", batch_bytes=1)
+    job.query.awaitTermination()
+    assert job.query.lastProgress.batchId == 1
+    assert job.result.read(spark).count() == 2
+    assert len({path.parent for path in data_files(job.result.path)}) == 1
