@@ -16,6 +16,9 @@ from skyledger.schemas import FLIGHT_KEY
 
 ITINERARY = Timeline(key=["tail_number"], position="departure", ties=FLIGHT_KEY)
 
+# No aircraft flies so often in a day, but a placeholder for unknown tail numbers can.
+MAX_SLICE_ROWS = 10_000
+
 _LEG = ("tail_number", "destination_airport", "scheduled_departure", "arrival_delay", "cancelled")
 
 
@@ -39,7 +42,7 @@ def fleet_utilization(flights: DataFrame) -> DataFrame:
     )
 
 
-def turnarounds(flights: DataFrame) -> DataFrame:
+def turnarounds(flights: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> DataFrame:
     """Each flight's minutes on the ground since the aircraft's previous flight arrived.
 
     The status is ``overlap`` if it left before that arrival, ``gap`` if it left from another
@@ -57,6 +60,7 @@ def turnarounds(flights: DataFrame) -> DataFrame:
         )
         .dropna()
     )
+    legs = ITINERARY.with_fitted_slices(legs, max_slice_rows)
     return (
         ITINERARY.with_previous(legs, F.struct("destination_airport", "arrival"), "previous")
         .where("previous IS NOT NULL")
@@ -72,7 +76,9 @@ def turnarounds(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_chains(flights: DataFrame, max_gap_minutes: int = MINUTES_PER_DAY) -> DataFrame:
+def delay_chains(
+    flights: DataFrame, max_gap_minutes: int = MINUTES_PER_DAY, max_slice_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
     """The flights that started a run of late-aircraft delays, and the minutes they passed on.
 
     A flight inherits a delay if it reports a late aircraft and the aircraft's previous flight
@@ -85,6 +91,7 @@ def delay_chains(flights: DataFrame, max_gap_minutes: int = MINUTES_PER_DAY) ->
         .where(was_flown())
         .dropna(subset=["tail_number", "departure"])
     )
+    legs = ITINERARY.with_fitted_slices(legs, max_slice_rows)
     handed_on = F.struct("destination_airport", "departure", "arrival_delay")
     inherits = F.expr(
         f"""(late_aircraft_delay > 0

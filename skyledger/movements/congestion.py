@@ -13,6 +13,7 @@ from skyledger.functions.times import (
 from skyledger.operators.timelines import Timeline
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY
+from skyledger.scratch import materialize
 
 
 def peak_periods(flights: DataFrame, length: int = MINUTES_PER_HOUR) -> DataFrame:
@@ -64,10 +65,12 @@ def taxi_queues(flights: DataFrame) -> DataFrame:
     changes are netted per airport and minute, and their running total is the queue, which each
     flight then looks up.
     """
-    taxiing = (
+    taxiing = materialize(
         current_flights(flights, ["scheduled_departure", "departure_delay", "taxi_out"])
         .withColumn("minute", actual_departure())
         .where("taxi_out > 0 AND minute IS NOT NULL")
+        .select(*FLIGHT_KEY, "minute", "taxi_out"),
+        "taxiing",
     )
     changes = (
         taxiing.selectExpr(

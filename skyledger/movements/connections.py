@@ -9,8 +9,8 @@ ready?
 A block's questions and departures are sorted together by the moment at which they really happened,
 so a running count covers exactly the departures that were gone. To restrict it to a part of the
 block, the block's minutes are arranged in a square grid. One running count per row covers the rows
-before the question's cut, and one per column covers the rest. The cost is one shuffle of three rows
-per flight and four sorts.
+before the question's cut, and one per column covers the rest. Equal events are first collapsed into
+one weighted row, so the size of a block follows its minutes and not its flights.
 """
 
 import math
@@ -28,6 +28,8 @@ _FAR = 2**40
 # ready just as a flight leaves still catch it.
 _TAIL, _HEAD, _DEPARTURE = range(3)
 
+_SCOPE = "block, airport, airline, far_end"
+
 # What is counted, and how far along a block's order each count looks.
 _FRAMES = {
     "connection_count": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
@@ -51,19 +53,17 @@ def missed_connections(
     grid = math.ceil(math.sqrt(block_length))
     events = _block_events(_legs(flights, min_transfer), min_transfer, block_length, grid)
 
-    # Departures back to the first flight's origin are counted once more, negatively.
-    for sign, scope in ((1, "block, airport, airline"), (-1, "block, airport, airline, far_end")):
-        for count_part in (_in_whole_rows, _in_own_row):
-            events = events.withColumns(
-                {
-                    name: F.col(name) + sign * count_part(scope, frame, grid)
-                    for name, frame in _FRAMES.items()
-                }
-            )
+    for count_part in (_in_whole_rows, _in_own_row):
+        events = events.withColumns(
+            {name: F.col(name) + count_part(frame, grid) for name, frame in _FRAMES.items()}
+        )
+    # Departures back to the first flight's origin were counted once more, and are taken off.
+    weight = F.expr("IF(far_end IS NULL, n, -n)")
     return (
         events.where(f"kind <> {_DEPARTURE} AND connection_count > 0")
         .groupBy("airline", "airport", "event_date")
-        .agg(*(F.sum(name).alias(name) for name in _FRAMES))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in _FRAMES))
+        .where("connection_count > 0")
     )
 
 
@@ -95,20 +95,26 @@ def _block_events(legs: DataFrame, min_transfer: int, block_length: int, grid: i
     """Each flight's departure and two questions, at their places in their blocks' grids.
 
     A question's place is its cut: a tail starts with that minute and a head ends just before it.
+    Each event is there twice: among all of its airport, and among those with the same ``far_end``.
     """
     departs = f"kind = {_DEPARTURE}"
-    return legs.selectExpr(
+    events = legs.selectExpr(
         "*",
         f"""stack(3, {_DEPARTURE}, departure,
                      {_TAIL}, arrival + {min_transfer},
                      {_HEAD}, arrival + {min_transfer + block_length}) AS (kind, minute)""",
     ).selectExpr(
         "airline",
-        "event_date",
         "kind",
+        "minute",
+        f"IF({departs}, NULL, event_date) AS event_date",
         f"IF({departs}, origin_airport, destination_airport) AS airport",
-        f"IF({departs}, destination_airport, origin_airport) AS far_end",
         f"IF({departs}, leaves, ready) AS moment",
+        f"stack(2, NULL, IF({departs}, destination_airport, origin_airport)) AS far_end",
+    )
+    weighted = events.groupBy(*events.columns).agg(F.count("*").alias("n"))
+    return weighted.selectExpr(
+        "* EXCEPT (minute)",
         f"floor(minute / {block_length}) AS block",
         f"INT(pmod(minute, {block_length}) DIV {grid}) AS grid_row",
         f"INT(pmod(minute, {block_length}) % {grid}) AS grid_column",
@@ -116,23 +122,24 @@ def _block_events(legs: DataFrame, min_transfer: int, block_length: int, grid: i
     )
 
 
-def _in_whole_rows(scope: str, frame: str, grid: int) -> Column:
+def _in_whole_rows(frame: str, grid: int) -> Column:
     """For a head, the departures in the grid rows before the cut's; for a tail, all the others."""
-    window = f"PARTITION BY {scope} ORDER BY moment, kind {frame}"
-    everything = F.expr(f"IF(kind = {_TAIL}, count_if(kind = {_DEPARTURE}) OVER ({window}), 0)")
+    window = f"PARTITION BY {_SCOPE} ORDER BY moment, kind {frame}"
+    departures = f"sum(IF(kind = {_DEPARTURE}, n, 0)) OVER ({window})"
+    everything = F.expr(f"IF(kind = {_TAIL}, {departures}, 0)")
     return everything + _before_cut("grid_row", window, grid)
 
 
-def _in_own_row(scope: str, frame: str, grid: int) -> Column:
+def _in_own_row(frame: str, grid: int) -> Column:
     """The correction for the departures before the cut within the cut's own grid row."""
-    window = f"PARTITION BY {scope}, grid_row ORDER BY moment, kind {frame}"
+    window = f"PARTITION BY {_SCOPE}, grid_row ORDER BY moment, kind {frame}"
     return _before_cut("grid_column", window, grid)
 
 
 def _before_cut(axis: str, window: str, grid: int) -> Column:
     """The departures with a lower ``axis`` than the cut: a head gains them, a tail loses them."""
     counts = " ".join(
-        f"WHEN {place} THEN count_if(kind = {_DEPARTURE} AND {axis} < {place}) OVER ({window})"
-        for place in range(grid)
+        f"WHEN {place} THEN sum(IF(kind = {_DEPARTURE} AND {axis} < {place}, n, 0)) OVER ({window})"
+        for place in range(1, grid)
     )
-    return F.expr(f"IF(kind = {_TAIL}, -1, 1) * CASE {axis} {counts} END")
+    return F.expr(f"IF(kind = {_TAIL}, -1, 1) * CASE {axis} WHEN 0 THEN 0 {counts} END")

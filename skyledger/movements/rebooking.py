@@ -8,6 +8,7 @@ from skyledger.functions.times import planned_departure, to_timestamp
 from skyledger.operators.timelines import Timeline
 from skyledger.operators.versions import current_flights
 from skyledger.schemas import FLIGHT_KEY, ROUTE
+from skyledger.scratch import materialize
 
 
 def next_flights(flights: DataFrame) -> DataFrame:
@@ -16,10 +17,12 @@ def next_flights(flights: DataFrame) -> DataFrame:
     Ties go to the least airline and flight number. Without a later flight its columns are null.
     The search runs over one row per route and minute, which the cancelled flights then look up.
     """
-    legs = (
+    legs = materialize(
         current_flights(flights, ["destination_airport", "scheduled_departure", "cancelled"])
         .withColumn("departure", planned_departure())
         .dropna(subset=["destination_airport", "departure"])
+        .drop("landed_at", "scheduled_departure"),
+        "planned-legs",
     )
     offer = F.when(was_flown(), F.struct("airline", "flight_number", "departure"))
     minutes = legs.groupBy("departure", *ROUTE).agg(F.min(offer).alias("best"))

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import was_flown
@@ -12,7 +12,11 @@ from skyledger.scratch import materialize, materialize_and_measure
 
 
 def timetable(flights: DataFrame) -> DataFrame:
-    """Flown flights with a usable plan: date, origin, ``airport`` reached and planned times."""
+    """Flown flights with a usable plan: date, origin, ``airport`` reached and planned times.
+
+    Those of a route that leave in the same minute are one row, with their number in ``flights`` and
+    their earliest arrival. The timetable therefore follows the routes and not the traffic.
+    """
     columns = ["destination_airport", "scheduled_departure", "scheduled_time", "cancelled"]
     return (
         current_flights(flights, columns)
@@ -25,15 +29,27 @@ def timetable(flights: DataFrame) -> DataFrame:
             planned_arrival().alias("arrival"),
         )
         .dropna()
+        .groupBy("event_date", "origin_airport", "airport", "departure")
+        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("flights"))
     )
 
 
 def busiest_origin(legs: DataFrame) -> str | None:
     """The origin with most flights, ties going to the least code; None without flights."""
-    top = legs.groupBy("origin_airport").count().orderBy(F.desc("count"), "origin_airport").first()
+    origins = legs.groupBy("origin_airport").agg(F.sum("flights").alias("flights"))
+    top = origins.orderBy(F.desc("flights"), "origin_airport").first()
     return top and top.origin_airport
 
 
+def undominated(legs: DataFrame) -> DataFrame:
+    """The legs that no later leg of the same route and date arrives as early as."""
+    route = Window.partitionBy("event_date", "origin_airport", "airport")
+    later = route.orderBy(F.desc("departure"))
+    rival = F.min("arrival").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = legs.withColumn("rival", rival)
+    return ranked.where("rival IS NULL OR arrival < rival").drop("rival", "flights")
+
+
 def earliest_arrivals(
     flights: DataFrame, hub: str | None = None, min_transfer: int = 30
 ) -> DataFrame:
@@ -46,7 +62,7 @@ def earliest_arrivals(
     legs = materialize(timetable(flights), "timetable")
     hub_code = F.lit(busiest_origin(legs) if hub is None else hub).cast("string")
     # Coming back to the hub never helps: the next flight could have been the first.
-    legs = legs.where(F.col("airport") != hub_code)
+    legs = materialize(undominated(legs.where(F.col("airport") != hub_code)), "useful-legs")
     offers = legs.where(F.col("origin_airport") == hub_code)
     stop = ["event_date", "airport"]
     found = legs.selectExpr(*stop, "arrival AS reached", "0 AS leg_count").limit(0)

@@ -51,17 +51,15 @@ def cheapest_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
 
     ``links`` has one row per network and pair of ends, with a positive integer ``cost``, which the
     result repeats as ``direct_cost``. A pass stores only the paths that it found or improved, and
-    the next extends only those, until there are none. While they are few they are extended by whole
-    known paths instead of single links, so a long thin network needs far fewer passes than legs.
+    the next extends only those by one link, until there are none.
     """
     key = [*network, *ENDS]
     links = links.where("from_airport <> to_airport").select(*key, "cost")
-    links, link_count = materialize_and_measure(links, "links", F.count("*"))
-    found, improved, improved_count = links, links, link_count
+    links, improved_count = materialize_and_measure(links, "links", F.count("*"))
+    found, improved = links, links
+    tails = links.toDF(*network, "via", "to_airport", "tail_cost")
     while improved_count:
-        onward = found if improved_count <= link_count else links
         heads = improved.toDF(*network, "from_airport", "via", "head_cost")
-        tails = onward.toDF(*network, "via", "to_airport", "tail_cost")
         offers = (
             heads.join(tails, [*network, "via"])
             .where("from_airport <> to_airport")

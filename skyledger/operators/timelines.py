@@ -4,7 +4,7 @@ A window partitioned by aircraft or airport sends all rows of a busy key to a si
 history is cut into slices of time, which are processed independently. What a slice needs to know
 about its predecessors is worked out from one summary row per slice, and handed to it as an extra
 row that sorts first. The results equal those of the plain window. One key's rows within one slice
-are still sorted by one task, so choose shorter slices for denser histories.
+are still sorted by one task, so ``with_fitted_slices`` cuts crowded histories finer.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTES_PER_DAY, period_of
+from skyledger.scratch import materialize
 
 SLICE = "time_slice"
 
@@ -37,6 +38,19 @@ class Timeline:
     ties: Sequence[str] = ()
     slice_length: int = MINUTES_PER_DAY
 
+    def with_fitted_slices(self, rows: DataFrame, max_rows: int) -> DataFrame:
+        """Store rows and set their slices: one per position for keys that exceed ``max_rows``."""
+        rows = materialize(rows, "timeline")
+        usual = period_of(self.position, self.slice_length)
+        sizes = rows.groupBy(F.xxhash64(*self.key).alias("crowded"), usual).count()
+        crowded = sizes.where(F.col("count") > max_rows).select("crowded").distinct()
+        found = F.xxhash64(*self.key) == F.col("crowded")
+        return (
+            rows.join(materialize(crowded, "crowded-keys"), found, "left")
+            .withColumn(SLICE, F.when(F.isnull("crowded"), usual).otherwise(F.col(self.position)))
+            .drop("crowded")
+        )
+
     def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add, as ``name``, the nearest non-null ``value`` among the earlier rows of the key."""
         latest = F.max_by(name, self._order_where_known(name))
@@ -74,7 +88,8 @@ class Timeline:
 
         With ``upto`` None the fold includes the current row and all rows tied with it.
         """
-        sliced = rows.withColumn(SLICE, period_of(self.position, self.slice_length))
+        usual = period_of(self.position, self.slice_length)
+        sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, usual)
         slices_before = (
             Window.partitionBy(*self.key)
             .orderBy(F.desc(SLICE) if backwards else SLICE)

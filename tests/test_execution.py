@@ -7,15 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import scratch
+from skyledger.movements import connections
 from skyledger.movements import queries as movements
+from skyledger.movements.aircraft import turnarounds
 from skyledger.movements.congestion import taxi_queues
 from skyledger.network import queries as network
 from skyledger.operators import queries as operators
+from skyledger.operators.versions import current_flights
 from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
 from skyledger.schemas import DELIVERED_FLIGHTS
+from skyledger.sources.dataset import read_flights
 from skyledger.statements import statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
+
+FLOWN = {"flight_number": "id", "destination_airport": "'B'", "scheduled_time": "60"}
+FLOWN |= dict.fromkeys(["departure_delay", "arrival_delay", "cancelled"], "0")
 
 
 @pytest.fixture
@@ -66,27 +73,53 @@ def test_a_report_scans_the_flights_once_and_only_its_columns(spark, small_dir,
     assert flight_scans(plan) == ["airline,origin_airport,destination_airport,arrival_delay"]
 
 
+def test_only_repeated_flights_are_shuffled_to_find_their_latest_version(spark, small_dir, plan_of):
+    plan = plan_of(current_flights(read_flights(spark, small_dir)))
+    unrepeated, _, repeated = plan.partition("SortAggregate")
+    assert "LeftAnti" in unrepeated and "ShuffleQueryStage" not in unrepeated
+    assert repeated.count("ShuffleQueryStage") == 1
+    assert repeated.index("ShuffleQueryStage") < repeated.index("LeftSemi")
+
+
 @pytest.mark.parametrize(
-    "query",
+    ("query", "lookups_by_minute"),
     [
-        movements.aircraft_turnarounds,
-        movements.knock_on_delay_chains,
-        movements.airport_peak_hour,
-        movements.missed_connections,
+        (movements.aircraft_turnarounds, 0),
+        (movements.knock_on_delay_chains, 0),
+        (movements.airport_peak_hour, 0),
+        (movements.missed_connections, 0),
+        (movements.taxi_queue_lengths, 1),
+        (movements.rebooking_options, 1),
     ],
 )
-def test_movements_need_one_scan_no_join_and_no_python(spark, small_dir, plan_of, query):
+def test_movements_pair_no_flights_and_need_no_python(
+    spark, small_dir, plan_of, query, lookups_by_minute
+):
     plan = plan_of(query(spark, small_dir))
-    assert len(flight_scans(plan)) == 1
-    assert not re.search("Join|Cartesian|Python", plan)
+    # One scan is for the repeated flights and one for the others.
+    assert len(flight_scans(plan)) <= 2
+    joins = re.findall("Join (?!.*(?:key_hash|crowded)).*", plan)
+    assert len(joins) == lookups_by_minute
+    assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
-@pytest.mark.parametrize("query", [movements.taxi_queue_lengths, movements.rebooking_options])
-def test_lookups_by_minute_need_one_scan_one_join_and_no_python(spark, small_dir, plan_of, query):
-    plan = plan_of(query(spark, small_dir))
-    assert len(flight_scans(plan)) == 1
-    assert plan.count("Join") == 1
-    assert not re.search("NestedLoop|Cartesian|Python", plan)
+def test_a_placeholder_tail_number_is_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    clock = "id % 24 * 100 + id DIV 24 % 60"
+    rows = crowd(spark, **FLOWN, tail_number="'UNKNOWN'", scheduled_departure=clock)
+    per_task = [n for _, n in turnarounds(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 39_999
+    assert max(per_task) < 8_000
+
+
+def test_a_crowded_hub_block_has_rows_per_minute_and_not_per_flight(spark):
+    rows = crowd(spark, **FLOWN, scheduled_departure="IF(id % 2 = 0, 800, 1000) + id % 10")
+    assert connections._block_events(connections._legs(rows, 30), 30, 151, 13).count() == 60
+    onward = {"origin_airport": F.lit("B"), "destination_airport": F.lit("C")}
+    both = rows.union(rows.withColumns(onward))
+    assert_same_rows(
+        connections.missed_connections(both).drop("event_date"), [("XA", "B", 20_000**2, 0)]
+    )
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])

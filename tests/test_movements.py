@@ -9,6 +9,7 @@ import pytest
 
 from skyledger.movements import aircraft, congestion, connections, rebooking
 from skyledger.operators.versions import current_flights
+from skyledger.sources.dataset import read_flights
 from tests.builders import flight, flights
 from tests.support import assert_same_rows, at
 
@@ -106,3 +107,32 @@ def test_connection_counts_equal_those_of_all_pairs(spark, shortest, longest):
         counted.select("airport", "connection_count", "missed_count"),
         [(airport, offered[airport], missed[airport]) for airport in offered],
     )
+
+
+@pytest.mark.parametrize("max_slice_rows", [1, 100])
+def test_turnarounds_follow_the_current_version_of_each_flight(spark, max_slice_rows):
+    plan = {"AAA-BBB": 2200, "BBB-CCC": 2345}
+    legs = [flight(route=route, scheduled_departure=clock) for route, clock in plan.items()]
+    legs += [flight(scheduled_departure=2200, arrival_delay=5, landed="2015-02-01")]
+    legs += [flight("2015-01-02", "CCC-AAA", scheduled_departure=40)]
+    legs += [flight("2015-01-02", "DDD-AAA")]
+    found = aircraft.turnarounds(flights(spark, *legs, flight(day=3, cancelled=1)), max_slice_rows)
+    assert_same_rows(
+        found.select("origin_airport", "previous_destination", "ground_minutes", "status"),
+        [("BBB", "BBB", 40, "ok"), ("CCC", "CCC", -5, "overlap"), ("DDD", "AAA", 500, "gap")],
+    )
+
+
+def test_finer_slices_give_the_same_delay_chains(spark, awkward_dir):
+    rows = read_flights(spark, awkward_dir)
+    assert_same_rows(aircraft.delay_chains(rows, max_slice_rows=1), aircraft.delay_chains(rows))
+
+
+def test_utilization_counts_flown_minutes_per_aircraft(spark):
+    legs = [("N1", 100, 0), ("N1", 50, 0), ("N2", None, 0), ("N3", 70, 1), (None, 70, 0)]
+    rows = [
+        flight(flight_number=number, tail_number=tail, elapsed_time=minutes, cancelled=cancelled)
+        for number, (tail, minutes, cancelled) in enumerate(legs)
+    ]
+    found = aircraft.fleet_utilization(flights(spark, *rows, rows[0]))
+    assert_same_rows(found.drop("event_date"), [("XA", 2, 3, 75.0, 150)])

@@ -81,3 +81,15 @@ def test_a_journey_takes_the_fewest_legs_that_reach_the_earliest_flight(spark):
             ("C", at("2015-01-01 11:30"), 2),
         ],
     )
+
+
+def test_the_timetable_keeps_only_legs_that_can_be_the_best(spark):
+    plans = [(1000, 60), (1000, 70), (1000, 60), (900, 120), (800, 60)]
+    rows = [
+        flight(flight_number=number, scheduled_departure=clock, scheduled_time=minutes)
+        for number, (clock, minutes) in enumerate(plans)
+    ]
+    legs = journeys.timetable(flights(spark, *rows))
+    assert_same_rows(legs.select("flights"), [(3,), (1,), (1,)])
+    useful = journeys.undominated(legs).selectExpr("departure % 1440", "arrival % 1440")
+    assert_same_rows(useful, [(480, 540), (600, 660)])
