@@ -23,6 +23,7 @@ from skyledger.llm import tree_model
 from skyledger.llm.html_tree import Forest
 from skyledger.llm.page_features import N_FEATURES, Layout
 from skyledger.llm.page_layouts import starter_pages
+from skyledger.llm.sampling import stable_sample
 from skyledger.llm.tasks import Batches, map_batches, slices
 
 _BLOCK_BREAK = "\n\n"
@@ -31,8 +32,8 @@ _SLICE_BYTES = 1 << 20
 
 def sample_pages(pages: DataFrame, max_pages: int = 200, max_bytes: int = 200_000) -> DataFrame:
     """A stable sample to train on, bounded in the number of pages and in the size of each."""
-    fitting = pages.where(F.octet_length("html") <= max_bytes)
-    return fitting.orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = stable_sample(pages, F.xxhash64("html"), max_pages)
+    return sample.where(F.octet_length("html") <= max_bytes)
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on a sample that its markup labels."""
     pages = read_table(spark, data_dir, "pages")
-    labelled = html_extraction.label_by_markup(html_extraction.sample_pages(pages))
+    labelled = html_extraction.label_by_markup(html_extraction.sample_pages(pages.select("html")))
     return html_extraction.extract_text(pages, html_extraction.train(labelled))
 
 

@@ -26,6 +26,7 @@ from skyledger.llm.arrays import list_sums, offsets_of, owners, ranges
 from skyledger.llm.block_max import BlockMaxIndex, SparseRows
 from skyledger.llm.bloom import without
 from skyledger.llm.odd_sketches import shingle_sets
+from skyledger.llm.sampling import stable_sample
 from skyledger.llm.tasks import Batches, map_batches, slices
 from skyledger.llm.words import split_words
 from skyledger.scratch import materialize
@@ -135,8 +136,9 @@ def _text_hash() -> Column:
 def _sample_labels(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     usable = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
     merged = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    shuffled = merged.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
-    return F.broadcast(materialize(shuffled.limit(settings.max_examples), "examples"))
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
+    sample = stable_sample(materialize(merged, "labels"), draw, settings.max_examples)
+    return F.broadcast(materialize(sample, "examples"))
 
 
 def _select_terms(docs: DataFrame, examples: DataFrame, settings: Settings) -> list[str]:

@@ -1,4 +1,4 @@
-"""Bloom filters, row numbers and connected components, which several operators share."""
+"""Bloom filters, samples, row numbers and connected components, which several operators share."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import bloom
 from skyledger.llm.components import connected_components
 from skyledger.llm.numbering import number_rows
+from skyledger.llm.sampling import stable_sample
 from tests.llm.builders import table
 from tests.support import assert_same_rows, rows_of
 
@@ -29,6 +30,12 @@ def test_a_filter_never_outgrows_its_bound(spark):
         assert built.split(rows, key_hash)[1].isEmpty()
 
 
+@pytest.mark.parametrize("size", [3, 500, 9000])
+def test_a_sample_holds_the_rows_with_the_least_draws(spark, size):
+    rows, draw = spark.range(8000), F.xxhash64("id")
+    assert_same_rows(stable_sample(rows, draw, size), rows.orderBy(draw).limit(size))
+
+
 def test_a_group_of_tied_rows_is_numbered_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(9000).selectExpr("IF(id < 8000, NULL, id % 2) AS kind", "id DIV 8000 AS age")
