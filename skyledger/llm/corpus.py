@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.toxicity import Examples, sample_examples
+
+LABEL_FOLDS = 5
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -22,3 +25,9 @@ def held_out(folds: int) -> Column:
     A document without an id is always held out.
     """
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
+def training_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """The labelled documents that toxicity scores learn from; one fold of labels is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+    return sample_examples(read_table(spark, data_dir, "documents"), labels)

@@ -15,10 +15,9 @@ from skyledger.llm import (
     toxicity,
     vector_search,
 )
-from skyledger.llm.corpus import held_out, read_table
+from skyledger.llm.corpus import LABEL_FOLDS, held_out, read_table, training_examples
 from skyledger.llm.odd_sketches import Similarity
 
-LABEL_FOLDS = 5
 MIX_RECIPE = mixing.Recipe(weights=(1, 2, 3), budget=1.0, max_epochs=3)
 SHARDS = 8
 
@@ -79,16 +78,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that may be learnt from; a fifth is held out."""
-    return read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, with the labelled example that is most like it."""
     docs = read_table(spark, data_dir, "documents")
     nearest = F.get("evidence", 0)
-    return toxicity.score_toxicity(docs, training_labels(spark, data_dir)).select(
+    return toxicity.score_toxicity(docs, training_examples(spark, data_dir)).select(
         "doc_id",
         held_out(LABEL_FOLDS).alias("held_out"),
         "score",

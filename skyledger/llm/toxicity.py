@@ -14,6 +14,7 @@ ignored. Without a toxic example every score is 0, and an empty table gives an e
 
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +39,22 @@ _DOUBT = 0.25
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` bounds the seeded sample of labelled rows that the classifier is fitted on.
+    """How many neighbours vote, and which terms form the vocabulary.
 
-    With ``max_terms`` it also bounds the index, which is broadcast. A term is admitted if the share
-    of toxic examples among those with it is ``min_precision`` or more, and its log-likelihood ratio
-    statistic ``min_evidence`` or more.
+    A term is admitted if the share of toxic examples among those with it is ``min_precision`` or
+    more, and its log-likelihood ratio statistic ``min_evidence`` or more.
     """
 
     neighbours: int = 10
-    max_examples: int = 30_000
     max_terms: int = 2_000
     min_precision: float = 0.85
     min_evidence: float = 15.0
-    seed: int = 0
+
+
+class Examples(NamedTuple):
+    """A bounded, stored table of ``doc_id, toxic, text``, as ``sample_examples`` makes it."""
+
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -71,18 +75,34 @@ class _Classifier:
         return _logistic(self.curve[0] * votes + self.curve[1])
 
 
+def sample_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, seed: int = 0
+) -> Examples:
+    """A seeded sample of at most ``max_examples`` labelled documents, to fit the classifier on.
+
+    That and ``Settings.max_terms`` bound the index, which is broadcast. ``labels`` has ``doc_id``
+    and ``toxic``. Values other than 0 and 1 are ignored, as are labels without a document. An id
+    that is labelled both ways counts as toxic, and one with several texts takes the least.
+    """
+    usable = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
+    merged = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    sample = stable_sample(materialize(merged, "labels"), draw, max_examples)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    single = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return Examples(materialize(single, "examples"))
+
+
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+    docs: DataFrame, examples: Examples, settings: Settings = Settings()
 ) -> DataFrame:
     """Per input row: ``doc_id, text_hash, score`` and ``evidence``, its nearest examples.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Values other than 0 and 1 are ignored, as are labels
-    without a document. A document labelled both ways counts as toxic.
+    The examples may come from another corpus.
     """
-    examples = _sample_labels(docs, labels, settings)
-    vocabulary = _select_terms(docs, examples, settings)
+    vocabulary = _select_terms(examples.rows, settings)
     counts = materialize(_term_counts(docs, vocabulary), "term-counts")
-    classifier = _fit(counts, examples, len(vocabulary), settings)
+    classifier = _fit(examples.rows, vocabulary, _idf(counts, len(vocabulary)), settings)
     return map_batches(
         counts,
         partial(_classify, classifier=docs.sparkSession.sparkContext.broadcast(classifier)),
@@ -92,10 +112,10 @@ def score_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, settings: Settings = Settings()
+    docs: DataFrame, examples: Examples, threshold: float = 0.5, settings: Settings = Settings()
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
-    scores = score_toxicity(docs, labels, settings)
+    scores = score_toxicity(docs, examples, settings)
     toxic = scores.where(F.col("score") >= threshold).select(F.struct("doc_id", "text_hash"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash())
     return without(docs, key, toxic)
@@ -133,24 +153,12 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _sample_labels(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
-    usable = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
-    merged = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-    sample = stable_sample(materialize(merged, "labels"), draw, settings.max_examples)
-    return F.broadcast(materialize(sample, "examples"))
-
-
-def _select_terms(docs: DataFrame, examples: DataFrame, settings: Settings) -> list[str]:
+def _select_terms(examples: DataFrame, settings: Settings) -> list[str]:
     """The terms that occur mostly in toxic examples, and too often for chance.
 
     Near copies of one text count once, or every rare word of a much-copied text would qualify.
     """
-    families = map_batches(
-        docs.select("doc_id", "text").join(examples, "doc_id").select("toxic", "text"),
-        _list_terms,
-        "family long, toxic int, term string",
-    )
+    families = map_batches(examples, _list_terms, "family long, toxic int, term string")
     counts = materialize(
         families.distinct()
         .groupBy("term")
@@ -180,19 +188,22 @@ def _term_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     )
 
 
-def _fit(counts: DataFrame, examples: DataFrame, width: int, settings: Settings) -> _Classifier:
-    frequencies = np.zeros(width)
+def _idf(counts: DataFrame, n_terms: int) -> np.ndarray:
+    frequencies = np.zeros(n_terms)
     for term, frequency in counts.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = frequency
-    idf = 1 + np.log((1 + counts.count()) / (1 + frequencies))
+    return 1 + np.log((1 + counts.count()) / (1 + frequencies))
+
 
-    # One text per example. Sorting by terms puts like examples in one block, for tight bounds.
-    first = F.min(F.struct("text_hash", "terms", "counts")).alias("first")
-    labelled = counts.join(examples, "doc_id").groupBy("doc_id", "toxic").agg(first)
-    table = labelled.select("doc_id", "toxic", "first.*").orderBy("terms", "doc_id").toArrow()
+def _fit(
+    examples: DataFrame, vocabulary: list[str], idf: np.ndarray, settings: Settings
+) -> _Classifier:
+    labelled = _term_counts(examples, vocabulary).join(examples.drop("text"), "doc_id")
+    # Sorting by terms puts like examples in one block, for tight bounds.
+    table = materialize(labelled, "example-terms").orderBy("terms", "doc_id").toArrow()
     vectors = tf_idf(_sparse_rows(table), idf)
     doc_ids, toxic, texts = (table[name].to_numpy() for name in ("doc_id", "toxic", "text_hash"))
-    index = BlockMaxIndex(vectors, width)
+    index = BlockMaxIndex(vectors, len(vocabulary))
     classifier = _Classifier(idf, index, doc_ids, toxic, settings.neighbours)
     if not toxic.any():
         return classifier

@@ -26,8 +26,9 @@ def labelled_texts(count):
 TEXTS, TOXIC = zip(*labelled_texts(400), strict=True)
 
 
-def labels(spark, rows):
-    return with_clashes(table(spark, "doc_id long, toxic int", rows))
+def examples(docs, labels, **options):
+    known = with_clashes(table(docs.sparkSession, "doc_id long, toxic int", labels))
+    return toxicity.sample_examples(docs, known, **options)
 
 
 @pytest.mark.parametrize(("k", "block_rows"), [(1, 4), (7, 16), (900, 32)])
@@ -49,7 +50,7 @@ def test_evidence_has_the_best_cosines_under_frequencies_of_the_whole_corpus(spa
     tf = [[1 + math.log(found[word]) if found[word] else 0 for word in INSULTS] for found in counts]
     vectors = np.array(tf) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    known = labels(spark, enumerate(TOXIC[:300]))
+    known = examples(documents(spark, enumerate(TEXTS[:300])), enumerate(TOXIC))
     for row in toxicity.score_toxicity(documents(spark, enumerate(TEXTS)), known).collect():
         cosines = vectors[:300] @ vectors[row.doc_id]
         best = sorted(cosines[cosines > 0], reverse=True)[:10]
@@ -81,13 +82,15 @@ def test_only_toxic_rows_go_whatever_their_ids_and_lengths(spark):
     toxic = [(None, "You,GROBNIK! (Zänker)"), *[(2000, "w1 " * 300_000 + "FLURP ZÄNKER")] * 2]
     known = [*enumerate(TOXIC), (0, 0), (1, None), (2, 7), (None, 1), (9999, 1), (1000, 0)]
     docs = with_clashes(documents(spark, [*enumerate(TEXTS), *clean, *toxic]))
-    sampling = toxicity.Settings(max_examples=300)
-    kept = toxicity.drop_toxic(docs, labels(spark, known), settings=sampling)
+    sample = examples(docs, known, max_examples=300)
+    assert sample.rows.count() == 300
+    kept = toxicity.drop_toxic(docs, sample)
     clean += [(n, text) for n, text in enumerate(TEXTS) if not TOXIC[n]]
     assert_same_rows(kept, with_clashes(documents(spark, clean)))
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark):
-    scores = toxicity.score_toxicity(documents(spark, [(1, "flurp"), (2, None)]), labels(spark, []))
+    docs, nothing = documents(spark, [(1, "flurp"), (2, None)]), documents(spark, [])
+    scores = toxicity.score_toxicity(docs, examples(docs, []))
     assert_same_rows(scores.select("doc_id", "score", "evidence"), [(1, 0.0, []), (2, 0.0, [])])
-    assert toxicity.score_toxicity(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
+    assert toxicity.score_toxicity(nothing, examples(nothing, [(1, 1)])).collect() == []
