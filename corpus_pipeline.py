@@ -8,15 +8,15 @@ repeated rows and empty tables is what its operator does; further columns pass t
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from skyledger.llm.corpus import read_table
+from skyledger.llm.corpus import read_table, training_examples
 from skyledger.llm.odd_sketches import Similarity
-from skyledger.llm.queries import MIX_RECIPE, training_labels
+from skyledger.llm.queries import MIX_RECIPE
 from skyledger.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, training_examples(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
