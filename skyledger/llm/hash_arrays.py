@@ -1,20 +1,32 @@
 """Read-only maps from 63-bit hashes to a few integers, as sorted arrays that workers memory-map.
 
-A map is split by hash range into shard files, each written by the Spark task that counted it. An
-entry is one 64-bit integer. Its high bits are the hash's place within the shard's range, and its
-low bits number one of the shard's distinct value rows. With shards of bounded size, the chance that
-an absent hash matches an entry does not grow with the map: about 1e-9 for a million entries.
+A map is split by hash range into shard files, each written by the Spark task that counted it. In a
+shard, the leading bits of the sorted hashes are replaced by a directory with a dozen entries per
+bucket. An entry keeps the next 32 bits and the number of one of the shard's distinct value rows,
+five or six bytes in all. The chance that an absent hash matches an entry is about 3e-9, whatever
+the size of the map. An ``exact`` map keeps all bits.
 """
 
-import tempfile
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from skyledger.llm.arrays import mix64, runs
+from skyledger.llm.arrays import mix64, offsets_of, runs
+
+_FETCHED_SHARDS = 32
+
+
+class _Shard(NamedTuple):
+    """The arrays of a shard file, in their order there."""
+
+    values: np.ndarray
+    remainders: np.ndarray
+    directory: np.ndarray
+    codes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -24,6 +36,7 @@ class HashArrays:
     folder: str
     shards: int
     width: int
+    exact: bool = False
 
     def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's shard, and its place there stretched back to 63 bits. Both keep key order."""
@@ -36,41 +49,78 @@ class HashArrays:
         The file appears by a rename, and a repeated task writes the same bytes.
         """
         _, first, codes = np.unique(hash_columns(values), return_index=True, return_inverse=True)
-        code_bits = len(first).bit_length()
-        entries = np.sort(self.locate(keys)[1] >> code_bits << code_bits | codes)
-        content = np.concatenate([[len(entries)], entries, values[:, first].ravel()])
-        write_file(f"{self.folder}/{shard}.bin", content.astype("<i8").data)
+        buckets, remainders = self.split(self.locate(keys)[1], len(keys))
+        directory = offsets_of(np.bincount(buckets, minlength=1 << _bucket_bits(len(keys))))
+        arrays = _Shard(values[:, first], remainders, directory, codes)
+        sizes = len(keys), len(first)
+        parts = [np.array(sizes, "<i8").tobytes()]
+        for array, (kind, _) in zip(arrays, self._layout(*sizes), strict=True):
+            parts.append(array.astype(kind).tobytes())
+        write_file(f"{self.folder}/{shard}.bin", b"".join(parts))
+
+    def map_shard(self, shard: int) -> _Shard:
+        """A shard's arrays as views of its file."""
+        content = map_file(f"{self.folder}/{shard}.bin")
+        arrays = [np.frombuffer(content, "<i8", 2)]
+        for kind, count in self._layout(*arrays[0].tolist()):
+            arrays.append(np.frombuffer(content, kind, count, sum(read.nbytes for read in arrays)))
+        return _Shard(arrays[1].reshape(self.width, -1), *arrays[2:])
+
+    def split(self, places: np.ndarray, entries: int) -> tuple[np.ndarray, np.ndarray]:
+        """The directory bucket and the remainder of places in a shard with so many entries."""
+        shift = 63 - _bucket_bits(entries)
+        return places >> shift, places if self.exact else (places >> shift - 32).astype(np.uint32)
+
+    def _layout(self, entries: int, value_rows: int) -> list[tuple[np.dtype | str, int]]:
+        return [
+            ("<i8", self.width * value_rows),
+            ("<i8" if self.exact else "<u4", entries),
+            ("<u4", (1 << _bucket_bits(entries)) + 1),
+            (np.min_scalar_type(value_rows), entries),
+        ]
 
 
 class MappedArrays:
-    """Lookups in a stored map. A shard is mapped when first needed, and paged in by the system."""
+    """Lookups in a stored map. A shard is mapped when first needed, and paged in by the system.
+
+    Shards that have to be fetched take up memory, so only some of them are kept between lookups.
+    """
 
     def __init__(self, arrays: HashArrays) -> None:
         self._arrays = arrays
-        self._shards: dict[int, np.ndarray] = {}
+        self._shards: dict[int, _Shard] = {}
+        mounted = isinstance(_resolve(arrays.folder)[0], fs.LocalFileSystem)
+        self._max_kept = arrays.shards if mounted else _FETCHED_SHARDS
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """One column of values per key; zeros for an absent one."""
         order = np.argsort(keys)
         shards, places = self._arrays.locate(keys[order])
         result = np.zeros((self._arrays.width, len(keys)), np.int64)
-        for shard, wanted in runs(shards):
-            entries, values = self._open(shard)
-            if len(entries):
-                code_bits = values.shape[1].bit_length()
-                floors = places[wanted] >> code_bits << code_bits
-                codes = entries.take(np.searchsorted(entries, floors), mode="clip") ^ floors
-                found = codes < values.shape[1]
-                result[:, order[wanted][found]] = values[:, codes[found]]
+        for number, wanted in runs(shards):
+            shard = self._shards.get(number) or self._arrays.map_shard(number)
+            if len(self._shards) < self._max_kept:
+                self._shards[number] = shard
+            if len(shard.codes):
+                buckets, remainders = self._arrays.split(places[wanted], len(shard.codes))
+                found, entries = _search(shard, buckets, remainders)
+                result[:, order[wanted][found]] = shard.values[:, shard.codes[entries[found]]]
         return result
 
-    def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self._shards:
-            mapped = map_file(f"{self._arrays.folder}/{shard}.bin")
-            self._shards[shard] = np.frombuffer(mapped, "<i8")
-        content = self._shards[shard]
-        end = 1 + content[0]
-        return content[1:end], content[end:].reshape(self._arrays.width, -1)
+
+def _bucket_bits(entries: int) -> int:
+    return (entries >> 4).bit_length()
+
+
+def _search(
+    shard: _Shard, buckets: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Binary searches within buckets, all in step: whether each remainder is there, and where."""
+    low, end = shard.directory[buckets].astype(np.int64), shard.directory[buckets + 1]
+    for bit in reversed(range(int((end - low).max()).bit_length())):
+        probe = low + (1 << bit) - 1
+        low += ((probe < end) & (shard.remainders.take(probe, mode="clip") < wanted)) << bit
+    return (low < end) & (shard.remainders.take(low, mode="clip") == wanted), low
 
 
 def hash_columns(columns: np.ndarray) -> np.ndarray:
@@ -86,7 +136,7 @@ def extend_hashes(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (mix64(keys + values) >> np.uint64(1)).view(np.int64)
 
 
-def write_file(location: str, content: bytes | memoryview) -> None:
+def write_file(location: str, content: bytes) -> None:
     """Write a whole file on shared storage, so that readers never see a part of it."""
     file_system, path = _resolve(location)
     file_system.create_dir(path.rpartition("/")[0])
@@ -97,17 +147,16 @@ def write_file(location: str, content: bytes | memoryview) -> None:
 
 
 def map_file(location: str) -> pa.Buffer:
-    """Memory-map a file. One in a store that is not mounted is mapped from a disposable copy."""
+    """Memory-map a file, or fetch it if it is in a store that is not mounted."""
     file_system, path = _resolve(location)
     if isinstance(file_system, fs.LocalFileSystem):
         with pa.memory_map(path) as mapped:
             return mapped.read_buffer()
-    with tempfile.NamedTemporaryFile() as copy:
-        fs.copy_files(path, copy.name, source_filesystem=file_system)
-        return map_file(copy.name)
+    with file_system.open_input_file(path) as remote:
+        return remote.read_buffer()
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://"))

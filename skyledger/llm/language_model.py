@@ -42,6 +42,9 @@ _END = "\n"
 # An n-gram has five statistics: its adjusted count, and as a context the sum of its followers'
 # adjusted counts and how many of those are 1, 2 and more.
 _STATISTICS = 5
+# The sums from which those follow; see _store_ngrams.
+_SUMS = 6
+_HELD_WORDS = 1 << 20
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _SMALLEST_SHARD = 30_000
 
@@ -66,19 +69,16 @@ class LanguageModel:
 
     def vocabulary(self) -> HashArrays:
         """Each word's count and id."""
-        return HashArrays(f"{self.folder}/vocabulary", self.vocabulary_shards, 2)
+        return HashArrays(f"{self.folder}/vocabulary", self.vocabulary_shards, 2, exact=True)
 
     def ngrams(self, order: int) -> HashArrays:
-        """The statistics of the n-grams of one order."""
-        return HashArrays(f"{self.folder}/order-{order}", self.shards, self.statistics(order))
-
-    def statistics(self, order: int) -> int:
-        """How many statistics an order has. The longest n-grams are never a context."""
-        return 1 if order == self.order else _STATISTICS
+        """The statistics of the n-grams of one order. The longest are never a context."""
+        width = 1 if order == self.order else _STATISTICS
+        return HashArrays(f"{self.folder}/order-{order}", self.shards, width)
 
 
 def train(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_tokens: int = 700_000
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_tokens: int = 1_000_000
 ) -> LanguageModel:
     """Count a model from all texts, into a new ``folder`` or one in the session's shared space.
 
@@ -99,8 +99,8 @@ def train(
 
     messages = map_batches(texts, partial(_count_ngrams, model=model), ngram_counts.MESSAGES)
     for n in range(order, 0, -1):
-        finish = partial(_store_ngrams, model, n)
-        messages = ngram_counts.sum_shards(messages, shards, (n, model.statistics(n)), finish)
+        shape, finish = (n, 1 if n == order else _SUMS), partial(_store_ngrams, model, n)
+        messages = ngram_counts.sum_shards(messages, shards, shape, finish)
     summaries = ngram_counts.collect_summaries(messages)
     total, *of_count = summaries[1]
     model = replace(
@@ -161,10 +161,14 @@ class _Tokens:
 
 
 def _count_words(batches: Batches, model: LanguageModel) -> Batches:
+    held = none = np.empty((2, 0), np.int64)
     for batch in slices(batches, "text"):
         tokens = _Tokens(batch["text"], 1)
-        counts = np.stack([tokens.hashes, np.bincount(tokens.codes)])
-        yield ngram_counts.deal(counts, 1, model.vocabulary())
+        held = np.concatenate([held, [tokens.hashes, np.bincount(tokens.codes)]], axis=1)
+        if held.shape[1] > _HELD_WORDS:
+            yield ngram_counts.deal(held, 1, model.vocabulary())
+            held = none
+    yield ngram_counts.deal(held, 1, model.vocabulary())
 
 
 def _store_words(model: LanguageModel, shard: int, keys: np.ndarray, words: np.ndarray) -> Batches:
@@ -188,25 +192,38 @@ def _count_ngrams(batches: Batches, model: LanguageModel) -> Batches:
 
 
 def _store_ngrams(
-    model: LanguageModel, n: int, shard: int, keys: np.ndarray, counts: np.ndarray
+    model: LanguageModel, n: int, shard: int, keys: np.ndarray, sums: np.ndarray
 ) -> Batches:
     """Store one shard of order ``n``, and send what it adds to the order below.
 
-    An n-gram adds 1 to its suffix, which thereby counts the distinct words before it. One with two
-    start tokens is only a padded shorter n-gram, so it hands down its whole count instead.
+    An n-gram adds its count to its suffix, and 1 to the suffix's adjusted count, which is thus the
+    number of distinct words before it. One with two start tokens is only a padded shorter n-gram,
+    and hands down its count to both.
+
+    A context is presumed to have a new follower at each of its occurrences. So only the n-grams
+    that repeat, which are few, report to their context: by how much its total and its followers
+    with an adjusted count of 1 fall short of that, and whether they have an adjusted count of 2 or
+    more.
     """
-    padded = counts[1] == _START if n > 1 else np.zeros(len(keys), bool)
-    model.ngrams(n).write_shard(shard, keys[~padded], counts[n:, ~padded])
-    adjusted = np.where(padded, 0, counts[n])
-    of_count = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
-    yield ngram_counts.summarize(shard, n, [adjusted.sum(), *of_count])
-    if n > 1:
-        none = np.zeros(len(keys), bool)
-        suffixes = [*counts[1:n], np.where(padded, counts[n], adjusted > 0), none, none, none, none]
-        contexts = [*counts[: n - 1], none, adjusted, adjusted == 1, adjusted == 2, adjusted > 2]
-        for rows, used in ((suffixes, counts[n] > 0), (contexts, adjusted > 0)):
-            shorter = np.stack([row[used] for row in rows])
-            yield ngram_counts.deal(shorter, n - 1, model.ngrams(n - 1))
+    ids, count = sums[:n], sums[n]
+    statistics = [count]
+    if n < model.order:
+        adjusted, total_short, ones_short, twos, more = sums[n + 1 :]
+        statistics = [adjusted, count - total_short, count - ones_short, twos, more]
+    adjusted, real = statistics[0], ids[1] != _START if n > 1 else np.ones(len(keys), bool)
+    model.ngrams(n).write_shard(shard, keys[real], np.stack([row[real] for row in statistics]))
+    of_count = np.bincount(np.minimum(adjusted[real], 5), minlength=6)[1:]
+    yield ngram_counts.summarize(shard, n, [adjusted[real].sum(), *of_count])
+    if n == 1:
+        return
+    none = np.zeros(len(keys), bool)
+    suffixes = [*ids[1:], count, np.where(real, 1, count), none, none, none, none]
+    # The start token is nobody's suffix, so its followers bring it its count.
+    opening = np.where(ids[-2] == _START, count, 0)
+    shortfalls = [count - adjusted, count - (adjusted == 1), adjusted == 2, adjusted > 2]
+    contexts = [*ids[:-1], opening, none, *shortfalls]
+    for rows, used in ((suffixes, ~none), (contexts, real & (count + opening > 1))):
+        yield ngram_counts.deal(np.stack([row[used] for row in rows]), n - 1, model.ngrams(n - 1))
 
 
 def _score(batches: Batches, model: LanguageModel, smoothing: float) -> Batches:

@@ -1,4 +1,4 @@
-"""Summing counts per n-gram in a Spark shuffle, at about four bytes per n-gram.
+"""Summing counts per n-gram in a Spark shuffle, at four or five bytes per n-gram.
 
 Counts are an integer matrix with one column per n-gram: ``order`` rows of word ids, then rows of
 numbers to add up. A task combines equal n-grams first. It then deals them out by the hash of the
