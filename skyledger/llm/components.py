@@ -12,7 +12,7 @@ from skyledger.scratch import materialize, materialize_and_measure
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``a, b``: each ``node`` with the smallest node that it reaches, its ``component``.
 
-    The smallest nodes themselves are left out. Each round contracts what a task can see into stars,
+    The smallest nodes themselves are left out. Each pass contracts what a task can see into stars,
     hooks every node to its smallest neighbour, and lets it skip to that one's parent. Paths halve,
     and the number of links never grows.
     """

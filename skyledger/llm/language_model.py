@@ -116,7 +116,7 @@ def score(docs: DataFrame, model: LanguageModel, unigram_smoothing: float = 0.1)
     """Per input row: ``doc_id, n_tokens, n_known, unigram_score, score, perplexity``.
 
     ``score`` is the model's log10 probability of the whole text. ``unigram_score`` is that of plain
-    word counts with ``unigram_smoothing`` added to each, a baseline to judge the model by.
+    word counts with ``unigram_smoothing`` added to each, a baseline for the model.
     """
     scored = map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"),

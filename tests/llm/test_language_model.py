@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
-from skyledger.llm import language_model, queries
+from skyledger.llm import hash_arrays, language_model, queries
 from skyledger.llm.hash_arrays import HashArrays, MappedArrays
 from skyledger.llm.language_model import LanguageModel
 from tests.llm.builders import ODD_TEXTS, documents, prose, with_clashes, words_of, write_corpus
@@ -111,7 +112,12 @@ def test_a_model_of_nothing_gives_probability_one(spark):
     assert_same_rows(scored, [(1, 3, 0, 0.0, 0.0, 1.0)])
 
 
-def test_hash_arrays_return_what_was_stored_and_nothing_else(tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_hash_arrays_return_what_was_stored_and_nothing_else(tmp_path, monkeypatch, mounted):
+    if not mounted:
+        store = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(hash_arrays, "_resolve", lambda path: (store, path.lstrip("/")))
+        monkeypatch.setattr(hash_arrays, "_FETCHED_SHARDS", 2)
     rng = np.random.default_rng(0)
     keys = np.sort(np.append(rng.integers(1 << 63, size=50_000), [0, (1 << 63) - 1]))
     values, arrays = rng.integers(1, 50, (2, len(keys))), HashArrays(str(tmp_path), 7, 2)
