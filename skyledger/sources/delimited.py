@@ -10,8 +10,8 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,11 +74,11 @@ def mark_headers(text: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = np.zeros(1, np.int64)
+        previous = pa.nulls(1, pa.int64())
         for batch in batches:
-            values = np.concatenate([previous, batch.to_numpy()])
-            previous = values[-1:]
-            yield pa.array(values[1:] != values[:-1])
+            values = pa.concat_arrays([previous, batch])
+            before, previous = values[:-1], values[-1:]
+            yield pc.or_kleene(pc.is_null(before), pc.not_equal(batch, before))
 
     lines = text.where(~is_blank("value")).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS start", "value AS line_text"
