@@ -24,10 +24,9 @@ from skyledger.llm.html_tree import Forest
 from skyledger.llm.page_features import N_FEATURES, Layout
 from skyledger.llm.page_layouts import starter_pages
 from skyledger.llm.sampling import stable_sample
-from skyledger.llm.tasks import Batches, map_batches, slices
+from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, slices
 
 _BLOCK_BREAK = "\n\n"
-_SLICE_BYTES = 1 << 20
 
 
 def sample_pages(pages: DataFrame, max_pages: int = 200, max_bytes: int = 200_000) -> DataFrame:
@@ -82,13 +81,13 @@ def _join_blocks(layout: Layout, chosen: np.ndarray) -> pa.Array:
 
 
 def _label(batches: Batches) -> Batches:
-    for batch in slices(batches, "html", _SLICE_BYTES):
+    for batch in slices(batches, "html", SMALL_SLICE):
         layout = Layout(Forest(batch["html"].to_pylist()))
         yield batch.append_column("text", _join_blocks(layout, layout.marked_content()))
 
 
 def _extract(batches: Batches, weights: np.ndarray) -> Batches:
-    for batch in slices(batches, "html", _SLICE_BYTES):
+    for batch in slices(batches, "html", SMALL_SLICE):
         layout = Layout(Forest(batch["html"].to_pylist()))
         content = tree_model.content_marginals(layout.trees(), weights)
         is_text = layout.nodes.chars > 0

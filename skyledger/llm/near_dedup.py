@@ -30,7 +30,7 @@ from skyledger.llm.bloom import filter_of
 from skyledger.llm.components import connected_components, with_component
 from skyledger.llm.numbering import store_with_row_ids
 from skyledger.llm.odd_sketches import SKETCH_WORDS, Similarity, shingle_sets
-from skyledger.llm.tasks import Batches, map_batches, map_groups, slices
+from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, map_groups, slices
 from skyledger.scratch import materialize
 
 BLOCK_SHINGLES = 1 << 19
@@ -233,7 +233,7 @@ def _tile_links(
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         samples = odd_sketches.minhash_samples(sets)
         yield pa.record_batch(
@@ -253,7 +253,7 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _confirm_pairs(batches: Batches, similarity: Similarity) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         pivot_texts = batch["pivot_text"].dictionary_encode()
         pivot = pivot_texts.indices.to_numpy()
         pivots = shingle_sets(pivot_texts.dictionary, similarity.shingle_words)
@@ -269,7 +269,7 @@ def _confirm_pairs(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _list_shingles(batches: Batches, width: int) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         sets = shingle_sets(batch["text"], width)
         nodes = batch["node"].take(owners(sets.offsets))
         yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "node": nodes})

@@ -1,7 +1,10 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +16,8 @@ from skyledger.llm.arrays import runs
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 4 << 20
+# Small slices keep a worker lean. Large ones suit work that is done once per distinct word.
+SMALL_SLICE, LARGE_SLICE = 1 << 20, 4 << 20
 
 
 def expose_package(spark: SparkSession) -> None:
@@ -29,7 +33,7 @@ def expose_package(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     expose_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_releasing, function), schema)
 
 
 def map_groups(
@@ -40,7 +44,7 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = LARGE_SLICE) -> Batches:
     """Cut batches between rows, into slices with about ``size`` bytes of a text column."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -64,3 +68,14 @@ def gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _releasing(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task, and then give the memory that it freed back to the system.
+
+    Spark keeps idle workers alive, and their allocators would each hold on to their peak.
+    """
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

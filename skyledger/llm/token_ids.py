@@ -8,15 +8,17 @@ Any other tokenizer gets whole texts.
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED = 32
 
 
@@ -28,7 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and where each text's ids start."""
@@ -37,23 +39,27 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = _buffers(encoded.take(words.indices))
+        ids, id_offsets = _buffers(self._encode_words(words.dictionary).take(words.indices))
         return ids.view("<u4"), id_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), 1024):
-            places = new[start : start + 1024]
-            texts = [words[place] for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, word, result in zip(places, texts, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(self._cache) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
-                    self._cache[word] = encoded[place]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        new_ids = pa.array(self._tokenize(new_words), pa.large_binary(), size=len(new_words))
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        encoded = pa.concat_arrays([self._ids, new_ids]).take(places)
+        if len(self._words) < _CACHED_WORDS:
+            short = pc.less_equal(pc.binary_length(new_words), _LONGEST_CACHED)
+            self._words = pa.concat_arrays([self._words, new_words.filter(short)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)])
         return encoded
 
+    def _tokenize(self, words: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(words), 256):
+            texts = words[start : start + 256].to_numpy(zero_copy_only=False).tolist()
+            for result in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield array("I", result.ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:

@@ -28,7 +28,7 @@ from skyledger.llm.block_max import BlockMaxIndex, SparseRows
 from skyledger.llm.bloom import without
 from skyledger.llm.odd_sketches import shingle_sets
 from skyledger.llm.sampling import stable_sample
-from skyledger.llm.tasks import Batches, map_batches, slices
+from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, slices
 from skyledger.llm.words import split_words
 from skyledger.scratch import materialize
 
@@ -239,7 +239,7 @@ def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Arra
 
 def _list_terms(batches: Batches) -> Batches:
     """Each example's distinct terms. Its least shingle names its family, as in MinHash."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         vocabulary, counts = _terms(batch["text"])
         sets, example = shingle_sets(batch["text"], 3), owners(counts.offsets)
         yield pa.record_batch(
@@ -252,7 +252,7 @@ def _list_terms(batches: Batches) -> Batches:
 
 
 def _count_terms(batches: Batches, vocabulary: list[str]) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         _, counts = _terms(batch["text"], pa.array(vocabulary, pa.string()))
         yield pa.record_batch(
             {
