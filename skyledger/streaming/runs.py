@@ -63,19 +63,14 @@ class Progress:
 
     def start_aggregate(self, aggregate: DataFrame, mode: str, store: Store) -> StreamingQuery:
         """Like ``start_batches``, for a streaming aggregate in the given output mode."""
-        # Spark sizes the state by a session setting, so the query gets a session of its own.
+        # Spark sizes the state by a session setting, so the query gets its own copy of the session.
         spark, view = aggregate.sparkSession, f"aggregate_{uuid.uuid4().hex}"
-        session = spark.newSession()
-        for key, value in spark.conf.getAll.items():
-            if session.conf.get(key, None) != value:
-                session.conf.set(key, value)
+        aggregate.createTempView(view)
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        aggregate.createGlobalTempView(view)
-        try:
-            moved = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-            return self.start(moved.writeStream.outputMode(mode).foreachBatch(store))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        moved = session.table(view)
+        spark.catalog.dropTempView(view)
+        return self.start(moved.writeStream.outputMode(mode).foreachBatch(store))
 
     def start_snapshots(
         self,
