@@ -11,7 +11,6 @@ from that date on with the reloaded copy.
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -35,6 +34,9 @@ PENALTY = 20.0
 
 _FEATURE_SLOTS = 2**13
 
+# A flight counts half when its change of delay is so many interquartile ranges from the median.
+_HALF_WEIGHT_SPREADS = 5
+
 
 def fit_chance_model(flights: DataFrame, happened: Column) -> PipelineModel:
     """Learn the probability of an event. Without any flights the model answers one half."""
@@ -55,17 +57,21 @@ def predict_chance(model: PipelineModel, flights: DataFrame, name: str) -> DataF
 def fit_delay_model(flights: DataFrame) -> PipelineModel:
     """Learn the minutes that flights lose or, far more often, make up after take-off.
 
-    The Huber loss grows only linearly with a large error, so a typo cannot sway the fit.
+    Flights are weighted as by a Cauchy loss around the median, with a scale from the quartiles.
+    Ordinary ones count almost fully, and a typo cannot sway the fit.
     """
     change = F.col("arrival_delay") - _delay_at_take_off()
-    examples = (
-        _with_facts(flights.where(change.isNotNull()))
-        .groupBy(*FACTS, change.alias("label"))
-        .agg(F.count("*").alias("weight"))
+    changes = _with_facts(flights).groupBy(*FACTS, change.alias("change")).count()
+    changes = materialize(changes.where("change IS NOT NULL"), "delay-changes")
+    [quartiles] = changes.agg(F.percentile("change", [0.25, 0.5, 0.75], F.col("count"))).first()
+    low, median, high = quartiles or (0, 0, 0)
+    distance = (F.col("change") - median) / (_HALF_WEIGHT_SPREADS * max(1, high - low))
+    weight = F.col("count") / (1 + distance * distance)
+    examples = changes.groupBy(*FACTS).agg(
+        (F.sum(weight * F.col("change")) / F.sum(weight)).alias("label"),
+        F.sum(weight).alias("weight"),
     )
-    # A typo adds a huge constant to the loss, beside which real progress must still be seen.
-    robust = partial(LinearRegression, loss="huber", tol=1e-12)
-    return _fit(robust, examples, prior_labels=[0.0])
+    return _fit(LinearRegression, examples, prior_labels=[0.0])
 
 
 def predict_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:
