@@ -1,15 +1,16 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a long text toxic, and over all its words they would not decide what it is near
-to. So the vocabulary is first reduced to the terms that a likelihood-ratio test ties to toxic
-examples. Document frequencies then come from the whole corpus. Every text is searched in a
+to. So the vocabulary is first reduced to the terms that are tied to toxic examples
+(``toxic_terms``). Document frequencies then come from the whole corpus. Every text is searched in a
 block-max index of the examples, and its nearest ones vote, nearer ones more. A logistic curve,
-fitted to the votes that the examples get from each other, turns votes into probabilities.
+fitted to the votes that the examples get from each other, turns votes into probabilities. It allows
+for the fact that a text with many different words meets a term by chance more easily.
 
-Terms are runs of letters and digits in lower case. A text without a vocabulary term, such as a null
-or empty one, has no neighbours and gets the probability of such examples. Ties in cosine go to the
-example indexed first. Null ids and repeated rows are scored like any other, and other columns are
-ignored. Without a toxic example every score is 0, and an empty table gives an empty result.
+A text without a vocabulary term, such as a null or empty one, has no neighbours and gets the
+probability of such examples. Long texts are read whole. Ties in cosine go to the example indexed
+first. Null ids and repeated rows are scored like any other, and other columns are ignored. Without
+a toxic example every score is 0, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass, replace
@@ -23,32 +24,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import list_sums, offsets_of, owners, ranges
+from skyledger.llm.arrays import list_sums, offsets_of, owners
 from skyledger.llm.block_max import BlockMaxIndex, SparseRows
 from skyledger.llm.bloom import without
-from skyledger.llm.odd_sketches import shingle_sets
 from skyledger.llm.sampling import stable_sample
-from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, slices
-from skyledger.llm.words import split_words
+from skyledger.llm.tasks import Batches, map_batches
+from skyledger.llm.toxic_terms import Admission, count_terms, select_terms
 from skyledger.scratch import materialize
 
-_SEPARATOR = r"[^\pL\pM\pN]+"
 # The weight of an imagined clean neighbour, so that far neighbours alone decide nothing.
 _DOUBT = 0.25
+# Ridge penalties for the columns of ``curve_inputs``: where the vote alone suffices, it decides.
+_PENALTIES = np.array([1e-6, 1e-3, 1e-3, 1e-6])
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How many neighbours vote, and which terms form the vocabulary.
-
-    A term is admitted if the share of toxic examples among those with it is ``min_precision`` or
-    more, and its log-likelihood ratio statistic ``min_evidence`` or more.
-    """
+    """How many neighbours vote, and which terms form the vocabulary."""
 
     neighbours: int = 10
-    max_terms: int = 2_000
-    min_precision: float = 0.85
-    min_evidence: float = 15.0
+    terms: Admission = Admission()
 
 
 class Examples(NamedTuple):
@@ -64,15 +59,15 @@ class _Classifier:
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
-    curve: tuple[float, float] = (0.0, -np.inf)
+    curve: np.ndarray | None = None
 
-    def vote(self, n_terms: int, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the neighbours' weight. A likeness in few terms counts for less."""
+    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic share of the neighbours' weight."""
         weights = cosines**2
-        return weights @ self.toxic[examples] / (weights.sum() + _DOUBT) * n_terms / (n_terms + 1)
+        return weights @ self.toxic[examples] / (weights.sum() + _DOUBT)
 
-    def probability(self, votes: np.ndarray) -> np.ndarray:
-        return _logistic(self.curve[0] * votes + self.curve[1])
+    def probability(self, inputs: np.ndarray) -> np.ndarray:
+        return np.zeros(len(inputs)) if self.curve is None else _logistic(inputs @ self.curve)
 
 
 def sample_examples(
@@ -80,7 +75,7 @@ def sample_examples(
 ) -> Examples:
     """A seeded sample of at most ``max_examples`` labelled documents, to fit the classifier on.
 
-    That and ``Settings.max_terms`` bound the index, which is broadcast. ``labels`` has ``doc_id``
+    That and ``Admission.max_terms`` bound the index, which is broadcast. ``labels`` has ``doc_id``
     and ``toxic``. Values other than 0 and 1 are ignored, as are labels without a document. An id
     that is labelled both ways counts as toxic, and one with several texts takes the least.
     """
@@ -100,7 +95,7 @@ def score_toxicity(
 
     The examples may come from another corpus.
     """
-    vocabulary = _select_terms(examples.rows, settings)
+    vocabulary = select_terms(examples.rows, settings.terms)
     counts = materialize(_term_counts(docs, vocabulary), "term-counts")
     classifier = _fit(examples.rows, vocabulary, _idf(counts, len(vocabulary)), settings)
     return map_batches(
@@ -128,21 +123,31 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / lengths[owners(counts.offsets)])
 
 
-def fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of Platt's logistic calibration, with its softened targets."""
+def curve_inputs(votes: np.ndarray, counts: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Per text: its vote, the log of its words per matched word, whether any matched, and a 1.
+
+    A vote that rests on few words counts for less. Only distinct words count, so padding a text by
+    repetition does not change its score.
+    """
+    words, matched = counts["n_words"].to_numpy(), counts["n_matched"].to_numpy()
+    dilution = np.log((words + 1) / np.maximum(matched, 1)) * (matched > 0)
+    weighed = votes * matched / (matched + 1)
+    return np.column_stack([weighed, dilution, matched > 0, np.ones(len(votes))])
+
+
+def fit_curve(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The coefficients of Platt's logistic calibration, with its softened targets."""
     positives, negatives = toxic.sum(), len(toxic) - toxic.sum()
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    features, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(features @ curve)
-        curvature = features.T * (fitted * (1 - fitted)) @ features + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (targets - fitted))
+    curve = np.zeros(len(_PENALTIES))
+    for _ in range(200):
+        fitted = _logistic(inputs @ curve)
+        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + np.diag(_PENALTIES)
+        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - _PENALTIES * curve)
         curve += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break
-    if curve[0] < 0:
-        return 0.0, np.log(targets.mean() / (1 - targets.mean()))
-    return curve[0], curve[1]
+    return curve
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -153,39 +158,8 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _select_terms(examples: DataFrame, settings: Settings) -> list[str]:
-    """The terms that occur mostly in toxic examples, and too often for chance.
-
-    Near copies of one text count once, or every rare word of a much-copied text would qualify.
-    """
-    families = map_batches(examples, _list_terms, "family long, toxic int, term string")
-    counts = materialize(
-        families.distinct()
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
-        "term-labels",
-    )
-    n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not n_toxic or not n_clean:
-        return []
-
-    def surprise(name: str, total: int) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * (total / (n_toxic + n_clean))
-        return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
-
-    evidence = surprise("toxic", n_toxic) + surprise("clean", n_clean)
-    precise = F.expr("toxic / (toxic + clean)") >= settings.min_precision
-    chosen = counts.where(precise & (evidence >= settings.min_evidence))
-    best = chosen.orderBy(evidence.desc(), "term").limit(settings.max_terms)
-    return [row.term for row in best.collect()]
-
-
 def _term_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return map_batches(
-        docs.select(F.col("doc_id").cast("long"), _text_hash(), "text"),
-        partial(_count_terms, vocabulary=vocabulary),
-        "doc_id long, text_hash long, terms array<int>, counts array<int>",
-    )
+    return count_terms(docs.select(F.col("doc_id").cast("long"), _text_hash(), "text"), vocabulary)
 
 
 def _idf(counts: DataFrame, n_terms: int) -> np.ndarray:
@@ -209,59 +183,14 @@ def _fit(
         return classifier
 
     _, distinct, copies = np.unique(texts, return_index=True, return_counts=True)
-    votes, n_terms = np.zeros(len(distinct)), np.diff(vectors.offsets)
-    for number in np.flatnonzero(n_terms[distinct]):
+    votes = np.zeros(len(distinct))
+    for number in np.flatnonzero(np.diff(vectors.offsets)[distinct]):
         example = distinct[number]
         found, cosines = index.search(*vectors.row(example), settings.neighbours + copies[number])
         others = np.flatnonzero(texts[found] != texts[example])[: settings.neighbours]
-        votes[number] = classifier.vote(n_terms[example], found[others], cosines[others])
-    return replace(classifier, curve=fit_curve(votes, toxic[distinct]))
-
-
-def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
-    """How often each text has each term of a vocabulary, which by default is all that occur."""
-    words = split_words(texts)
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _SEPARATOR)
-    spelled = parts.flatten()
-    if vocabulary is None:
-        vocabulary = spelled.filter(pc.not_equal(spelled, "")).unique()
-    terms = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy()
-    first_terms = offsets_of(terms >= 0)[parts.offsets.to_numpy()]
-    per_word = np.diff(first_terms)[words.codes]
-    used = terms[terms >= 0][ranges(first_terms[words.codes], per_word)]
-    stride = len(vocabulary) + 1
-    cells = np.repeat(owners(words.offsets), per_word) * stride + used
-    cells, counts = np.unique(cells, return_counts=True)
-    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * stride)
-    found = (cells % stride).astype(np.int32)
-    return vocabulary, SparseRows(found, counts.astype(np.int32), offsets)
-
-
-def _list_terms(batches: Batches) -> Batches:
-    """Each example's distinct terms. Its least shingle names its family, as in MinHash."""
-    for batch in slices(batches, "text", SMALL_SLICE):
-        vocabulary, counts = _terms(batch["text"])
-        sets, example = shingle_sets(batch["text"], 3), owners(counts.offsets)
-        yield pa.record_batch(
-            {
-                "family": sets.hashes[sets.offsets[example]].view(np.int64),
-                "toxic": batch["toxic"].take(example),
-                "term": vocabulary.take(counts.terms),
-            }
-        )
-
-
-def _count_terms(batches: Batches, vocabulary: list[str]) -> Batches:
-    for batch in slices(batches, "text", SMALL_SLICE):
-        _, counts = _terms(batch["text"], pa.array(vocabulary, pa.string()))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
-                "terms": pa.ListArray.from_arrays(counts.offsets, counts.terms),
-                "counts": pa.ListArray.from_arrays(counts.offsets, counts.weights),
-            }
-        )
+        votes[number] = classifier.vote(found[others], cosines[others])
+    inputs = curve_inputs(votes, table.take(distinct))
+    return replace(classifier, curve=fit_curve(inputs, toxic[distinct]))
 
 
 def _sparse_rows(counts: pa.Table | pa.RecordBatch) -> SparseRows:
@@ -276,9 +205,8 @@ def _classify(batches: Batches, classifier: Broadcast) -> Batches:
         votes, n_found = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
         results = [(np.empty(0, np.int64), np.empty(0))]
         for row in np.flatnonzero(np.diff(vectors.offsets)):
-            terms, weights = vectors.row(row)
-            found, cosines = model.index.search(terms, weights, model.neighbours)
-            votes[row], n_found[row] = model.vote(len(terms), found, cosines), len(found)
+            found, cosines = model.index.search(*vectors.row(row), model.neighbours)
+            votes[row], n_found[row] = model.vote(found, cosines), len(found)
             results.append((found, cosines))
         examples, cosines = map(np.concatenate, zip(*results, strict=True))
         evidence = pa.StructArray.from_arrays(
@@ -288,7 +216,7 @@ def _classify(batches: Batches, classifier: Broadcast) -> Batches:
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "score": model.probability(votes),
+                "score": model.probability(curve_inputs(votes, batch)),
                 "evidence": pa.ListArray.from_arrays(offsets_of(n_found), evidence),
             }
         )

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.llm import queries, toxicity
+from skyledger.llm import queries, toxic_terms, toxicity
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.block_max import BlockMaxIndex, SparseRows
 from skyledger.llm.corpus import read_table
@@ -59,6 +59,32 @@ def test_evidence_has_the_best_cosines_under_frequencies_of_the_whole_corpus(spa
         assert (row.score >= 0.5) == TOXIC[row.doc_id]
 
 
+def test_a_word_counts_for_itself_or_else_for_its_shortest_stem(spark):
+    texts = [(1, "Zänker, zänkerin ZÄNKE zänke; zä flurps a-b a"), (2, None), (3, "?!")]
+    vocabulary = ["zänke*", "zänker", "zän*", "flurp"]
+    counts = toxic_terms.count_terms(documents(spark, texts).select("doc_id", "text"), vocabulary)
+    assert_same_rows(counts, [(1, [1, 2], [1, 3], 7, 3), (2, [], [], 0, 0), (3, [], [], 0, 0)])
+
+
+def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
+    rng = random.Random(3)
+    texts = [f"{prose(rng, 40)} {'zänker' if n % 5 == 0 else 'freund'}{n}" for n in range(250)]
+    docs = documents(spark, enumerate(texts))
+    known = examples(docs, [(n, int(n % 5 == 0)) for n in range(200)])
+    kept = toxicity.drop_toxic(docs, known).select("doc_id")
+    assert_same_rows(kept, [(n,) for n in range(250) if n % 5])
+
+
+def test_a_chance_match_in_a_long_text_weighs_less_than_in_a_short_one(spark):
+    rng = random.Random(5)
+    kinds = [(12, "snarg", 1)] * 9 + [(3000, "snarg", 0)] + [(150, "", 0)] * 10
+    rows = [(f"{prose(rng, size)} {word}", toxic) for size, word, toxic in kinds * 15]
+    docs = documents(spark, enumerate(text for text, _ in rows))
+    known = examples(docs, enumerate(toxic for _, toxic in rows[:200]))
+    kept = toxicity.drop_toxic(docs, known).select("doc_id")
+    assert_same_rows(kept, [(n,) for n, (_, toxic) in enumerate(rows) if not toxic])
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     def scores(name, flipped):
         rows = [(n, 1, toxic ^ (n in flipped)) for n, toxic in enumerate(TOXIC)]
