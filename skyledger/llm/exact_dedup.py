@@ -3,7 +3,7 @@
 The first pass builds a Bloom filter of the text hashes that occur more than once. The second probes
 it: a miss proves a text unique, so its row goes straight through. Only the hits are grouped, by
 their full SHA-256, and that grouping combines before the shuffle, so a huge group of copies costs
-one row per task.
+one row per task. It is salted when its rows fetch their answer.
 
 Texts are equal if they are identical once each run of ASCII white space is one space. A null text
 equals the empty one. Of equal texts the row with the smallest ``doc_id`` stays; a null id is the
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.bloom import MAX_FILTER_WORDS, filter_of_repeats
+from skyledger.llm.salting import join_groups
 from skyledger.scratch import materialize
 
 # Any run of white space but a lone space, which needs no replacing.
@@ -45,7 +46,8 @@ def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
         "copy-groups",
     )
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    return alone.unionByName(suspects.join(groups, "digest")).select(
+    grouped = join_groups(suspects, groups, "digest", size="group_size", spread=F.col("doc_id"))
+    return alone.unionByName(grouped).select(
         "doc_id",
         "keep_id",
         "group_size",

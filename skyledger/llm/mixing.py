@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.numbering import number_rows
+from skyledger.llm.salting import join_groups
 from skyledger.scratch import materialize, materialize_and_measure
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -46,7 +47,7 @@ class Recipe:
 def mix_counts(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per input row: ``doc_id, source, size, source_size, target, copies``."""
     sizes = _stored_sizes(docs, recipe)
-    return sizes.join(_plan(sizes, recipe), "key").select(
+    return _with_plan(sizes, _plan(sizes, recipe)).select(
         "doc_id", "key.source", "size", "source_size", "target", _copies().alias("copies")
     )
 
@@ -54,7 +55,7 @@ def mix_counts(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row as often as it is taken, with all its columns unchanged."""
     plan = _plan(_stored_sizes(docs, recipe), recipe)
-    rows = docs.select(F.struct("*").alias("row"), *_key_and_draw(recipe)).join(plan, "key")
+    rows = _with_plan(docs.select(F.struct("*").alias("row"), *_key_and_draw(recipe)), plan)
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
@@ -92,6 +93,10 @@ def _stored_sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(docs.select("doc_id", size.alias("size"), *_key_and_draw(recipe)), "sizes")
 
 
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return join_groups(rows, plan, "key", size="source_rows", spread=F.col("draw"))
+
+
 def _copies() -> Column:
     drawn = (F.col("draw") < F.col("cut")) | (F.col("draw") == F.col("top_up"))
     return (F.col("epochs") + F.when(drawn, 1).otherwise(0)).cast("int")
@@ -99,7 +104,9 @@ def _copies() -> Column:
 
 def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size and target, its whole epochs, and which draws get one more copy."""
-    sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("key").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
+    )
     weighted = materialize(_with_weights(sources, recipe.weights), "sources")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = fill_to_caps(weighted, recipe.budget, recipe.max_epochs).withColumn("epochs", epochs)
@@ -125,39 +132,36 @@ def _find_cuts(sizes: DataFrame, fractions: DataFrame) -> DataFrame:
     """Per source, the first draw that does not fit its fraction, and the words still missing there.
 
     This is a weighted quantile, found digit by digit. Each step sums the sizes per next digit of
-    the draw and descends into the digit that overflows, so no source is ever sorted.
+    the draw and descends into the digit that overflows, so no source is ever sorted. Documents are
+    joined by source and digits together, which spreads a large source over many tasks.
     """
-    state = fractions.withColumn("cut", F.lit(0).cast("long"))
+    state, remaining = fractions, sizes
     before = F.sum("words").over(Window.partitionBy("key").orderBy("low")) - F.col("words")
-    for shift in range(_DRAW_BITS, 0, -_DIGIT_BITS):
-        digits = (
-            sizes.join(state.select("key", "cut", "missing"), "key")
-            .where(F.shiftright("draw", shift) == F.shiftright("cut", shift))
-            .groupBy("key", "missing", F.shiftright("draw", shift - _DIGIT_BITS))
-            .agg(
-                F.sum("size").alias("words"),
-                F.min("draw").alias("low"),
-                F.max("draw").alias("high"),
-            )
+    for shift in range(_DRAW_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        prefixed = F.shiftright("draw", shift).alias("digits")
+        sums = remaining.groupBy("key", prefixed).agg(
+            F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
         )
         overflowing = (
-            digits.withColumn("missing", F.col("missing") - before)
+            sums.join(state.select("key", "missing"), "key")
+            .withColumn("missing", F.col("missing") - before)
             .where("missing >= 0 AND missing < words")
-            .selectExpr("key", "missing", "low AS cut", "low < high AS undecided")
+            .selectExpr("key", "digits", "missing", "low AS cut", "low < high AS undecided")
         )
         state, undecided = materialize_and_measure(overflowing, "cuts", F.count_if("undecided"))
         if not undecided:
             break
+        remaining = sizes.select("*", prefixed).join(state, ["key", "digits"], "semi")
     return state
 
 
 def _top_up(sizes: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add the one draw from the cut on that best fills the missing words, if any helps."""
-    candidates = (
-        sizes.join(cuts, "key")
-        .where("draw >= cut")
-        .groupBy("key", "cut", "missing", "draw")
-        .agg(F.abs(F.sum("size") - F.col("missing")).alias("error"))
-    )
-    best = F.min(F.when(F.col("error") < F.col("missing"), F.struct("error", "draw")))
+    """Add the one draw from the cut on that best fills the missing words, if any helps.
+
+    A source first shrinks to the last draw of each size; if any of them is left, that one is.
+    """
+    draws = sizes.groupBy("key", "draw").agg(F.sum("size").alias("words"))
+    last = draws.groupBy("key", "words").agg(F.max("draw").alias("draw"))
+    candidates = last.join(cuts, "key").withColumn("error", F.expr("abs(words - missing)"))
+    best = F.min(F.when(F.expr("draw >= cut AND error < missing"), F.struct("error", "draw")))
     return candidates.groupBy("key", "cut").agg(best["draw"].alias("top_up"))

@@ -30,6 +30,7 @@ from skyledger.llm.bloom import filter_of
 from skyledger.llm.components import connected_components, with_component
 from skyledger.llm.numbering import store_with_row_ids
 from skyledger.llm.odd_sketches import SKETCH_WORDS, Similarity, shingle_sets
+from skyledger.llm.salting import join_groups
 from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, map_groups, slices
 from skyledger.scratch import materialize
 
@@ -111,8 +112,10 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_shingles: int)
         .where("n > 1"),
         "groups",
     )
-    names = labelled.join(groups, "component").select("fingerprint", "component", "component_id")
-    named = rows.join(names, "fingerprint", "left")
+    members = labelled.selectExpr("fingerprint", "component", "n AS copies")
+    names = join_groups(members, groups, "component", size="n", spread=F.col("fingerprint"))
+    names = materialize(names.drop("n"), "group-names")
+    named = join_groups(rows, names, "fingerprint", "copies", spread=F.col("doc_id"), how="left")
     return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -129,7 +132,8 @@ def _pivot_pairs(nodes: DataFrame) -> DataFrame:
         .where("n > 1"),
         "pivots",
     )
-    return entries.join(pivots, "bucket").where("node > pivot").select("pivot", "node").distinct()
+    paired = join_groups(entries, pivots, "bucket", size="n", spread=F.col("node"))
+    return paired.where("node > pivot").select("pivot", "node").distinct()
 
 
 def _contents(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:

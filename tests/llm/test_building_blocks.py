@@ -1,4 +1,4 @@
-"""Bloom filters, samples, row numbers and connected components, which several operators share."""
+"""Bloom filters, samples, row numbers, salted joins and components, which operators share."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import bloom
 from skyledger.llm.components import connected_components
 from skyledger.llm.numbering import number_rows
+from skyledger.llm.salting import join_groups
 from skyledger.llm.sampling import stable_sample
 from tests.llm.builders import table
 from tests.support import assert_same_rows, rows_of
@@ -48,6 +49,18 @@ def test_a_group_of_tied_rows_is_numbered_by_many_tasks(spark, configure):
     assert max(count for _, count in rows_of(per_task)) < 2500
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_group_is_joined_by_many_tasks_without_help_from_the_planner(spark, configure, how):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(9000).selectExpr("id", "IF(id < 6000, 0, nullif(id % 500, 7)) AS kind")
+    groups = rows.where("kind < 400").groupBy("kind").count()
+    joined = join_groups(rows, groups, "kind", "count", F.col("id"), how)
+    assert_same_rows(joined, rows.join(groups, "kind", how))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count"))
+    assert max(count for _, count in rows_of(per_task)) < 2500
+
+
 @pytest.mark.parametrize("coalesce", [True, False])
 def test_components_of_a_long_path_and_a_star(spark, configure, coalesce):
     configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -61,6 +61,17 @@ def test_the_mix_repeats_rows_as_counted_and_depends_on_the_seed_alone(spark):
     assert {row.doc_id: row.copies for row in other.collect()} != copies
 
 
+def test_a_large_source_is_spread_when_the_plan_cannot_be_broadcast(spark, configure):
+    docs = documents(spark, corpus(large=4000, small=400))
+    expected = mixing.mix_counts(docs, queries.MIX_RECIPE).collect()
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts = mixing.mix_counts(docs, queries.MIX_RECIPE)
+    assert_same_rows(counts, expected)
+    tasks = Counter(task for (task,) in counts.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 1500
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.mix_counts(documents(spark, []), queries.MIX_RECIPE).collect() == []
 
