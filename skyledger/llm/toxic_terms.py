@@ -19,7 +19,7 @@ from skyledger.llm.arrays import list_sums, offsets_of, owners, ranges
 from skyledger.llm.block_max import SparseRows
 from skyledger.llm.odd_sketches import shingle_sets
 from skyledger.llm.tasks import SMALL_SLICE, Batches, map_batches, slices
-from skyledger.llm.words import split_words
+from skyledger.llm.words import Words, split_words
 from skyledger.scratch import materialize_and_measure
 
 _SEPARATOR = r"[^\pL\pM\pN]+"
@@ -84,18 +84,20 @@ def select_terms(examples: DataFrame, admission: Admission = Admission()) -> lis
 def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Replace ``text`` by the numbers of its ``terms`` and their ``counts``.
 
-    ``n_words`` is the number of its distinct words, and ``n_matched`` of those that have a term.
+    ``n_matched`` is the number of its distinct words that have a term. ``spacing`` tells how thinly
+    those are spread: its distinct words per matched one, or the width of its tightest burst if that
+    is less. So neither repetition nor a long text around a burst dilutes it.
     """
     return map_batches(
         texts,
         partial(_count_terms, vocabulary=vocabulary),
         f"{texts.drop('text').schema.toDDL()},"
-        " terms array<int>, counts array<int>, n_words long, n_matched long",
+        " terms array<int>, counts array<int>, n_matched long, spacing double",
     )
 
 
-def _count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
-    """The words of a batch of texts, and how often each text has each of them."""
+def _read_words(texts: pa.Array) -> Words:
+    """Split at white space first, so that only distinct pieces need the slower pattern."""
     pieces = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(pieces.vocabulary), _SEPARATOR)
     filled = pc.binary_length(parts.flatten()).to_numpy() > 0
@@ -103,7 +105,7 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
     first_words = offsets_of(filled)[parts.offsets.to_numpy()]
     per_piece = np.diff(first_words)[pieces.codes]
     used = words.indices.to_numpy()[ranges(first_words[pieces.codes], per_piece)]
-    return words.dictionary, _tally(np.repeat(owners(pieces.offsets), per_piece), used, len(texts))
+    return Words(words.dictionary, used, offsets_of(per_piece)[pieces.offsets])
 
 
 def _tally(texts: np.ndarray, terms: np.ndarray, n_texts: int) -> SparseRows:
@@ -120,16 +122,26 @@ def _term_numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.coalesce(*places).fill_null(-1).to_numpy()
 
 
+def _tightest_bursts(words: Words, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Per text, the least distance that three successive matches of different words span."""
+    first, second, third = (words.codes[run] for run in (places[:-2], places[1:-1], places[2:]))
+    burst = (texts[:-2] == texts[2:]) & (first != second) & (second != third) & (first != third)
+    widths = np.full(len(words.offsets) - 1, np.inf)
+    np.minimum.at(widths, texts[2:][burst], (places[2:] - places[:-2])[burst])
+    return widths
+
+
 def _list_words(batches: Batches) -> Batches:
     """Each example's distinct words. Its least shingle names its family, as in MinHash."""
     for batch in slices(batches, "text", SMALL_SLICE):
-        words, counts = _count_words(batch["text"])
+        words = _read_words(batch["text"])
+        counts = _tally(owners(words.offsets), words.codes, len(batch))
         sets, example = shingle_sets(batch["text"], 3), owners(counts.offsets)
         yield pa.record_batch(
             {
                 "family": sets.hashes[sets.offsets[example]].view(np.int64),
                 "toxic": batch["toxic"].take(example),
-                "term": words.take(counts.terms),
+                "term": words.vocabulary.take(counts.terms),
             }
         )
 
@@ -137,14 +149,18 @@ def _list_words(batches: Batches) -> Batches:
 def _count_terms(batches: Batches, vocabulary: list[str]) -> Batches:
     known = pa.array(vocabulary, pa.string())
     for batch in slices(batches, "text", SMALL_SLICE):
-        words, (word_numbers, times, offsets) = _count_words(batch["text"])
-        terms = _term_numbers(words, known)[word_numbers]
-        times = times * (terms >= 0)
-        counts = _tally(np.repeat(owners(offsets), times), np.repeat(terms, times), len(batch))
+        words = _read_words(batch["text"])
+        texts, terms = owners(words.offsets), _term_numbers(words.vocabulary, known)
+        places = np.flatnonzero(terms[words.codes] >= 0)
+        counts = _tally(texts[places], terms[words.codes[places]], len(batch))
+        distinct = _tally(texts, words.codes, len(batch))
+        n_matched = list_sums(terms[distinct.terms] >= 0, distinct.offsets)
+        per_match = (np.diff(distinct.offsets) + 1) / np.maximum(n_matched, 1)
+        spacing = np.minimum(per_match, _tightest_bursts(words, places, texts[places]))
         yield (
             batch.append_column("terms", pa.ListArray.from_arrays(counts.offsets, counts.terms))
             .append_column("counts", pa.ListArray.from_arrays(counts.offsets, counts.weights))
-            .append_column("n_words", pa.array(np.diff(offsets)))
-            .append_column("n_matched", pa.array(list_sums(terms >= 0, offsets)))
+            .append_column("n_matched", pa.array(n_matched))
+            .append_column("spacing", pa.array(spacing))
             .drop_columns(["text"])
         )

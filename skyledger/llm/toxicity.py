@@ -124,13 +124,12 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 
 def curve_inputs(votes: np.ndarray, counts: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Per text: its vote, the log of its words per matched word, whether any matched, and a 1.
+    """Per text: its vote, the log of the spacing of its matches, whether it has any, and a 1.
 
-    A vote that rests on few words counts for less. Only distinct words count, so padding a text by
-    repetition does not change its score.
+    A vote that rests on few different words counts for less.
     """
-    words, matched = counts["n_words"].to_numpy(), counts["n_matched"].to_numpy()
-    dilution = np.log((words + 1) / np.maximum(matched, 1)) * (matched > 0)
+    matched = counts["n_matched"].to_numpy()
+    dilution = np.log(counts["spacing"].to_numpy()) * (matched > 0)
     weighed = votes * matched / (matched + 1)
     return np.column_stack([weighed, dilution, matched > 0, np.ones(len(votes))])
 

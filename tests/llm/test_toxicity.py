@@ -63,7 +63,15 @@ def test_a_word_counts_for_itself_or_else_for_its_shortest_stem(spark):
     texts = [(1, "Zänker, zänkerin ZÄNKE zänke; zä flurps a-b a"), (2, None), (3, "?!")]
     vocabulary = ["zänke*", "zänker", "zän*", "flurp"]
     counts = toxic_terms.count_terms(documents(spark, texts).select("doc_id", "text"), vocabulary)
-    assert_same_rows(counts, [(1, [1, 2], [1, 3], 7, 3), (2, [], [], 0, 0), (3, [], [], 0, 0)])
+    expected = [(1, [1, 2], [1, 3], 3, 2.0), (2, [], [], 0, 1.0), (3, [], [], 0, 1.0)]
+    assert_same_rows(counts, expected)
+
+
+def test_a_long_text_dilutes_scattered_matches_but_not_a_burst(spark):
+    filler = " ".join(f"w{number}" for number in range(2996))
+    texts = [f" {filler} ".join(INSULTS[:3]), " ".join([filler, *INSULTS[:3]]), "flurp " * 9]
+    counts = toxic_terms.count_terms(documents(spark, enumerate(texts)), INSULTS)
+    assert_same_rows(counts.select("doc_id", "spacing"), [(0, 1000.0), (1, 2.0), (2, 2.0)])
 
 
 def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
