@@ -5,7 +5,7 @@ is linked in any number of steps. Groups are found without listing their pairs:
 
 1. Equal sets become one node. Nodes that agree in a band of MinHash samples share a bucket.
 2. Each node is compared with the first node of each of its buckets, the *pivot*. Odd sketches
-   reject most false candidates before any text moves, and full sets confirm the rest.
+   reject most false candidates before their texts meet, and full sets confirm the rest.
 3. What remains are nodes of different groups around one pivot. Those with too many shingles of
    their own can have no link. The others meet in tiles of bounded size, again sketch first, and a
    tile reports only links that join groups. No candidate is skipped.
@@ -137,22 +137,34 @@ def _pivot_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def _contents(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The nodes of candidate pairs with a text each. A Bloom filter keeps other texts in place."""
-    involved = candidates.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    """The nodes of candidate pairs, each with a text and the number of its ``followers`` as pivot.
+
+    A Bloom filter keeps all other texts in place.
+    """
+    ends = candidates.select("pivot", F.explode(F.array("pivot", "node")).alias("node"))
+    involved = ends.groupBy("node").agg(F.expr("count_if(node = pivot) AS followers"))
     wanted = materialize(nodes.drop("buckets", "doc_id", "n").join(involved, "node"), "wanted")
     fetched, _ = filter_of(wanted, F.col("text_hash")).split(texts, F.col("text_hash"))
     return fetched.select("text_hash", "text").distinct().join(wanted, "text_hash")
 
 
 def _pivot_links(candidates: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        pivots = contents.selectExpr("node AS pivot", f"{column} AS pivot_{column}")
-        return pairs.join(pivots, "pivot").join(contents.select("node", column), "node")
+    """The candidates that are links. Many tasks share the work of handing out a hot pivot's text.
 
+    Adaptive execution would not see that skew, since the rows are narrow until they get the text.
+    """
+    pivots = contents.where("followers > 0").selectExpr(
+        "node AS pivot", "followers", "sketch AS pivot_sketch", "text AS pivot_text"
+    )
+    sketched = candidates.join(contents.select("node", "sketch"), "node")
     own, other = F.col("sketch"), F.col("pivot_sketch")
     differing = (F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS))
-    close = reduce(operator.add, differing) <= similarity.max_distance
-    pairs = with_both(with_both(candidates, "sketch").where(close).select("pivot", "node"), "text")
+    pairs = (
+        join_groups(sketched, pivots, "pivot", size="followers", spread=F.col("node"))
+        .where(reduce(operator.add, differing) <= similarity.max_distance)
+        .select("pivot", "node", "pivot_text")
+        .join(contents.select("node", "text"), "node")
+    )
     confirm = partial(_confirm_pairs, similarity=similarity)
     return map_batches(pairs, confirm, "a long, b long").distinct()
 
