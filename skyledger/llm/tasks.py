@@ -19,20 +19,26 @@ Batches = Iterator[pa.RecordBatch]
 # Small slices keep a worker lean. Large ones suit work that is done once per distinct word.
 SMALL_SLICE, LARGE_SLICE = 1 << 20, 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_package(spark: SparkSession) -> None:
-    """Let workers on this machine import the library from where the caller found it.
 
-    Other machines need it installed, or shipped with ``--py-files``.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers on this machine import the library, and keep the batches that they get small.
+
+    Other machines need the library installed, or shipped with ``--py-files``. Spark's own limit
+    lets a batch of texts grow to 64 MB, of which executor and worker each hold several copies
+    outside the heap. So a session that has not chosen a limit gets that of one large slice.
     """
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, LARGE_SLICE)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(_releasing, function), schema)
 
 
@@ -40,7 +46,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` for functions of this package. The keys must bound a group's size."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.numbering import store_with_row_ids
-from skyledger.llm.tasks import expose_package, shuffle_partitions
+from skyledger.llm.tasks import prepare_workers, shuffle_partitions
 
 _TILE_SCORES = 1 << 21
 _SMALLEST_SHARD = 256
@@ -58,7 +58,7 @@ def top_k(
     spread = min(shuffle_partitions(spark) // n_blocks, n_rows // _SMALLEST_SHARD)
     n_shards = max(1, spread, math.ceil(n_rows / block_rows))
 
-    expose_package(spark)
+    prepare_workers(spark)
     search = partial(_search_shard, k=k, exclude_own=exclude_own)
     lists = (
         _dealt(queries, "block", n_blocks, "shard", n_shards)
