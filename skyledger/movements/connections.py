@@ -28,6 +28,9 @@ _FAR = 2**40
 # ready just as a flight leaves still catch it.
 _TAIL, _HEAD, _DEPARTURE = range(3)
 
+# Events multiply after their shuffle, so tasks sized by shuffled bytes would sort them on disk.
+_FLIGHTS_PER_TASK = 100_000
+
 _SCOPE = "block, airport, airline, far_end"
 
 # What is counted, and how far along a block's order each count looks.
@@ -51,7 +54,8 @@ def missed_connections(
         raise ValueError("max_transfer must not be below min_transfer")
     block_length = max_transfer - min_transfer + 1
     grid = math.ceil(math.sqrt(block_length))
-    events = _block_events(_legs(flights, min_transfer), min_transfer, block_length, grid)
+    tasks = math.ceil(flights.count() / _FLIGHTS_PER_TASK)
+    events = _block_events(_legs(flights, min_transfer), min_transfer, block_length, grid, tasks)
 
     for count_part in (_in_whole_rows, _in_own_row):
         events = events.withColumns(
@@ -91,33 +95,43 @@ def _legs(flights: DataFrame, min_transfer: int) -> DataFrame:
     )
 
 
-def _block_events(legs: DataFrame, min_transfer: int, block_length: int, grid: int) -> DataFrame:
+def _movements(legs: DataFrame, min_transfer: int) -> DataFrame:
+    """Each flight's departure, and its arrival as a tail. ``n`` equal ones share a row."""
+    earliest = f"arrival + {min_transfer}"
+    movements = legs.selectExpr(
+        "airline",
+        f"""stack(2,
+            {_DEPARTURE}, origin_airport, destination_airport, departure, leaves, NULL,
+            {_TAIL}, destination_airport, origin_airport, {earliest}, ready, event_date
+        ) AS (kind, airport, far_end, minute, moment, event_date)""",
+    )
+    return movements.groupBy(*movements.columns).agg(F.count("*").alias("n"))
+
+
+def _block_events(
+    legs: DataFrame, min_transfer: int, block_length: int, grid: int, min_tasks: int = 1
+) -> DataFrame:
     """Each flight's departure and two questions, at their places in their blocks' grids.
 
     A question's place is its cut: a tail starts with that minute and a head ends just before it.
     Each event is there twice: among all of its airport, and among those with the same ``far_end``.
+    The second copy is made in the task that counts the block, so it is never shuffled.
     """
-    departs = f"kind = {_DEPARTURE}"
-    events = legs.selectExpr(
-        "*",
-        f"""stack(3, {_DEPARTURE}, departure,
-                     {_TAIL}, arrival + {min_transfer},
-                     {_HEAD}, arrival + {min_transfer + block_length}) AS (kind, minute)""",
-    ).selectExpr(
-        "airline",
-        "kind",
-        "minute",
-        f"IF({departs}, NULL, event_date) AS event_date",
-        f"IF({departs}, origin_airport, destination_airport) AS airport",
-        f"IF({departs}, leaves, ready) AS moment",
-        f"stack(2, NULL, IF({departs}, destination_airport, origin_airport)) AS far_end",
+    tasks = max(min_tasks, legs.sparkSession.sparkContext.defaultParallelism)
+    kinds = f"IF(kind = {_TAIL}, array({_TAIL}, {_HEAD}), array(kind))"
+    events = (
+        _movements(legs, min_transfer)
+        .withColumn("kind", F.explode(F.expr(kinds)))
+        .withColumn("block", F.expr(f"floor(minute / {block_length}) + INT(kind = {_HEAD})"))
+        .withColumn("minute", F.expr(f"pmod(minute, {block_length})"))
+        .repartition(tasks, "block", "airport", "airline")
+        .withColumn("far_end", F.expr("stack(2, NULL, far_end)"))
     )
-    weighted = events.groupBy(*events.columns).agg(F.count("*").alias("n"))
+    weighted = events.groupBy(*events.drop("n").columns).agg(F.sum("n").alias("n"))
     return weighted.selectExpr(
         "* EXCEPT (minute)",
-        f"floor(minute / {block_length}) AS block",
-        f"INT(pmod(minute, {block_length}) DIV {grid}) AS grid_row",
-        f"INT(pmod(minute, {block_length}) % {grid}) AS grid_column",
+        f"INT(minute DIV {grid}) AS grid_row",
+        f"INT(minute % {grid}) AS grid_column",
         *(f"0L AS {name}" for name in _FRAMES),
     )
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.hash_filter import HashFilter
 from skyledger.operators.curation import with_event_date
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS
-from skyledger.scratch import materialize
 
 # The source columns that can differ between versions of one flight, in table order.
 VERSIONED_COLUMNS = tuple(
@@ -39,14 +39,14 @@ def resolve_repeats(rows: DataFrame, key: Sequence[str], columns: Sequence[str])
     """Like ``greatest_per_key``, for rows whose keys seldom repeat. The rows are read three times.
 
     Comparing whole rows needs a sort. So a hash aggregate over eight bytes per row first finds the
-    keys that may repeat, and all other rows pass it by.
+    keys that may repeat, and all other rows pass it by without a shuffle.
     """
     key_hash = F.xxhash64(*key)
     hashes = rows.groupBy(key_hash.alias("key_hash")).count()
-    repeated = materialize(hashes.where("count > 1").drop("count"), "repeated-keys")
-    rows, matches = rows.select(*key, *columns), key_hash == F.col("key_hash")
-    resolved = greatest_per_key(rows.join(repeated, matches, "semi"), key, columns)
-    return rows.join(repeated, matches, "anti").union(resolved)
+    repeated = HashFilter.of(hashes.where("count > 1"), F.col("key_hash"))
+    rows = rows.select(*key, *columns)
+    resolved = greatest_per_key(repeated.candidates(rows, key_hash), key, columns)
+    return repeated.others(rows, key_hash).union(resolved)
 
 
 def current_flights(flights: DataFrame, columns: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:

@@ -41,6 +41,22 @@ def flight_scans(plan):
     return re.findall(r"FileScan parquet \[(.*?)\].*flights\.parquet", re.sub(r"#\d+", "", plan))
 
 
+def shuffled_rows(result):
+    """Compute a result, and count the rows that the shuffles of its plan wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def crowd(spark, **fields):
     """40,000 stored flights from one airport on one day. Fields are SQL over a running ``id``."""
     shared = {"year": "2015", "month": "1", "day": "1", "airline": "'XA'", "origin_airport": "'A'"}
@@ -122,6 +138,22 @@ def test_a_crowded_hub_block_has_rows_per_minute_and_not_per_flight(spark):
     )
 
 
+def test_counting_connections_shuffles_five_events_per_flight(spark):
+    times = {"scheduled_departure": "id % 24 * 100", "departure_delay": "id", "arrival_delay": "id"}
+    rows = crowd(spark, **FLOWN | times)
+    onward = rows.withColumns({"origin_airport": F.lit("B"), "destination_airport": F.lit("C")})
+    assert 5 * 80_000 <= shuffled_rows(connections.missed_connections(rows.union(onward))) < 401_000
+
+
+def test_unrepeated_flights_stay_in_place_when_the_repeats_exceed_the_broadcast_limit(
+    spark, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    current = current_flights(crowd(spark, flight_number="id % 39000"))
+    assert 1_000 <= shuffled_rows(current) < 2_100
+    assert current.count() == 39_000
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_one_crowded_hour_at_an_airport_is_spread_over_the_tasks(spark, configure, broadcast_limit):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
