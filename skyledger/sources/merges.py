@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.hash_filter import HashFilter
 from skyledger.scratch import materialize
 from skyledger.sources.table import Table
 
@@ -36,22 +37,24 @@ def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:
 def append_distinct(table: Table, rows: DataFrame) -> None:
     """Append one copy of each row that the table does not hold yet. Null equals null.
 
-    Only stored rows with the hash of a given row are compared with it. The comparison is an
-    aggregate, which collapses the copies of a much-repeated row before the shuffle.
+    A first pass over hashes finds the given rows that may have a copy, stored or given. Only those
+    are compared in full, by an aggregate that collapses a much-repeated row before the shuffle.
     """
-    alike = with_hash_of(table.read_partitions_of(rows), rows)
-    records = _beside(alike, rows).groupBy(*rows.columns)
-    table.append(records.agg(F.bool_and("given").alias("new")).where("new").drop("new"))
+    records, row_hash = _beside(table.read_partitions_of(rows), rows), F.xxhash64(*rows.columns)
+    hashes = records.groupBy(row_hash.alias("row_hash")).agg(
+        F.expr("count(*) > 1 AND bool_or(given) AS repeated")
+    )
+    repeated = HashFilter.of(hashes.where("repeated"), F.col("row_hash"))
+    alike = repeated.candidates(records, row_hash).groupBy(*rows.columns)
+    compared = alike.agg(F.bool_and("given").alias("given"))
+    distinct = repeated.others(records, row_hash).unionByName(compared)
+    table.append(distinct.where("given").drop("given"))
 
 
 def with_hash_of(many: DataFrame, few: DataFrame) -> DataFrame:
-    """The rows of ``many`` that may equal one of ``few``.
-
-    They are not shuffled as long as the hashes of ``few``, eight bytes each, can be broadcast.
-    """
+    """The rows of ``many`` that may equal one of ``few``. They are not shuffled."""
     row_hash = F.xxhash64(*few.columns)
-    hashes = materialize(few.select(row_hash.alias("row_hash")).distinct(), "row-hashes")
-    return many.join(hashes, row_hash == F.col("row_hash"), "semi")
+    return HashFilter.of(few, row_hash).candidates(many, row_hash)
 
 
 def _beside(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from skyledger.operators.versions import current_flights
 from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
 from skyledger.schemas import DELIVERED_FLIGHTS
+from skyledger.sources import merges
 from skyledger.sources.dataset import read_flights
+from skyledger.sources.table import BY_MONTH, Table
 from skyledger.statements import statement
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -37,6 +39,19 @@ def plan_of(capsys, configure):
     return executed_plan
 
 
+@pytest.fixture
+def saved(monkeypatch):
+    """The rows of every write to a table, with the plan by which they were written."""
+    writes, save = [], Table._save
+
+    def record(table, rows, *where_and_how):
+        writes.append(rows)
+        save(table, rows, *where_and_how)
+
+    monkeypatch.setattr(Table, "_save", record)
+    return writes
+
+
 def flight_scans(plan):
     return re.findall(r"FileScan parquet \[(.*?)\].*flights\.parquet", re.sub(r"#\d+", "", plan))
 
@@ -154,6 +169,17 @@ def test_unrepeated_flights_stay_in_place_when_the_repeats_exceed_the_broadcast_
     assert current.count() == 39_000
 
 
+def test_new_records_are_shuffled_once_and_stored_ones_only_if_resent(
+    spark, tmp_path, saved, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    table = Table(DELIVERED_FLIGHTS, f"{tmp_path}/records", partition_by=BY_MONTH)
+    table.append(crowd(spark, flight_number="id"))
+    merges.append_distinct(table, crowd(spark, flight_number="id + 39000"))
+    assert 39_000 <= shuffled_rows(saved[-1]) < 42_000
+    assert_same_rows(table.read(spark).select("flight_number"), zip(range(79_000)))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_one_crowded_hour_at_an_airport_is_spread_over_the_tasks(spark, configure, broadcast_limit):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
