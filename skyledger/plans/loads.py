@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.curation import after_watermark, curate
+from skyledger.operators.curation import after_watermark, curate, with_event_date
 from skyledger.reports.views import publish_views, read_views
-from skyledger.schemas import CURATED
+from skyledger.schemas import CURATED, CURATED_ORDER
 from skyledger.scratch import materialize_and_measure
 from skyledger.sources.dataset import Sources
 from skyledger.sources.delimited import SourceFiles
@@ -17,7 +17,19 @@ from skyledger.sources.table import BY_DATE, Table
 
 def curated_table(path: str, partition_by: tuple[str, ...] = BY_DATE) -> Table:
     """A Parquet target. With the default of a folder per date, single dates can be replaced."""
-    return Table(CURATED, path, partition_by=partition_by)
+    return Table(CURATED, path, partition_by=partition_by, sort_by=CURATED_ORDER)
+
+
+def curate_arranged(sources: Sources, target: Table) -> DataFrame:
+    """The curated rows, arranged for a write to the target.
+
+    The lookups double the size of a row. While they are broadcast, joining them moves no flight, so
+    the flights are shuffled first and gain those columns in the tasks that write them.
+    """
+    flights, lookups = with_event_date(sources.flights), (sources.airlines, sources.airports)
+    if set(target.partition_by) <= set(flights.columns) and all(map(_fits_broadcast, lookups)):
+        return curate(target.arrange(flights), *lookups)
+    return target.arrange(curate(*sources))
 
 
 def full_load(sources: Sources, target: Table, keep_as: str | None = None) -> date | None:
@@ -26,9 +38,9 @@ def full_load(sources: Sources, target: Table, keep_as: str | None = None) -> da
     A failure while reading or writing leaves the target as it was. A file target keeps its earlier
     content as a version, which ``keep_as`` can name.
     """
-    rows, newest = curate(*sources), F.max("event_date")
+    rows, newest = curate_arranged(sources, target), F.max("event_date")
     if target.path:
-        return target.overwrite(rows, observe=newest, keep_as=keep_as)
+        return target.overwrite(rows, observe=newest, keep_as=keep_as, arranged=True)
     staged, loaded_to = materialize_and_measure(rows, "full-load", newest)
     target.overwrite(staged)
     return loaded_to
@@ -70,3 +82,9 @@ def load_and_report(spark: SparkSession, files: SourceFiles, target: Table) -> d
     target.append(curate(*files.read(spark)))
     publish_views(spark, target.name)
     return read_views(spark)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast limit."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.airport_history import apply_updates
 from skyledger.operators.curation import curate
+from skyledger.plans.loads import curate_arranged
 from skyledger.schemas import ROUTE
 from skyledger.scratch import materialize, materialize_and_measure
 from skyledger.sources.dataset import Sources
@@ -31,7 +32,7 @@ def backfill(sources: Sources, target: Table) -> DataFrame:
         "incomplete-dates",
     )
     on_those_dates = target.partitions_of(incomplete)
-    target.replace_partitions(curated.where(on_those_dates))
+    target.replace_partitions(curate_arranged(sources, target).where(on_those_dates), arranged=True)
     repaired = (
         target.read(spark)
         .where(on_those_dates)
@@ -58,12 +59,14 @@ def merge_airport_updates(
     changes = merged.exceptAll(before).union(before.exceptAll(merged)).select("iata_code")
     changed, change_count = materialize_and_measure(changes, "changed-airports", F.count("*"))
     if change_count:
-        restated = curate(sources.flights, sources.airlines, merged)
+        updated = sources._replace(airports=merged)
         affected = (
-            restated.select(*target.partition_by, F.explode(F.array(*ROUTE)).alias("iata_code"))
+            curate(*updated)
+            .select(*target.partition_by, F.explode(F.array(*ROUTE)).alias("iata_code"))
             .distinct()
             .join(changed, "iata_code", "left_semi")
         )
-        target.replace_partitions(restated.where(target.partitions_of(affected)))
+        restated = curate_arranged(updated, target).where(target.partitions_of(affected))
+        target.replace_partitions(restated, arranged=True)
     if change_count or is_first_merge:
         merged_airports.overwrite(merged)

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.plans.ledger import Ledger
-from skyledger.schemas import CURATED, EXCEPTION_LOG, RUN_HISTORY
+from skyledger.schemas import CURATED, CURATED_ORDER, EXCEPTION_LOG, RUN_HISTORY
 from skyledger.sources.delimited import Dialect, SourceFiles
 from skyledger.sources.table import BY_DATE, Table
 
@@ -58,7 +58,7 @@ def parse_settings(document: dict[str, Any], environment: str) -> Settings:
         raise SettingsError(f"Missing or unknown entries in {environment!r}: {sorted(unmatched)}")
     try:
         layout = {"partition_by": BY_DATE} if "path" in entries["target"] else {}
-        target = _table(CURATED, **{**layout, **entries["target"]})
+        target = _table(CURATED, sort_by=CURATED_ORDER, **{**layout, **entries["target"]})
         beside_target = target.path and f"{target.path.rstrip('/')}.files"
         return Settings(
             job=entries["job"],
@@ -83,6 +83,7 @@ def _table(
     columns: list[str] | None = None,
     options: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
+    sort_by: tuple[str, ...] = (),
     **location: str,
 ) -> Table:
     if columns is not None:
@@ -90,7 +91,9 @@ def _table(
             raise SettingsError(f"columns must list each of {schema.names} once")
         schema = StructType([schema[name] for name in columns])
     resolved = {key: _with_variables(str(value)) for key, value in (options or {}).items()}
-    return Table(schema, options=resolved, partition_by=tuple(partition_by), **location)
+    return Table(
+        schema, options=resolved, partition_by=tuple(partition_by), sort_by=sort_by, **location
+    )
 
 
 def _with_variables(text: str) -> str:

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs scale."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -13,15 +14,18 @@ from skyledger.movements.aircraft import turnarounds
 from skyledger.movements.congestion import taxi_queues
 from skyledger.network import queries as network
 from skyledger.operators import queries as operators
+from skyledger.operators.curation import curate
 from skyledger.operators.versions import current_flights
+from skyledger.plans import loads, repairs
 from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
-from skyledger.schemas import DELIVERED_FLIGHTS
+from skyledger.schemas import AIRPORT_UPDATES, AIRPORTS, DELIVERED_FLIGHTS, ROUTE
 from skyledger.sources import merges
-from skyledger.sources.dataset import read_flights
+from skyledger.sources.dataset import Sources, read_flights
 from skyledger.sources.table import BY_MONTH, Table
 from skyledger.statements import statement
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.builders import data_files, flight, frame, sources
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 FLOWN = {"flight_number": "id", "destination_airport": "'B'", "scheduled_time": "60"}
 FLOWN |= dict.fromkeys(["departure_delay", "arrival_delay", "cancelled"], "0")
@@ -81,6 +85,20 @@ def crowd(spark, **fields):
     return scratch.materialize(flights, "flights")
 
 
+def two_months(spark):
+    """Stored sources with 20 flights in January and 20 in February. Only the latter serve CCC."""
+    routes = [(1, "BBB-AAA"), (1, "AAA-BBB"), (2, "CCC-BBB"), (2, "BBB-CCC")]
+    rows = [flight(f"2015-{month}-{day}", route) for day in range(1, 11) for month, route in routes]
+    flights, *lookups = sources(spark, *rows)
+    tables = (flights.repartition(4), *(lookup.coalesce(1) for lookup in lookups))
+    return Sources(*(scratch.materialize(table, "source") for table in tables))
+
+
+def assert_joins_after_its_shuffle(plan):
+    after, _ = plan.split("ShuffleQueryStage")
+    assert after.count("BroadcastHashJoin") == 3
+
+
 def test_curation_shuffles_nothing_while_the_lookups_are_small(spark, small_dir, plan_of):
     plan = plan_of(operators.curate_flights(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 3
@@ -94,6 +112,35 @@ def test_lookups_over_the_size_limit_are_not_broadcast(spark, small_dir, plan_of
     assert_matches_sql(result, small_dir, statement("skyledger.operators", "curate_flights"))
 
 
+def test_an_airport_update_shuffles_the_affected_months_without_their_lookup_columns(
+    spark, tmp_path, saved, plan_of
+):
+    given, target = two_months(spark), loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    update = {"iata_code": "CCC", "airport": "Renamed", "effective_date": date(2015, 6, 1)}
+    airports = Table(AIRPORTS, f"{tmp_path}/airports")
+    loads.full_load(given, target)
+    repairs.merge_airport_updates(given, frame(spark, AIRPORT_UPDATES, [update]), airports, target)
+    loaded, restated, _ = saved
+    assert_joins_after_its_shuffle(plan_of(loaded))
+    assert_joins_after_its_shuffle(plan_of(restated))
+    assert shuffled_rows(restated) == 20
+    assert_same_rows(target.read(spark), curate(*given._replace(airports=airports.read(spark))))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_load_gives_a_small_month_one_file_in_route_order(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    given, target = two_months(spark), loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    loads.full_load(given, target)
+    assert_same_rows(target.read(spark), curate(*given))
+    assert len(data_files(target.path)) == 2
+    routes = rows_of(target.read(spark).where("month = 1").select(*ROUTE))
+    assert routes == sorted(routes)
+
+
 def test_the_watermark_reaches_the_scan(spark, small_dir, plan_of):
     plan = plan_of(operators.filter_after_watermark(spark, small_dir))
     assert "Or(GreaterThan(year,2015),And(EqualTo(year,2015),GreaterThanOrEqual(month,9)))" in plan
