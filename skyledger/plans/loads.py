@@ -57,8 +57,7 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
     """
     if watermark is None:
         return full_load(sources, target)
-    spark = sources.flights.sparkSession
-    rows, newest = after_watermark(curate(*sources), watermark), F.max("event_date")
+    spark, newest = sources.flights.sparkSession, F.max("event_date")
     if target.path is None:
         target.create(spark)
     if target.partition_by == BY_DATE:
@@ -66,7 +65,9 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
     else:
         loaded_before = after_watermark(target.read(spark), watermark)
     if target.path and loaded_before.isEmpty():
-        return target.append(rows, observe=newest) or watermark
+        rows = after_watermark(curate_arranged(sources, target), watermark)
+        return target.append(rows, observe=newest, arranged=True) or watermark
+    rows = after_watermark(curate(*sources), watermark)
     staged, loaded_to = materialize_and_measure(rows, "delta-load", newest)
     append_missing(target, staged, loaded_before)
     return loaded_to or watermark

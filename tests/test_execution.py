@@ -127,6 +127,17 @@ def test_an_airport_update_shuffles_the_affected_months_without_their_lookup_col
     assert_same_rows(target.read(spark), curate(*given._replace(airports=airports.read(spark))))
 
 
+def test_a_delta_shuffles_the_new_flights_without_their_lookup_columns(
+    spark, tmp_path, saved, plan_of
+):
+    given, target = two_months(spark), loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    watermark = loads.delta_load(given, target, date(2015, 2, 5))
+    assert_joins_after_its_shuffle(plan_of(saved[0]))
+    assert shuffled_rows(saved[0]) == 10
+    assert loads.delta_load(given, target, watermark) == watermark == date(2015, 2, 10)
+    assert_same_rows(target.read(spark), curate(*given).where("month = 2 AND day > 5"))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_load_gives_a_small_month_one_file_in_route_order(
     spark, tmp_path, configure, broadcast_limit
