Hold less in each task of missed_connections

Symptom: missed_connections spills to disk when splits are large or tasks have little memory.
Evidence: On 3 million flights a counting task held 537 MB, mostly two hash maps and two sorts of rows widened by a column per running count. Reading tasks held 155 MB to merge almost no rows.
Fix: Merge equal events once, after a shuffle sized by the row count. Count offered connections in planned order, and sort only the events that can be missed again, before their running counts are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2659 -> 1326 s, shuffle 4.34 -> 4.75 GB, spill 0.83 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 1242 -> 336 MB; at 6 GB of input CPU 15418 -> 10899 s, shuffle 26.10 -> 28.75 GB, spill 4.48 -> 0.00 GB, read 5.73 -> 5.73 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 1080 -> 812 MB; with hot keys, at 1 GB of input CPU 3015 -> 2160 s, shuffle 4.35 -> 4.74 GB, spill 0.83 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 1242 -> 336 MB.

@@ -6,11 +6,13 @@ tail of one block plus the head of the next. An arrival puts a question to each
 how many departures lie in that part, and how many of them were gone before its passengers were
 ready?
 
-A block's questions and departures are sorted together by the moment at which they really happened,
-so a running count covers exactly the departures that were gone. To restrict it to a part of the
-block, the block's minutes are arranged in a square grid. One running count per row covers the rows
-before the question's cut, and one per column covers the rest. Equal events are first collapsed into
-one weighted row, so the size of a block follows its minutes and not its flights.
+A running count in planned order answers the first half. For the second, the questions and
+departures that can still be part of a missed connection are sorted by the moment at which they
+really happened, so a running count covers exactly the departures that were gone. To restrict it to
+a part of the block, the block's minutes are arranged in a square grid. One running count per row
+covers the rows before the question's cut, and one per column covers the rest. Equal events are
+first collapsed into one weighted row, so the size of a block follows its minutes and routes and not
+its flights.
 """
 
 import math
@@ -28,16 +30,16 @@ _FAR = 2**40
 # ready just as a flight leaves still catch it.
 _TAIL, _HEAD, _DEPARTURE = range(3)
 
-# Events multiply after their shuffle, so tasks sized by shuffled bytes would sort them on disk.
-_FLIGHTS_PER_TASK = 100_000
+# Events take many times their shuffled bytes in memory, so tasks are sized by rows instead.
+_ROWS_PER_TASK = 600_000
+_MOVEMENTS_PER_FLIGHT = 2
+_EVENTS_PER_FLIGHT = 6
 
-_SCOPE = "block, airport, airline, far_end"
+_SCOPE = ("block", "airport", "airline", "far_end")
+_IN_SCOPE = f"PARTITION BY {', '.join(_SCOPE)}"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-# What is counted, and how far along a block's order each count looks.
-_FRAMES = {
-    "connection_count": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
-    "missed_count": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
-}
+_COUNTS = ("connection_count", "missed_count")
 
 
 def missed_connections(
@@ -54,19 +56,22 @@ def missed_connections(
         raise ValueError("max_transfer must not be below min_transfer")
     block_length = max_transfer - min_transfer + 1
     grid = math.ceil(math.sqrt(block_length))
-    tasks = math.ceil(flights.count() / _FLIGHTS_PER_TASK)
-    events = _block_events(_legs(flights, min_transfer), min_transfer, block_length, grid, tasks)
-
-    for count_part in (_in_whole_rows, _in_own_row):
-        events = events.withColumns(
-            {name: F.col(name) + count_part(frame, grid) for name, frame in _FRAMES.items()}
-        )
+    legs = _legs(flights, min_transfer)
+    events = _block_events(legs, min_transfer, block_length, grid, flights.count())
+    # Left to itself, a window would sort the events only after adding a column per running count.
+    counted = (
+        _with_connection_counts(events)
+        .sortWithinPartitions(*_SCOPE, "moment", "kind")
+        .withColumn("missed_count", _in_whole_rows(grid))
+        .sortWithinPartitions(*_SCOPE, "grid_row", "moment", "kind")
+        .withColumn("missed_count", F.col("missed_count") + _in_own_row(grid))
+    )
     # Departures back to the first flight's origin were counted once more, and are taken off.
     weight = F.expr("IF(far_end IS NULL, n, -n)")
     return (
-        events.where(f"kind <> {_DEPARTURE} AND connection_count > 0")
+        counted.where(f"kind <> {_DEPARTURE}")
         .groupBy("airline", "airport", "event_date")
-        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in _FRAMES))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in _COUNTS))
         .where("connection_count > 0")
     )
 
@@ -95,8 +100,18 @@ def _legs(flights: DataFrame, min_transfer: int) -> DataFrame:
     )
 
 
-def _movements(legs: DataFrame, min_transfer: int) -> DataFrame:
-    """Each flight's departure, and its arrival as a tail. ``n`` equal ones share a row."""
+def _spread(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Shuffle by a key into enough tasks to hold ``row_count`` rows, and at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / _ROWS_PER_TASK)), *key)
+
+
+def _movements(legs: DataFrame, min_transfer: int, flight_count: int) -> DataFrame:
+    """Each flight's departure, and its arrival as a tail. ``n`` equal ones share a row.
+
+    They are collapsed only after the shuffle. Few are equal, so a reading task that collapsed them
+    would hold its whole split in memory.
+    """
     earliest = f"arrival + {min_transfer}"
     movements = legs.selectExpr(
         "airline",
@@ -105,11 +120,12 @@ def _movements(legs: DataFrame, min_transfer: int) -> DataFrame:
             {_TAIL}, destination_airport, origin_airport, {earliest}, ready, event_date
         ) AS (kind, airport, far_end, minute, moment, event_date)""",
     )
+    movements = _spread(movements, _MOVEMENTS_PER_FLIGHT * flight_count, *movements.columns)
     return movements.groupBy(*movements.columns).agg(F.count("*").alias("n"))
 
 
 def _block_events(
-    legs: DataFrame, min_transfer: int, block_length: int, grid: int, min_tasks: int = 1
+    legs: DataFrame, min_transfer: int, block_length: int, grid: int, flight_count: int = 0
 ) -> DataFrame:
     """Each flight's departure and two questions, at their places in their blocks' grids.
 
@@ -117,36 +133,56 @@ def _block_events(
     Each event is there twice: among all of its airport, and among those with the same ``far_end``.
     The second copy is made in the task that counts the block, so it is never shuffled.
     """
-    tasks = max(min_tasks, legs.sparkSession.sparkContext.defaultParallelism)
     kinds = f"IF(kind = {_TAIL}, array({_TAIL}, {_HEAD}), array(kind))"
     events = (
-        _movements(legs, min_transfer)
+        _movements(legs, min_transfer, flight_count)
         .withColumn("kind", F.explode(F.expr(kinds)))
         .withColumn("block", F.expr(f"floor(minute / {block_length}) + INT(kind = {_HEAD})"))
         .withColumn("minute", F.expr(f"pmod(minute, {block_length})"))
-        .repartition(tasks, "block", "airport", "airline")
+    )
+    return (
+        _spread(events, _EVENTS_PER_FLIGHT * flight_count, "block", "airport", "airline")
         .withColumn("far_end", F.expr("stack(2, NULL, far_end)"))
+        .selectExpr(
+            "* EXCEPT (minute)",
+            f"INT(minute DIV {grid}) AS grid_row",
+            f"INT(minute % {grid}) AS grid_column",
+        )
     )
-    weighted = events.groupBy(*events.drop("n").columns).agg(F.sum("n").alias("n"))
-    return weighted.selectExpr(
-        "* EXCEPT (minute)",
-        f"INT(minute DIV {grid}) AS grid_row",
-        f"INT(minute % {grid}) AS grid_column",
-        *(f"0L AS {name}" for name in _FRAMES),
+
+
+def _with_connection_counts(events: DataFrame) -> DataFrame:
+    """The questions with a ``connection_count`` above 0, and the departures that they may miss.
+
+    Nobody misses a departure that leaves once the block's last passengers are ready.
+    """
+    planned = f"{_IN_SCOPE} ORDER BY grid_row, grid_column, kind"
+    whole_block = f"{planned} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    departures = f"sum(IF(kind = {_DEPARTURE}, n, 0))"
+    before_cut = f"{departures} OVER ({planned} {_SO_FAR})"
+    from_cut = f"{departures} OVER ({whole_block}) - {before_cut}"
+    return (
+        events.selectExpr(
+            "*",
+            f"IF(kind = {_TAIL}, {from_cut}, {before_cut}) AS connection_count",
+            f"max(IF(kind = {_DEPARTURE}, NULL, moment)) OVER ({whole_block}) AS last_ready",
+        )
+        .where(f"IF(kind = {_DEPARTURE}, moment < last_ready, connection_count > 0)")
+        .drop("last_ready")
     )
 
 
-def _in_whole_rows(frame: str, grid: int) -> Column:
+def _in_whole_rows(grid: int) -> Column:
     """For a head, the departures in the grid rows before the cut's; for a tail, all the others."""
-    window = f"PARTITION BY {_SCOPE} ORDER BY moment, kind {frame}"
+    window = f"{_IN_SCOPE} ORDER BY moment, kind {_SO_FAR}"
     departures = f"sum(IF(kind = {_DEPARTURE}, n, 0)) OVER ({window})"
     everything = F.expr(f"IF(kind = {_TAIL}, {departures}, 0)")
     return everything + _before_cut("grid_row", window, grid)
 
 
-def _in_own_row(frame: str, grid: int) -> Column:
+def _in_own_row(grid: int) -> Column:
     """The correction for the departures before the cut within the cut's own grid row."""
-    window = f"PARTITION BY {_SCOPE}, grid_row ORDER BY moment, kind {frame}"
+    window = f"{_IN_SCOPE}, grid_row ORDER BY moment, kind {_SO_FAR}"
     return _before_cut("grid_column", window, grid)
 
 

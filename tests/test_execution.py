@@ -218,6 +218,31 @@ def test_counting_connections_shuffles_five_events_per_flight(spark):
     assert 5 * 80_000 <= shuffled_rows(connections.missed_connections(rows.union(onward))) < 401_000
 
 
+def test_connection_events_are_held_neither_while_reading_nor_beside_their_sorts(
+    spark, small_dir, plan_of
+):
+    stages = plan_of(movements.missed_connections(spark, small_dir)).split("ShuffleQueryStage")
+    _, counting, collapsing, reading, *_ = stages
+    assert "FileScan" in reading and "HashAggregate" not in reading
+    assert "REPARTITION_BY_NUM" in reading and "HashAggregate" in collapsing
+    assert "HashAggregate" not in counting.partition("Window")[2]
+    # The columns of the running counts are added between each of the last sorts and its window.
+    assert len(re.findall(r"Window .*\n.* Project .*\n.* Sort ", counting)) == 2
+
+
+def test_only_events_that_can_be_part_of_a_missed_connection_are_sorted_again(spark):
+    given = sources(
+        spark,
+        flight(route="AAA-BBB", arrival_delay=45),
+        flight(route="BBB-CCC", flight_number=2, scheduled_departure=1130),
+        flight(route="BBB-CCC", flight_number=3, scheduled_departure=1130, departure_delay=45),
+    ).flights
+    events = connections._block_events(connections._legs(given, 30), 30, 151, 13)
+    assert (events.count(), connections._with_connection_counts(events).count()) == (14, 2)
+    counted = connections.missed_connections(given)
+    assert_same_rows(counted.drop("event_date"), [("XA", "BBB", 2, 1)])
+
+
 def test_unrepeated_flights_stay_in_place_when_the_repeats_exceed_the_broadcast_limit(
     spark, configure
 ):

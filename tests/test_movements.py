@@ -109,6 +109,21 @@ def test_connection_counts_equal_those_of_all_pairs(spark, shortest, longest):
     )
 
 
+def test_copies_and_incomplete_flights_add_no_connections(spark):
+    inbound = flight(arrival_delay=45)
+    onward = flight(route="BBB-CCC", scheduled_departure=1200)
+    needed = ["day", "airline", "flight_number", "origin_airport", "destination_airport"]
+    needed += ["scheduled_departure", "scheduled_time"]
+    incomplete = [
+        leg | {"flight_number": number, column: None}
+        for leg in (inbound, onward)
+        for number, column in enumerate(needed, 2)
+    ]
+    counted = connections.missed_connections(flights(spark, *[inbound, onward] * 2, *incomplete))
+    assert_same_rows(counted.drop("event_date"), [("XA", "BBB", 1, 1)])
+    assert connections.missed_connections(flights(spark)).isEmpty()
+
+
 @pytest.mark.parametrize("max_slice_rows", [1, 100])
 def test_turnarounds_follow_the_current_version_of_each_flight(spark, max_slice_rows):
     plan = {"AAA-BBB": 2200, "BBB-CCC": 2345}
