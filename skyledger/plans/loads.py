@@ -64,12 +64,12 @@ def delta_load(sources: Sources, target: Table, watermark: date | None) -> date
         loaded_before = target.read_folders(spark, lambda day: day > watermark.isoformat())
     else:
         loaded_before = after_watermark(target.read(spark), watermark)
+    rows = after_watermark(curate_arranged(sources, target), watermark)
     if target.path and loaded_before.isEmpty():
-        rows = after_watermark(curate_arranged(sources, target), watermark)
         return target.append(rows, observe=newest, arranged=True) or watermark
-    rows = after_watermark(curate(*sources), watermark)
-    staged, loaded_to = materialize_and_measure(rows, "delta-load", newest)
-    append_missing(target, staged, loaded_before)
+    measures = F.struct(newest, F.count("*"))
+    staged, (loaded_to, row_count) = materialize_and_measure(rows, "delta-load", measures)
+    append_missing(target, staged, loaded_before, row_count)
     return loaded_to or watermark
 
 

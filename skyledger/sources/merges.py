@@ -4,6 +4,7 @@ Each looks only at the partitions that its rows fall in. The rows are read more
 stored or cached rows when they are costly to compute.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from skyledger.hash_filter import HashFilter
 from skyledger.scratch import materialize
 from skyledger.sources.table import Table
 
+# Whole rows are compared in memory, where they take many times their stored or shuffled bytes.
+_COMPARED_PER_TASK = 150_000
+
 
 def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     """Insert new keys into a partitioned table and replace the rows of known ones.
@@ -25,13 +29,19 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     table.replace_partitions(kept.select(*key, "row.*"))
 
 
-def append_missing(table: Table, rows: DataFrame, stored: DataFrame) -> None:
+def append_missing(
+    table: Table, rows: DataFrame, stored: DataFrame, row_count: int | None = None
+) -> None:
     """Append the copies of ``rows`` that ``stored``, the comparable part of the table, lacks.
 
-    A row that is given three times and stored once is added twice.
+    A row that is given three times and stored once is added twice. A caller that knows the number
+    of ``rows`` can pass it as ``row_count``.
     """
     rows = rows.select(*stored.columns)
-    table.append(rows if stored.isEmpty() else materialize(rows.exceptAll(stored), "missing"))
+    if stored_count := stored.count():
+        compared = stored_count + (rows.count() if row_count is None else row_count)
+        rows = materialize(_without(rows, stored, compared), "missing")
+    table.append(rows)
 
 
 def append_distinct(table: Table, rows: DataFrame) -> None:
@@ -57,6 +67,18 @@ def with_hash_of(many: DataFrame, few: DataFrame) -> DataFrame:
     return HashFilter.of(few, row_hash).candidates(many, row_hash)
 
 
+def _without(rows: DataFrame, stored: DataFrame, compared: int) -> DataFrame:
+    """``exceptAll`` in tasks of bounded size, for two sides with ``compared`` rows together.
+
+    On its own it first gathers each split in memory, although a row's stored copy is in another
+    split. With both sides partitioned alike, it gathers them only after that one shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(compared / _COMPARED_PER_TASK))
+    rows, stored = (side.repartition(tasks, *side.columns) for side in (rows, stored))
+    return rows.exceptAll(stored)
+
+
 def _beside(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Stored rows together with others, which are marked as ``given``."""
     marked = stored.withColumn("given", F.lit(False))

@@ -138,6 +138,36 @@ def test_a_delta_shuffles_the_new_flights_without_their_lookup_columns(
     assert_same_rows(target.read(spark), curate(*given).where("month = 2 AND day > 5"))
 
 
+def test_a_repeated_delta_is_compared_only_after_one_shuffle(spark, tmp_path, monkeypatch, plan_of):
+    given, target = two_months(spark), loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    comparisons = []
+    monkeypatch.setattr(merges, "materialize", lambda rows, _: comparisons.append(rows) or rows)
+    for _ in range(2):
+        assert loads.delta_load(given, target, date(2015, 2, 5)) == date(2015, 2, 10)
+    [missing] = comparisons
+    assert "Aggregate" not in plan_of(missing).partition("ShuffleQueryStage")[2]
+    assert shuffled_rows(missing) == 20
+    assert missing.isEmpty()
+
+
+def test_a_larger_comparison_gets_more_tasks(spark):
+    missing = merges._without(spark.range(3), spark.range(2), 1_000 * merges._COMPARED_PER_TASK)
+    assert missing.rdd.getNumPartitions() == 1_000
+
+
+def test_a_load_writes_in_smaller_tasks_unless_the_session_has_chosen_a_size(
+    spark, tmp_path, saved
+):
+    setting, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    given, target = sources(session, flight()), loads.curated_table(f"{tmp_path}/target")
+    loads.full_load(given, target)
+    assert session.conf.get(setting, None) is None
+    assert not any(table.isTemporary for table in session.catalog.listTables())
+    session.conf.set(setting, "256m")
+    loads.full_load(given, target)
+    assert [rows.sparkSession.conf.get(setting) for rows in saved] == ["32m", "256m"]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_load_gives_a_small_month_one_file_in_route_order(
     spark, tmp_path, configure, broadcast_limit

@@ -85,6 +85,12 @@ def test_a_half_written_delta_is_completed(spark, tmp_path, kind):
     assert loaded(spark, target) == [3, 3, 4]
 
 
+def test_an_empty_delta_keeps_a_rewound_watermark_and_the_rows_after_it(spark, target):
+    loads.full_load(sources(spark, *NEWER), target)
+    assert loads.delta_load(sources(spark), target, date(2015, 1, 10)) == date(2015, 1, 10)
+    assert loaded(spark, target) == [3, 3, 4]
+
+
 def test_a_full_load_removes_dates_that_it_lacks(spark, target):
     loads.full_load(sources(spark, *FIRST), target)
     loads.full_load(sources(spark, *NEWER), target)

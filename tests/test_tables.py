@@ -116,6 +116,16 @@ def test_append_missing_counts_copies(spark, tmp_path, rows):
     assert_same_rows(table.read(spark), [(1, "a", None)] * 3)
 
 
+def test_append_missing_tells_nulls_from_empty_texts_and_keeps_surplus_rows(spark, tmp_path, rows):
+    table = Table(COLUMNS, str(tmp_path))
+    stored = [(None, None, None), (1, "a", None), (1, "a", None), (2, "b", "c")]
+    new = [(None, None, None), (1, None, "a"), (1, "a", "")]
+    table.append(rows(*stored))
+    for given in ([], [*stored[:2], *new]):
+        merges.append_missing(table, rows(*given), table.read(spark))
+    assert_same_rows(table.read(spark), stored + new)
+
+
 def test_options_are_not_printed():
     # This password is made up for the test.
     assert "hunter" not in repr(Table(COLUMNS, format="jdbc", options={"password": "hunter"}))
