@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.curation import curate
 from skyledger.quality.lookups import recover_airport_codes
-from skyledger.schemas import CURATED, ROUTE
-from skyledger.scratch import materialize
+from skyledger.schemas import CURATED, FLIGHTS, ROUTE
+from skyledger.scratch import materialize, materialize_and_measure
 from skyledger.sources.dataset import Sources
 from skyledger.sources.merges import append_missing, with_hash_of
 from skyledger.sources.table import Table
 
 _CODES = ("airline", *ROUTE)
 
+# The columns that a sound flight shares with its curated rows.
+_KEPT_AS_DELIVERED = [name for name in FLIGHTS.names if name in CURATED.names]
+
 
 def reload_dropped_flights(sources: Sources, target: Table, quarantine: Table) -> None:
     """Append the dropped flights whose codes can all be repaired, and quarantine the others.
@@ -25,9 +28,12 @@ def reload_dropped_flights(sources: Sources, target: Table, quarantine: Table) -
     flights that still do not match, as they were delivered.
     """
     flights, airlines, airports = sources
-    airport_fixes = _repairs(flights, ROUTE, airports, _majority_codes(flights, airports))
+    # Repairs depend on the codes that each scheduled service has used, and not on how often.
+    services = flights.select(*_CODES, "flight_number", "scheduled_departure").distinct()
+    services = materialize(services, "services")
+    airport_fixes = _repairs(services, ROUTE, airports, _majority_codes(services, airports))
     fixes = dict.fromkeys(ROUTE, airport_fixes)
-    fixes["airline"] = _repairs(flights, ["airline"], airlines)
+    fixes["airline"] = _repairs(services, ["airline"], airlines)
     checked = flights
     for code, fix in fixes.items():
         checked = checked.join(fix.toDF(code, f"listed_{code}"), code, "left")
@@ -36,14 +42,30 @@ def reload_dropped_flights(sources: Sources, target: Table, quarantine: Table) -
 
     repaired = dropped.withColumns({code: F.col(f"listed_{code}") for code in _CODES})
     rescued = materialize(curate(repaired, airlines, airports), "rescued-flights")
-    # A rescued flight may equal a sound one, whose stored copy must not be taken for it.
-    sound_twins = with_hash_of(curate(*sources), rescued)
-    stored = with_hash_of(target.read_partitions_of(rescued).select(*CURATED.names), rescued)
-    append_missing(target, rescued, materialize(stored.exceptAll(sound_twins), "rescued-before"))
+    append_missing(target, rescued, _rescued_before(rescued, sources, target))
     unmatched = " OR ".join(f"listed_{code} IS NULL" for code in _CODES)
     quarantine.overwrite(dropped.where(unmatched).select(*quarantine.schema.names))
 
 
+def _rescued_before(rescued: DataFrame, sources: Sources, target: Table) -> DataFrame:
+    """The stored rows that may equal one of ``rescued``, but for those of sound flights.
+
+    A rescued flight may equal a sound one, whose stored copy must not be taken for it. The sources
+    are read for these only if some stored row has the whole hash of a rescued one.
+    """
+    row_hash = F.xxhash64(*CURATED.names)
+    # Spark underestimates these hashes, and would broadcast them long after they outgrew the limit.
+    hashes = rescued.select(row_hash.alias("rescued_hash")).hint("merge")
+    stored = with_hash_of(target.read_partitions_of(rescued).select(*CURATED.names), rescued)
+    twins = stored.join(hashes, row_hash == F.col("rescued_hash"), "semi")
+    twins, twin_count = materialize_and_measure(twins, "stored-twins", F.count("*"))
+    if not twin_count:
+        return twins
+    flights, *lookups = sources
+    alike = with_hash_of(flights, twins.select(*_KEPT_AS_DELIVERED))
+    return materialize(twins.exceptAll(curate(alike, *lookups)), "rescued-before")
+
+
 def _majority_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return (
         recover_airport_codes(flights, airports)

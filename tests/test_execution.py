@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger import scratch
@@ -16,7 +17,7 @@ from skyledger.network import queries as network
 from skyledger.operators import queries as operators
 from skyledger.operators.curation import curate
 from skyledger.operators.versions import current_flights
-from skyledger.plans import loads, repairs
+from skyledger.plans import loads, recovery, repairs
 from skyledger.quality import deliveries
 from skyledger.reports import queries as reports
 from skyledger.schemas import AIRPORT_UPDATES, AIRPORTS, DELIVERED_FLIGHTS, ROUTE
@@ -182,6 +183,26 @@ def test_a_load_gives_a_small_month_one_file_in_route_order(
     assert routes == sorted(routes)
 
 
+@pytest.mark.parametrize(("dropped_on", "scans"), [("2015-01-02", 2), ("2015-01-01", 3)])
+def test_a_reload_reads_the_flights_twice_and_again_only_if_a_rescued_one_is_stored(
+    spark, tmp_path, monkeypatch, dropped_on, scans
+):
+    given = sources(spark, flight(), flight(dropped_on, "10001-bbb"))
+    given = given._replace(flights=scratch.materialize(given.flights, "flights"))
+    target = loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    loads.full_load(given, target)
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    recovery.reload_dropped_flights(given, target, Table(DELIVERED_FLIGHTS, f"{tmp_path}/rest"))
+    assert len(re.findall(r"Relation \[year.*,airline#", "".join(plans))) == scans
+    assert_same_rows(target.read(spark), curate(*sources(spark, flight(), flight(dropped_on))))
+
+
 def test_the_watermark_reaches_the_scan(spark, small_dir, plan_of):
     plan = plan_of(operators.filter_after_watermark(spark, small_dir))
     assert "Or(GreaterThan(year,2015),And(EqualTo(year,2015),GreaterThanOrEqual(month,9)))" in plan

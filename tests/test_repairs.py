@@ -100,3 +100,19 @@ def test_dropped_flights_come_back_once_with_repaired_codes(spark, tmp_path):
     assert_same_rows(target.read(spark), expected)
     assert_same_rows(quarantine.read(spark), flights(spark, *hopeless))
     assert loaded < data_files(target.path)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_reload_keeps_repeats_and_flights_without_a_service(spark, tmp_path, copies):
+    unknown = {"flight_number": None, "scheduled_departure": None}
+    hopeless = [flight(origin_airport=None), flight(route="10001-BBB", **unknown)] * copies
+    given = sources(spark, *[flight(airline="xa", route="ccc-BBB", **unknown)] * copies, *hopeless)
+    given = given._replace(airlines=given.airlines.union(given.airlines))
+    target = loads.curated_table(f"{tmp_path}/target", BY_MONTH)
+    quarantine = Table(DELIVERED_FLIGHTS, f"{tmp_path}/quarantine")
+    loads.full_load(given, target)
+    for _ in range(2):
+        recovery.reload_dropped_flights(given, target, quarantine)
+    repaired = [flight(route="CCC-BBB", **unknown)] * copies * 2
+    assert_same_rows(target.read(spark), curate(*sources(spark, *repaired)))
+    assert_same_rows(quarantine.read(spark), flights(spark, *hopeless))
